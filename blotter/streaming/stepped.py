@@ -1,0 +1,222 @@
+"""Jobs that run ordinary DataFrame steps on each micro-batch, through ``foreachBatch``.
+
+Spark's stateful operators cannot express counted panes or a spatial search, and its custom state
+gives a whole group to one Python task with nothing summed before the shuffle. A step instead uses
+the same distributed operators as the table jobs, and hands what is still open to the next batch as
+a table in the checkpoint. That table is committed after the output, so a batch that is run again
+starts from the same rows and repeats the same writes, which the sinks ignore.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from blotter import schemas
+from blotter.functions.times import MICROS_PER_SECOND, MINUTE, from_micros, seconds, to_micros
+from blotter.operators.quality import rejected_deliveries
+from blotter.sources.messages import Decoder
+from blotter.sources.sinks import AppendTable
+from blotter.storage import SharedPath, materialize, scratch_scope, store
+from blotter.streaming.job import JobConfig, StreamJob, Table
+
+# The clock, in microseconds, before the first message and after the last.
+BEGINNING, END = -(10**18), 10**18
+
+# A copy has its original's publish time, so in publish order they are neighbours. This is how far
+# out of order a copy may come and still be recognised.
+REDELIVERY_SECONDS = 10 * MINUTE
+
+_DELIVERY = ["message_id", "publish_time"]
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch, as a step sees it.
+
+    Attributes:
+        number: Counts from 0, and is the same when a batch is run again.
+        messages: The usable messages, decoded. They are stored, so reading them again is cheap.
+        start_micros: The stream's clock before this batch: the latest publish time so far.
+        end_micros: The clock after it.
+    """
+
+    number: int
+    messages: DataFrame
+    start_micros: int
+    end_micros: int
+    _incoming: str | None
+    _outgoing: str
+
+    @property
+    def start(self) -> Column:
+        return from_micros(F.lit(self.start_micros))
+
+    @property
+    def end(self) -> Column:
+        return from_micros(F.lit(self.end_micros))
+
+    @property
+    def arrival(self) -> Column:
+        """A message's publish time, or the clock if it comes out of order, which never runs back."""
+        return F.greatest("publish_time", self.start)
+
+    def carried(self, name: str, like: DataFrame) -> DataFrame:
+        """What the previous batch carried over under ``name``, with the columns of ``like``."""
+        if self._incoming is None:
+            return like.limit(0)
+        return like.sparkSession.read.schema(like.schema).parquet(f"{self._incoming}/{name}")
+
+    def carry(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows for the next batch, and return them as stored. Do so in every batch."""
+        return store(rows, f"{self._outgoing}/{name}")
+
+    def for_output(self, name: str) -> Batch:
+        """This batch with carried tables that no other output sees."""
+        incoming = self._incoming and f"{self._incoming}/{name}"
+        return replace(self, _incoming=incoming, _outgoing=f"{self._outgoing}/{name}")
+
+
+@dataclass(frozen=True)
+class Output:
+    """A step, which gives a batch's result rows or None, and the table that they go to.
+
+    A step that ``holds_back`` results is run once more, without messages, when the job is closed.
+    """
+
+    step: Callable[[Batch], DataFrame | None]
+    table: Table
+    holds_back: bool = False
+
+
+class SteppedJob(StreamJob):
+    """Decodes each micro-batch once, quarantines what is unusable, and feeds the rest to steps.
+
+    With ``drop_copies``, a message that is delivered several times reaches the steps once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        config: JobConfig,
+        decoder: Decoder,
+        outputs: Output | Mapping[str, Output],
+        drop_copies: bool = False,
+    ):
+        super().__init__(spark, config)
+        self.outputs = {"target": outputs} if isinstance(outputs, Output) else dict(outputs)
+        quarantine = config.quarantine or f"{self._checkpoint}/quarantine"
+        self.quarantine = AppendTable(spark, quarantine, schemas.QUARANTINE)
+        self._decoder = decoder
+        self._drop_copies = drop_copies
+        self._carried = self._checkpoint / "carried"
+        self._last_written: SharedPath | None = None
+
+    def read(self, output: str = "target") -> DataFrame:
+        return self.outputs[output].table.read()
+
+    def _write_stream(self, feed: DataFrame) -> DataStreamWriter:
+        return feed.writeStream.foreachBatch(self._process)
+
+    def _process(self, deliveries: DataFrame, number: int) -> None:
+        carried = self._carried_by(number)
+        if carried.exists():
+            return
+        with scratch_scope(self.spark), carried.staged() as draft:
+            messages, latest = self._take_in(deliveries, number)
+            batch = self._batch(number, messages, latest, draft)
+            if self._drop_copies:
+                batch = _without_copies(batch)
+            if self.config.log_decoded:
+                self.config.log_decoded(batch.messages)
+            self._run(batch, self.outputs)
+        if self._last_written:
+            self._last_written.remove()
+        self._last_written = carried
+
+    def _flush(self) -> None:
+        waiting = {name: output for name, output in self.outputs.items() if output.holds_back}
+        number = max(map(int, self._carried.names()), default=-1) + 1
+        if not waiting or self._clock_before(number) in (BEGINNING, END):
+            return
+        nothing = self._decoder.decode(self.spark.read.schema(schemas.MESSAGES).parquet()).limit(0)
+        with scratch_scope(self.spark), self._carried_by(number).staged() as draft:
+            self._run(self._batch(number, nothing, END, draft), waiting)
+
+    def _take_in(self, deliveries: DataFrame, number: int) -> tuple[DataFrame, int]:
+        """Quarantine the faulty deliveries; return the others and the latest publish time."""
+        inspected = materialize(
+            self._decoder.inspect(deliveries).withColumns(
+                {raw: F.expr(f"nvl2(reason, {raw}, NULL)") for raw in ("attributes", "payload")}
+            )
+        )
+        latest, faults = inspected.agg(to_micros(F.max("publish_time")), F.count("reason")).first()
+        if faults:
+            self.quarantine.write_batch(rejected_deliveries(inspected), self._writer_id, number)
+        usable = inspected.where("reason IS NULL").select(self._decoder.columns)
+        return usable, BEGINNING if latest is None else latest
+
+    def _batch(self, number: int, messages: DataFrame, latest: int, draft: SharedPath) -> Batch:
+        start = self._clock_before(number)
+        end = max(start, latest)
+        (draft / "clock").write_text(str(end))
+        incoming = self._carried_by(number - 1).path if number else None
+        return Batch(number, messages, start, end, incoming, draft.path)
+
+    def _run(self, batch: Batch, outputs: Mapping[str, Output]) -> None:
+        for name, output in outputs.items():
+            rows = output.step(batch.for_output(name))
+            if rows is not None:
+                self._emit(rows.select(output.table.schema.names), output.table, batch.number)
+
+    def _carried_by(self, number: int) -> SharedPath:
+        return self._carried / str(number)
+
+    def _clock_before(self, number: int) -> int:
+        return int((self._carried_by(number - 1) / "clock").read_text()) if number else BEGINNING
+
+
+def _without_copies(batch: Batch) -> Batch:
+    deliveries = batch.messages.select(_DELIVERY)
+    recent = batch.carried("deliveries", deliveries)
+    still_recent = F.col("publish_time") >= batch.end - seconds(REDELIVERY_SECONDS)
+    batch.carry("deliveries", recent.union(deliveries).where(still_recent).distinct())
+    first_seen = batch.messages.join(recent, _DELIVERY, "left_anti").distinct()
+    return replace(batch, messages=materialize(first_seen))
+
+
+class History:
+    """Rows that many later batches look back on. Each batch writes only its own, and only once."""
+
+    def __init__(self, spark: SparkSession, path: str, keep_seconds: int):
+        self._folder = SharedPath(spark, path)
+        self._keep_micros = keep_seconds * MICROS_PER_SECOND
+        self._written_here: set[str] = set()
+
+    def swap(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Add a batch's rows, and return those of earlier batches.
+
+        A row stays at least until the clock is ``keep_seconds`` past its ``event_time``.
+        """
+        earlier = []
+        for name in self._folder.names():
+            number, latest = map(int, name.split("_"))
+            if latest + self._keep_micros >= batch.start_micros:
+                earlier += [f"{self._folder}/{name}"] if number < batch.number else []
+            elif name in self._written_here:
+                (self._folder / name).remove()
+                self._written_here.remove(name)
+
+        latest = rows.agg(to_micros(F.max("event_time"))).first()[0]
+        name = f"{batch.number}_{latest}"
+        if latest is not None and not (self._folder / name).exists():
+            with (self._folder / name).staged() as draft:
+                rows.write.parquet(draft.path)
+            self._written_here.add(name)
+        if not earlier:
+            return rows.limit(0)
+        return rows.sparkSession.read.schema(rows.schema).parquet(*earlier)
