@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType
 from blotter.functions.ellipsoid import (
     ECCENTRICITY_2,
     EQUATORIAL_KM,
+    GREATEST_CURVATURE_RADIUS_KM,
     MEAN_RADIUS_KM,
     SHORT_RANGE_KM,
     distances_km,
@@ -29,9 +30,6 @@ ship_with_tasks(__name__)
 # Longer than any chord.
 ANY_RANGE_KM = 2.1 * EQUATORIAL_KM
 
-# More than the rounding error of a position.
-ROUNDING_KM = 1e-9
-
 
 def _meridian_plane(lat: str) -> tuple[str, str]:
     """SQL for the distances of a latitude from the Earth's axis (0 at a pole) and the equator."""
@@ -76,13 +74,11 @@ def chord_of(km: float) -> float:
     return 2 * MEAN_RADIUS_KM * math.sin(km / (2 * MEAN_RADIUS_KM))
 
 
-def search_reach(chord: Column) -> Column:
-    """A chord within which lies every pair whose geodesic is no longer than that over ``chord``.
-
-    A shorter geodesic can have the longer chord, but by less than the ratio of the Earth's greatest
-    and least radius of curvature, 1.0101.
-    """
-    return chord * 1.02 + ROUNDING_KM
+def at_most_km(a: str, b: str) -> str:
+    """SQL for a cheap upper bound on the distance between two points."""
+    north = f"({a}.lat - {b}.lat)"
+    east = f"(({a}.lon - {b}.lon) * cos(radians(greatest(0, abs({a}.lat) - abs({north})))))"
+    return f"sqrt({north} * {north} + {east} * {east}) * {math.radians(GREATEST_CURVATURE_RADIUS_KM)}D"
 
 
 def short_distance_km(a: str, b: str) -> Column:
@@ -91,10 +87,10 @@ def short_distance_km(a: str, b: str) -> Column:
     It reads only the latitudes and the difference in longitude, so mirrored pairs tie exactly.
     """
     (axis_a, height_a), (axis_b, height_b) = (_meridian_plane(f"{end}.lat") for end in (a, b))
-    apart = f"abs({a}.lon - {b}.lon)"
+    apart = f"least(abs({a}.lon - {b}.lon), (180 - abs({a}.lon)) + (180 - abs({b}.lon)))"
     chord = f"""sqrt(
         pow({axis_a} - {axis_b}, 2) + pow({height_a} - {height_b}, 2)
-        + ({axis_a} * {axis_b}) * pow(2 * sin(radians(least({apart}, 360 - {apart})) / 2), 2)
+        + ({axis_a} * {axis_b}) * pow(2 * sin(radians({apart}) / 2), 2)
     )"""
     return F.expr(f"{2 * MEAN_RADIUS_KM}D * asin({chord} / {2 * MEAN_RADIUS_KM}D)")
 
@@ -105,9 +101,7 @@ def distance_km(a: str, b: str) -> Column:
     Pairs of short range are measured in the JVM. Spark calls a Python function for every row even
     inside ``when``, so those rows hand it nulls, which it skips.
     """
-    degrees = math.degrees(SHORT_RANGE_KM / MEAN_RADIUS_KM)
-    shrink = f"cos(radians(least(abs({a}.lat), abs({b}.lat))))"
-    far = f"hypot({a}.lat - {b}.lat, ({a}.lon - {b}.lon) * {shrink}) > {degrees}D"
+    far = f"{at_most_km(a, b)} > {SHORT_RANGE_KM}D"
     ends = [F.expr(f"if({far}, {end}.{axis}, NULL)") for end in (a, b) for axis in ("lat", "lon")]
     return F.coalesce(F.arrow_udf(_long_distance_km, DoubleType())(*ends), short_distance_km(a, b))
 

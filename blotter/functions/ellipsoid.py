@@ -27,9 +27,21 @@ GREATEST_CURVATURE_RADIUS_KM = EQUATORIAL_KM**2 / POLAR_KM
 # Up to this range an arc of the mean sphere over the true chord is within 0.2 mm of the geodesic.
 SHORT_RANGE_KM = 20.0
 
+# More than the rounding error of an Earth-centred position.
+ROUNDING_KM = 1e-9
+
 _BISECTIONS = 30
 
 
+def search_reach(chord):
+    """A chord within which lies every pair whose geodesic is no longer than that over ``chord``.
+
+    A shorter geodesic can have the longer chord, but by less than the ratio of the greatest and the
+    least radius of curvature, 1.0101. Takes an array or a column.
+    """
+    return chord * 1.02 + ROUNDING_KM
+
+
 def earth_centred(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     """Points as ``x, y, z`` in km along the last axis."""
     sine, cosine = np.sin(np.radians(lat)), np.sin(np.radians(90 - np.abs(lat)))
@@ -46,8 +58,12 @@ def arcs_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def distances_km(lat1, lon1, lat2, lon2) -> np.ndarray:
-    """Geodesic distances for arrays of equal length, iterating only on the pairs that need it."""
-    km = arcs_km(earth_centred(lat1, lon1), earth_centred(lat2, lon2))
+    """Geodesic distances for arrays of equal length, iterating only on the pairs that need it.
+
+    Only the difference in longitude enters, so that mirrored and shifted pairs tie exactly.
+    """
+    half = _longitudes_apart(lon1, lon2) / 2
+    km = arcs_km(earth_centred(lat1, -half), earth_centred(lat2, half))
     far = km > SHORT_RANGE_KM
     if far.any():
         km[far] = geodesic(lat1[far], lon1[far], lat2[far], lon2[far])[0]
@@ -56,9 +72,8 @@ def distances_km(lat1, lon1, lat2, lon2) -> np.ndarray:
 
 def geodesic(lat1, lon1, lat2, lon2) -> tuple[np.ndarray, np.ndarray]:
     """Length in km of the shortest path, and its azimuth at point 1 in radians east of north."""
-    eastward = (np.asarray(lon2) - lon1 + 180.0) % 360.0 - 180.0
-    apart = np.abs(np.asarray(lon2) - lon1)
-    target = np.radians(np.minimum(apart, 360.0 - apart))
+    eastward = (lon2 - lon1 + 180.0) % 360.0 - 180.0
+    target = np.radians(_longitudes_apart(lon1, lon2))
 
     # Standard position: travel east from the point nearer to a pole, which lies in the south.
     swapped = np.abs(lat1) < np.abs(lat2)
@@ -79,6 +94,11 @@ def geodesic(lat1, lon1, lat2, lon2) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(km, 0.0), np.arctan2(np.copysign(path.clairaut, eastward), northward)
 
 
+def _longitudes_apart(lon1, lon2) -> np.ndarray:
+    """Degrees by the shorter way round, rounded alike on both sides of the date line."""
+    return np.minimum(np.abs(lon2 - lon1), (180 - np.abs(lon1)) + (180 - np.abs(lon2)))
+
+
 def _reduced_latitude(lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sine and cosine of the latitude on the auxiliary sphere."""
     sine, cosine = (1 - FLATTENING) * np.sin(np.radians(lat)), np.cos(np.radians(lat))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
+NUMBER_PATTERN = r"[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 LOCATION_PATTERN = rf"^ *\( *{NUMBER_PATTERN} *, *{NUMBER_PATTERN} *\) *\z"
 
 # The caption that a map shows at the middle of a segment.

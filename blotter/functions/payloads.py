@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from blotter.functions.locations import NUMBER_PATTERN
 
+_END_MARK = uuid.uuid4().hex
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Skips strings and punctuation from the previous match on, then captures one bare number.
@@ -22,35 +26,30 @@ def parse_object(payload: str, schema: StructType) -> Column:
     """Parse the column ``payload`` for :func:`is_object` and :func:`text_fields`.
 
     ``from_json`` stops after the first value, and gives broken text the same result as ``{}``. So
-    the payload is parsed as the first element of a list whose second is its checksum: the parser
+    the payload is parsed as the first element of a list whose second is a secret mark: the parser
     gets there only through exactly one well-formed value. Fields are read as text, because a
     quoted number would otherwise spoil the record.
     """
-    listed = f"""concat('[', {payload}, ',{{"_end":', xxhash64({payload}), '}}]')"""
+    listed = f"""concat('[', {payload}, ',{{"_end":"{_END_MARK}"}}]')"""
     return F.expr(f"from_json({listed}, 'ARRAY<{_as_text(schema)}>', {_STRICT})")
 
 
-def is_object(payload: str, parsed: str) -> Column:
+def is_object(parsed: str) -> Column:
     """Whether the payload is one JSON object by the standard, and nothing else."""
-    return F.expr(
-        f"""coalesce(
-            size({parsed}) = 2 AND get({parsed}, 0) IS NOT NULL
-                AND get({parsed}, 1)._end = CAST(xxhash64({payload}) AS STRING),
-            false
-        )"""
-    )
+    return F.expr(f"get({parsed}, 0) IS NOT NULL AND get({parsed}, 1)._end <=> '{_END_MARK}'")
 
 
 def text_fields(payload: str, parsed: str, schema: StructType) -> Column:
     """The payload's top-level fields as a struct of texts.
 
     Spark rewrites a bare number that it reads as text, ``1.50`` as ``1.5``. The rare payloads
-    where that may have happened are parsed again with their numbers quoted.
+    with a text that starts like a number and has no space are parsed again, their numbers quoted.
     """
+    texts = [f"get({parsed}, 0).`{each.name}`" for each in schema if each.dataType == StringType()]
     suspects = [
-        f"get({parsed}, 0).`{field.name}` RLIKE r'^(-?[0-9][0-9.E-]*|\"-?Infinity\")$'"
-        for field in schema
-        if field.dataType == StringType()
+        f"""({text} >= '-' AND {text} < ':' AND NOT contains({text}, ' ')
+            OR {text} IN ('"Infinity"', '"-Infinity"'))"""
+        for text in texts
     ]
     quoted = f"""regexp_replace({payload}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
     return F.expr(

@@ -28,14 +28,14 @@ class HotSpotScan:
 
     Attributes:
         cells_per_degree: The fineness of the grid.
-        radii: How many cells a zone reaches out from its middle one.
+        sides: The sizes of the zones in cells. Zones overlap, so no cell edge cuts a spot in two.
         recent_days: The lengths of the recent periods, which all end on the last day.
         history_days: The length of the whole period, the recent days included.
         significance: The accepted chance of reporting any zone by accident.
     """
 
     cells_per_degree: int = 256
-    radii: Sequence[int] = (0, 1, 2)
+    sides: Sequence[int] = (1, 2, 3, 5)
     recent_days: Sequence[int] = (3, 7, 14, 21)
     history_days: int = 84
     significance: float = 0.05
@@ -55,10 +55,10 @@ class HotSpotScan:
         periods = materialize(self._periods(cells.where(f"age >= 0 AND age < {self.history_days}")))
         edge = f"/ {self.cells_per_degree}"
         return _strongest(self._significant_zones(periods)).select(
-            F.expr(f"(cell_row - radius) {edge} AS south"),
-            F.expr(f"(cell_row + radius + 1) {edge} AS north"),
-            F.expr(f"(cell_col - radius) {edge} AS west"),
-            F.expr(f"(cell_col + radius + 1) {edge} AS east"),
+            F.expr(f"cell_row {edge} AS south"),
+            F.expr(f"(cell_row + side) {edge} AS north"),
+            F.expr(f"cell_col {edge} AS west"),
+            F.expr(f"(cell_col + side) {edge} AS east"),
             F.date_sub(F.lit(last_day), F.col("days") - 1).alias("first_day"),
             F.lit(last_day).alias("last_day"),
             *("incidents", "episodes", "expected_episodes", "score", "p_value"),
@@ -91,8 +91,8 @@ class HotSpotScan:
     def _significant_zones(self, periods: DataFrame) -> DataFrame:
         shares = periods.groupBy("days").agg(F.expr("sum(episodes) / sum(all_episodes) AS share"))
         zones = materialize(
-            _with_offsets(periods.withColumn("radius", F.explode(F.lit(list(self.radii)))))
-            .groupBy(F.expr("near_row AS cell_row"), F.expr("near_col AS cell_col"), "radius", "days")
+            _with_offsets(periods.withColumn("side", F.explode(F.lit(list(self.sides)))))
+            .groupBy(F.expr("cell_row - up AS cell_row"), F.expr("cell_col - across AS cell_col"), "side", "days")
             .agg(*(F.sum(name).alias(name) for name in ("incidents", "episodes", "all_episodes")))
         )
         earlier, expected_earlier = "(all_episodes - episodes)", "(all_episodes - expected_episodes)"
@@ -108,16 +108,15 @@ class HotSpotScan:
 
 
 def _with_offsets(zones: DataFrame) -> DataFrame:
-    """Repeat each row for every cell ``(near_row, near_col)`` within its radius."""
-    for axis in ("row", "col"):
-        span = f"sequence(cell_{axis} - radius, cell_{axis} + radius)"
-        zones = zones.withColumn(f"near_{axis}", F.expr(f"explode({span})"))
-    return zones
+    """Repeat each row for every cell of a zone, ``up`` and ``across`` from its south-west one."""
+    offsets = F.expr("explode(sequence(0, side - 1))")
+    return zones.withColumn("up", offsets).withColumn("across", offsets)
 
 
 def _strongest(zones: DataFrame) -> DataFrame:
     """The zones that have the highest score on every one of their cells."""
-    order = [F.desc("score"), "radius", "days", "cell_row", "cell_col"]
-    place = F.row_number().over(Window.partitionBy("near_row", "near_col").orderBy(*order))
+    order = [F.desc("score"), "side", "days", "cell_row", "cell_col"]
+    on_cell = Window.partitionBy(F.expr("cell_row + up"), F.expr("cell_col + across"))
+    place = F.row_number().over(on_cell.orderBy(*order))
     placed = _with_offsets(zones).withColumn("place", place)
     return placed.groupBy(zones.columns).agg(F.max("place").alias("worst")).where("worst = 1")

@@ -69,22 +69,24 @@ def published_within(messages: DataFrame, max_delay_seconds: int) -> DataFrame:
 
 
 def with_pane_index(
-    admitted: DataFrame, pane_size: int, late_before: DataFrame | None = None
+    admitted: DataFrame,
+    pane_size: int,
+    late_before: DataFrame | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Add ``pane_index``: 0 if on time, and from 1 for each ``pane_size`` late ones in order.
 
     The messages need ``timing`` and their key and window as ``group``. ``late_before`` lists each
     ``group`` that has had late messages earlier, with their number in a column of that name.
+    ``split`` is as for :func:`with_running_total`.
     """
-    order = ["publish_time", "message_id"]
-    late = admitted.where(f"timing = '{LATE}'")
-    late = with_running_total(late, ["group"], order, F.lit(1), "_place")
+    order, is_late = ["publish_time", "message_id"], f"timing = '{LATE}'"
+    placed = with_running_total(admitted, ["group"], order, F.expr(f"int({is_late})"), "_nth", split)
     if late_before is not None:
-        late = late.join(late_before, "group", "left")
-        late = late.withColumn("_place", F.expr("_place + coalesce(late_before, 0)"))
-    index = F.expr(f"CAST((_place - 1) div {pane_size} + 1 AS INT)")
-    on_time = admitted.where(f"timing = '{ON_TIME}'").withColumn("pane_index", F.lit(0))
-    return on_time.union(late.select(*admitted.columns, index))
+        placed = placed.join(late_before, "group", "left")
+        placed = placed.withColumn("_nth", F.expr("_nth + coalesce(late_before, 0)"))
+    index = f"if({is_late}, int((_nth - 1) div {pane_size} + 1), 0) AS pane_index"
+    return placed.selectExpr(*admitted.columns, index)
 
 
 def with_observed_watermark(messages: DataFrame, batch_seconds: int) -> DataFrame:

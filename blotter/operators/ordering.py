@@ -44,7 +44,7 @@ def first_per_group(
 
 
 def with_shard(rows: DataFrame, group: str, spread_by: Sequence[str]) -> DataFrame:
-    """Add a ``shard`` number that cuts hot groups into task-sized parts, and is 0 in the others.
+    """Add a ``shard`` number that cuts hot groups into task-sized parts; null in other groups.
 
     Rows that are equal in ``spread_by`` stay together. ``group`` must never be null.
     """
@@ -56,28 +56,42 @@ def with_shard(rows: DataFrame, group: str, spread_by: Sequence[str]) -> DataFra
         .orderBy(F.desc("_shards"), group)
         .limit(MAX_SHARDED_GROUPS)
     )
-    shard = F.pmod(F.xxhash64(*spread_by), F.coalesce("_shards", F.lit(1)))
+    shard = F.pmod(F.xxhash64(*spread_by), "_shards")
     return rows.join(F.broadcast(hot), group, "left").select(*rows.columns, shard.alias("shard"))
 
 
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any group has more rows than one task should take."""
+    largest = rows.groupBy(*keys).agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0]
+    return (largest or 0) > settings.rows_per_task(rows.sparkSession)
+
+
+def with_range(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the number of the even range of the sort order that a row falls in.
+
+    The bounds come from a sample, so the result is stored to keep every reader's view the same.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amount: Column,
+    name: str,
+    split: bool | None = None,
 ) -> DataFrame:
     """Add the sum of ``amount`` over a group's rows up to and including each one.
 
     If a group is too large for one task, all rows are cut into even ranges of the sort order. Each
-    range sums on its own and then adds what its groups gathered in earlier ranges.
+    range sums on its own and then adds what its groups gathered in earlier ranges. A caller who
+    knows whether to ``split`` saves the pass that finds out.
     """
-    limit = settings.rows_per_task(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    if not sizes.agg(F.count_if(F.col("_size") > limit)).first()[0]:
+    if not (has_hot_group(rows, keys) if split is None else split):
         return rows.withColumn(name, F.sum(amount).over(_up_to_each(keys, order)))
 
-    ranges = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_keys": F.struct(*keys)}
-        )
-    )
+    ranges = with_range(rows, [*keys, *order], "_range").withColumn("_keys", F.struct(*keys))
     gathered = F.sum("_amount").over(_up_to_each(["_keys"], ["_range"])) - F.col("_amount")
     # Only a range's first group can have begun earlier, so this has at most one row per range.
     carried = (

@@ -16,15 +16,29 @@ from blotter.functions.columns import group_of
 from blotter.functions.hashing import DEFAULT_SEED, percent_bucket, priority
 from blotter.operators.counts import count_by_each
 from blotter.operators.ordering import top_per_group
+from blotter.storage import materialize
+
+_SURPLUS = 8
 
 
 def sample_table(
     rows: DataFrame, k: int, id_column: str = "pdid", seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """``k`` of the rows, or all if there are fewer, with ``slot`` from 1. Ids must be unique."""
+    """``k`` distinct rows, or all if there are fewer, with ``slot`` from 1.
+
+    Priorities are spread evenly, so the scan can drop all but a few times ``k`` rows, and the table
+    is never shuffled. Should copies leave too few, the share let through is raised.
+    """
     order = ["_priority", id_column]
-    picked = rows.withColumn("_priority", priority(id_column, seed)).orderBy(*order).limit(k)
-    return picked.select(F.row_number().over(Window.orderBy(*order)).alias("slot"), *rows.columns)
+    ranked = rows.withColumn("_priority", priority(id_column, seed))
+    share = _SURPLUS * (k + 1) / max(rows.count(), 1)
+    while True:
+        passing = ranked if share >= 1 else ranked.where(f"_priority < '{int(share * 2**128):032x}'")
+        picked = materialize(passing.distinct().orderBy(*order).limit(k))
+        if share >= 1 or picked.count() == k:
+            slot = F.row_number().over(Window.orderBy(*order))
+            return picked.select(slot.alias("slot"), *rows.columns)
+        share *= _SURPLUS**2
 
 
 def sample_per_group(
@@ -77,8 +91,8 @@ def estimate_counts(
     id_column: str = "pdid",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Counts by each dimension in one sample of ``k`` rows, and scaled up as ``estimate``."""
-    population = rows.agg(F.count("*")).scalar()
+    """Counts by each dimension in a sample of ``k`` distinct rows, and scaled up as ``estimate``."""
+    population = rows.agg(F.count_distinct(id_column)).scalar()
     return (
         count_by_each(sample_table(rows, k, id_column, seed), dimensions)
         .withColumnRenamed("count", "sampled")

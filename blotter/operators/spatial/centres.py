@@ -45,9 +45,9 @@ def geometric_medians(
     places = _weighted_places(rows, group_of(keys))
     places = places.select("group", position("weight").alias("p"))
     centres = places.groupBy("group").agg(
-        *(F.expr(f"sum(p.{axis} * p.weight) / sum(p.weight) AS {axis}") for axis in ("lat", "lon"))
+        *(F.percentile_approx(f"p.{axis}", 0.5, 100).alias(axis) for axis in ("lat", "lon"))
     )
-    settled = []
+    centres, settled = materialize(centres), []
     for remaining in reversed(range(_MEDIAN_PASSES)):
         moves = materialize(_median_moves(places, centres))
         is_done = F.expr(f"gain_km < {tolerance_km} OR {remaining} = 0")
@@ -75,6 +75,7 @@ def _median_moves(places: DataFrame, centres: DataFrame) -> DataFrame:
             F.expr("sum(p.weight) AS weight"),
             F.expr("sum(km * p.weight) AS km"),
         )
+        .repartition(places.sparkSession.sparkContext.defaultParallelism, "group")
         .groupBy("group", "lat", "lon")
         .agg(
             F.expr("sum(weight) AS members"),

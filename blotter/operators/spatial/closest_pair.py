@@ -1,74 +1,48 @@
-"""The closest pairs within each group.
+"""The closest pairs within each group. Ties go to the lowest ids.
 
-After Rabin's grid method (Probabilistic Algorithms, 1976): the distances between neighbours along a
-space-filling curve bound the answer from above, and a grid of that size has only a few points in
-each cell, so joining adjacent cells is exact and takes linear work. Ties go to the lowest ids.
+One shuffle brings each group to a task, which sweeps all its groups together. A hot group is dealt
+out to several tasks, so its best pair there is only an upper bound. As in Rabin's method
+(Probabilistic Algorithms, 1976), a grid as fine as that bound has few points in each cell, and a
+join of adjacent cells then finds the exact answer with linear work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blotter.functions import sweep
 from blotter.functions.columns import group_of
-from blotter.functions.distance import (
-    ANY_RANGE_KM,
-    chord_km,
-    distance_km,
-    position,
-    search_reach,
-    spot,
-)
-from blotter.operators.ordering import top_per_group
+from blotter.functions.distance import ANY_RANGE_KM, chord_km, distance_km, position, spot
+from blotter.functions.ellipsoid import search_reach
+from blotter.operators.ordering import top_per_group, with_shard
 from blotter.operators.spatial import boxes, grid
 from blotter.storage import materialize
 
+_PAIR = ["pair_rank", "first", "second", "km"]
+
+# Hardly any points are within the bound of each other, so wide cells are still nearly empty, and
+# few points have to visit a second one.
+_CELL_WIDTH_IN_REACHES = 16
+
 
 def closest_pair(
     rows: DataFrame, keys: Sequence[str], id_column: str = "pdid", differing: Column | None = None
 ) -> DataFrame:
     """Per group: its ``members``, and ``first_id < second_id`` and ``km`` of the closest two.
 
-    Two rows at one point are 0 km apart. With ``differing``, which must not be null, only rows
-    that differ in it can pair. A group without a pair has nulls. ``rows`` is read twice.
+    Two rows at one point are 0 km apart. With ``differing``, a plain value that is never null, only
+    rows that differ in it can pair. A group without a pair has nulls.
     """
-    points = rows.select(group_of(keys), *spot("point"), F.col(id_column).alias("id"))
-    fields = ["id"]
-    if differing is not None:
-        labelled = rows.groupBy(group_of(keys), *spot("point"), differing.alias("label"))
-        points, fields = labelled.agg(F.min(id_column).alias("id")), ["id", "label"]
-    lowest_two = top_per_group(points, ["lat", "lon", "group"], ["id"], 2).drop("rank")
-    sites = materialize(lowest_two).select("group", position(*fields).alias("a"))
-
-    bounds = materialize(_first_bounds(sites, label=fields[-1]))
-    search = _pairs_in_reach if differing is None else _labelled_pairs_in_reach
-    candidates = search(sites.join(bounds.where("twins IS NULL").drop("twins"), "group"))
-    winners = (
-        _shortest(candidates, 1)
-        .selectExpr("group", "first.id AS first_id", "second.id AS second_id", "km")
-        .union(bounds.where("twins IS NOT NULL").selectExpr("group", "twins.*", "0D"))
+    label = [] if differing is None else [differing.alias("label")]
+    points = rows.select(group_of(keys), F.col(id_column).alias("id"), *spot("point"), *label)
+    return _closest(points, k=1).selectExpr(
+        "group.*", "members", "first.id AS first_id", "second.id AS second_id", "km"
     )
-    sizes = rows.groupBy(group_of(keys)).agg(F.count("*").alias("members"))
-    return sizes.join(winners, "group", "left").select(
-        "group.*", "members", "first_id", "second_id", "km"
-    )
-
-
-def with_pair_records(
-    pairs: DataFrame, rows: DataFrame, fields: Sequence[str], id_column: str = "pdid"
-) -> DataFrame:
-    """Add ``first`` and ``second``: the ``fields`` of both rows, stamped with ``min_distance``.
-
-    They are fetched by id only now, so that wide records take no part in the search.
-    """
-    records = rows.select(id_column, F.struct(*fields))
-    columns = pairs.columns
-    for end in ("first", "second"):
-        joined = pairs.join(records.toDF(f"{end}_id", end), f"{end}_id", "left")
-        pairs = joined.withColumn(end, F.col(end).withField("min_distance", F.col("km")))
-    return pairs.select(*columns, "first", "second")
 
 
 def closest_places(
@@ -79,49 +53,73 @@ def closest_places(
     Rows with equal coordinates are one place, named by their lowest id, so copies do no harm.
     ``first`` and ``second`` hold the ``id``, ``lat`` and ``lon`` of the places, lower id first.
     """
-    places = rows.groupBy(group_of(keys), "point.lat", "point.lon").agg(F.min(id_column).alias("id"))
-    sites = materialize(places).select("group", position("id").alias("a"))
-    # The end of a curve counts as a step of any length, so a group short of steps is searched whole.
-    steps = _steps(sites).select("group", F.coalesce("chord", F.lit(ANY_RANGE_KM)).alias("chord"))
-    bounds = (
-        top_per_group(steps, ["group"], ["chord"], k)
-        .groupBy("group")
-        .agg(search_reach(F.max("chord")).alias("reach"))
-    )
-    candidates = _pairs_in_reach(sites.join(materialize(bounds), "group"))
-    return _shortest(candidates, k).select("group.*", "pair_rank", "first", "second", "km")
-
+    places = rows.groupBy(group_of(keys), "point.lat", "point.lon")
+    pairs = _closest(places.agg(F.min(id_column).alias("id")), k)
+    return pairs.where("km IS NOT NULL").select("group.*", *_PAIR)
 
-def _steps(sites: DataFrame) -> DataFrame:
-    """Each site ``a`` with the next one ``b`` on its curve, if any, and the ``chord`` between."""
-    steps = grid.with_curve_neighbours(sites, [1]).selectExpr("group", "a", "neighbours[0] AS b")
-    return steps.withColumn("chord", chord_km("a", "b"))
 
+def with_pair_records(
+    pairs: DataFrame, rows: DataFrame, fields: Sequence[str], id_column: str = "pdid"
+) -> DataFrame:
+    """Add ``first`` and ``second``: the ``fields`` of both rows, stamped with ``min_distance``.
 
-def _first_bounds(sites: DataFrame, label: str) -> DataFrame:
-    """For each group that has a pair, a ``reach`` within which the closest one lies.
-
-    Sites at one point are adjacent on the curve, so if there are such ``twins``, this is the answer.
+    They are fetched by id only now, so that wide records take no part in the search. ``rows`` may
+    hold copies.
     """
-    shortest = F.expr(f"min(if(a.{label} <> b.{label}, chord, {ANY_RANGE_KM}D))")
-    return (
-        _steps(sites)
-        .groupBy("group")
-        .agg(
-            search_reach(shortest).alias("reach"),
-            F.expr(
-                """min(struct(a.id AS first_id, b.id AS second_id))
-                FILTER (WHERE a.lat = b.lat AND a.lon = b.lon) AS twins"""
-            ),
-            F.expr(f"min(a.{label}) <> max(a.{label}) AS has_pair"),
+    found = pairs.where("km IS NOT NULL")
+    wanted = found.select(F.explode(F.array("first_id", "second_id")).alias(id_column))
+    records = rows.select(id_column, F.struct(*fields).alias("record"))
+    records = materialize(records.join(wanted, id_column, "semi").distinct())
+    for end in ("first", "second"):
+        found = found.join(records.toDF(f"{end}_id", end), f"{end}_id")
+        found = found.withColumn(end, F.col(end).withField("min_distance", F.col("km")))
+    return pairs.where("km IS NULL").unionByName(found, allowMissingColumns=True)
+
+
+def _closest(points: DataFrame, k: int) -> DataFrame:
+    """Each group's ``members`` beside each of its pairs, or beside nulls if it has none."""
+    swept = materialize(
+        with_shard(points, "group", ["id"])
+        .repartition("group", "shard")
+        .sortWithinPartitions(F.xxhash64("group", "shard"), "group", "shard")
+        .mapInArrow(
+            partial(sweep.sweep_shards, k=k),
+            StructType([points.schema["group"], *StructType.fromDDL(sweep.RESULT_COLUMNS)]),
+        )
+    )
+    final = swept.where("is_final").select("group", "members", *_PAIR)
+    bounded = swept.where("NOT is_final")
+    if bounded.isEmpty():
+        return final
+
+    kth_km = F.expr(f"min(if(pair_rank = {k}, km, {ANY_RANGE_KM}D))")
+    bounds = materialize(
+        bounded.groupBy("group").agg(
+            F.expr("sum(members) FILTER (WHERE coalesce(pair_rank, 1) = 1) AS members"),
+            search_reach(kth_km).alias("reach"),
         )
-        .where("has_pair")
-        .drop("has_pair")
     )
+    pairs = _search(points.join(bounds.drop("members"), "group"), k)
+    return final.unionByName(bounds.drop("reach").join(pairs, "group", "left"))
+
+
+def _search(points: DataFrame, k: int) -> DataFrame:
+    """Each group's ``k`` closest pairs, given a ``reach`` on its points within which they lie."""
+    place = ["lat", "lon", "group", "reach"]
+    fields, pairs_in_reach = ["id"], _pairs_in_reach
+    if "label" in points.columns:
+        points = points.groupBy(*place, "label").agg(F.min("id").alias("id"))
+        fields, pairs_in_reach = ["id", "label"], _labelled_pairs_in_reach
+    lowest_two = materialize(top_per_group(points, place, ["id"], 2))
+    candidates = pairs_in_reach(lowest_two.select("group", "reach", position(*fields).alias("a")))
+    a, b = (f"struct({end}.id, {end}.lat, {end}.lon)" for end in "ab")
+    ends = f"least({a}, {b}) AS first", f"greatest({a}, {b}) AS second"
+    measured = candidates.selectExpr("group", *ends).withColumn("km", distance_km("first", "second"))
+    return top_per_group(measured, ["group"], ["km", "first.id", "second.id"], k, "pair_rank")
 
 
 def _pairs_in_reach(sites: DataFrame) -> DataFrame:
-    sites = sites.select("*", grid.search_cell(F.col("reach")))
+    sites = sites.select("*", grid.search_cell(F.col("reach"), _CELL_WIDTH_IN_REACHES))
     targets = sites.selectExpr("group", "a AS b", "cell_degrees")
     pairs = grid.join_nearby(sites, targets, ["group"], F.col("reach"))
     return pairs.where("a.id < b.id").where(chord_km("a", "b") <= F.col("reach"))
@@ -135,7 +133,7 @@ def _labelled_pairs_in_reach(sites: DataFrame) -> DataFrame:
     seekers = (
         boxes.summarise(members, boxes.SPACE)
         .selectExpr("box.key.group", "box.key.reach", "box AS a")
-        .select("*", grid.search_cell(reach * 2))
+        .select("*", grid.search_cell(reach, _CELL_WIDTH_IN_REACHES))
     )
     targets = seekers.selectExpr("group", "a AS b", "cell_degrees")
     box_pairs = (
@@ -151,11 +149,3 @@ def _labelled_pairs_in_reach(sites: DataFrame) -> DataFrame:
 
     found = boxes.member_pairs(box_pairs, members, boxes.SPACE, may_hold_the_closest)
     return found.withColumnRenamed("question", "group")
-
-
-def _shortest(candidates: DataFrame, k: int) -> DataFrame:
-    a, b = (f"struct({end}.id, {end}.lat, {end}.lon)" for end in "ab")
-    measured = candidates.selectExpr(
-        "group", f"least({a}, {b}) AS first", f"greatest({a}, {b}) AS second"
-    ).withColumn("km", distance_km("first", "second"))
-    return top_per_group(measured, ["group"], ["km", "first.id", "second.id"], k, "pair_rank")

@@ -132,12 +132,12 @@ def _cell_edges(cells: DataFrame, members: DataFrame, reach: float, gap_micros:
         answered = pairs.where(linked).select("question")
         return pairs.where(may_link & ~linked).join(answered, "question", "left_anti")
 
-    # A cell is placed at its first member, which may lie a whole reach from the linked one.
-    span = 3 * reach
-    periods = "box.key.period, box.key.period + 1" if gap_micros else "box.key.period"
-    cells = cells.select("box", grid.search_cell(span))
-    seekers = cells.selectExpr("box AS a", f"explode(array({periods})) AS period", "cell_degrees")
-    targets = cells.selectExpr("box AS b", "box.key.period", "cell_degrees")
+    # A cell is placed at its first member, which may lie across its box from the linked one.
+    span = boxes.range_km("a", "a")[1] + 2 * reach
+    periods = "box.key.period, box.key.period - 1" if gap_micros else "box.key.period"
+    cells = cells.select("box", grid.search_cell(reach, width=8))
+    seekers = cells.selectExpr("box AS a", "box.key.period", "cell_degrees")
+    targets = cells.selectExpr("box AS b", f"explode(array({periods})) AS period", "cell_degrees")
     cell_pairs = (
         grid.join_nearby(seekers, targets, ["period"], span)
         .where("a.key.period < b.key.period OR a.id < b.id")

@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.distance import ROUNDING_KM
-from blotter.functions.ellipsoid import GREATEST_CURVATURE_RADIUS_KM, LEAST_CURVATURE_RADIUS_KM
-from blotter.operators.ordering import with_shard
+from blotter.functions.ellipsoid import (
+    GREATEST_CURVATURE_RADIUS_KM,
+    LEAST_CURVATURE_RADIUS_KM,
+    ROUNDING_KM,
+)
 
 CELL = ("cell_row", "cell_col")
 
@@ -78,24 +80,6 @@ def join_nearby(
     return (F.broadcast(visits) if few_seekers else visits).join(homes, [*keys, *CELL])
 
 
-def search_cell(reach: Column | float) -> Column:
-    """A ``cell_degrees`` column at which a seeker visits about four cells."""
-    return (degrees_within(reach) * 2).alias("cell_degrees")
-
-
-def with_curve_neighbours(sites: DataFrame, steps: Sequence[int]) -> DataFrame:
-    """Add ``neighbours``: the positions ``a`` that lie ``steps`` away along a Z-order curve.
-
-    They belong to the same ``group`` and tend to be near, which gives a search its first radius.
-    A hot group is dealt out by point to several curves, so that no task sorts all of it.
-    """
-    # Reading binary digits in base 4 spreads them to every second bit.
-    lat_bits, lon_bits = (
-        f"CAST(conv(bin(floor((a.{axis} + 180) / 361 * {2**31})), 4, 10) AS BIGINT)"
-        for axis in ("lat", "lon")
-    )
-    order = [F.expr(f"2 * {lat_bits} + {lon_bits}"), "a.lat", "a.lon", "a.id"]
-    curve = Window.partitionBy("group", "shard").orderBy(*order)
-    neighbours = F.array(*(F.lead("a", step).over(curve) for step in steps))
-    sharded = with_shard(sites, "group", ["a.lat", "a.lon"])
-    return sharded.select(*sites.columns, neighbours.alias("neighbours"))
+def search_cell(reach: Column | float, width: float = 2) -> Column:
+    """A ``cell_degrees`` column ``width`` reaches wide; a seeker visits ``(1 + 2 / width)²``."""
+    return (degrees_within(reach) * width).alias("cell_degrees")

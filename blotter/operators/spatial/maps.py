@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import group_of
-from blotter.functions.distance import distance_km, short_distance_km
-from blotter.functions.ellipsoid import SHORT_RANGE_KM
+from blotter.functions.distance import at_most_km, distance_km
 from blotter.functions.locations import distance_label, line_string, midpoint
 from blotter.operators.ordering import lower_medians
 from blotter.storage import materialize
@@ -67,7 +66,7 @@ def far_from_middle(rows: DataFrame, keys: Sequence[str], km: float) -> DataFram
     middles = materialize(medians.select("group", F.struct("lat", "lon").alias("middle")))
     return (
         rows.join(middles, "group")
-        .where(short_distance_km("point", "middle") > min(km, SHORT_RANGE_KM))
+        .where(F.expr(at_most_km("point", "middle")) > km)
         .withColumn("km", distance_km("point", "middle"))
         .where(F.col("km") > km)
         .drop("group")

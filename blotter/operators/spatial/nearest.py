@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blotter import settings
@@ -15,17 +15,18 @@ from blotter.functions.distance import (
     chord_km,
     distance_km,
     position,
-    search_reach,
+    short_distance_km,
     spot,
 )
-from blotter.operators.ordering import top_per_group
+from blotter.functions.ellipsoid import SHORT_RANGE_KM, search_reach
+from blotter.operators.ordering import has_hot_group, top_per_group, with_range
 from blotter.operators.spatial import grid
 from blotter.storage import materialize
 
 # Each grid level has cells this many times as wide as the one below, so there are at most 25.
 LEVEL_RATIO = 4
 
-_CURVE_STEPS = (-2, -1, 1, 2)
+_STEPS = (-2, -1, 1, 2)
 _PLACE = ["lat", "lon", "group"]
 
 
@@ -52,15 +53,11 @@ def nearest_neighbours(rows: DataFrame, keys: Sequence[str], id_column: str = "p
 
 def _search(places: DataFrame) -> DataFrame:
     sites = places.select("group", "twin_id", position("id").alias("a"))
-    chords = [chord_km("a", f"neighbours[{index}]") for index in range(len(_CURVE_STEPS))]
     level = F.ceil(F.log(float(LEVEL_RATIO), grid.degrees_within(F.col("reach")) * 1.5))
-    seekers = materialize(
-        grid.with_curve_neighbours(sites, _CURVE_STEPS)
-        .where("twin_id IS NULL")
-        .select("group", "a", search_reach(F.least(F.lit(ANY_RANGE_KM), *chords)).alias("reach"))
-        .withColumn("level", level.cast("int"))
-    )
-    candidates = seekers.selectExpr("group", "a.id", "NULL AS other")
+    seekers = _with_first_reach(sites).where("twin_id IS NULL")
+    seekers = materialize(seekers.select("group", "a", "reach", level.cast("int").alias("level")))
+    alone = seekers.where(F.col("reach") > ANY_RANGE_KM)
+    candidates = alone.selectExpr("group", "a.id", "NULL AS other")
     for levels, few_seekers in zip(_rare_and_common_levels(seekers), (True, False)):
         if levels:
             candidates = candidates.union(_candidates(seekers, sites, levels, few_seekers))
@@ -68,28 +65,52 @@ def _search(places: DataFrame) -> DataFrame:
     return nearest.selectExpr("group", "id", "other.id AS nearest_id", "other.km")
 
 
-def _rare_and_common_levels(seekers: DataFrame) -> tuple[list[int], list[int]]:
+def _with_first_reach(sites: DataFrame) -> DataFrame:
+    """Add a ``reach`` that takes in the nearest of a site's neighbours along a Z-order curve.
+
+    A hot group's curve is cut into ranges, so that no task sorts all of it.
+    """
+    # Reading binary digits in base 4 spreads them to every second bit.
+    lat_bits, lon_bits = (
+        f"CAST(conv(bin(floor((a.{axis} + 180) / 361 * {2**31})), 4, 10) AS BIGINT)"
+        for axis in ("lat", "lon")
+    )
+    on_curve = sites.withColumn("curve", F.expr(f"2 * {lat_bits} + {lon_bits}"))
+    order = ["curve", "a.lat", "a.lon"]
+    along = Window.partitionBy("group").orderBy(*order)
+    if has_hot_group(sites, ["group"]):
+        on_curve = with_range(on_curve, ["group", *order], "range")
+        along = along.partitionBy("group", "range")
+    neighbours = {f"b{index}": F.lead("a", step).over(along) for index, step in enumerate(_STEPS)}
+    shortest = F.least(F.lit(ANY_RANGE_KM), *(chord_km("a", name) for name in neighbours))
+    reach = search_reach(shortest).alias("reach")
+    return on_curve.withColumns(neighbours).select(*sites.columns, reach)
+
+
+def _rare_and_common_levels(seekers: DataFrame) -> tuple[list[Row], list[Row]]:
     """Split off the levels whose seekers, taken together, are few enough to broadcast.
 
     Those are the very fine and very coarse ones, for which it would be wasteful to shuffle every
     site once more, and on which one cell can hold a whole group.
     """
-    counts = sorted(seekers.groupBy("level").count().collect(), key=lambda row: row["count"])
+    levels = seekers.groupBy("level").agg(F.expr("count(*) AS n"), F.expr("max(reach) AS reach"))
+    levels = sorted(levels.collect(), key=lambda level: level.n)
     limit = settings.rows_per_task(seekers.sparkSession)
-    rare = sum(total <= limit for total in accumulate(row["count"] for row in counts))
-    levels = [row["level"] for row in counts]
+    rare = sum(total <= limit for total in accumulate(level.n for level in levels))
     return levels[:rare], levels[rare:]
 
 
 def _candidates(
-    seekers: DataFrame, sites: DataFrame, levels: list[int], few_seekers: bool
+    seekers: DataFrame, sites: DataFrame, levels: list[Row], few_seekers: bool
 ) -> DataFrame:
+    numbers = [each.level for each in levels]
     cell = F.expr(f"pow({LEVEL_RATIO}, level) AS cell_degrees")
-    seekers = seekers.where(F.col("level").isin(levels)).select("*", cell)
-    targets = sites.select("group", F.col("a").alias("b"), F.explode(F.lit(levels)).alias("level"))
+    seekers = seekers.where(F.col("level").isin(numbers)).select("*", cell)
+    targets = sites.select("group", F.col("a").alias("b"), F.explode(F.lit(numbers)).alias("level"))
     pairs = grid.join_nearby(
         seekers, targets.select("*", cell), ["group", "level"], F.col("reach"), few_seekers
     )
-    other = F.struct(distance_km("a", "b").alias("km"), "b.id")
+    is_short = all(each.reach <= SHORT_RANGE_KM for each in levels)
+    km = (short_distance_km if is_short else distance_km)("a", "b")
     near = pairs.where("a.id <> b.id").where(chord_km("a", "b") <= F.col("reach"))
-    return near.select("group", "a.id", other.alias("other"))
+    return near.select("group", "a.id", F.struct(km.alias("km"), "b.id").alias("other"))

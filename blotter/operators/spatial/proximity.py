@@ -17,6 +17,11 @@ from blotter.storage import materialize
 # Rows that are equal in these are searched for once, as one *moment*.
 _MOMENT = ("t", "lat", "lon", "label")
 
+# A number that is greatest for the latest moment, and on ties for the lowest id, and the id in it.
+# Spark takes the maximum of a number in a hash table, while for a struct it would sort all pairs.
+_RECENCY = f"CAST(moment.t AS DECIMAL(18)) * {2**64}BD + ({2**63 - 1}BD - id)"
+_LAST_ID = f"CAST({2**63 - 1}BD - pmod(last, {2**64}BD) AS BIGINT)"
+
 
 def _with_moment(rows: DataFrame, id_column: str, label: str, time: str) -> DataFrame:
     moment = F.struct(to_micros(time).alias("t"), *spot("point"), F.col(label).alias("label"))
@@ -49,14 +54,13 @@ def nearby_pairs(
             F.col("moment").alias(f"{end}_moment"),
             position("t", "label").alias(end),
             period_number("t", gap_seconds).alias("period"),
-            grid.search_cell(reach),
+            grid.search_cell(reach, width=4),
         )
 
-    seekers = placed(new, "a").withColumn(
-        "period", F.expr("explode(sequence(period - 1, period + 1))")
-    )
+    adjacent = F.expr("explode(array(period - 1, period, period + 1))")
+    targets = placed(known, "b").withColumn("period", adjacent)
     return (
-        grid.join_nearby(seekers, placed(known, "b"), ["period"], reach)
+        grid.join_nearby(placed(new, "a"), targets, ["period"], reach)
         .where(f"a.label <> b.label AND abs(a.t - b.t) <= {gap_micros}")
         .where(chord_km("a", "b") <= reach)
         .select("a_moment", "b_moment", short_distance_km("a", "b").alias("km"))
@@ -89,12 +93,11 @@ def count_forerunners(
     a row's circle and time span, and is split only where it lies across an edge.
     """
     points = materialize(_with_moment(rows, id_column, label, time))
-    moments = materialize(
-        points.groupBy("moment").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
-    )
+    moments = points.groupBy("moment").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+    moments = materialize(moments.selectExpr("moment.*", "id", "weight", f"{_RECENCY} AS last"))
     search = _ForerunnerSearch(chord_of(km), horizon_seconds)
     totals = (
-        reduce(DataFrame.union, search.partial_counts(moments.select("moment.*", "id", "weight")))
+        reduce(DataFrame.union, search.partial_counts(moments))
         .groupBy("moment")
         .agg(F.sum("rows").alias("rows"), F.sum("same").alias("same"), F.max("last").alias("last"))
     )
@@ -102,15 +105,10 @@ def count_forerunners(
         f"id AS {id_column}",
         "coalesce(rows, 0) AS forerunners",
         "coalesce(same, 0) AS same_label",
-        "~last.inverse_id AS latest_id",
+        f"{_LAST_ID} AS latest_id",
     )
 
 
-def _recency(end: str) -> str:
-    """SQL for a struct that is greatest for the latest moment, and on ties for the lowest id."""
-    return f"struct({end}.t, ~{end}.id AS inverse_id)"
-
-
 def _partial_count(visits: DataFrame, rows: str, same: str, last: str) -> DataFrame:
     moment = f"struct({', '.join(f'a.{name}' for name in _MOMENT)}) AS moment"
     return visits.selectExpr(moment, f"{rows} AS rows", f"{same} AS same", f"{last} AS last")
@@ -124,28 +122,29 @@ class _ForerunnerSearch:
     def partial_counts(self, moments: DataFrame) -> Iterator[DataFrame]:
         """Tables that between them count each forerunner of each moment once."""
         placed = moments.select(
-            position("id", "t", "label", "weight").alias("p"),
+            position("id", "t", "label", "weight", "last").alias("p"),
             period_number("t", self.horizon_seconds).alias("period"),
             grid.degrees_across(self.reach).alias("cell_degrees"),
         )
         members = grid.with_cell(placed, "p").select(F.struct("period", *grid.CELL).alias("key"), "p")
-        seekers = placed.selectExpr("p AS a", "explode(array(period - 1, period)) AS period")
-        crowds = materialize(self._boxes(members).where(f"box.n > {boxes.CROWD}"))
+        seekers = placed.select(F.col("p").dropFields("id", "weight", "last").alias("a"), "period")
+        crowded = materialize(members.groupBy("key").count().where(f"count > {boxes.CROWD}"))
 
-        scattered = members.join(crowds.select("box.key"), "key", "left_anti")
-        targets = scattered.selectExpr("key.period", "p AS b")
-        yield self._one_by_one(self._meet(seekers, targets, self.reach))
-        if not crowds.isEmpty():
-            targets = crowds.selectExpr("box.key.period", "box AS b")
-            yield from self._in_crowds(self._meet(seekers, targets, 2 * self.reach), members)
+        scattered = members.join(crowded, "key", "anti").selectExpr("key.period", "p AS b")
+        yield self._one_by_one(self._meet(seekers, scattered, self.reach))
+        if not crowded.isEmpty():
+            members = materialize(members.join(crowded, "key", "semi"))
+            crowds = materialize(self._boxes(members)).selectExpr("box.key.period", "box AS b")
+            yield from self._in_crowds(self._meet(seekers, crowds, 2 * self.reach), members)
 
     @staticmethod
     def _boxes(members: DataFrame) -> DataFrame:
-        totals = F.expr("sum(p.weight) AS weight"), F.expr(f"max({_recency('p')}) AS last")
+        totals = F.expr("sum(p.weight) AS weight"), F.expr("max(p.last) AS last")
         return boxes.summarise(members, (*boxes.SPACE, "t"), *totals)
 
     @staticmethod
     def _meet(seekers: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
+        targets = targets.withColumn("period", F.expr("explode(array(period, period + 1))"))
         sides = (side.select("*", grid.search_cell(reach)) for side in (seekers, targets))
         return grid.join_nearby(*sides, ["period"], reach).select("a", "b")
 
@@ -155,7 +154,13 @@ class _ForerunnerSearch:
 
     def _one_by_one(self, pairs: DataFrame) -> DataFrame:
         near = pairs.where(self._in_span("b.t", "b.t")).where(chord_km("a", "b") <= self.reach)
-        return _partial_count(near, "b.weight", "if(a.label = b.label, b.weight, 0)", _recency("b"))
+        return _partial_count(near, "b.weight", "if(a.label = b.label, b.weight, 0)", "b.last")
+
+    @staticmethod
+    def _as_a_whole(visits: DataFrame, members: DataFrame) -> DataFrame:
+        by_label = members.groupBy("key", "p.label").agg(F.sum("p.weight").alias("same"))
+        matched = visits.select("*", "a.label").join(by_label, ["key", "label"], "left")
+        return _partial_count(matched, "weight", "same", "last")
 
     def _in_crowds(self, visits: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
         """Count what the box ``b`` of each visit holds for its seeker ``a``."""

@@ -49,8 +49,8 @@ def measure_pairs(pairs: DataFrame, quarantine: str) -> DataFrame:
 def closest_pair_per_window(incidents: DataFrame, key: str, window_seconds: int) -> DataFrame:
     """Per key and window, the closest two incidents: ids, ``km`` and both stamped records."""
     windowed = with_window(with_point(incidents), window_seconds)
-    pairs = closest_pair(materialize(each_once(windowed, key, *WINDOW, "point")), [key, *WINDOW])
-    return with_pair_records(pairs, incidents.distinct(), incidents.columns)
+    pairs = closest_pair(each_once(windowed, key, *WINDOW, "point"), [key, *WINDOW])
+    return with_pair_records(pairs, incidents, incidents.columns)
 
 
 def pair_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,9 @@ def closest_pair_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_district_closest_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's closest two incidents of different districts."""
     hourly = with_window(_located(spark, data_dir).where("pddistrict IS NOT NULL"), HOUR)
-    rows = materialize(each_once(hourly, "window_start", "pddistrict", "point"))
-    pairs = closest_pair(rows, ["window_start"], differing=F.col("pddistrict"))
-    return with_pair_records(pairs.where("km IS NOT NULL"), rows, ["pddistrict"]).selectExpr(
+    rows = each_once(hourly, "window_start", "pddistrict", "point")
+    pairs = closest_pair(rows, ["window_start"], differing=F.col("pddistrict")).dropna()
+    return with_pair_records(pairs, read_incidents(spark, data_dir), ["pddistrict"]).selectExpr(
         "window_start AS hour_start",
         "first_id AS first_pdid",
         "second_id AS second_pdid",
@@ -151,7 +151,7 @@ def location_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_median_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart two incidents of a district and day typically lie, from a sample of pairs."""
     keys = ["pddistrict", "event_date"]
-    rows = materialize(each_once(_dated(spark, data_dir), *keys, "point"))
+    rows = each_once(_dated(spark, data_dir), *keys, "point")
     return median_pair_distance(rows, keys).withColumnRenamed("members", "incidents")
 
 

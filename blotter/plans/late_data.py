@@ -84,11 +84,11 @@ def closest_pair_pane_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     Each message enters one search twice: in its pane, and in its whole window as the null pane.
     """
     decoder = Decoder([DISTRICT], "Text.timestamp", located=True)
-    admitted = materialize(TEN_SECONDS.admit(decoder.decode(read_messages(spark, data_dir)).distinct()))
+    admitted = TEN_SECONDS.admit(decoder.decode(read_messages(spark, data_dir)).distinct())
     group = [DISTRICT, *WINDOW]
-    in_panes = lateness.with_pane_index(admitted.select("*", group_of(group)), PAIR_PANE_SIZE)
-    twice = materialize(in_panes.select(*group, "pane_index", "message_id", "point")).withColumn(
-        "pane_index", F.expr("explode(array(pane_index, NULL))")
+    admitted = admitted.select(group_of(group), "timing", "publish_time", "message_id", "point")
+    twice = lateness.with_pane_index(materialize(admitted), PAIR_PANE_SIZE).selectExpr(
+        "group.*", "explode(array(pane_index, NULL)) AS pane_index", "message_id", "point"
     )
     return (
         closest_pair(twice, [*group, "pane_index"], "message_id")

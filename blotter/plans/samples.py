@@ -9,13 +9,13 @@ from blotter.operators import sampling
 from blotter.operators.records import each_once, timed
 from blotter.operators.windows import WINDOW, with_window
 from blotter.sources.tables import read_incidents
-from blotter.storage import materialize, scratch_path, store
+from blotter.storage import scratch_path, store
 
 
 def table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five incidents from the whole table, the same five in any system that has MD5."""
-    columns = ["event_time", "pddistrict", "category", "location"]
-    return sampling.sample_table(each_once(read_incidents(spark, data_dir), *columns), k=5)
+    columns = ["pdid", "event_time", "pddistrict", "category", "location"]
+    return sampling.sample_table(read_incidents(spark, data_dir).select(columns), k=5)
 
 
 def rate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +46,5 @@ def merged_district_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_estimated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts by district, weekday and category, estimated from 5,000 incidents."""
     dimensions = ["pddistrict", "dayofweek", "category"]
-    incidents = materialize(each_once(read_incidents(spark, data_dir), *dimensions))
+    incidents = read_incidents(spark, data_dir).select("pdid", *dimensions)
     return sampling.estimate_counts(incidents, dimensions, k=5000)

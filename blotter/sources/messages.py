@@ -112,7 +112,7 @@ class Decoder:
         schema = StructType([schemas.PAYLOAD[name] for name in dict.fromkeys(needed)])
         return (
             messages.withColumn("_parsed", evaluated_once(payloads.parse_object("payload", schema)))
-            .withColumn("_readable", payloads.is_object("payload", "_parsed"))
+            .withColumn("_readable", payloads.is_object("_parsed"))
             .withColumn("_text", evaluated_once(payloads.text_fields("payload", "_parsed", schema)))
             .withColumns({each.name: payloads.typed_field("_text", each) for each in schema})
         )

@@ -172,15 +172,21 @@ class KeyedTable(_DeclaredTable):
 
         A writer who repeats the latest version can pass it as ``before`` to see what it replaced.
         """
-        parts = [f"{self.folder}/{name}" for name in self._live_parts(before)]
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
-        if matching is not None:
-            wanted = matching.select(F.struct(*self.keys).alias("_key"))
-            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi")
-        if len(parts) <= 1:
-            return rows
-        rows = rows.withColumn("_part", F.col("_metadata.file_path"))
-        return first_per_group(rows, self.keys, [F.desc("_part")]).drop("_part")
+        parts = self._live_parts(before)
+        rows = self._keyed(parts[:1], matching)
+        if len(parts) > 1:
+            changes = self._keyed(parts[1:], matching)
+            untouched = rows.join(changes.select("_key"), "_key", "anti")
+            if len(parts) > 2:
+                changes = first_per_group(changes, self.keys, [F.desc("_part")])
+            rows = untouched.unionByName(changes)
+        return rows.select(self.schema.names)
+
+    def _keyed(self, parts: Sequence[str], matching: DataFrame | None) -> DataFrame:
+        key = F.struct(*self.keys).alias("_key")
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{p}" for p in parts))
+        rows = rows.select("*", key, F.col("_metadata.file_path").alias("_part"))
+        return rows if matching is None else rows.join(matching.select(key), "_key", "semi")
 
     def _live_parts(self, before: float = math.inf) -> list[str]:
         names = [name for name in self.folder.names() if _version_of(name) < before]

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter import schemas
+from blotter.storage import SharedPath
+
+# Below this many bytes per core, a Parquet table has too few row groups to keep all cores busy.
+_BUSY_BYTES_PER_CORE = 4 * 2**20
 
 
 def is_catalog_name(table: str) -> bool:
@@ -25,6 +29,12 @@ def query_table(spark: SparkSession, table: str, sql: str) -> DataFrame:
     return spark.sql(sql, source=read_table(spark, table))
 
 
+def decode_tasks(spark: SparkSession, log: str) -> int | None:
+    """The tasks to spread a message log over, if it is so small that one core would decode it."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if SharedPath(spark, log).size() < cores * _BUSY_BYTES_PER_CORE else None
+
+
 def incidents_path(data_dir: str) -> str:
     return f"{data_dir}/incidents.parquet"
 
@@ -40,7 +50,9 @@ def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the feed, one row per delivery. Rows that share a ``message_id`` are copies."""
-    return read_table(spark, messages_path(data_dir), schemas.MESSAGES)
+    messages = read_table(spark, messages_path(data_dir), schemas.MESSAGES)
+    tasks = decode_tasks(spark, messages_path(data_dir))
+    return messages.repartition(tasks, "message_id") if tasks else messages
 
 
 def read_point_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

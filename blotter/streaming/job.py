@@ -32,6 +32,7 @@ class JobConfig:
         log_emitted: Called with each batch's output rows.
         source_format: ``parquet``, ``json`` or ``kafka``.
         source_options: Options for Spark's source, such as ``maxFilesPerTrigger``.
+        decode_tasks: Spread each batch over this many tasks, if the source has too few partitions.
     """
 
     source: str
@@ -43,6 +44,7 @@ class JobConfig:
     log_emitted: RowLog | None = None
     source_format: str = "parquet"
     source_options: Mapping[str, str] = field(default_factory=dict)
+    decode_tasks: int | None = None
 
 
 class StreamJob(ABC):
@@ -70,6 +72,8 @@ class StreamJob(ABC):
         feed = read_message_stream(
             self.spark, config.source, config.source_format, config.source_options
         )
+        if config.decode_tasks:
+            feed = feed.repartition(config.decode_tasks)
         writer = self._write_stream(feed).option("checkpointLocation", self._query_checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 

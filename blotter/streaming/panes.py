@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter import settings
 from blotter.functions.columns import group_of
 from blotter.functions.hashing import DEFAULT_SEED, priority
 from blotter.functions.times import MICROS_PER_SECOND, from_micros, seconds, to_micros
@@ -27,6 +28,9 @@ from blotter.streaming.stepped import Batch
 # A group's closing panes are listed in runs of this many, so that a hot group's spread over tasks.
 _PANES_PER_RUN = 10_000
 
+# Up to this many messages of a group are ranked for a sample as they are; more are thinned first.
+_UNTHINNED_MESSAGES = 500
+
 
 def describe_count_panes(panes: DataFrame) -> DataFrame:
     """Add the columns that count tables choose from, given ``count``, ``pane_index`` and window.
@@ -115,11 +119,16 @@ class _SizedPanes(_Panes):
             )
         )
 
-    def _in_panes(self, batch: Batch, tally: DataFrame) -> DataFrame:
-        """The batch's admitted messages with their ``pane_index``, late ones in stream order."""
-        admitted = self._admitted(batch).select("*", group_of(self._group))
-        late_before = tally.where("late_before > 0").select(group_of(self._group), "late_before")
-        return with_pane_index(admitted, self.pane_size, late_before).drop("group")
+    def _in_panes(self, admitted: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+        """Add each message's ``group`` and ``pane_index``, taking late ones in stream order."""
+        group = group_of(self._group)
+        late_before = tally.where("late_before > 0").select(group, "late_before")
+        split = largest > settings.rows_per_task(tally.sparkSession)
+        return with_pane_index(admitted.select("*", group), self.pane_size, late_before, split)
+
+
+def _largest_group(tally: DataFrame) -> int:
+    return tally.agg(F.expr("coalesce(max(on_time + late), 0)")).first()[0]
 
 
 @dataclass(frozen=True)
@@ -145,15 +154,23 @@ class SamplePanes(_SizedPanes):
 
     def __call__(self, batch: Batch) -> DataFrame | None:
         tally = self._tally(batch)
-        new = self._in_panes(batch, tally).withColumn("priority", priority("message_id", self.seed))
-        kept = self._unexpired(batch, "sample", new).withColumn("pane_index", F.lit(0))
-        contenders = materialize(self._contenders(materialize(new.union(kept))))
-        batch.carry("sample", top_per_group(contenders, self._group, ["priority"], self.k))
-
+        largest = _largest_group(tally)
+        if not largest:
+            return None
+        new = self._admitted(batch).withColumn("priority", priority("message_id", self.seed))
+        # What was sampled before precedes every pane still to come, just as on-time messages do.
+        kept = self._unexpired(batch, "sample", new).withColumn("timing", F.lit(ON_TIME))
+        candidates = new.union(kept)
+        still_open = candidates.where(self.policy.expiry() > self.policy.watermark(batch.end))
+        batch.carry("sample", top_per_group(still_open, self._group, ["priority"], self.k))
+
+        candidates = self._in_panes(candidates, tally, largest)
+        if largest > _UNTHINNED_MESSAGES:
+            large = tally.where(f"on_time + late > {_UNTHINNED_MESSAGES}")
+            candidates = self._thinned(materialize(candidates), large.select(group_of(self._group)))
         fields = [name for name in batch.messages.columns if name != self.key]
-        ranked = contenders.groupBy(group_of(self._group)).agg(
-            F.sort_array(F.collect_list(F.struct("priority", "pane_index", *fields))).alias("ranked")
-        )
+        entry = F.struct("priority", "pane_index", *fields)
+        ranked = candidates.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
         sample = f"slice(filter(ranked, each -> each.pane_index <= pane_index), 1, {self.k})"
         return (
             self._closing(tally.select("*", group_of(self._group)).join(ranked, "group"))
@@ -167,19 +184,18 @@ class SamplePanes(_SizedPanes):
             )
         )
 
-    def _contenders(self, candidates: DataFrame) -> DataFrame:
-        """Leave out messages that ``k`` others beat before they come, so they are never sampled.
+    def _thinned(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+        """From the given groups, drop messages that ``k`` others beat before they come.
 
         Panes are taken in eras that double in length, and a message is held against the leaders of
         the earlier eras. About ``k`` per era pass, however many messages the group has.
         """
         era = F.expr("if(pane_index = 0, 0, floor(log2(pane_index)) + 1) AS era")
-        in_eras = candidates.select("*", group_of(self._group), era)
-        leaders = (
-            top_per_group(in_eras, ["group", "era"], ["priority"], self.k)
+        in_eras = candidates.select("*", era)
+        leaders = materialize(
+            top_per_group(in_eras.join(groups, "group"), ["group", "era"], ["priority"], self.k)
             .groupBy("group")
             .agg(F.collect_list(F.struct("era", "priority")).alias("leaders"))
-            .where(f"size(leaders) >= {self.k}")
         )
         ahead = "filter(leaders, each -> each.era < greatest(era, 1) AND each.priority < priority)"
         return (
@@ -198,12 +214,15 @@ class ClosestPairPanes(_SizedPanes):
 
     def __call__(self, batch: Batch) -> DataFrame | None:
         tally = self._tally(batch)
-        new = self._in_panes(batch, tally).withColumn("closes", F.lit(False))
+        largest = _largest_group(tally)
+        if not largest:
+            return None
+        new = self._in_panes(self._admitted(batch), tally, largest)
+        new = new.withColumn("closes", F.lit(False))
         limits = tally.select(group_of(self._group), "last_pane")
         messages = batch.carry(
             "messages",
             new.union(batch.carried("messages", new).where("NOT closes"))
-            .select("*", group_of(self._group))
             .join(limits, "group")
             .withColumn("closes", F.expr("pane_index <= last_pane"))
             .select(new.columns),

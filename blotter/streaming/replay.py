@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas, settings
-from blotter.sources.tables import read_table
+from blotter.sources.tables import decode_tasks, read_table
 from blotter.storage import SharedPath
 from blotter.streaming.job import JobConfig, StreamJob
 
@@ -29,6 +29,7 @@ def replay(
     micro-batch is read where it lies, and a larger one is first cut into slices of publish time,
     which are then released one by one. A replay that was stopped goes on where it was.
     """
+    config = replace(config, decode_tasks=config.decode_tasks or decode_tasks(spark, config.source))
     log_bytes = SharedPath(spark, config.source).size()
     slices = math.ceil(log_bytes / settings.replay_slice_bytes(spark))
     waiting = SharedPath(spark, f"{config.checkpoint}/replay/waiting")

@@ -142,8 +142,8 @@ class RestatedClosestPair:
         admitted = self.policy.admit(batch.messages, self.policy.watermark(batch.arrival))
         new = admitted.select(group_of(group), "event_time", "message_id", "pdid", "point")
         earlier = self.history.swap(batch, new).join(new.select("group").distinct(), "group", "semi")
-        messages = materialize(new.union(earlier)).select("group.*", "message_id", "pdid", "point")
-        incident = F.expr("struct(pdid, nvl2(pdid, NULL, message_id) AS message_id)")
+        messages = new.union(earlier).select("group.*", "message_id", "pdid", "point")
+        incident = F.expr("coalesce(string(pdid), concat('message ', message_id))")
         pairs = closest_pair(messages, group, "message_id", differing=incident)
         return pairs.withColumnsRenamed({"members": "messages", "km": "min_distance"})
 

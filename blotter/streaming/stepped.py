@@ -32,6 +32,7 @@ BEGINNING, END = -(10**18), 10**18
 REDELIVERY_SECONDS = 10 * MINUTE
 
 _DELIVERY = ["message_id", "publish_time"]
+_RECENT = "recent-deliveries"
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,8 @@ class Batch:
     messages: DataFrame
     start_micros: int
     end_micros: int
-    _incoming: str | None
-    _outgoing: str
+    _incoming: SharedPath
+    _outgoing: SharedPath
 
     @property
     def start(self) -> Column:
@@ -67,18 +68,20 @@ class Batch:
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """What the previous batch carried over under ``name``, with the columns of ``like``."""
-        if self._incoming is None:
-            return like.limit(0)
-        return like.sparkSession.read.schema(like.schema).parquet(f"{self._incoming}/{name}")
+        return _read_if_there(self._incoming / name, like)
 
     def carry(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows for the next batch, and return them as stored. Do so in every batch."""
+        """Store rows for the next batch, and return them as stored."""
         return store(rows, f"{self._outgoing}/{name}")
 
     def for_output(self, name: str) -> Batch:
         """This batch with carried tables that no other output sees."""
-        incoming = self._incoming and f"{self._incoming}/{name}"
-        return replace(self, _incoming=incoming, _outgoing=f"{self._outgoing}/{name}")
+        return replace(self, _incoming=self._incoming / name, _outgoing=self._outgoing / name)
+
+
+def _read_if_there(folder: SharedPath, like: DataFrame) -> DataFrame:
+    reader = like.sparkSession.read.schema(like.schema)
+    return reader.parquet(folder.path) if folder.exists() else like.limit(0)
 
 
 @dataclass(frozen=True)
@@ -130,7 +133,7 @@ class SteppedJob(StreamJob):
             messages, latest = self._take_in(deliveries, number)
             batch = self._batch(number, messages, latest, draft)
             if self._drop_copies:
-                batch = _without_copies(batch)
+                _carry_recent_deliveries(batch)
             if self.config.log_decoded:
                 self.config.log_decoded(batch.messages)
             self._run(batch, self.outputs)
@@ -149,11 +152,16 @@ class SteppedJob(StreamJob):
 
     def _take_in(self, deliveries: DataFrame, number: int) -> tuple[DataFrame, int]:
         """Quarantine the faulty deliveries; return the others and the latest publish time."""
-        inspected = materialize(
-            self._decoder.inspect(deliveries).withColumns(
-                {raw: F.expr(f"nvl2(reason, {raw}, NULL)") for raw in ("attributes", "payload")}
-            )
+        inspected = self._decoder.inspect(deliveries).withColumns(
+            {
+                "attributes": F.expr("nvl2(reason, map_entries(attributes), NULL)"),
+                "payload": F.expr("nvl2(reason, payload, NULL)"),
+            }
         )
+        if self._drop_copies:
+            seen = _read_if_there(self._carried_by(number - 1) / _RECENT, inspected.select(_DELIVERY))
+            inspected = inspected.distinct().join(seen, _DELIVERY, "anti")
+        inspected = materialize(inspected).withColumn("attributes", F.map_from_entries("attributes"))
         latest, faults = inspected.agg(to_micros(F.max("publish_time")), F.count("reason")).first()
         if faults:
             self.quarantine.write_batch(rejected_deliveries(inspected), self._writer_id, number)
@@ -164,8 +172,7 @@ class SteppedJob(StreamJob):
         start = self._clock_before(number)
         end = max(start, latest)
         (draft / "clock").write_text(str(end))
-        incoming = self._carried_by(number - 1).path if number else None
-        return Batch(number, messages, start, end, incoming, draft.path)
+        return Batch(number, messages, start, end, self._carried_by(number - 1), draft)
 
     def _run(self, batch: Batch, outputs: Mapping[str, Output]) -> None:
         for name, output in outputs.items():
@@ -180,13 +187,10 @@ class SteppedJob(StreamJob):
         return int((self._carried_by(number - 1) / "clock").read_text()) if number else BEGINNING
 
 
-def _without_copies(batch: Batch) -> Batch:
+def _carry_recent_deliveries(batch: Batch) -> None:
     deliveries = batch.messages.select(_DELIVERY)
-    recent = batch.carried("deliveries", deliveries)
-    still_recent = F.col("publish_time") >= batch.end - seconds(REDELIVERY_SECONDS)
-    batch.carry("deliveries", recent.union(deliveries).where(still_recent).distinct())
-    first_seen = batch.messages.join(recent, _DELIVERY, "left_anti").distinct()
-    return replace(batch, messages=materialize(first_seen))
+    is_recent = F.col("publish_time") >= batch.end - seconds(REDELIVERY_SECONDS)
+    batch.carry(_RECENT, batch.carried(_RECENT, deliveries).union(deliveries).where(is_recent))
 
 
 class History:
