@@ -76,18 +76,23 @@ def sweep_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut sorted batches anew so that no shard straddles two, and tell where the shards start."""
-    rest = []
+    held = []
     for batch in batches:
-        points = pa.concat_batches([*rest, batch])
-        changes = np.zeros(len(points) - 1, dtype=bool)
-        for key in (*points["group"].flatten(), points["shard"]):
-            changes |= np.diff(pc.dictionary_encode(key, "encode").indices.to_numpy()) != 0
-        *starts, last = np.flatnonzero(np.append(True, changes))
-        if starts:
-            yield points.slice(0, last), np.array(starts)
-        rest = [points.slice(last)]
-    for points in rest:
-        yield points, np.array([0])
+        last_start = _shard_starts(batch)[-1]
+        if last_start:
+            points = pa.concat_batches([*held, batch.slice(0, last_start)])
+            yield points, _shard_starts(points)
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        points = pa.concat_batches(held)
+        yield points, _shard_starts(points)
+
+
+def _shard_starts(points: pa.RecordBatch) -> np.ndarray:
+    keys = (*points["group"].flatten(), points["shard"])
+    codes = (pc.dictionary_encode(key, "encode").indices.to_numpy() for key in keys)
+    return np.flatnonzero(np.any([_starts(each) for each in codes], axis=0))
 
 
 def closest_pairs(group, ids, labels, lat, lon, k: int) -> tuple[Pairs, np.ndarray]:
@@ -99,32 +104,40 @@ def closest_pairs(group, ids, labels, lat, lon, k: int) -> tuple[Pairs, np.ndarr
     along = (positions * _AXIS).sum(axis=1)
     line = _two_per_point(np.lexsort((ids, lon, lat, along, group)), group, labels, lat, lon)
 
+    # A partner with the seeker's own label is skipped along with its whole run.
+    run_starts = np.flatnonzero(_starts(labels[line]))
+    next_run = np.repeat(np.append(run_starts[1:], len(line)), np.diff(run_starts, append=len(line)))
+
     reach = np.full(group.max() + 1, np.inf)
     a = b = np.empty(0, dtype=int)
     chords = np.empty(0)
-    seeking = np.arange(len(line))
-    for step in range(1, MAX_STEPS + 1):
-        seeking = seeking[seeking + step < len(line)]
-        here, there = line[seeking], line[seeking + step]
-        in_reach = (group[here] == group[there]) & (along[there] - along[here] <= reach[group[here]])
-        seeking, here, there = seeking[in_reach], here[in_reach], there[in_reach]
-        if not len(seeking):
+    here, partner = line, np.arange(len(line))
+    for _ in range(MAX_STEPS):
+        here, partner = _keep(partner + 1 < len(line), here, partner + 1)
+        partner = np.where(labels[line[partner]] == labels[here], next_run[partner], partner)
+        here, partner = _keep(partner < len(line), here, partner)
+        there = line[partner]
+        is_near = along[there] - along[here] <= reach[group[here]]
+        here, there, partner = _keep(is_near & (group[here] == group[there]), here, there, partner)
+        if not len(here):
             break
         chord = np.linalg.norm(positions[here] - positions[there], axis=1)
-        found = (labels[here] != labels[there]) & (chord <= reach[group[here]])
+        found = chord <= reach[group[here]]
         if found.any():
             a, b = np.append(a, here[found]), np.append(b, there[found])
             chords = np.append(chords, chord[found])
             is_kth = _ranks(group[a], chords) == k
             reach[group[a[is_kth]]] = search_reach(chords[is_kth])
-            kept = chords <= reach[group[a]]
-            a, b, chords = a[kept], b[kept], chords[kept]
+            a, b, chords = _keep(chords <= reach[group[a]], a, b, chords)
 
     first, second = np.where(ids[a] < ids[b], (a, b), (b, a))
     km = distances_km(lat[first], lon[first], lat[second], lon[second])
     rank = _ranks(group[first], km, ids[first], ids[second])
-    top = rank <= k
-    return Pairs(first[top], second[top], km[top], rank[top]), np.unique(group[line[seeking]])
+    return Pairs(*_keep(rank <= k, first, second, km, rank)), np.unique(group[here])
+
+
+def _keep(mask: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    return [array[mask] for array in arrays]
 
 
 def _two_per_point(line, group, labels, lat, lon) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import MICROS_PER_SECOND, day_of, seconds, to_micros
-from blotter.operators.ordering import with_running_total
+from blotter.operators.ordering import with_running
 from blotter.operators.windows import WINDOW, with_window
 from blotter.storage import materialize
 
@@ -78,10 +78,11 @@ def with_pane_index(
 
     The messages need ``timing`` and their key and window as ``group``. ``late_before`` lists each
     ``group`` that has had late messages earlier, with their number in a column of that name.
-    ``split`` is as for :func:`with_running_total`.
+    ``split`` is as for :func:`with_running`.
     """
     order, is_late = ["publish_time", "message_id"], f"timing = '{LATE}'"
-    placed = with_running_total(admitted, ["group"], order, F.expr(f"int({is_late})"), "_nth", split)
+    late_so_far = {"_nth": F.expr(f"int({is_late})")}
+    placed = with_running(admitted, ["group"], order, late_so_far, split=split)
     if late_before is not None:
         placed = placed.join(late_before, "group", "left")
         placed = placed.withColumn("_nth", F.expr("_nth + coalesce(late_before, 0)"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,43 +74,50 @@ def with_range(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
-def with_running_total(
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    amount: Column,
-    name: str,
+    sums: Mapping[str, Column | str],
+    maxima: Mapping[str, Column | str] | None = None,
     split: bool | None = None,
 ) -> DataFrame:
-    """Add the sum of ``amount`` over a group's rows up to and including each one.
+    """Add named sums and maxima over a group's rows up to and including each one.
 
     If a group is too large for one task, all rows are cut into even ranges of the sort order. Each
-    range sums on its own and then adds what its groups gathered in earlier ranges. A caller who
+    range runs on its own and then takes in what its groups gathered in earlier ranges. A caller who
     knows whether to ``split`` saves the pass that finds out.
     """
+    measures = [(name, F.sum(value), _add) for name, value in sums.items()]
+    measures += [(name, F.max(value), F.greatest) for name, value in (maxima or {}).items()]
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if not (has_hot_group(rows, keys) if split is None else split):
-        return rows.withColumn(name, F.sum(amount).over(_up_to_each(keys, order)))
+        in_group = so_far.partitionBy(*keys)
+        return rows.withColumns({name: total.over(in_group) for name, total, _ in measures})
 
     ranges = with_range(rows, [*keys, *order], "_range").withColumn("_keys", F.struct(*keys))
-    gathered = F.sum("_amount").over(_up_to_each(["_keys"], ["_range"])) - F.col("_amount")
+    piece = ["_range", "_keys"]
+    earlier = Window.partitionBy("_keys").orderBy("_range")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    gathered = [F.sum(name).over(earlier).alias(name) for name in sums]
+    gathered += [F.max(name).over(earlier).alias(name) for name in maxima or {}]
     # Only a range's first group can have begun earlier, so this has at most one row per range.
     carried = (
-        ranges.groupBy("_keys", "_range")
-        .agg(F.sum(amount).alias("_amount"))
-        .select("_keys", "_range", gathered.alias("_carried"))
-        .where("_carried <> 0")
+        ranges.groupBy(piece)
+        .agg(*(total.alias(name) for name, total, _ in measures))
+        .withColumns({"_carried": F.struct(*gathered), "_pieces": F.count("*").over(earlier)})
+        .where("_pieces > 0")
+        .select(*piece, "_carried")
     )
-    in_range = F.sum(amount).over(_up_to_each(["_range", "_keys"], order))
-    return (
-        ranges.join(F.broadcast(carried), ["_keys", "_range"], "left")
-        .withColumn(name, in_range + F.coalesce("_carried", F.lit(0)))
-        .select(*rows.columns, name)
+    totals = (
+        merge(total.over(so_far.partitionBy(piece)), F.col(f"_carried.{name}")).alias(name)
+        for name, total, merge in measures
     )
+    return ranges.join(F.broadcast(carried), piece, "left").select(*rows.columns, *totals)
 
 
-def _up_to_each(keys: Sequence[str], order: Sequence[str]):
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _add(a: Column, b: Column) -> Column:
+    return F.coalesce(a + b, a, b)
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -120,7 +127,7 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     counts = counts.withColumn("_series", F.struct(*keys, "_column"))
     totals = counts.groupBy("_series").agg(F.sum("_n").alias("_total"))
     return (
-        with_running_total(counts, ["_series"], ["_value"], F.col("_n"), "_reached")
+        with_running(counts, ["_series"], ["_value"], {"_reached": "_n"})
         .join(totals, "_series")
         .where("2 * _reached >= _total")
         .groupBy(*keys)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.storage import materialize
 
 SPACE = ("x", "y", "z")
+SPACE_TIME = (*SPACE, "t")
 
 # A box with more members is split rather than compared member by member.
 CROWD = 256
@@ -30,7 +31,7 @@ def summarise(members: DataFrame, axes: Sequence[str], *extras: Column) -> DataF
     return members.groupBy("key").agg(*fields, *extras).select(F.struct("*").alias("box"))
 
 
-def split(members: DataFrame, parents: DataFrame, axes: Sequence[str], parts: int) -> DataFrame:
+def split(members: DataFrame, parents: DataFrame, axes: Sequence[str], parts: int = 4) -> DataFrame:
     """The members of each ``box`` in ``parents``, keyed anew by cutting its axes into ``parts``.
 
     The old key stays readable as ``key.parent``.
@@ -94,7 +95,7 @@ def member_pairs(
             return reduce(DataFrame.union, (pairs.select("question", *ends) for pairs in found))
         crowds = materialize(undecided.where(crowded))
         parents = crowds.selectExpr("explode(array(a, b)) AS box")
-        members = materialize(split(members, parents, axes, parts=4))
+        members = materialize(split(members, parents, axes))
         box_pairs = _descend(crowds, summarise(members, axes).select("box.key.parent", "box"))
 
 

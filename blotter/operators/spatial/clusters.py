@@ -16,7 +16,6 @@ from blotter.operators.components import connected_components
 from blotter.operators.spatial import boxes, grid
 from blotter.storage import materialize
 
-_AXES = (*boxes.SPACE, "t")
 _PLACE = ["lat", "lon", "key"]
 
 
@@ -109,7 +108,7 @@ def _neighbours(sparse: DataFrame, others: DataFrame, field: str, reach: float)
 def _join_cells(points: DataFrame, reach: float, gap_micros: int) -> DataFrame:
     """Each cell's ``key``, with the ``lowest_id`` and ``weight`` of all that is connected to it."""
     members = points.select("key", position("id", "t", "weight").alias("p"))
-    cells = materialize(boxes.summarise(members, _AXES, F.sum("p.weight").alias("weight")))
+    cells = materialize(boxes.summarise(members, boxes.SPACE_TIME, F.sum("p.weight").alias("weight")))
     components = connected_components(_cell_edges(cells, members, reach, gap_micros))
     named = (
         cells.selectExpr("box.key", "box.id AS node", "box.weight")
@@ -144,5 +143,5 @@ def _cell_edges(cells: DataFrame, members: DataFrame, reach: float, gap_micros:
         .where(may_link)
         .selectExpr("struct(a.id AS a, b.id AS b, a.key AS locality) AS question", "a", "b")
     )
-    witnesses = boxes.member_pairs(cell_pairs, members, _AXES, still_unlinked).where(linked)
+    witnesses = boxes.member_pairs(cell_pairs, members, boxes.SPACE_TIME, still_unlinked).where(linked)
     return witnesses.select("question.*").distinct()

@@ -57,7 +57,8 @@ def _search(places: DataFrame) -> DataFrame:
     seekers = _with_first_reach(sites).where("twin_id IS NULL")
     seekers = materialize(seekers.select("group", "a", "reach", level.cast("int").alias("level")))
     alone = seekers.where(F.col("reach") > ANY_RANGE_KM)
-    candidates = alone.selectExpr("group", "a.id", "NULL AS other")
+    nobody = F.lit(None).cast("struct<km: double, id: long>")
+    candidates = alone.select("group", "a.id", nobody.alias("other"))
     for levels, few_seekers in zip(_rare_and_common_levels(seekers), (True, False)):
         if levels:
             candidates = candidates.union(_candidates(seekers, sites, levels, few_seekers))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.distance import chord_km, chord_of, position, short_distance_km, spot
 from blotter.functions.times import MICROS_PER_SECOND, period_number, to_micros
+from blotter.operators.ordering import has_hot_group, with_running
 from blotter.operators.spatial import boxes, grid
 from blotter.storage import materialize
 
@@ -89,8 +90,8 @@ def count_forerunners(
     ``forerunners`` is their number, ``same_label`` how many share its non-null ``label``, and
     ``latest_id`` the latest of them, the lowest id on ties.
 
-    Scattered rows are compared one by one. A crowd is counted as a whole where its box lies inside
-    a row's circle and time span, and is split only where it lies across an edge.
+    Scattered rows are compared one by one. A crowd whose box lies inside a row's circle is counted
+    from running totals instead, and one that lies across the edge is split.
     """
     points = materialize(_with_moment(rows, id_column, label, time))
     moments = points.groupBy("moment").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
@@ -109,90 +110,91 @@ def count_forerunners(
     )
 
 
-def _partial_count(visits: DataFrame, rows: str, same: str, last: str) -> DataFrame:
+def _partial_count(
+    visits: DataFrame, rows: str = "0", same: str = "0", last: str = "NULL"
+) -> DataFrame:
     moment = f"struct({', '.join(f'a.{name}' for name in _MOMENT)}) AS moment"
     return visits.selectExpr(moment, f"{rows} AS rows", f"{same} AS same", f"{last} AS last")
 
 
 @dataclass(frozen=True)
 class _ForerunnerSearch:
+    """Each moment is a seeker ``a``, and visits the single moments or the boxes ``b`` near it."""
+
     reach: float
     horizon_seconds: int
 
+    @property
+    def _earliest(self) -> str:
+        return f"(a.t - {self.horizon_seconds * MICROS_PER_SECOND})"
+
     def partial_counts(self, moments: DataFrame) -> Iterator[DataFrame]:
         """Tables that between them count each forerunner of each moment once."""
         placed = moments.select(
             position("id", "t", "label", "weight", "last").alias("p"),
+            position("t", "label").alias("a"),
             period_number("t", self.horizon_seconds).alias("period"),
             grid.degrees_across(self.reach).alias("cell_degrees"),
         )
-        members = grid.with_cell(placed, "p").select(F.struct("period", *grid.CELL).alias("key"), "p")
-        seekers = placed.select(F.col("p").dropFields("id", "weight", "last").alias("a"), "period")
+        seekers = placed.select("a", "period")
+        key = F.struct("period", *grid.CELL).alias("key")
+        members = grid.with_cell(placed, "p").select(key, "p")
         crowded = materialize(members.groupBy("key").count().where(f"count > {boxes.CROWD}"))
 
         scattered = members.join(crowded, "key", "anti").selectExpr("key.period", "p AS b")
-        yield self._one_by_one(self._meet(seekers, scattered, self.reach))
+        yield self._one_by_one(self._visits(seekers, scattered, self.reach))
         if not crowded.isEmpty():
             members = materialize(members.join(crowded, "key", "semi"))
-            crowds = materialize(self._boxes(members)).selectExpr("box.key.period", "box AS b")
-            yield from self._in_crowds(self._meet(seekers, crowds, 2 * self.reach), members)
-
-    @staticmethod
-    def _boxes(members: DataFrame) -> DataFrame:
-        totals = F.expr("sum(p.weight) AS weight"), F.expr("max(p.last) AS last")
-        return boxes.summarise(members, (*boxes.SPACE, "t"), *totals)
+            yield from self._in_crowds(seekers, members)
 
     @staticmethod
-    def _meet(seekers: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
+    def _visits(seekers: DataFrame, targets: DataFrame, reach: float) -> DataFrame:
         targets = targets.withColumn("period", F.expr("explode(array(period, period + 1))"))
         sides = (side.select("*", grid.search_cell(reach)) for side in (seekers, targets))
         return grid.join_nearby(*sides, ["period"], reach).select("a", "b")
 
-    def _in_span(self, earliest: str, latest: str) -> str:
-        horizon = self.horizon_seconds * MICROS_PER_SECOND
-        return f"{earliest} >= a.t - {horizon} AND {latest} < a.t"
-
-    def _one_by_one(self, pairs: DataFrame) -> DataFrame:
-        near = pairs.where(self._in_span("b.t", "b.t")).where(chord_km("a", "b") <= self.reach)
+    def _one_by_one(self, visits: DataFrame) -> DataFrame:
+        before = visits.where(f"b.t >= {self._earliest} AND b.t < a.t")
+        near = before.where(chord_km("a", "b") <= self.reach)
         return _partial_count(near, "b.weight", "if(a.label = b.label, b.weight, 0)", "b.last")
 
-    @staticmethod
-    def _as_a_whole(visits: DataFrame, members: DataFrame) -> DataFrame:
-        by_label = members.groupBy("key", "p.label").agg(F.sum("p.weight").alias("same"))
-        matched = visits.select("*", "a.label").join(by_label, ["key", "label"], "left")
-        return _partial_count(matched, "weight", "same", "last")
-
-    def _in_crowds(self, visits: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
-        """Count what the box ``b`` of each visit holds for its seeker ``a``."""
+    def _in_crowds(self, seekers: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
         nearest, farthest = boxes.range_km("a", "b")
-        step = (
-            F.when((farthest <= self.reach) & F.expr(self._in_span("b.lo_t", "b.hi_t")), "take")
-            .when(F.col("b.n") <= boxes.CROWD, "open")
-            .when(farthest <= self.reach, "split time")
-            .otherwise("split space")
-        )
+        crowds = materialize(boxes.summarise(members, boxes.SPACE_TIME))
+        targets = crowds.selectExpr("box.key.period", "box AS b")
+        visits = self._visits(seekers, targets, 2 * self.reach)
         while True:
-            touching = visits.where(self._in_span("b.hi_t", "b.lo_t")).where(nearest <= self.reach)
             visits = materialize(
-                touching.select("a", "b.key", "b.weight", "b.last", step.alias("step"))
+                visits.where(f"b.hi_t >= {self._earliest} AND b.lo_t < a.t")
+                .where(nearest <= self.reach)
+                .select("a", "b.key", "b.n", (farthest <= self.reach).alias("is_inside"))
             )
-            yield self._as_a_whole(visits.where("step = 'take'"), members)
-            opened = visits.where("step = 'open'").join(members.selectExpr("key", "p AS b"), "key")
-            yield self._one_by_one(opened)
+            few = visits.where(f"n <= {boxes.CROWD}")
+            yield self._one_by_one(few.join(members.selectExpr("key", "p AS b"), "key"))
+            many = visits.where(f"n > {boxes.CROWD}")
+            yield from self._from_running_totals(many.where("is_inside"), members)
 
-            visits = visits.where("step LIKE 'split%'").select("a", "key", "step")
-            if visits.isEmpty():
+            across = many.where("NOT is_inside").select("a", "key")
+            if across.isEmpty():
                 return
-            members = materialize(self._split(members, visits))
-            parts = self._boxes(members).selectExpr("box.key.parent AS key", "box.key.step", "box AS b")
-            visits = visits.join(parts, ["key", "step"])
-
-    def _split(self, members: DataFrame, visits: DataFrame) -> DataFrame:
-        wanted = visits.select("key", "step").distinct()
-        parents = materialize(self._boxes(members).join(wanted, F.expr("box.key = key")))
-        parts = [
-            boxes.split(members, parents.where(F.col("step") == step).select("box"), axes, cuts)
-            .withColumn("key", F.col("key").withField("step", F.lit(step)))
-            for step, axes, cuts in (("split time", ["t"], 32), ("split space", boxes.SPACE, 4))
-        ]
-        return reduce(DataFrame.union, parts)
+            parents = crowds.join(across.select("key").distinct(), F.expr("box.key = key"), "semi")
+            members = materialize(boxes.split(members, parents, boxes.SPACE))
+            crowds = materialize(boxes.summarise(members, boxes.SPACE_TIME))
+            visits = across.join(crowds.selectExpr("box.key.parent AS key", "box AS b"), "key")
+
+    def _from_running_totals(self, visits: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
+        """Read each box's totals at both ends of a seeker's span, before any member of that time."""
+        ends = f"explode(map(a.t, 1, {self._earliest}, -1)) AS (t, sign)"
+        readings = visits.selectExpr("key", "a", "a.label", ends)
+        entries = members.select("key", "p.label", "p.t", "p.weight", "p.last")
+        line = materialize(readings.unionByName(entries, allowMissingColumns=True))
+        order, split = ["t", "weight"], has_hot_group(line, ["key"])
+
+        overall = with_running(line, ["key"], order, {"n": "weight"}, {"latest": "last"}, split)
+        in_span = f"sign = 1 AND latest >= CAST({self._earliest} AS DECIMAL(18)) * {2**64}BD"
+        yield _partial_count(
+            overall.where("a IS NOT NULL"), rows="sign * n", last=f"if({in_span}, latest, NULL)"
+        )
+        labelled = line.where("label IS NOT NULL")
+        by_label = with_running(labelled, ["key", "label"], order, {"n": "weight"}, split=split)
+        yield _partial_count(by_label.where("a IS NOT NULL"), same="sign * n")

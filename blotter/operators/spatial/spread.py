@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from blotter.functions.ellipsoid import distances_km
+from blotter.functions.ellipsoid import SHORT_RANGE_KM, arcs_km, distances_km, earth_centred
 from blotter.functions.shipping import ship_with_tasks
 from blotter.operators.sampling import sample_per_group
 
@@ -52,4 +52,8 @@ def _median(lat: np.ndarray, lon: np.ndarray) -> float:
     size = len(lat)
     steps, a = np.divmod(np.arange(min(SAMPLED_PAIRS, size * (size - 1) // 2)), size)
     b = (a + steps + 1) % size
-    return float(np.median(distances_km(lat[a], lon[a], lat[b], lon[b])))
+    positions = earth_centred(lat, lon)
+    km = np.sort(arcs_km(positions[a], positions[b]))
+    if km[len(km) // 2] > SHORT_RANGE_KM:
+        km = distances_km(lat[a], lon[a], lat[b], lon[b])
+    return float(np.median(km))

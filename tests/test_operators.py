@@ -15,7 +15,7 @@ from blotter import settings
 from blotter.operators import sampling
 from blotter.operators.components import connected_components
 from blotter.operators.incremental import DailyTotals
-from blotter.operators.ordering import with_running_total, with_shard, write_in_order
+from blotter.operators.ordering import with_running, with_shard, write_in_order
 from blotter.operators.windows import MergeableAggregate, bundle_records, windowed_aggregate
 from blotter.plans.counts import backfill_window_counts
 from tests.comparing import assert_same_rows, rows_of
@@ -28,9 +28,12 @@ def test_running_totals(spark, any_task_size):
     expected = []
     for key in (None, "a", "b"):
         own = [row for row in rows if row[0] == key]
-        expected += [(*row, total) for row, total in zip(own, accumulate(r[2] for r in own))]
+        amounts = [amount for *_, amount in own]
+        running = zip(accumulate(amounts), accumulate(amounts, max))
+        expected += [(*row, *totals) for row, totals in zip(own, running)]
     table = frame(spark, rows, "key string, n long, amount long").repartition(5)
-    assert_same_rows(with_running_total(table, ["key"], ["n"], F.col("amount"), "total"), expected)
+    totals = with_running(table, ["key"], ["n"], sums={"sum": "amount"}, maxima={"max": "amount"})
+    assert_same_rows(totals, expected)
 
 
 def test_only_a_hot_group_is_cut_into_shards(spark, tiny_tasks):
