@@ -27,6 +27,7 @@ from blotter.session import get_session
 from blotter.sources.export import export_table
 from blotter.sources.sinks import print_rows
 from blotter.sources.tables import read_table
+from blotter.storage import scratch_scope
 from blotter.streaming import jobs
 from blotter.streaming.job import JobConfig
 from blotter.streaming.replay import replay
@@ -57,7 +58,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             for name, function in functions.items():
                 print(f"  {name}: {function.__doc__.splitlines()[0]}")
     else:
-        arguments.run(get_session(arguments.master, dict(arguments.conf)), arguments)
+        spark = get_session(arguments.master, dict(arguments.conf))
+        with scratch_scope(spark):
+            arguments.run(spark, arguments)
 
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
@@ -112,12 +115,16 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         source_format=arguments.format,
         source_options=dict(arguments.option),
     )
-    if arguments.until == "ended":
+    if arguments.mode == "replay":
         replay(make_job, spark, config)
-    elif arguments.until == "caught-up":
-        make_job(spark, config).catch_up()
+        return
+    job = make_job(spark, config)
+    if arguments.mode == "live":
+        job.start(processingTime=arguments.every).awaitTermination()
+    elif arguments.mode == "catch-up":
+        job.catch_up()
     else:
-        make_job(spark, config).start(processingTime=arguments.every).awaitTermination()
+        job.close()
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -166,7 +173,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=JOBS, metavar="name")
     stream.add_argument("source", help="a folder of messages, or a Kafka topic")
     stream.add_argument("--checkpoint", required=True, help="pass the same folder to resume")
-    stream.add_argument("--until", choices=("stopped", "caught-up", "ended"), default="stopped")
+    stream.add_argument(
+        "--mode",
+        choices=("live", "catch-up", "close", "replay"),
+        default="live",
+        help="run on; take what has arrived; emit what is open, for good; stream a stored log",
+    )
     stream.add_argument("--every", default="10 seconds", help="the interval between micro-batches")
     stream.add_argument("--format", choices=("parquet", "json", "kafka"), default="parquet")
     stream.add_argument("--option", help="an option for the source", **settings)

@@ -99,13 +99,14 @@ def _shifted(lat: float, lon: float, offset: complex) -> tuple[float, float]:
 def lloyd(summary: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Run Lloyd's method on ``(lat, lon, weight)`` rows. A centre without members stays put."""
     points, weights = summary[:, :2], summary[:, 2]
-    positions = earth_centred(*points.T)
+    origin = earth_centred(*points[0])
+    positions = earth_centred(*points.T) - origin
     for _ in range(_MAX_STEPS):
-        nearest = arcs_km(positions[:, None], earth_centred(*centres.T)).argmin(axis=1)
-        moved = centres.copy()
-        for centre in np.unique(nearest):
-            members = nearest == centre
-            moved[centre] = np.average(points[members], axis=0, weights=weights[members])
+        spots = earth_centred(*centres.T) - origin
+        nearest = np.argmin((spots**2).sum(axis=1) - 2 * positions @ spots.T, axis=1)
+        totals = np.bincount(nearest, weights, len(centres))[:, None]
+        sums = [np.bincount(nearest, weights * axis, len(centres)) for axis in points.T]
+        moved = np.divide(np.transpose(sums), totals, out=centres.copy(), where=totals > 0)
         if np.array_equal(moved, centres):
             break
         centres = moved

@@ -47,7 +47,9 @@ def position(*fields: str) -> Column:
     return F.expr(
         f"""struct(
             {", ".join([*fields, "lat", "lon"])},
-            {from_axis} * cos(radians(lon)) AS x, {from_axis} * sin(radians(lon)) AS y, {height} AS z
+            {from_axis} * cos(radians(lon)) AS x,
+            {from_axis} * sin(radians(lon)) AS y,
+            {height} AS z
         )"""
     )
 
@@ -78,7 +80,8 @@ def at_most_km(a: str, b: str) -> str:
     """SQL for a cheap upper bound on the distance between two points."""
     north = f"({a}.lat - {b}.lat)"
     east = f"(({a}.lon - {b}.lon) * cos(radians(greatest(0, abs({a}.lat) - abs({north})))))"
-    return f"sqrt({north} * {north} + {east} * {east}) * {math.radians(GREATEST_CURVATURE_RADIUS_KM)}D"
+    longest_degree_km = math.radians(GREATEST_CURVATURE_RADIUS_KM)
+    return f"sqrt({north} * {north} + {east} * {east}) * {longest_degree_km}D"
 
 
 def short_distance_km(a: str, b: str) -> Column:

@@ -44,8 +44,8 @@ class Pairs:
 def sweep_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: each shard's ``k`` closest pairs, or one row with nulls if it has none.
 
-    The input has ``group``, ``shard``, ``id``, ``lat``, ``lon`` and maybe ``label``, with each shard's
-    rows adjacent. A result ``is_final`` if its group is not sharded and the sweep finished.
+    The input has ``group``, ``shard``, ``id``, ``lat``, ``lon`` and maybe ``label``, with each
+    shard's rows adjacent. A result ``is_final`` if its group is not sharded and the sweep finished.
     """
     for points, starts in _whole_shards(batches):
         sizes = np.diff(starts, append=len(points))
@@ -106,7 +106,8 @@ def closest_pairs(group, ids, labels, lat, lon, k: int) -> tuple[Pairs, np.ndarr
 
     # A partner with the seeker's own label is skipped along with its whole run.
     run_starts = np.flatnonzero(_starts(labels[line]))
-    next_run = np.repeat(np.append(run_starts[1:], len(line)), np.diff(run_starts, append=len(line)))
+    run_ends = np.append(run_starts[1:], len(line))
+    next_run = np.repeat(run_ends, run_ends - run_starts)
 
     reach = np.full(group.max() + 1, np.inf)
     a = b = np.empty(0, dtype=int)
@@ -141,7 +142,7 @@ def _keep(mask: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
 
 
 def _two_per_point(line, group, labels, lat, lon) -> np.ndarray:
-    """Of the rows at one point, only the first and the first with another label can be in a pair."""
+    """Of the rows at one point, only the first and the first with another label can win."""
     is_first = _starts(group[line]) | _starts(lat[line]) | _starts(lon[line])
     point = np.cumsum(is_first) - 1
     others = np.flatnonzero(labels[line] != labels[line[is_first]][point])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import evaluated_once
 from blotter.functions.text import with_word_pairs, words
+from blotter.operators.skew import attach
 from blotter.storage import materialize
 
 # Grids from about 7 m to about 110 km.
@@ -51,7 +52,7 @@ class DecisionList:
         )
 
     def predict(self, rules: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, which is null only if there were no examples. Reads ``rows`` twice."""
+        """Add ``prediction``, null only if there were no examples. ``rows`` is read twice."""
         best = (
             self.with_clues(rows.select(self.item).distinct())
             .join(rules, "clue")
@@ -59,7 +60,7 @@ class DecisionList:
             .agg(F.expr(f"max_by(prediction, ({self.strength}, clue)) AS prediction"))
         )
         overall = rules.where("clue IS NULL").select("prediction").scalar()
-        predicted = rows.join(best, self.item, "left")
+        predicted = attach(rows, best, self.item, "left")
         return predicted.withColumn("prediction", F.coalesce("prediction", overall))
 
 
@@ -79,5 +80,5 @@ def _with_cells(rows: DataFrame) -> DataFrame:
 # The word or word pair that was most reliably right, with a discount for having been seen rarely.
 BY_DESCRIPTION = DecisionList("descript", _with_terms, "votes / (support + 2)")
 
-# The finest grid cell in which at least two examples agree, so that one wrong entry decides nothing.
+# The finest grid cell in which two examples agree, so that one wrong entry decides nothing.
 BY_POINT = DecisionList("point", _with_cells, "least(votes, 2), clue.fineness")

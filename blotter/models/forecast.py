@@ -26,7 +26,7 @@ def forecast_hours(rows: DataFrame, key: str, start: datetime, history_weeks: in
     day's hours by a blend of the key's own rhythm and the common one.
     """
     history = extract(rows, start=start - timedelta(weeks=history_weeks), end=start)
-    since_start = history.select(key, (to_micros("event_time") - to_micros(instant(start))).alias("t"))
+    since_start = history.withColumn("t", to_micros("event_time") - to_micros(instant(start)))
     hour = F.pmod(period_number("t", HOUR), HOURS_PER_WEEK).alias("hour")
     counts = materialize(since_start.groupBy(key, hour).count())
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions.times import day_of
 from blotter.storage import materialize
 
-# The latest day is taken as this quantile of the episodes, so that stray future dates do not set it.
+# The last day is this quantile of the episodes, so that stray future dates do not set it.
 _LATEST_DAY_QUANTILE = 0.999
 
 
@@ -77,7 +77,7 @@ class HotSpotScan:
         )
 
     def _periods(self, cells: DataFrame) -> DataFrame:
-        """Per cell and period of ``days``: its recent counts, and ``all_episodes`` of its history."""
+        """Per cell and period of ``days``: its recent counts, and its ``all_episodes``."""
         return (
             cells.withColumn("days", F.explode(F.lit(list(self.recent_days))))
             .groupBy("cell_row", "cell_col", "days")
@@ -90,14 +90,16 @@ class HotSpotScan:
 
     def _significant_zones(self, periods: DataFrame) -> DataFrame:
         shares = periods.groupBy("days").agg(F.expr("sum(episodes) / sum(all_episodes) AS share"))
+        corner = F.expr("cell_row - up AS cell_row"), F.expr("cell_col - across AS cell_col")
         zones = materialize(
             _with_offsets(periods.withColumn("side", F.explode(F.lit(list(self.sides)))))
-            .groupBy(F.expr("cell_row - up AS cell_row"), F.expr("cell_col - across AS cell_col"), "side", "days")
+            .groupBy(*corner, "side", "days")
             .agg(*(F.sum(name).alias(name) for name in ("incidents", "episodes", "all_episodes")))
         )
-        earlier, expected_earlier = "(all_episodes - episodes)", "(all_episodes - expected_episodes)"
+        earlier = "(all_episodes - episodes)"
         score = f"""episodes * ln(episodes / expected_episodes)
-            + if({earlier} = 0, 0, {earlier} * ln({earlier} / {expected_earlier}))"""
+            + if({earlier} = 0, 0,
+                {earlier} * ln({earlier} / (all_episodes - expected_episodes)))"""
         return (
             zones.join(F.broadcast(shares), "days")
             .withColumn("expected_episodes", F.expr("all_episodes * share"))

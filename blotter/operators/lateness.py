@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import MICROS_PER_SECOND, day_of, seconds, to_micros
 from blotter.operators.ordering import with_running
+from blotter.operators.skew import attach
 from blotter.operators.windows import WINDOW, with_window
 from blotter.storage import materialize
 
@@ -69,25 +70,18 @@ def published_within(messages: DataFrame, max_delay_seconds: int) -> DataFrame:
 
 
 def with_pane_index(
-    admitted: DataFrame,
-    pane_size: int,
-    late_before: DataFrame | None = None,
-    split: bool | None = None,
+    admitted: DataFrame, pane_size: int, earlier_late: str = "0", split: bool | None = None
 ) -> DataFrame:
     """Add ``pane_index``: 0 if on time, and from 1 for each ``pane_size`` late ones in order.
 
-    The messages need ``timing`` and their key and window as ``group``. ``late_before`` lists each
-    ``group`` that has had late messages earlier, with their number in a column of that name.
-    ``split`` is as for :func:`with_running`.
+    The messages need ``timing``, and their key and window as ``group``. ``earlier_late`` is SQL for
+    how many late messages the group had before these. ``split`` is as for :func:`with_running`.
     """
     order, is_late = ["publish_time", "message_id"], f"timing = '{LATE}'"
     late_so_far = {"_nth": F.expr(f"int({is_late})")}
+    index = f"if({is_late}, int(({earlier_late} + _nth - 1) div {pane_size} + 1), 0)"
     placed = with_running(admitted, ["group"], order, late_so_far, split=split)
-    if late_before is not None:
-        placed = placed.join(late_before, "group", "left")
-        placed = placed.withColumn("_nth", F.expr("_nth + coalesce(late_before, 0)"))
-    index = f"if({is_late}, int((_nth - 1) div {pane_size} + 1), 0) AS pane_index"
-    return placed.selectExpr(*admitted.columns, index)
+    return placed.withColumn("pane_index", F.expr(index)).drop("_nth")
 
 
 def with_observed_watermark(messages: DataFrame, batch_seconds: int) -> DataFrame:
@@ -104,7 +98,7 @@ def with_observed_watermark(messages: DataFrame, batch_seconds: int) -> DataFram
         .agg(F.max("event_time").alias("latest"))
         .select("batch", F.max("latest").over(earlier).alias("watermark"))
     )
-    return batched.join(materialize(watermarks), "batch")
+    return attach(batched, watermarks, "batch")
 
 
 def panes_by_batch(
@@ -164,19 +158,17 @@ def compare_policies(
     that one aggregate.
     """
     window_micros = f"window_seconds * {MICROS_PER_SECOND}L"
-    overdue = messages.select(
+    windowed = messages.select(
         key,
         to_micros("event_time").alias("t"),
         to_micros(F.col("publish_time") - seconds(delay_seconds)).alias("watermark"),
         F.explode(F.lit(list(window_sizes))).alias("window_seconds"),
     ).withColumn("window_end", F.expr(f"t - pmod(t, {window_micros}) + {window_micros}"))
     limits = sorted({0, *latenesses})
-    groups = overdue.groupBy("window_seconds", key, "window_end").agg(
+    overdue = F.col("watermark") - F.col("window_end")
+    groups = windowed.groupBy("window_seconds", key, "window_end").agg(
         F.count("*").alias("messages"),
-        *(
-            F.expr(f"count_if(watermark >= window_end + {limit * MICROS_PER_SECOND}) AS past_{limit}")
-            for limit in limits
-        ),
+        *(F.count_if(overdue >= n * MICROS_PER_SECOND).alias(f"past_{n}") for n in limits),
     )
     # An aggregate without keys gives its row even for no messages, so no policy goes missing.
     outcomes = [

@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import settings
+from blotter.operators.skew import attach, has_hot_group, in_even_ranges, with_range
 from blotter.storage import materialize, store
 
 # Spark numbers output files with five digits; beyond that, name order is no longer number order.
 MAX_SORTED_FILES = 100_000
 
-# How many of the largest groups are split into shards, which bounds the list that is broadcast.
-# Any other group holds less than one in this many rows, and is processed whole.
-MAX_SHARDED_GROUPS = 200_000
-
 
 def top_per_group(
     rows: DataFrame,
@@ -43,37 +40,6 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def with_shard(rows: DataFrame, group: str, spread_by: Sequence[str]) -> DataFrame:
-    """Add a ``shard`` number that cuts hot groups into task-sized parts; null in other groups.
-
-    Rows that are equal in ``spread_by`` stay together. ``group`` must never be null.
-    """
-    limit = settings.rows_per_task(rows.sparkSession)
-    hot = (
-        rows.groupBy(group)
-        .agg(F.expr(f"ceil(count(*) / {limit}) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), group)
-        .limit(MAX_SHARDED_GROUPS)
-    )
-    shard = F.pmod(F.xxhash64(*spread_by), "_shards")
-    return rows.join(F.broadcast(hot), group, "left").select(*rows.columns, shard.alias("shard"))
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group has more rows than one task should take."""
-    largest = rows.groupBy(*keys).agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0]
-    return (largest or 0) > settings.rows_per_task(rows.sparkSession)
-
-
-def with_range(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add the number of the even range of the sort order that a row falls in.
-
-    The bounds come from a sample, so the result is stored to keep every reader's view the same.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
-
-
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -126,9 +92,9 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     counts = materialize(values.groupBy(*keys, "_column", "_value").agg(F.count("*").alias("_n")))
     counts = counts.withColumn("_series", F.struct(*keys, "_column"))
     totals = counts.groupBy("_series").agg(F.sum("_n").alias("_total"))
+    running = with_running(counts, ["_series"], ["_value"], {"_reached": "_n"})
     return (
-        with_running(counts, ["_series"], ["_value"], {"_reached": "_n"})
-        .join(totals, "_series")
+        attach(running, totals, "_series")
         .where("2 * _reached >= _total")
         .groupBy(*keys)
         .agg(*(F.expr(f"min(_value) FILTER (WHERE _column = '{c}') AS {c}") for c in columns))
@@ -143,13 +109,11 @@ def write_in_order(
     Returns the written rows with their ``position`` from 1. It is a row's index in its file plus
     the rows of all earlier files, so only one count per file passes through a single task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if partitions > MAX_SORTED_FILES:
-        rows = rows.repartitionByRange(MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
-    else:
-        rows = rows.orderBy(*order)
+    too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_FILES
+    ranges = in_even_ranges(rows, order, MAX_SORTED_FILES if too_many else None)
     with settings.overridden(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": "0"}):
-        written = store(rows, path).select("*", "_metadata.file_name", "_metadata.row_index")
+        written = store(ranges.sortWithinPartitions(*order), path)
+    written = written.select("*", "_metadata.file_name", "_metadata.row_index")
     earlier = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
     offsets = written.groupBy("file_name").count().select("file_name", earlier.alias("_earlier"))
     return written.join(F.broadcast(offsets), "file_name").select(

@@ -18,6 +18,7 @@ from blotter.operators.counts import count_by_each
 from blotter.operators.ordering import top_per_group
 from blotter.storage import materialize
 
+# How many times more rows than it needs a table sample expects to let through its scan.
 _SURPLUS = 8
 
 
@@ -33,7 +34,8 @@ def sample_table(
     ranked = rows.withColumn("_priority", priority(id_column, seed))
     share = _SURPLUS * (k + 1) / max(rows.count(), 1)
     while True:
-        passing = ranked if share >= 1 else ranked.where(f"_priority < '{int(share * 2**128):032x}'")
+        cut_off = format(int(share * 2**128), "032x")
+        passing = ranked if share >= 1 else ranked.where(F.col("_priority") < cut_off)
         picked = materialize(passing.distinct().orderBy(*order).limit(k))
         if share >= 1 or picked.count() == k:
             slot = F.row_number().over(Window.orderBy(*order))
@@ -42,13 +44,20 @@ def sample_table(
 
 
 def sample_per_group(
-    rows: DataFrame, keys: Sequence[str], k: int, id_column: str = "pdid", seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    keys: Sequence[str],
+    k: int,
+    id_column: str = "pdid",
+    seed: int = DEFAULT_SEED,
+    seen: Column | None = None,
 ) -> DataFrame:
     """Up to ``k`` rows per group, with ``slot`` from 1 and ``n_seen``, the size of the group.
 
-    Ids must be unique within a group.
+    Ids must be unique within a group. If a row stands for several, ``seen`` is the aggregate that
+    counts those.
     """
-    return _draw(rows, keys, k, id_column, seed, [F.count("*").alias("n_seen")])
+    size = F.count("*") if seen is None else seen
+    return _draw(rows, keys, k, id_column, seed, [size.alias("n_seen")])
 
 
 def merge_samples(
@@ -71,7 +80,9 @@ def merge_samples(
     return _draw(parts, keys, k, id_column, seed, totals).drop("_slot", "_seen")
 
 
-def _draw(rows, keys, k, id_column, seed, totals) -> DataFrame:
+def _draw(
+    rows: DataFrame, keys: Sequence[str], k: int, id_column: str, seed: int, totals: list[Column]
+) -> DataFrame:
     grouped = rows.select("*", group_of(keys), priority(id_column, seed).alias("_priority"))
     picked = top_per_group(grouped, ["group"], ["_priority", id_column], k, "slot")
     return picked.join(grouped.groupBy("group").agg(*totals), "group").drop("group", "_priority")
@@ -91,7 +102,7 @@ def estimate_counts(
     id_column: str = "pdid",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Counts by each dimension in a sample of ``k`` distinct rows, and scaled up as ``estimate``."""
+    """Counts by each dimension in a sample of ``k`` distinct rows, scaled up as ``estimate``."""
     population = rows.agg(F.count_distinct(id_column)).scalar()
     return (
         count_by_each(sample_table(rows, k, id_column, seed), dimensions)

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import centre_steps
@@ -24,7 +25,11 @@ from blotter.storage import materialize
 _CELLS_PER_DISTANCE = 8
 _INNERMOST_KM = 1e-4
 
-_MEDIAN_PASSES = 20
+_MOVE = "next_lat double, next_lon double, gain_km double"
+
+# Two or three passes are usual; this many mean that the search has gone wrong.
+_MAX_PASSES = 100
+
 _SUMMARY_CELLS_PER_SIDE = 128
 
 
@@ -48,14 +53,14 @@ def geometric_medians(
         *(F.percentile_approx(f"p.{axis}", 0.5, 100).alias(axis) for axis in ("lat", "lon"))
     )
     centres, settled = materialize(centres), []
-    for remaining in reversed(range(_MEDIAN_PASSES)):
+    for _ in range(_MAX_PASSES):
         moves = materialize(_median_moves(places, centres))
-        is_done = F.expr(f"gain_km < {tolerance_km} OR {remaining} = 0")
+        is_done = F.col("gain_km") < tolerance_km
         settled.append(moves.where(is_done).select("group.*", "members", "lat", "lon", "mean_km"))
         centres = moves.where(~is_done).selectExpr("group", "next_lat AS lat", "next_lon AS lon")
         if centres.isEmpty():
-            break
-    return reduce(DataFrame.union, settled)
+            return reduce(DataFrame.union, settled)
+    raise RuntimeError(f"the medians still moved after {_MAX_PASSES} passes")
 
 
 def _median_moves(places: DataFrame, centres: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def _median_moves(places: DataFrame, centres: DataFrame) -> DataFrame:
         F.expr(f"floor((p.{axis} - centre.{axis}) * {_CELLS_PER_DISTANCE} / pow(2, ring))")
         for axis in "xyz"
     ]
-    move = F.arrow_udf(centre_steps.median_moves, "next_lat double, next_lon double, gain_km double")
+    move = F.arrow_udf(centre_steps.median_moves, _MOVE)
     return (
         places.join(centres.select("group", position().alias("centre")), "group")
         .withColumns({"ring": ring, "km": distance_km("p", "centre")})
@@ -125,13 +130,15 @@ def k_means(
     else:
         centres = centre_steps.lloyd(_area_summary(places, area), start)
 
-    while True:
+    for _ in range(_MAX_PASSES):
         centres = centres[np.lexsort(centres.T[::-1])]
         clusters = _clusters(places, centres)
         moved = centre_steps.next_centres(clusters, len(centres))
         if len(clusters) == len(centres) and centre_steps.all_within(centres, moved, tolerance_km):
             break
         centres = moved
+    else:
+        raise RuntimeError(f"the centres still moved after {_MAX_PASSES} passes")
     result = clusters.assign(centre_id=clusters["centre"] + 1, lat=centres[:, 0], lon=centres[:, 1])
     return rows.sparkSession.createDataFrame(
         result[["centre_id", "lat", "lon", "members", "mean_km"]],
@@ -139,11 +146,10 @@ def k_means(
     )
 
 
-def _mean_point() -> list:
-    # Rounding hides the order in which tasks happened to add up, so that reruns agree.
-    return [
-        F.expr(f"round(sum({axis} * weight) / sum(weight), 8) AS {axis}") for axis in ("lat", "lon")
-    ]
+def _mean_point() -> list[Column]:
+    """The weighted mean, rounded to hide the order of the additions, but not beyond its points."""
+    means = {axis: f"round(sum({axis} * weight) / sum(weight), 8)" for axis in ("lat", "lon")}
+    return [F.expr(f"greatest(min({x}), least(max({x}), {m})) AS {x}") for x, m in means.items()]
 
 
 def _area_summary(places: DataFrame, area: Area) -> np.ndarray:
@@ -155,8 +161,8 @@ def _area_summary(places: DataFrame, area: Area) -> np.ndarray:
     return np.array(sorted(cells.select("lat", "lon", "weight").collect()))
 
 
-def _clusters(places: DataFrame, centres: np.ndarray):
-    """A pandas row for each centre that is nearest to any place, in the order of the centres."""
+def _clusters(places: DataFrame, centres: np.ndarray) -> pd.DataFrame:
+    """A row for each centre that is nearest to any place, in the order of the centres."""
     nearest = F.arrow_udf(centre_steps.nearest_centre(centres), "centre int, km double")
     return (
         places.withColumn("nearest", nearest("lat", "lon"))

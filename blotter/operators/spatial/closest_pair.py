@@ -19,7 +19,8 @@ from blotter.functions import sweep
 from blotter.functions.columns import group_of
 from blotter.functions.distance import ANY_RANGE_KM, chord_km, distance_km, position, spot
 from blotter.functions.ellipsoid import search_reach
-from blotter.operators.ordering import top_per_group, with_shard
+from blotter.operators.ordering import top_per_group
+from blotter.operators.skew import with_shard
 from blotter.operators.spatial import boxes, grid
 from blotter.storage import materialize
 
@@ -114,8 +115,8 @@ def _search(points: DataFrame, k: int) -> DataFrame:
     candidates = pairs_in_reach(lowest_two.select("group", "reach", position(*fields).alias("a")))
     a, b = (f"struct({end}.id, {end}.lat, {end}.lon)" for end in "ab")
     ends = f"least({a}, {b}) AS first", f"greatest({a}, {b}) AS second"
-    measured = candidates.selectExpr("group", *ends).withColumn("km", distance_km("first", "second"))
-    return top_per_group(measured, ["group"], ["km", "first.id", "second.id"], k, "pair_rank")
+    pairs = candidates.selectExpr("group", *ends).withColumn("km", distance_km("first", "second"))
+    return top_per_group(pairs, ["group"], ["km", "first.id", "second.id"], k, "pair_rank")
 
 
 def _pairs_in_reach(sites: DataFrame) -> DataFrame:

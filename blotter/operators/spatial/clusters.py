@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.distance import chord_km, chord_of, position, spot
 from blotter.functions.times import MICROS_PER_SECOND, period_number, to_micros
 from blotter.operators.components import connected_components
+from blotter.operators.skew import attach
 from blotter.operators.spatial import boxes, grid
 from blotter.storage import materialize
 
@@ -57,7 +58,7 @@ def density_clusters(
 
     core = places.where("is_core")
     clusters = _join_cells(core.withColumn("t", F.lit(0)), reach, gap_micros=0)
-    core = core.join(materialize(clusters.selectExpr("key", "lowest_id AS cluster_id")), "key")
+    core = attach(core, clusters.selectExpr("key", "lowest_id AS cluster_id"), "key")
     border = (
         _neighbours(places.where("NOT is_core"), core, "cluster_id", reach)
         .groupBy("a.lat", "a.lon", "key")
@@ -88,7 +89,8 @@ def _places_by_density(points: DataFrame, reach: float, min_neighbours: int) ->
     """The distinct places with ``is_core``. Only those in sparse cells have to count neighbours."""
     places = points.groupBy(_PLACE).agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     cells = points.groupBy("key").agg(F.expr(f"count(*) >= {min_neighbours} AS is_core"))
-    places = materialize(places.join(cells, "key"))
+    places = attach(places, cells.where("is_core"), "key", "left")
+    places = materialize(places.fillna({"is_core": False}))
     counted = (
         _neighbours(places.where("NOT is_core"), places, "weight", reach)
         .groupBy("a.lat", "a.lon", "key", "a.id", "a.weight")
@@ -108,17 +110,18 @@ def _neighbours(sparse: DataFrame, others: DataFrame, field: str, reach: float)
 def _join_cells(points: DataFrame, reach: float, gap_micros: int) -> DataFrame:
     """Each cell's ``key``, with the ``lowest_id`` and ``weight`` of all that is connected to it."""
     members = points.select("key", position("id", "t", "weight").alias("p"))
-    cells = materialize(boxes.summarise(members, boxes.SPACE_TIME, F.sum("p.weight").alias("weight")))
+    weight = F.sum("p.weight").alias("weight")
+    cells = materialize(boxes.summarise(members, boxes.SPACE_TIME, weight))
     components = connected_components(_cell_edges(cells, members, reach, gap_micros))
-    named = (
-        cells.selectExpr("box.key", "box.id AS node", "box.weight")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    totals = named.groupBy("component").agg(
+    nodes = cells.selectExpr("box.key", "box.id AS node", "box.weight")
+    nodes = materialize(nodes.join(components, "node", "left"))
+    linked = nodes.where("component IS NOT NULL")
+    totals = linked.groupBy("component").agg(
         F.min("node").alias("lowest_id"), F.sum("weight").alias("weight")
     )
-    return named.select("key", "component").join(totals, "component").drop("component")
+    alone = nodes.where("component IS NULL").selectExpr("key", "node AS lowest_id", "weight")
+    joined = attach(linked.select("key", "component"), totals, "component").drop("component")
+    return alone.unionByName(joined)
 
 
 def _cell_edges(cells: DataFrame, members: DataFrame, reach: float, gap_micros: int) -> DataFrame:
@@ -143,5 +146,5 @@ def _cell_edges(cells: DataFrame, members: DataFrame, reach: float, gap_micros:
         .where(may_link)
         .selectExpr("struct(a.id AS a, b.id AS b, a.key AS locality) AS question", "a", "b")
     )
-    witnesses = boxes.member_pairs(cell_pairs, members, boxes.SPACE_TIME, still_unlinked).where(linked)
-    return witnesses.select("question.*").distinct()
+    candidates = boxes.member_pairs(cell_pairs, members, boxes.SPACE_TIME, still_unlinked)
+    return candidates.where(linked).select("question.*").distinct()

@@ -11,7 +11,7 @@ from blotter.functions.columns import group_of
 from blotter.functions.distance import at_most_km, distance_km
 from blotter.functions.locations import distance_label, line_string, midpoint
 from blotter.operators.ordering import lower_medians
-from blotter.storage import materialize
+from blotter.operators.skew import attach
 
 
 def with_segment(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -43,10 +43,11 @@ def heat_map(rows: DataFrame, keys: Sequence[str], cells_per_degree: int) -> Dat
         F.expr(f"CAST(floor(point.lat * {cells_per_degree}) AS INT) AS cell_row"),
         F.expr(f"CAST(floor(point.lon * {cells_per_degree}) AS INT) AS cell_col"),
     ).count()
+    in_block = F.expr("cell_row + up AS cell_row"), F.expr("cell_col + across AS cell_col")
     return (
         cells.withColumn("up", F.explode(F.lit([-1, 0, 1])))
         .withColumn("across", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*keys, F.expr("cell_row + up AS cell_row"), F.expr("cell_col + across AS cell_col"))
+        .groupBy(*keys, *in_block)
         .agg(
             F.expr("sum(count) FILTER (WHERE up = 0 AND across = 0) AS incidents"),
             F.sum("count").alias("around"),
@@ -63,9 +64,9 @@ def far_from_middle(rows: DataFrame, keys: Sequence[str], km: float) -> DataFram
     """
     rows = rows.select("*", group_of(keys))
     medians = lower_medians(rows.select("group", "point.*"), ["group"], ["lat", "lon"])
-    middles = materialize(medians.select("group", F.struct("lat", "lon").alias("middle")))
+    middles = medians.select("group", F.struct("lat", "lon").alias("middle"))
     return (
-        rows.join(middles, "group")
+        attach(rows, middles, "group")
         .where(F.expr(at_most_km("point", "middle")) > km)
         .withColumn("km", distance_km("point", "middle"))
         .where(F.col("km") > km)

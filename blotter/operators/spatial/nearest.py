@@ -19,7 +19,8 @@ from blotter.functions.distance import (
     spot,
 )
 from blotter.functions.ellipsoid import SHORT_RANGE_KM, search_reach
-from blotter.operators.ordering import has_hot_group, top_per_group, with_range
+from blotter.operators.ordering import top_per_group
+from blotter.operators.skew import has_hot_group, with_range
 from blotter.operators.spatial import grid
 from blotter.storage import materialize
 

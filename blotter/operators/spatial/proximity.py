@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.distance import chord_km, chord_of, position, short_distance_km, spot
 from blotter.functions.times import MICROS_PER_SECOND, period_number, to_micros
-from blotter.operators.ordering import has_hot_group, with_running
+from blotter.operators.ordering import with_running
+from blotter.operators.skew import attach, has_hot_group
 from blotter.operators.spatial import boxes, grid
 from blotter.storage import materialize
 
@@ -47,7 +48,8 @@ def nearby_pairs(
     new = _with_moment(rows, id_column, differing, time).where("moment.label IS NOT NULL")
     known = new.withColumn("is_new", F.lit(True))
     if earlier is not None:
-        known = known.union(_with_moment(earlier, id_column, differing, time).selectExpr("*", "false"))
+        old = _with_moment(earlier, id_column, differing, time)
+        known = known.union(old.withColumn("is_new", F.lit(False)))
 
     def placed(side: DataFrame, end: str) -> DataFrame:
         moments = side.select("moment").distinct().select("*", "moment.*")
@@ -102,7 +104,7 @@ def count_forerunners(
         .groupBy("moment")
         .agg(F.sum("rows").alias("rows"), F.sum("same").alias("same"), F.max("last").alias("last"))
     )
-    return points.join(totals, "moment", "left").selectExpr(
+    return attach(points, totals, "moment", "left").selectExpr(
         f"id AS {id_column}",
         "coalesce(rows, 0) AS forerunners",
         "coalesce(same, 0) AS same_label",
@@ -183,7 +185,7 @@ class _ForerunnerSearch:
             visits = across.join(crowds.selectExpr("box.key.parent AS key", "box AS b"), "key")
 
     def _from_running_totals(self, visits: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
-        """Read each box's totals at both ends of a seeker's span, before any member of that time."""
+        """Read each box's totals at both ends of a seeker's span, ahead of members of that time."""
         ends = f"explode(map(a.t, 1, {self._earliest}, -1)) AS (t, sign)"
         readings = visits.selectExpr("key", "a", "a.label", ends)
         entries = members.select("key", "p.label", "p.t", "p.weight", "p.last")

@@ -22,7 +22,9 @@ SAMPLED_ROWS = 1000
 SAMPLED_PAIRS = 5000
 
 
-def median_pair_distance(rows: DataFrame, keys: Sequence[str], id_column: str = "pdid") -> DataFrame:
+def median_pair_distance(
+    rows: DataFrame, keys: Sequence[str], id_column: str = "pdid"
+) -> DataFrame:
     """Per group of two or more ``members``: its number of ``pairs`` and their ``median_km``.
 
     The median is exact for groups of up to 100 rows. Beyond that it is estimated from a repeatable
@@ -43,8 +45,8 @@ def median_pair_distance(rows: DataFrame, keys: Sequence[str], id_column: str =
 
 
 def _medians(lats: pa.Array, lons: pa.Array) -> pa.Array:
-    medians = [_median(lat.values.to_numpy(), lon.values.to_numpy()) for lat, lon in zip(lats, lons)]
-    return pa.array(medians, pa.float64())
+    samples = ((lat.values.to_numpy(), lon.values.to_numpy()) for lat, lon in zip(lats, lons))
+    return pa.array([_median(*sample) for sample in samples], pa.float64())
 
 
 def _median(lat: np.ndarray, lon: np.ndarray) -> float:

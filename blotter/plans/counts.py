@@ -38,11 +38,12 @@ def count_table(
 def backfill_window_counts(
     incidents: DataFrame, target: str, key: str = "pddistrict", max_rows_per_file: int | None = None
 ) -> DataFrame:
-    """Append 10-second counts to the table that the streaming job fills, and return all its rows."""
+    """Append 10-second counts to the table that the streaming job fills, and return its rows."""
     schema = targets.window_values(key)
     table = AppendTable(incidents.sparkSession, target, schema, max_rows_per_file=max_rows_per_file)
     windows = counts.count_by_window(incidents, [key], jobs.TEN_SECONDS.window_seconds)
-    table.append(describe_count_panes(windows.withColumn("pane_index", F.lit(0))).select(schema.names))
+    panes = describe_count_panes(windows.withColumn("pane_index", F.lit(0)))
+    table.append(panes.select(schema.names))
     return table.read()
 
 
@@ -78,6 +79,12 @@ def district_counts_10s_backfill(spark: SparkSession, data_dir: str) -> DataFram
     return backfill_window_counts(read_incidents(spark, data_dir), scratch_path(spark, "counts"))
 
 
+def category_counts_10s_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new table of 10-second category counts, filled from history instead of from the stream."""
+    target = scratch_path(spark, "counts")
+    return backfill_window_counts(read_incidents(spark, data_dir), target, "category")
+
+
 def multi_resolution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by minute, hour and day that add up across districts, categories and the city."""
     incidents = read_incidents(spark, data_dir)
@@ -103,7 +110,8 @@ def hourly_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and locations of each district and 10-second window, as two aligned lists."""
-    bundles = bundle_records(read_incidents(spark, data_dir), ["pddistrict"], 10, ["pdid", "location"])
+    incidents = read_incidents(spark, data_dir)
+    bundles = bundle_records(incidents, ["pddistrict"], 10, fields=["pdid", "location"])
     return bundles.selectExpr(
         "pddistrict", *WINDOW, "records", "bundle.pdid AS pdids", "bundle.location AS locations"
     )

@@ -19,11 +19,18 @@ SELECT pddistrict, count(*) AS count, window_start, window_end
 FROM {windowed("incidents", 86400)} GROUP BY ALL
 """
 
-DISTRICT_COUNTS_10S_BACKFILL = f"""
-SELECT pddistrict, count(*)::DOUBLE AS value, window_start, window_end,
-    window_end - INTERVAL 1 MICROSECOND AS watermark, false AS late, 0 AS pane_index
-FROM {windowed("incidents", 10)} GROUP BY pddistrict, window_start, window_end
-"""
+
+def _backfilled(key: str) -> str:
+    return f"""
+    SELECT {key}, count(*)::DOUBLE AS value, window_start, window_end,
+        window_end - INTERVAL 1 MICROSECOND AS watermark, false AS late, 0 AS pane_index
+    FROM {windowed("incidents", 10)} GROUP BY {key}, window_start, window_end
+    """
+
+
+DISTRICT_COUNTS_10S_BACKFILL = _backfilled("pddistrict")
+
+CATEGORY_COUNTS_10S_BACKFILL = _backfilled("category")
 
 _AT_EACH_SIZE = "(SELECT *, unnest([60, 3600, 86400]) AS window_seconds FROM incidents)"
 
@@ -68,7 +75,8 @@ WITH hours AS (
 ), series AS (
     SELECT d.pddistrict, hour_start, coalesce(n, 0) AS count
     FROM (SELECT DISTINCT pddistrict FROM {TIMED}) d CROSS JOIN hours
-    LEFT JOIN counts c ON c.pddistrict IS NOT DISTINCT FROM d.pddistrict AND window_start = hour_start
+    LEFT JOIN counts c ON c.pddistrict IS NOT DISTINCT FROM d.pddistrict
+        AND window_start = hour_start
 )
 SELECT *,
     sum(count) OVER (w RANGE INTERVAL 23 HOUR PRECEDING)::BIGINT AS trailing_24h,

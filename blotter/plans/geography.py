@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter import schemas
 from blotter.functions.columns import is_filled
 from blotter.functions.locations import is_on_earth, line_string
 from blotter.functions.times import DAY, HOUR, MINUTE, day_of, week_of
@@ -39,7 +38,7 @@ def measure_pairs(pairs: DataFrame, quarantine: str) -> DataFrame:
     """Map-ready segments for rows of point pairs; invalid ones are appended to ``quarantine``."""
     ends = {end: F.expr(f"struct(lat{n} AS lat, lon{n} AS lon)") for n, end in ((1, "a"), (2, "b"))}
     pairs, is_valid = pairs.withColumns(ends), is_on_earth("a") & is_on_earth("b")
-    rejects = pairs.where(~is_valid).select(*schemas.POINT_PAIRS.names, F.lit(BAD_POINT).alias("reason"))
+    rejects = pairs.where(~is_valid).drop(*ends).withColumn("reason", F.lit(BAD_POINT))
     AppendTable(pairs.sparkSession, quarantine, rejects.schema).append(rejects)
     segments = maps.with_segment(pairs.where(is_valid), "a", "b")
     geojson = F.to_json(line_string("a", "b")).alias("geojson")
@@ -60,7 +59,8 @@ def pair_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_pair_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest two incidents of each district and hour; nulls for a lone one."""
-    incidents = read_incidents(spark, data_dir).select("pdid", "event_time", "pddistrict", "location")
+    columns = ["pdid", "event_time", "pddistrict", "location"]
+    incidents = read_incidents(spark, data_dir).select(columns)
     return closest_pair_per_window(incidents, "pddistrict", HOUR).selectExpr(
         "pddistrict",
         *WINDOW,
@@ -157,7 +157,8 @@ def approx_median_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def district_median_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each district, the point with the least mean distance to its incidents."""
-    rows = each_once(_located(spark, data_dir).where("pddistrict IS NOT NULL"), "pddistrict", "point")
+    known = _located(spark, data_dir).where("pddistrict IS NOT NULL")
+    rows = each_once(known, "pddistrict", "point")
     return centres.geometric_medians(rows, ["pddistrict"]).withColumnRenamed("members", "incidents")
 
 

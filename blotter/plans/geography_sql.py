@@ -35,8 +35,9 @@ JOIN points a ON a.pdid = first_id JOIN points b ON b.pdid = second_id
 """
 
 CLOSEST_PLACES_MAP = f"""
-WITH places AS (SELECT pddistrict, event_date, lat, lon, min(pdid) AS pdid FROM {_DATED} GROUP BY ALL),
-points AS {grouped("places", "pddistrict, event_date")}
+WITH places AS (
+    SELECT pddistrict, event_date, lat, lon, min(pdid) AS pdid FROM {_DATED} GROUP BY ALL
+), points AS {grouped("places", "pddistrict, event_date")}
 SELECT pddistrict, event_date, first_id AS first_pdid, second_id AS second_pdid, km,
     (lat1 + lat2) / 2 AS mid_lat, (lon1 + lon2) / 2 AS mid_lon,
     printf('distance:%.2fkilometer', km) AS label
@@ -44,8 +45,9 @@ FROM {closest("points", "pdid")} JOIN places ON pdid = first_id
 """
 
 TOP_CLOSEST_PAIRS = f"""
-WITH places AS (SELECT category, lat, lon, min(pdid) AS pdid FROM {located("incidents")} GROUP BY ALL),
-points AS {grouped("places", "category")}
+WITH places AS (
+    SELECT category, lat, lon, min(pdid) AS pdid FROM {located("incidents")} GROUP BY ALL
+), points AS {grouped("places", "category")}
 SELECT category, pair_rank, first_id AS first_pdid, second_id AS second_pdid, km
 FROM {closest("points", "pdid", k=5)} JOIN places ON pdid = first_id
 """
@@ -65,7 +67,8 @@ _SAME_BAND = "abs(a.lat - b.lat) < 0.01"
 _WITH_HOUR_BEFORE = pairs_of(
     "points",
     "pdid",
-    f"b.event_time < a.event_time AND b.event_time >= a.event_time - INTERVAL 1 HOUR AND {_SAME_BAND}",
+    f"""b.event_time < a.event_time AND b.event_time >= a.event_time - INTERVAL 1 HOUR
+    AND {_SAME_BAND}""",
     "a.category = b.category AS alike, b.event_time AS earlier",
 )
 
@@ -106,8 +109,9 @@ WITH points AS {_DATED}, near AS MATERIALIZED (
     FROM {pairs_of("points", "pdid", f"a.event_date = b.event_date AND {_SAME_BAND}", "a.pdid")}
     WHERE km <= 0.1
 ), core AS (SELECT first_id FROM near GROUP BY ALL HAVING count(*) >= 5),
-links AS MATERIALIZED (SELECT * FROM near WHERE first_id IN (FROM core) AND second_id IN (FROM core)),
-joined AS (
+links AS MATERIALIZED (
+    SELECT * FROM near WHERE first_id IN (FROM core) AND second_id IN (FROM core)
+), joined AS (
     SELECT first_id AS pdid, min(lowest) AS cluster_id
     FROM near JOIN {_lowest_connected("links")} c ON c.pdid = second_id GROUP BY first_id
 )

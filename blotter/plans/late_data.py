@@ -64,9 +64,10 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_count_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each district's daily count filled up over the next seven days; copies count once."""
     messages = _district_messages(spark, data_dir).distinct()
+    each_day = F.posexplode("known").alias("days_after", "known")
     return (
         lateness.daily_arrivals(messages, DISTRICT, days=7)
-        .selectExpr(DISTRICT, "event_date", "posexplode(known) AS (days_after, known)", "final_count")
+        .select(DISTRICT, "event_date", each_day, "final_count")
         .withColumn("share", F.expr("known / final_count"))
     )
 
@@ -97,5 +98,6 @@ def closest_pair_pane_misses(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(km) FILTER (WHERE pane_index IS NULL) AS window_km"),
             F.expr("min(km) FILTER (WHERE pane_index IS NOT NULL) AS pane_km"),
         )
-        .where(f"window_km IS NOT NULL AND coalesce(pane_km - window_km > {SAME_DISTANCE_KM}, true)")
+        .where("window_km IS NOT NULL")
+        .where(f"pane_km IS NULL OR pane_km - window_km > {SAME_DISTANCE_KM}")
     )

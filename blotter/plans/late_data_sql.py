@@ -37,7 +37,8 @@ FROM panes WINDOW w AS (PARTITION BY pddistrict, window_start ORDER BY late_batc
 
 EXPIRED_MESSAGE_CORRECTIONS = f"""
 SELECT pddistrict, window_start, window_end, count(*) FILTER (NOT is_dropped) AS streamed,
-    count(*) FILTER (is_dropped) AS dropped, count(*) AS corrected, max(publish_time) AS last_arrival
+    count(*) FILTER (is_dropped) AS dropped, count(*) AS corrected,
+    max(publish_time) AS last_arrival
 FROM {judged(messages(), 10, "1 DAY")} GROUP BY ALL HAVING dropped > 0
 """
 
@@ -75,7 +76,8 @@ FROM (
 ) GROUP BY ALL
 """
 
-_PAIR_PANES = in_panes(admitted(located(messages("Text.timestamp", once=True)), 10), "pddistrict", 10)
+_POINTS = located(messages("Text.timestamp", once=True))
+_PAIR_PANES = in_panes(admitted(_POINTS, 10), "pddistrict", 10)
 _PAIRS_IN_WINDOW = pairs_of(
     "points",
     "message_id",

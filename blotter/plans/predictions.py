@@ -48,9 +48,11 @@ def resolution_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fill_in(incidents: DataFrame, model: DecisionList, label: str, name: str) -> DataFrame:
     """Learn from the labelled incidents before the cut-off, and predict for all the others."""
     is_example = is_filled(label) & (F.col("event_time") < instant(TRAINING_END))
-    rows = materialize(each_once(incidents, model.item, F.when(is_example, F.col(label)).alias(label)))
+    answer = F.when(is_example, F.col(label)).alias(label)
+    rows = materialize(each_once(incidents, model.item, answer))
     rules = model.learn(rows.where(F.isnotnull(label)), label)
-    return model.predict(rules, rows.where(F.isnull(label))).selectExpr("pdid", f"prediction AS {name}")
+    predicted = model.predict(rules, rows.where(F.isnull(label)))
+    return predicted.select("pdid", F.col("prediction").alias(name))
 
 
 def district_from_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,4 +49,5 @@ def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the incidents that the feed lost, that were never filed, or that changed."""
     fields = ["pddistrict", "category", "resolution", "location"]
-    return quality.reconcile(read_incidents(spark, data_dir), read_messages(spark, data_dir), fields)
+    incidents, messages = read_incidents(spark, data_dir), read_messages(spark, data_dir)
+    return quality.reconcile(incidents, messages, fields)

@@ -31,7 +31,8 @@ WINDOW w AS (PARTITION BY pddistrict, week_start) QUALIFY slot <= 3
 SAMPLE_ESTIMATED_COUNTS = f"""
 WITH drawn AS (SELECT * FROM {INCIDENTS_ONCE} ORDER BY {priority("pdid")}, pdid LIMIT 5000)
 SELECT dimension, dimension_value, count(*) AS sampled,
-    count(*) * (SELECT count(DISTINCT pdid) FROM incidents) / (SELECT count(*) FROM drawn) AS estimate
+    count(*) * (SELECT count(DISTINCT pdid) FROM incidents) / (SELECT count(*) FROM drawn)
+        AS estimate
 FROM (
     SELECT unnest(['pddistrict', 'dayofweek', 'category']) AS dimension,
         unnest([pddistrict, dayofweek, category]) AS dimension_value

@@ -79,7 +79,10 @@ def messages(attribute: str = "timestamp", once: bool = False) -> str:
 
 
 def judged(
-    rows: str, seconds: int | str, lateness: str, watermark: str = "publish_time - INTERVAL 3 SECOND"
+    rows: str,
+    seconds: int | str,
+    lateness: str,
+    watermark: str = "publish_time - INTERVAL 3 SECOND",
 ) -> str:
     """Add the window, and whether the watermark has passed its end or its expiry."""
     return f"""(SELECT *,

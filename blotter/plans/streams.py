@@ -77,7 +77,8 @@ def stream_wall_clock_corrections(spark: SparkSession, data_dir: str) -> DataFra
 def stream_district_sample_60s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three random messages per district and minute, restated after every five late ones."""
     samples = _replayed(jobs.district_sample_60s, spark, data_dir).read()
-    return samples.select("pddistrict", *WINDOW, "pane_index", "slot", "n_seen", "message_id", "pdid")
+    pane = ["pddistrict", *WINDOW, "pane_index"]
+    return samples.select(*pane, "slot", "n_seen", "message_id", "pdid")
 
 
 def stream_running_sample(spark: SparkSession, data_dir: str) -> DataFrame:

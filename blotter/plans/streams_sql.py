@@ -46,7 +46,8 @@ openers(grp, pane_index, opened_at) AS (
     SELECT grp, pane_index + 1, min(publish_time) FROM openers JOIN kept USING (grp)
     WHERE publish_time >= opened_at + INTERVAL 60 SECOND GROUP BY grp, pane_index
 )
-SELECT pddistrict, count(*) AS count, window_start, window_end, coalesce(pane_index, 0) AS pane_index
+SELECT pddistrict, count(*) AS count, window_start, window_end,
+    coalesce(pane_index, 0) AS pane_index
 FROM kept LEFT JOIN openers ON kept.grp = openers.grp
     AND publish_time >= opened_at AND publish_time < opened_at + INTERVAL 60 SECOND
 GROUP BY ALL
@@ -101,7 +102,9 @@ LEFT JOIN {closest("points", "message_id")} USING (grp)
 STREAM_CLOSEST_PAIR_RESTATED = f"""
 WITH points AS {grouped(admitted(_POINTS, 60), "pddistrict, window_start")}
 SELECT pddistrict, window_start, window_end, messages, first_id, second_id, km AS min_distance
-FROM (SELECT grp, pddistrict, window_start, window_end, count(*) AS messages FROM points GROUP BY ALL)
+FROM (
+    SELECT grp, pddistrict, window_start, window_end, count(*) AS messages FROM points GROUP BY ALL
+)
 LEFT JOIN {closest("points", "message_id", "coalesce(a.pdid <> b.pdid, true)")} USING (grp)
 """
 
@@ -130,7 +133,8 @@ FROM {admitted(messages("ts"), 60, "7 DAY")} GROUP BY ALL
 STREAM_SLIDING_COUNTS = f"""
 SELECT pddistrict, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS count
 FROM (
-    SELECT pddistrict, date_trunc('minute', event_time) - to_minutes(unnest(range(5))) AS window_start
+    SELECT pddistrict,
+        date_trunc('minute', event_time) - to_minutes(unnest(range(5))) AS window_start
     FROM {messages()} WHERE publish_time <= event_time + INTERVAL 1 DAY
 ) GROUP BY ALL
 """
@@ -192,7 +196,8 @@ WITH outcomes AS (
     SELECT publish_time, if(readable, 'bad_time', 'bad_payload') AS outcome
     FROM {deliveries()} WHERE NOT readable OR event_time IS NULL
     UNION ALL
-    SELECT publish_time, CASE WHEN is_dropped THEN 'dropped' WHEN is_late THEN 'late' ELSE 'on_time' END
+    SELECT publish_time,
+        CASE WHEN is_dropped THEN 'dropped' WHEN is_late THEN 'late' ELSE 'on_time' END
     FROM {judged(messages(), 10, "1 DAY")}
 )
 SELECT date_trunc('hour', publish_time) AS hour_start, count(*) AS received,

@@ -16,8 +16,8 @@ from blotter.operators.records import extract, timed
 from blotter.operators.sampling import sample_percent
 from blotter.sources.messages import encode_messages
 from blotter.sources.sinks import AppendTable
-from blotter.storage import materialize
 from blotter.sources.tables import read_table
+from blotter.storage import materialize
 
 
 def export_table(
@@ -56,13 +56,11 @@ def match_requests(incidents: DataFrame, requests: DataFrame) -> DataFrame:
 
     A request is listed under each day of its slice, so that an equi-join on the day finds it.
     """
+    offset = F.expr("coalesce(offset_seconds, 0) * INTERVAL 1 SECOND")
+    lookback = F.expr(f"coalesce(lookback_seconds, {DAY}) * INTERVAL 1 SECOND")
     slices = (
-        requests.withColumn(
-            "slice_end", F.expr("as_of - coalesce(offset_seconds, 0) * INTERVAL 1 SECOND")
-        )
-        .withColumn(
-            "slice_start", F.expr(f"slice_end - coalesce(lookback_seconds, {DAY}) * INTERVAL 1 SECOND")
-        )
+        requests.withColumn("slice_end", F.col("as_of") - offset)
+        .withColumn("slice_start", F.col("slice_end") - lookback)
         .where("slice_start < slice_end")
         .select(
             "request_id",

@@ -45,9 +45,8 @@ def read_message_stream(
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Headers become attributes; of a repeated one the last counts."""
-    last_headers = """filter(
-        headers, (header, i) -> NOT array_contains(slice(headers.key, i + 2, size(headers)), header.key)
-    )"""
+    later_keys = "slice(headers.key, i + 2, size(headers))"
+    last_headers = f"filter(headers, (h, i) -> NOT array_contains({later_keys}, h.key))"
     entries = F.expr(f"transform({last_headers}, h -> struct(h.key, CAST(h.value AS STRING)))")
     return records.select(
         F.xxhash64("topic", "partition", "offset").alias("message_id"),

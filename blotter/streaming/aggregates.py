@@ -13,23 +13,28 @@ from blotter.functions.columns import is_filled
 from blotter.functions.times import DAY, HOUR, day_of, from_zoned, to_zoned
 from blotter.operators.lateness import LatePolicy, published_within
 from blotter.operators.records import each_once, timed
+from blotter.operators.skew import combine_copies
 from blotter.sources.messages import BAD_PAYLOAD, BAD_TIME, Decoder
 from blotter.storage import materialize
-from blotter.streaming.stateful import combine_copies, with_publish_watermark
+from blotter.streaming.stateful import with_publish_watermark
 
 FEED_HEALTH = "feed_health"
 OUTCOMES = (BAD_PAYLOAD, BAD_TIME, "dropped", "late", "on_time")
 
 # Join a partition's sessions before the shuffle, so that a busy address is pre-aggregated.
-LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+LOCAL_SESSION_MERGE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 def _window(window_seconds: int, slide_seconds: int | None = None) -> Column:
-    return F.window("time", f"{window_seconds} seconds", f"{slide_seconds or window_seconds} seconds")
+    slide = f"{slide_seconds or window_seconds} seconds"
+    return F.window("time", f"{window_seconds} seconds", slide)
 
 
 def _with_bounds(results: DataFrame) -> DataFrame:
-    return results.withColumns({f"window_{end}": from_zoned(f"window.{end}") for end in ("start", "end")})
+    bounds = {"window_start": from_zoned("window.start"), "window_end": from_zoned("window.end")}
+    return results.withColumns(bounds)
 
 
 def running_counts(
@@ -60,7 +65,7 @@ def sliding_counts(
 
 
 def distinct_counts(feed: DataFrame, key: str, policy: LatePolicy, identity: str) -> DataFrame:
-    """Each key and window's ``count`` of distinct values of ``identity``: a field or ``message_id``."""
+    """Each key and window's ``count`` of distinct ``identity``: a field, or ``message_id``."""
     fields = [key] if identity == "message_id" else [key, identity]
     sightings = (
         policy.admit(Decoder(fields).decode(feed))
@@ -76,7 +81,7 @@ def distinct_counts(feed: DataFrame, key: str, policy: LatePolicy, identity: str
 
 
 def usual_hourly_counts(incidents: DataFrame, key: str) -> DataFrame:
-    """Per key and ``hour`` of the day, the ``expected`` incidents: the mean over all stored days."""
+    """Per key and ``hour`` of the day, the ``expected`` incidents: the mean over all days."""
     hours = materialize(
         each_once(timed(incidents), key, "event_time")
         .groupBy(key, day_of("event_time").alias("date"), F.hour("event_time").alias("hour"))
@@ -88,7 +93,12 @@ def usual_hourly_counts(incidents: DataFrame, key: str) -> DataFrame:
 
 
 def spikes(
-    feed: DataFrame, usual: DataFrame, key: str, lateness_seconds: int, min_count: int, sigmas: float
+    feed: DataFrame,
+    usual: DataFrame,
+    key: str,
+    lateness_seconds: int,
+    min_count: int,
+    sigmas: float,
 ) -> DataFrame:
     """The hours whose ``count`` is more than ``sigmas`` Poisson deviations above ``expected``.
 
@@ -137,10 +147,11 @@ def delivery_outcomes(feed: DataFrame, policy: LatePolicy) -> DataFrame:
         *(F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in OUTCOMES),
     ]
     # A row without a time would fall out of the windows; its fault decides its outcome anyway.
-    timed_rows = Decoder([]).inspect(feed).withColumn("event_time", F.nvl("event_time", "publish_time"))
+    some_time = F.coalesce("event_time", "publish_time")
+    outcome = F.coalesce("reason", F.lower("timing"))
     return (
-        policy.classify(timed_rows)
-        .select(to_zoned("publish_time").alias("time"), F.expr("nvl(reason, lower(timing)) AS outcome"))
+        policy.classify(Decoder([]).inspect(feed).withColumn("event_time", some_time))
+        .select(to_zoned("publish_time").alias("time"), outcome.alias("outcome"))
         .observe(FEED_HEALTH, *counters)
         .withWatermark("time", f"{DAY} seconds")
         .groupBy(_window(HOUR))

@@ -6,6 +6,8 @@ takes the event time from the attribute ``timestamp``, and accepts late messages
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,11 @@ from blotter.sources.messages import Decoder
 from blotter.sources.sinks import AppendTable, KeyedTable
 from blotter.storage import SharedPath
 from blotter.streaming import aggregates, running, targets, timers
+from blotter.streaming.history import History
 from blotter.streaming.job import JobConfig
 from blotter.streaming.panes import ClosestPairPanes, CountPanes, GatheredCountPanes, SamplePanes
 from blotter.streaming.stateful import StatefulJob
-from blotter.streaming.stepped import Batch, History, Output, SteppedJob
+from blotter.streaming.stepped import Batch, Output, SteppedJob
 
 DISTRICT = "pddistrict"
 CATEGORY = "category"
@@ -39,32 +42,33 @@ PAIR_PANE_SIZE = 10
 _DISTRICT_WINDOW = [DISTRICT, "window_start"]
 
 
-def _appended(spark: SparkSession, config: JobConfig, schema: StructType, **options) -> AppendTable:
-    target = options.pop("target", config.target)
-    return AppendTable(spark, target, schema, max_rows_per_file=config.max_rows_per_file, **options)
+def _appended(
+    spark: SparkSession, config: JobConfig, schema: StructType, partition_by: Sequence[str] = ()
+) -> AppendTable:
+    return AppendTable(spark, config.target, schema, partition_by, config.max_rows_per_file)
 
 
-def _ten_second_counts(spark: SparkSession, config: JobConfig, key: str, target: str) -> Output:
-    table = _appended(spark, config, targets.window_values(key), target=target)
+def _ten_second_counts(spark: SparkSession, config: JobConfig, key: str) -> Output:
+    table = _appended(spark, config, targets.window_values(key))
     return Output(CountPanes(key, TEN_SECONDS, COUNT_PANE_SIZES[key]), table, holds_back=True)
 
 
 def district_counts_10s(spark: SparkSession, config: JobConfig) -> SteppedJob:
     """Append 10-second counts per district, and one correction for each late message."""
-    output = _ten_second_counts(spark, config, DISTRICT, config.target)
+    output = _ten_second_counts(spark, config, DISTRICT)
     return SteppedJob(spark, config, Decoder([DISTRICT]), output)
 
 
 def category_counts_10s(spark: SparkSession, config: JobConfig) -> SteppedJob:
     """Append 10-second counts per category, and a correction for every five late messages."""
-    output = _ten_second_counts(spark, config, CATEGORY, config.target)
+    output = _ten_second_counts(spark, config, CATEGORY)
     return SteppedJob(spark, config, Decoder([CATEGORY]), output)
 
 
 def fanout_counts(spark: SparkSession, config: JobConfig) -> SteppedJob:
     """Fill ``<target>_pddistrict`` and ``<target>_category`` with 10-second counts in one pass."""
     outputs = {
-        key: _ten_second_counts(spark, config, key, f"{config.target}_{key}")
+        key: _ten_second_counts(spark, replace(config, target=f"{config.target}_{key}"), key)
         for key in COUNT_PANE_SIZES
     }
     return SteppedJob(spark, config, Decoder(list(outputs)), outputs)
@@ -85,10 +89,11 @@ def wall_clock_corrections(
 ) -> StatefulJob:
     """Append corrections to minute counts by ``ts`` after a wait in real time, also when idle."""
     windows = {"key": DISTRICT, "policy": MINUTES_FOR_A_WEEK}
+    timing = {"wait_seconds": wait_seconds, "time_attribute": "ts"}
     return StatefulJob(
         spark,
         config,
-        partial(timers.timed_corrections, **windows, wait_seconds=wait_seconds, time_attribute="ts"),
+        partial(timers.timed_corrections, **windows, **timing),
         _appended(spark, config, targets.TIMED_CORRECTIONS),
         output_mode="append",
         leftovers=partial(timers.pending_corrections, **windows),
@@ -180,7 +185,8 @@ def revised_counts(spark: SparkSession, config: JobConfig) -> SteppedJob:
     kept = StructType([targets.DECODED[name] for name in decoder.columns])
     versions = KeyedTable(spark, f"{config.checkpoint}/versions", kept, ["pdid"])
     table = _appended(spark, config, targets.COUNT_CHANGES)
-    return SteppedJob(spark, config, decoder, Output(running.RevisedCounts(DISTRICT, versions), table))
+    output = Output(running.RevisedCounts(DISTRICT, versions), table)
+    return SteppedJob(spark, config, decoder, output)
 
 
 def running_sample(spark: SparkSession, config: JobConfig, k: int = 5) -> SteppedJob:
@@ -195,7 +201,7 @@ def frequent_addresses(
 ) -> SteppedJob:
     """Keep the list of addresses with a large share of the whole stream, in fixed memory.
 
-    No listed address has less than ``min_share``, and all above ``min_share + 1 / counters`` are in.
+    It has every address above ``min_share + 1 / counters``, and none below ``min_share``.
     """
     table = KeyedTable(spark, config.target, targets.FREQUENT_ADDRESSES, ["column"])
     output = Output(running.FrequentValues(ADDRESS, counters, min_share), table)
@@ -232,7 +238,7 @@ def sliding_counts(spark: SparkSession, config: JobConfig) -> StatefulJob:
 
 
 def distinct_incident_counts(spark: SparkSession, config: JobConfig) -> StatefulJob:
-    """Keep the number of different incidents per district and minute, however often each is sent."""
+    """Keep the number of distinct incidents per district and minute, however often sent."""
     plan = partial(aggregates.distinct_counts, key=DISTRICT, policy=MINUTES, identity="pdid")
     table = KeyedTable(spark, config.target, targets.WINDOW_COUNTS, _DISTRICT_WINDOW)
     return StatefulJob(spark, config, plan, table, query_settings=settings.ROCKSDB_STATE)

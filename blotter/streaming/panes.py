@@ -25,7 +25,7 @@ from blotter.operators.windows import WINDOW, last_instant
 from blotter.storage import materialize
 from blotter.streaming.stepped import Batch
 
-# A group's closing panes are listed in runs of this many, so that a hot group's spread over tasks.
+# Closing panes are listed in runs of this many, which spreads those of a hot group over tasks.
 _PANES_PER_RUN = 10_000
 
 # Up to this many messages of a group are ranked for a sample as they are; more are thinned first.
@@ -77,7 +77,8 @@ class _SizedPanes(_Panes):
 
         The panes from ``first_pane`` to ``last_pane`` close in this batch.
         """
-        new = self._admitted(batch).groupBy(self._group).agg(
+        by_group = self._admitted(batch).groupBy(self._group)
+        new = by_group.agg(
             F.expr(f"count_if(timing = '{ON_TIME}') AS on_time"),
             F.expr(f"count_if(timing = '{LATE}') AS late"),
             F.expr("0L AS late_before"),
@@ -102,7 +103,7 @@ class _SizedPanes(_Panes):
         )
 
     def _closing(self, tally: DataFrame) -> DataFrame:
-        """A tally's row for each closing ``pane_index``, with its ``count`` and running ``total``."""
+        """The tally's row for each closing ``pane_index``, with its ``count`` and ``total``."""
         run_end = f"least(run + {_PANES_PER_RUN - 1}, last_pane)"
         late_so_far = f"least(late, pane * {self.pane_size})"
         count = f"if(pane = 0, on_time, {late_so_far} - (pane - 1) * {self.pane_size})"
@@ -119,12 +120,15 @@ class _SizedPanes(_Panes):
             )
         )
 
-    def _in_panes(self, admitted: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
-        """Add each message's ``group`` and ``pane_index``, taking late ones in stream order."""
+    def _in_panes(
+        self, messages: DataFrame, tally: DataFrame, largest: int, earlier_late: str
+    ) -> DataFrame:
+        """Add each message's ``group`` and ``pane_index``, and the group's ``last_pane``."""
         group = group_of(self._group)
-        late_before = tally.where("late_before > 0").select(group, "late_before")
+        progress = tally.select(group, "late_before", "last_pane")
+        messages = messages.select("*", group).join(progress, "group")
         split = largest > settings.rows_per_task(tally.sparkSession)
-        return with_pane_index(admitted.select("*", group), self.pane_size, late_before, split)
+        return with_pane_index(messages, self.pane_size, earlier_late, split)
 
 
 def _largest_group(tally: DataFrame) -> int:
@@ -164,13 +168,16 @@ class SamplePanes(_SizedPanes):
         still_open = candidates.where(self.policy.expiry() > self.policy.watermark(batch.end))
         batch.carry("sample", top_per_group(still_open, self._group, ["priority"], self.k))
 
-        candidates = self._in_panes(candidates, tally, largest)
+        candidates = self._in_panes(candidates, tally, largest, earlier_late="late_before")
         if largest > _UNTHINNED_MESSAGES:
             large = tally.where(f"on_time + late > {_UNTHINNED_MESSAGES}")
             candidates = self._thinned(materialize(candidates), large.select(group_of(self._group)))
-        fields = [name for name in batch.messages.columns if name != self.key]
-        entry = F.struct("priority", "pane_index", *fields)
-        ranked = candidates.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+        return self._picks(candidates, tally, batch.messages.drop(self.key).columns)
+
+    def _picks(self, candidates: DataFrame, tally: DataFrame, fields: list[str]) -> DataFrame:
+        """For each closing pane, the first ``k`` by priority of the candidates up to that pane."""
+        entries = F.collect_list(F.struct("priority", "pane_index", *fields))
+        ranked = candidates.groupBy("group").agg(F.sort_array(entries).alias("ranked"))
         sample = f"slice(filter(ranked, each -> each.pane_index <= pane_index), 1, {self.k})"
         return (
             self._closing(tally.select("*", group_of(self._group)).join(ranked, "group"))
@@ -217,17 +224,13 @@ class ClosestPairPanes(_SizedPanes):
         largest = _largest_group(tally)
         if not largest:
             return None
-        new = self._in_panes(self._admitted(batch), tally, largest)
-        new = new.withColumn("closes", F.lit(False))
-        limits = tally.select(group_of(self._group), "last_pane")
-        messages = batch.carry(
-            "messages",
-            new.union(batch.carried("messages", new).where("NOT closes"))
-            .join(limits, "group")
-            .withColumn("closes", F.expr("pane_index <= last_pane"))
-            .select(new.columns),
-        )
-        closing = messages.where("closes")
+        new = self._admitted(batch).withColumn("closes", F.lit(False))
+        waiting = batch.carried("messages", new).where("NOT closes")
+        in_closed_panes = f"late_before - late_before % {self.pane_size}"
+        messages = self._in_panes(new.union(waiting), tally, largest, in_closed_panes)
+        messages = messages.withColumn("closes", F.expr("pane_index <= last_pane"))
+        stored = batch.carry("messages", messages.select(*new.columns, "pane_index"))
+        closing = stored.where("closes")
         if closing.isEmpty():
             return None
         pairs = closest_pair(closing, [*self._group, "pane_index"], "message_id")
@@ -248,7 +251,6 @@ class GatheredCountPanes(_Panes):
     def __call__(self, batch: Batch) -> DataFrame:
         opened_at = F.when(F.col("timing") == LATE, to_micros(batch.arrival)).alias("opened_at")
         arrivals = self._admitted(batch).groupBy(*self._group, opened_at).count()
-        arrivals = arrivals.withColumn("pane_index", F.lit(0))
         panes = batch.carry(
             "panes",
             self._gathered(arrivals.union(self._unexpired(batch, "panes", arrivals)))
@@ -267,7 +269,8 @@ class GatheredCountPanes(_Panes):
         """Number the panes of each group's late instants, among which are its earlier panes.
 
         Where a pane begins depends on where the one before began, which no window function can
-        say. So the counts per instant are scanned in order, in constant memory.
+        say. So the counts per instant are scanned in order, in constant memory. However hot a group
+        is, it has at most one such row per tick of the broker's clock during the batch.
         """
         gather_micros = self.gather_seconds * MICROS_PER_SECOND
 
@@ -275,16 +278,14 @@ class GatheredCountPanes(_Panes):
             index, closes_at = 0, 0
             for rows in batches:
                 indexes = []
-                for place, time in zip(rows["pane_index"].to_pylist(), rows["opened_at"].to_pylist()):
+                for place, time in zip(rows["place"].to_pylist(), rows["opened_at"].to_pylist()):
                     if place == 1:
                         index = 0
                     if time is not None and (index == 0 or time >= closes_at):
                         index, closes_at = index + 1, time + gather_micros
                     indexes.append(index)
-                numbers = pa.array(indexes, pa.int32())
-                yield rows.drop_columns("pane_index").append_column("pane_index", numbers)
+                yield rows.append_column("pane_index", pa.array(indexes, pa.int32()))
 
         place = F.row_number().over(Window.partitionBy(self._group).orderBy("opened_at"))
-        in_order = arrivals.withColumn("pane_index", place)
-        in_order = in_order.sortWithinPartitions(*self._group, "opened_at")
-        return in_order.mapInArrow(number_panes, arrivals.schema)
+        placed = arrivals.withColumn("place", place).sortWithinPartitions(*self._group, "opened_at")
+        return placed.mapInArrow(number_panes, placed.withColumn("pane_index", F.lit(0)).schema)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas, settings
+from blotter.operators.skew import in_even_ranges
 from blotter.sources.tables import decode_tasks, read_table
 from blotter.storage import SharedPath
 from blotter.streaming.job import JobConfig, StreamJob
@@ -55,7 +56,7 @@ def replay(
 def _cut(log: str, folder: SharedPath, slices: int, files_per_slice: int) -> None:
     """Write the log as folders of about equal size whose names sort in stream order."""
     messages = read_table(folder.spark, log, schemas.MESSAGES)
-    ranges = messages.repartitionByRange(slices * files_per_slice, "publish_time", "message_id")
+    ranges = in_even_ranges(messages, ["publish_time", "message_id"], slices * files_per_slice)
     number = F.expr(f"format_string('%09d', spark_partition_id() div {files_per_slice})")
     with folder.staged() as draft:
         ranges.withColumn("slice", number).write.partitionBy("slice").parquet(draft.path)

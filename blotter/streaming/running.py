@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import group_of, is_filled
-from blotter.functions.hashing import DEFAULT_SEED, priority
+from blotter.functions.hashing import DEFAULT_SEED
 from blotter.functions.times import day_of, period_number, to_micros
 from blotter.operators.counts import count_by
 from blotter.operators.lateness import LatePolicy, published_within
-from blotter.operators.ordering import top_per_group
 from blotter.operators.records import latest_versions
+from blotter.operators.sampling import sample_per_group
 from blotter.operators.sketches import frequent_values
 from blotter.operators.spatial.closest_pair import closest_pair
 from blotter.operators.spatial.proximity import nearby_pairs
@@ -21,7 +21,8 @@ from blotter.operators.windows import WINDOW
 from blotter.schemas import UNRESOLVED
 from blotter.sources.sinks import KeyedTable
 from blotter.storage import materialize
-from blotter.streaming.stepped import Batch, History
+from blotter.streaming.history import History
+from blotter.streaming.stepped import Batch
 
 
 @dataclass(frozen=True)
@@ -36,18 +37,16 @@ class RunningSample:
     seed: int = DEFAULT_SEED
 
     def __call__(self, batch: Batch) -> DataFrame:
-        messages = batch.messages.select("*", group_of([self.key]))
-        counts = messages.groupBy("group").agg(F.count("*").alias("n_seen"))
-        earlier = batch.carried("sample", messages.withColumn("n_seen", F.expr("0L")))
-        seen = (
-            counts.union(earlier.select(counts.columns).distinct())
-            .groupBy("group")
-            .agg(F.sum("n_seen").alias("n_seen"))
+        new = batch.messages.withColumn("n_seen", F.expr("1L"))
+        earlier = batch.carried("sample", new.withColumn("slot", F.lit(1)))
+        # Each of a key's slots repeats its count, so only the first brings it along.
+        earlier = earlier.withColumn("n_seen", F.expr("if(slot = 1, n_seen, 0)")).drop("slot")
+        by_message = new.union(earlier).groupBy(batch.messages.columns)
+        candidates = by_message.agg(F.sum("n_seen").alias("deliveries"))
+        sample = sample_per_group(
+            candidates, [self.key], self.k, "message_id", self.seed, seen=F.sum("deliveries")
         )
-        order = [priority("message_id", self.seed), "message_id"]
-        candidates = messages.union(earlier.select(messages.columns))
-        sample = top_per_group(candidates, ["group"], order, self.k, "slot", ties=True).distinct()
-        return batch.carry("sample", sample.join(seen, "group"))
+        return batch.carry("sample", sample)
 
 
 @dataclass(frozen=True)
@@ -141,7 +140,8 @@ class RestatedClosestPair:
         group = [self.key, *WINDOW]
         admitted = self.policy.admit(batch.messages, self.policy.watermark(batch.arrival))
         new = admitted.select(group_of(group), "event_time", "message_id", "pdid", "point")
-        earlier = self.history.swap(batch, new).join(new.select("group").distinct(), "group", "semi")
+        self.history.add(batch, new)
+        earlier = self.history.before(batch, new, matching=new.select("group"))
         messages = new.union(earlier).select("group.*", "message_id", "pdid", "point")
         incident = F.expr("coalesce(string(pdid), concat('message ', message_id))")
         pairs = closest_pair(messages, group, "message_id", differing=incident)
@@ -164,6 +164,7 @@ class ProximityAlerts:
             .withColumn("period", period_number("t", self.gap_seconds))
             .select("period", "message_id", "pdid", "event_time", "point")
         )
-        around = new.selectExpr("explode(sequence(period - 1, period + 1)) AS period").distinct()
-        earlier = self.history.swap(batch, new).join(around, "period", "semi")
+        self.history.add(batch, new)
+        around = new.selectExpr("explode(sequence(period - 1, period + 1)) AS period")
+        earlier = self.history.before(batch, new, matching=around)
         return nearby_pairs(new, self.km, self.gap_seconds, "pdid", "message_id", earlier=earlier)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from blotter import settings
 from blotter.functions.times import to_zoned
@@ -42,6 +40,8 @@ class StatefulJob(StreamJob):
         emits_on_watermark: bool = False,
         query_settings: Mapping[str, str] | None = None,
     ):
+        if config.quarantine or config.log_decoded:
+            raise ValueError("this job sees only its results: it has no quarantine or input log")
         super().__init__(spark, config)
         self.table = table
         self._plan = plan
@@ -70,7 +70,7 @@ class StatefulJob(StreamJob):
     def _write(self, rows: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             if not self._emit(rows, self.table, number):
-                # The table has this batch already, but state only advances if the batch is computed.
+                # The table has this batch, but the state only advances if it is computed.
                 rows.write.format("noop").mode("append").save()
 
     def _flush(self) -> None:
@@ -91,19 +91,3 @@ def with_publish_watermark(rows: DataFrame, feed: DataFrame, delay_seconds: int)
     events = rows.withColumn("time", to_zoned("event_time")).withWatermark("time", delay)
     clock = feed.select(to_zoned("publish_time").alias("time")).withWatermark("time", delay)
     return events.unionByName(clock.where("time IS NULL"), allowMissingColumns=True)
-
-
-def combine_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows within each Arrow batch, and add their number as ``copies``.
-
-    Streaming deduplication and custom state shuffle their input as it is. After this step, a row
-    that makes up much of the stream no longer floods the one task that owns its key.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.schema.names
-            counted = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns([*names, "copies"]).to_batches()
-
-    return rows.mapInArrow(combine, StructType([*rows.schema, StructField("copies", LongType())]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter import schemas
-from blotter.functions.times import MICROS_PER_SECOND, MINUTE, from_micros, seconds, to_micros
+from blotter.functions.times import MINUTE, from_micros, seconds, to_micros
 from blotter.operators.quality import rejected_deliveries
 from blotter.sources.messages import Decoder
 from blotter.sources.sinks import AppendTable
@@ -63,7 +63,7 @@ class Batch:
 
     @property
     def arrival(self) -> Column:
-        """A message's publish time, or the clock if it comes out of order, which never runs back."""
+        """A message's publish time, or the clock if the message comes out of order."""
         return F.greatest("publish_time", self.start)
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
@@ -135,7 +135,8 @@ class SteppedJob(StreamJob):
             if self._drop_copies:
                 _carry_recent_deliveries(batch)
             if self.config.log_decoded:
-                self.config.log_decoded(batch.messages)
+                in_full = replace(self._decoder, fields=schemas.PAYLOAD_FIELDS)
+                self.config.log_decoded(in_full.decode(deliveries))
             self._run(batch, self.outputs)
         if self._last_written:
             self._last_written.remove()
@@ -152,22 +153,26 @@ class SteppedJob(StreamJob):
 
     def _take_in(self, deliveries: DataFrame, number: int) -> tuple[DataFrame, int]:
         """Quarantine the faulty deliveries; return the others and the latest publish time."""
-        inspected = self._decoder.inspect(deliveries).withColumns(
-            {
-                "attributes": F.expr("nvl2(reason, map_entries(attributes), NULL)"),
-                "payload": F.expr("nvl2(reason, payload, NULL)"),
-            }
-        )
-        if self._drop_copies:
-            seen = _read_if_there(self._carried_by(number - 1) / _RECENT, inspected.select(_DELIVERY))
-            inspected = inspected.distinct().join(seen, _DELIVERY, "anti")
-        inspected = materialize(inspected).withColumn("attributes", F.map_from_entries("attributes"))
+        inspected = self._inspect(deliveries, number)
         latest, faults = inspected.agg(to_micros(F.max("publish_time")), F.count("reason")).first()
         if faults:
             self.quarantine.write_batch(rejected_deliveries(inspected), self._writer_id, number)
         usable = inspected.where("reason IS NULL").select(self._decoder.columns)
         return usable, BEGINNING if latest is None else latest
 
+    def _inspect(self, deliveries: DataFrame, number: int) -> DataFrame:
+        """Decode and store the batch. Only faulty deliveries keep their raw columns."""
+        # Spark cannot compare maps, so the attributes pass through as a list of entries.
+        raw = {
+            "attributes": F.when(F.isnotnull("reason"), F.map_entries("attributes")),
+            "payload": F.when(F.isnotnull("reason"), F.col("payload")),
+        }
+        rows = self._decoder.inspect(deliveries).withColumns(raw)
+        if self._drop_copies:
+            seen = _read_if_there(self._carried_by(number - 1) / _RECENT, rows.select(_DELIVERY))
+            rows = rows.distinct().join(seen, _DELIVERY, "anti")
+        return materialize(rows).withColumn("attributes", F.map_from_entries("attributes"))
+
     def _batch(self, number: int, messages: DataFrame, latest: int, draft: SharedPath) -> Batch:
         start = self._clock_before(number)
         end = max(start, latest)
@@ -191,36 +196,3 @@ def _carry_recent_deliveries(batch: Batch) -> None:
     deliveries = batch.messages.select(_DELIVERY)
     is_recent = F.col("publish_time") >= batch.end - seconds(REDELIVERY_SECONDS)
     batch.carry(_RECENT, batch.carried(_RECENT, deliveries).union(deliveries).where(is_recent))
-
-
-class History:
-    """Rows that many later batches look back on. Each batch writes only its own, and only once."""
-
-    def __init__(self, spark: SparkSession, path: str, keep_seconds: int):
-        self._folder = SharedPath(spark, path)
-        self._keep_micros = keep_seconds * MICROS_PER_SECOND
-        self._written_here: set[str] = set()
-
-    def swap(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Add a batch's rows, and return those of earlier batches.
-
-        A row stays at least until the clock is ``keep_seconds`` past its ``event_time``.
-        """
-        earlier = []
-        for name in self._folder.names():
-            number, latest = map(int, name.split("_"))
-            if latest + self._keep_micros >= batch.start_micros:
-                earlier += [f"{self._folder}/{name}"] if number < batch.number else []
-            elif name in self._written_here:
-                (self._folder / name).remove()
-                self._written_here.remove(name)
-
-        latest = rows.agg(to_micros(F.max("event_time"))).first()[0]
-        name = f"{batch.number}_{latest}"
-        if latest is not None and not (self._folder / name).exists():
-            with (self._folder / name).staged() as draft:
-                rows.write.parquet(draft.path)
-            self._written_here.add(name)
-        if not earlier:
-            return rows.limit(0)
-        return rows.sparkSession.read.schema(rows.schema).parquet(*earlier)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.times import from_micros, from_zoned, seconds, to_micros
 from blotter.operators.lateness import LATE, LatePolicy
+from blotter.operators.skew import combine_copies
 from blotter.sources.messages import Decoder
-from blotter.streaming.stateful import combine_copies
 
 # Windows share a state entry and a timer by hash, which spares a Python call for each of them. An
 # entry lists only the windows whose correction is pending.

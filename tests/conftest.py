@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tables are too small to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):

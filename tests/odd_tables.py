@@ -16,6 +16,7 @@ from blotter import schemas
 from tests.feeds import write_table
 
 EPOCH = datetime(1970, 1, 1)
+PLACEHOLDER_TIMES = [None, EPOCH, EPOCH - timedelta(microseconds=1)]
 
 # A leap day, an hour that daylight saving skips in the tests' time zone, and the end of a week.
 BUSY_TIMES = [datetime(2024, 2, 29), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 25)]
@@ -31,7 +32,7 @@ def _incident(rng: random.Random, pdid: int) -> dict:
     time = rng.choice(BUSY_TIMES) + timedelta(seconds=rng.choice(OFFSETS))
     row = {
         "pdid": pdid,
-        "event_time": rng.choices([time, None, EPOCH, EPOCH - timedelta(0, 0, 1)], [40, 1, 1, 1])[0],
+        "event_time": rng.choices([time, *PLACEHOLDER_TIMES], [40, 1, 1, 1])[0],
         "category": rng.choice(["THEFT", "THEFT", "theft", "", None, "ÄRGER", "🚲", "Ａ"]),
         "descript": rng.choice(['said "stop"\nand left \\', "", None, "BAG TAKEN"]),
         "dayofweek": rng.choice([time.strftime("%A"), "Mon", None]),

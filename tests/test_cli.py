@@ -15,15 +15,16 @@ def test_list_describes_every_job_and_query(capsys):
 def test_count_and_query_agree(spark, sample_tables, tmp_path):
     main(["count", incidents_path(sample_tables(0.001)), "--output", f"{tmp_path}/a"])
     main(["query", "district_counts", sample_tables(0.001), "--output", f"{tmp_path}/b"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/a"), rows_of(spark.read.parquet(f"{tmp_path}/b")))
+    counted, queried = (spark.read.parquet(f"{tmp_path}/{name}") for name in "ab")
+    assert_same_rows(counted, rows_of(queried))
 
 
 def test_streaming_an_export_gives_the_backfilled_counts(spark, sample_tables, tmp_path):
     table = incidents_path(sample_tables(0.001))
     feed, streamed, filled = (f"{tmp_path}/{name}" for name in ("feed", "streamed", "filled"))
     main(["export", table, feed, "--as-of", "2024-02-01T01:00+01:00", "--lookback", "604800"])
-    until_ended = ["--checkpoint", f"{tmp_path}/checkpoint", "--until", "ended"]
-    main(["stream", "district_counts_10s", feed, streamed, *until_ended])
+    as_replay = ["--checkpoint", f"{tmp_path}/checkpoint", "--mode", "replay"]
+    main(["stream", "district_counts_10s", feed, streamed, *as_replay])
     main(["backfill", table, filled])
     week = "window_start >= '2024-01-25' AND window_start < '2024-02-01'"
     expected = rows_of(spark.read.parquet(filled).where(week))

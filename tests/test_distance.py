@@ -45,7 +45,8 @@ def follow(lat, lon, azimuth, km, steps=2000) -> np.ndarray:
     phi, lam = np.radians(lat), np.radians(lon)
     north = np.stack([-np.sin(phi) * np.cos(lam), -np.sin(phi) * np.sin(lam), np.cos(phi)])
     east = np.stack([-np.sin(lam), np.cos(lam), 0 * lam])
-    state = np.stack([earth_centred(lat, lon), (np.cos(azimuth) * north + np.sin(azimuth) * east).T])
+    heading = np.cos(azimuth) * north + np.sin(azimuth) * east
+    state = np.stack([earth_centred(lat, lon), heading.T])
 
     def rate(now):
         normal = now[0] * shape
@@ -124,7 +125,8 @@ def test_all_valid_sample_pairs_are_measured(spark, sample_tables):
 
 
 def test_a_map_layer_has_one_feature_per_line(spark, tmp_path):
-    segments = with_segment(frame(spark, [((0, 0), (0, 1), None)], f"{ENDS}, name string"), "a", "b")
+    pairs = frame(spark, [((0, 0), (0, 1), None)], f"{ENDS}, name string")
+    segments = with_segment(pairs, "a", "b")
     write_line_features(segments, "a", "b", ["name", "label"], str(tmp_path / "layer"))
     (line,) = spark.read.text(str(tmp_path / "layer")).collect()
     assert json.loads(line.value) == {

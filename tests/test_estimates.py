@@ -93,7 +93,8 @@ def test_classifiers_on_held_out_incidents(check, query, is_right, label, least)
 def test_resolution_scores_rank_and_are_calibrated(check):
     scored = check(
         predictions.resolution_scores,
-        f"""SELECT probability, resolution <> 'NONE' FROM {INCIDENTS_ONCE} LEFT JOIN result USING (pdid)
+        f"""SELECT probability, resolution <> 'NONE'
+        FROM {INCIDENTS_ONCE} LEFT JOIN result USING (pdid)
         WHERE event_time >= '2024-03-11' AND resolution IS NOT NULL""",
     )
     probability, resolved = map(np.array, zip(*scored))
@@ -152,7 +153,8 @@ def test_changes_after_the_cut_off_change_no_prediction(
 
 def test_a_nowcast_ignores_what_is_published_after_its_day(spark, sample_tables, tmp_path):
     log = read_messages(spark, sample_tables(0.01))
-    log.where("publish_time < TIMESTAMP_NTZ '2024-03-28'").write.parquet(messages_path(str(tmp_path)))
+    cut_short = log.where("publish_time < TIMESTAMP_NTZ '2024-03-28'")
+    cut_short.write.parquet(messages_path(str(tmp_path)))
     early, full = (
         predictions.late_count_nowcast(spark, data_dir).where("event_date < '2024-03-28'")
         for data_dir in (str(tmp_path), sample_tables(0.01))

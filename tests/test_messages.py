@@ -91,7 +91,8 @@ def test_time_attributes(spark):
 
 
 def test_locations(spark):
-    malformed = ["(1, 2)\n", "\t(1, 2)", "(1., 2)", "(.5, 2)", "(1, 2, 3)", "1, 2", "(nan, 2)", "\t"]
+    malformed = ["(1, 2)\n", "\t(1, 2)", "\t"]
+    malformed += ["(1., 2)", "(.5, 2)", "(1, 2, 3)", "1, 2", "(nan, 2)"]
     cases = {
         " ( +41.5 ,-1.415E2 ) ": ("ok", 41.5, -141.5),
         "(-90,180)": ("ok", -90.0, 180.0),
@@ -104,9 +105,10 @@ def test_locations(spark):
 
 
 def test_the_first_fault_is_the_reason_and_no_other_attribute_stands_in(spark):
+    other_names = {"timestamp": "0", "text.timestamp": "0"}
     rows = [
         {**message(1, 0, 0), "payload": "{", "attributes": None},
-        {**message(2, 0, 0, location="n/a"), "attributes": {"timestamp": "0", "text.timestamp": "0"}},
+        {**message(2, 0, 0, location="n/a"), "attributes": other_names},
         message(3, 0, 0, location="(95, 0)", pdid=None),
         message(4, 0, 0, pdid=None),
         message(5, 0, 0, pddistrict=None),
@@ -119,7 +121,8 @@ def test_the_first_fault_is_the_reason_and_no_other_attribute_stands_in(spark):
 
 def test_kafka_records_become_messages(spark):
     records = spark.sql(
-        """SELECT 'incidents' AS topic, 0 AS partition, id AS offset, binary('{"pdid": 7}') AS value,
+        """SELECT 'incidents' AS topic, 0 AS partition, id AS offset,
+            binary('{"pdid": 7}') AS value,
             timestamp_seconds(1704067205) AS timestamp,
             if(id = 0, NULL, array(
                 named_struct('key', 'ts', 'value', binary('0')),
@@ -142,10 +145,11 @@ def test_an_export_decodes_to_the_rows_it_came_from(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path)
     messages = export_table(spark, incidents_path(data_dir), str(tmp_path / "messages"))
     assert messages.select("message_id").distinct().count() == messages.count()
-    sent = connect(data_dir).sql("SELECT * FROM incidents WHERE year(event_time) >= 1970").fetchall()
+    sent = connect(data_dir).sql("SELECT * FROM incidents WHERE year(event_time) >= 1970")
+    expected = [tuple(map(_finite, row)) for row in sent.fetchall()]
     for name in schemas.TIME_ATTRIBUTES:
         decoded = Decoder(time_attribute=name).decode(messages).select(schemas.INCIDENTS.names)
-        assert_same_rows(decoded, [tuple(map(_finite, row)) for row in sent])
+        assert_same_rows(decoded, expected)
 
 
 @pytest.mark.parametrize("percent, expected", [(100, [30, 32, 34, 36, 38]), (0, [])])

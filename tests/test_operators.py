@@ -15,7 +15,8 @@ from blotter import settings
 from blotter.operators import sampling
 from blotter.operators.components import connected_components
 from blotter.operators.incremental import DailyTotals
-from blotter.operators.ordering import with_running, with_shard, write_in_order
+from blotter.operators.ordering import with_running, write_in_order
+from blotter.operators.skew import in_even_ranges, with_shard
 from blotter.operators.windows import MergeableAggregate, bundle_records, windowed_aggregate
 from blotter.plans.counts import backfill_window_counts
 from tests.comparing import assert_same_rows, rows_of
@@ -44,6 +45,12 @@ def test_only_a_hot_group_is_cut_into_shards(spark, tiny_tasks):
     assert max(size for *_, size in sizes) < 80
 
 
+def test_a_run_of_copies_is_cut_into_several_ranges(spark):
+    rows = spark.range(0, 6000, 1, 24).selectExpr("if(id % 2 = 0, 7, id) AS key")
+    sizes = in_even_ranges(rows, ["key"], 6).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(sizes)) < 1500
+
+
 def test_files_in_name_order_hold_the_rows_in_order(spark, tmp_path):
     rows = spark.range(3000).selectExpr("nullif(id * 7919 % 500, 3) AS time", "id div 2 AS pdid")
     with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -63,15 +70,17 @@ def test_every_subset_is_equally_likely(spark):
     seen = Counter(tuple(subset) for _, subset in picks.collect())
     subsets = list(combinations(range(members), 3))
     expected = groups / len(subsets)
-    chi_squared_of_one_in_a_thousand = 27.9
+    chi_squared = sum((n - expected) ** 2 / expected for n in seen.values())
     assert set(seen) == set(subsets)
-    assert sum((n - expected) ** 2 / expected for n in seen.values()) < chi_squared_of_one_in_a_thousand
+    assert chi_squared < 27.9, "a fair draw passes this 999 times in 1,000"
 
 
 def test_merging_in_steps_equals_sampling_the_union(spark):
-    rows = spark.range(500).selectExpr("id AS pdid", "nullif(least(id, 2), 1) AS key", "id % 12 AS part")
+    key = "nullif(least(id, 2), 1) AS key"
+    rows = spark.range(500).selectExpr("id AS pdid", key, "id % 12 AS part")
     fine = sampling.sample_per_group(rows, ["key", "part"], k=3)
-    coarser = sampling.merge_samples(fine.withColumn("part", F.expr("part % 3")), ["key", "part"], 3)
+    regrouped = fine.withColumn("part", F.expr("part % 3"))
+    coarser = sampling.merge_samples(regrouped, ["key", "part"], k=3)
     merged = sampling.merge_samples(coarser.drop("parts"), ["key"], k=3)
     fresh = sampling.sample_per_group(rows.repartition(7), ["key"], k=3)
     columns = ["key", "slot", "pdid", "n_seen"]
@@ -120,7 +129,8 @@ def test_a_mergeable_aggregate_equals_the_built_in_one(spark, readings):
 def test_a_bundle_can_hold_whole_records(readings):
     bundles = bundle_records(readings, ["key"], 10)
     assert bundles.where("size(bundle) <> records").isEmpty()
-    assert_same_rows(bundles.select(F.inline("bundle")), rows_of(readings.dropna(subset="event_time")))
+    timed = readings.dropna(subset="event_time")
+    assert_same_rows(bundles.select(F.inline("bundle")), rows_of(timed))
 
 
 def test_a_second_backfill_keeps_the_first(readings, tmp_path):
@@ -134,7 +144,8 @@ def test_components_of_a_long_path_a_star_and_pairs(spark, any_task_size):
     nodes = random.Random(2).sample(range(-(2**62), 2**62 - 1), 420)
     parts = [nodes[:300], nodes[300:400], *(nodes[n : n + 2] for n in range(400, 420, 2))]
     edges = [*zip(parts[0], parts[0][1:]), *((part[0], n) for part in parts[1:] for n in part[1:])]
-    found = connected_components(frame(spark, edges, "a long, b long").withColumn("locality", F.lit(0)))
+    graph = frame(spark, edges, "a long, b long").withColumn("locality", F.lit(0))
+    found = connected_components(graph)
     members = rows_of(found.groupBy("component").agg(F.collect_list("node")))
     assert sorted(sorted(part) for _, part in members) == sorted(map(sorted, parts))
     assert all(name in part for name, part in members)

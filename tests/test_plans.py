@@ -29,7 +29,8 @@ def test_a_count_through_sql_reads_one_column_and_sums_before_its_one_shuffle(pl
 
 
 @pytest.mark.parametrize(
-    "query", [counts.counts_by_each, counts.multi_resolution_counts, late_data.lateness_policy_sweep]
+    "query",
+    [counts.counts_by_each, counts.multi_resolution_counts, late_data.lateness_policy_sweep],
 )
 def test_several_breakdowns_share_one_scan(plan_of, query):
     assert steps(plan_of(query), "Scan") == 1

@@ -47,7 +47,7 @@ def _layouts(rng: random.Random) -> dict[str | None, list[tuple]]:
         "lattice": [(5 + i / 1024, 7 + j / 1024, "AB"[j % 2]) for i in range(7) for j in range(8)],
         "date line": cloud(50, -17, 180, 0.004),
         "date line twins": [(3, 180, "A"), (3, -180, "B"), (3, 179.999, "C")],
-        "pole": [(90 - rng.uniform(0, 0.004), rng.uniform(-180, 180), "AB"[n % 2]) for n in range(50)],
+        "pole": [(90 - rng.uniform(0, 0.004), rng.uniform(-180, 180), x) for x in "AB" * 25],
         "pole twins": [(-90, 10, "A"), (-90, 70, "B"), (-90, 70, "A"), (-89.999, 0, "C")],
         None: cloud(45, 0, 0, 90),
     }
@@ -161,7 +161,8 @@ def test_closest_places(rows, any_task_size):
 
 def test_both_records_are_stamped_with_the_distance(rows):
     pairs = closest_pair(rows.where("zone IN ('alone', 'opposite')"), ["zone"])
-    alone, opposite = with_pair_records(pairs, rows.union(rows), rows.columns).sort("zone").collect()
+    records = with_pair_records(pairs, rows.union(rows), rows.columns)
+    alone, opposite = records.sort("zone").collect()
     assert (alone.first, alone.second) == (None, None)
     assert {opposite.first.label, opposite.second.label} == {"A", "B"}
     assert opposite.first.pdid == opposite.first_id < opposite.second.pdid

@@ -128,7 +128,12 @@ def test_a_target_with_another_schema_is_refused(spark, feed):
 
 @pytest.mark.parametrize(
     "make_job",
-    [jobs.district_counts_10s, jobs.revised_counts, jobs.proximity_alerts, jobs.running_count_upsert],
+    [
+        jobs.district_counts_10s,
+        jobs.revised_counts,
+        jobs.proximity_alerts,
+        jobs.running_count_upsert,
+    ],
 )
 def test_a_crash_after_writing_loses_and_repeats_nothing(
     spark, feed, deliver, tmp_path, monkeypatch, make_job
