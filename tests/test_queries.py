@@ -2,46 +2,50 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from blotter import settings
+from blotter.cli import QUERIES
 from blotter.sources.tables import messages_path
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import write_odd_tables
 
-MODULES = ("counts", "samples", "extracts", "quality", "late_data", "geography", "streams")
+SAMPLE, ODD = "sample tables", "odd rows with split groups and restarts"
 MICRO_BATCHES = 4
 
-
-def _queries_with_sql():
-    for module in MODULES:
-        queries = importlib.import_module(f"blotter.plans.{module}")
-        for name, sql in vars(importlib.import_module(f"blotter.plans.{module}_sql")).items():
-            query = getattr(queries, name.lower(), None)
-            if name.isupper() and getattr(query, "__module__", None) == queries.__name__:
-                if not name.startswith("_"):
-                    yield pytest.param(query, sql, id=query.__name__)
-
-
-each_query = pytest.mark.parametrize("query, sql", list(_queries_with_sql()))
+SQL = {
+    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+    for name, query in QUERIES.items()
+    if importlib.util.find_spec(f"{query.__module__}_sql")
+}
 
 
 @pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+def comparisons(request, spark, sample_tables, tmp_path_factory):
+    """Run the selected comparisons side by side, since none of them keeps the cores busy."""
+    odd_tables = write_odd_tables(tmp_path_factory.mktemp("odd"))
+    slice_bytes = math.ceil(os.path.getsize(messages_path(odd_tables)) / MICRO_BATCHES)
 
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = spark.newSession(), sample_tables(0.001)
+        if tables == ODD:
+            data_dir = odd_tables
+            session.conf.set(settings.ROWS_PER_TASK, 40)
+            session.conf.set(settings.REPLAY_SLICE_BYTES, slice_bytes)
+        assert_matches_sql(QUERIES[name](session, data_dir), SQL[name], data_dir)
 
-@each_query
-def test_on_the_sample_tables(spark, sample_tables, query, sql):
-    assert_matches_sql(query(spark, sample_tables(0.001)), sql, sample_tables(0.001))
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_rows_with_split_groups_and_restarts(spark, odd_tables, tiny_tasks, query, sql):
-    slice_bytes = math.ceil(os.path.getsize(messages_path(odd_tables)) / MICRO_BATCHES)
-    with settings.overridden(spark, {settings.REPLAY_SLICE_BYTES: str(slice_bytes)}):
-        assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+@pytest.mark.parametrize("tables", [SAMPLE, ODD])
+@pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
+def test_a_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
