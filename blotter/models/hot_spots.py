@@ -1,9 +1,8 @@
 """Emerging hot spots, by a prospective space-time permutation scan (Kulldorff et al., 2005).
 
-A zone is a square block of grid cells. If nothing has changed in it, the share of its activity that
-falls in the last few days is the same as the whole map's, which allows for both its own history and
-the common trend. Activity is counted in *episodes*, hours in which a cell has any row, so that one
-burst of reports is not mistaken for a trend.
+A zone is a rectangle of grid cells. If nothing has changed in it, the share of its rows that falls
+in the last few days is the same as the whole map's, which allows for both its own history and
+the common trend. After one count per cell and day, the work depends only on the size of the map.
 """
 
 from __future__ import annotations
@@ -12,14 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import day_of
 from blotter.storage import materialize
 
-# The last day is this quantile of the episodes, so that stray future dates do not set it.
-_LATEST_DAY_QUANTILE = 0.999
+# The last day is this quantile of the rows' dates, so that stray future dates do not set it.
+_LAST_DAY_QUANTILE = 0.999
 
 
 @dataclass(frozen=True)
@@ -28,97 +27,114 @@ class HotSpotScan:
 
     Attributes:
         cells_per_degree: The fineness of the grid.
-        sides: The sizes of the zones in cells. Zones overlap, so no cell edge cuts a spot in two.
+        sides: The heights and widths of the zones in cells, which are tried at every position.
         recent_days: The lengths of the recent periods, which all end on the last day.
         history_days: The length of the whole period, the recent days included.
-        significance: The accepted chance of reporting any zone by accident.
+        significance: The accepted chance of reporting any zone, were all rows independent.
     """
 
     cells_per_degree: int = 256
     sides: Sequence[int] = (1, 2, 3, 5)
-    recent_days: Sequence[int] = (3, 7, 14, 21)
+    recent_days: Sequence[int] = (1, 3, 7, 14)
     history_days: int = 84
     significance: float = 0.05
 
     def find(self, rows: DataFrame, last_day: date | None = None) -> DataFrame:
         """The significant zones that no stronger one overlaps, from rows with a time and ``point``.
 
-        Each has its edges in degrees, its period, its ``incidents`` and ``episodes`` in that, the
-        ``expected_episodes``, the log-likelihood ratio as ``score``, and a ``p_value`` that is an
-        upper bound and allows for the number of zones and periods tried.
+        Each has its edges in degrees, its period, the ``incidents`` seen and ``expected`` in that,
+        their log-likelihood ratio as ``score``, and a ``p_value`` that is an upper bound and allows
+        for the number of tries. A spot is ``sustained`` if it is significant even without its
+        busiest day, which tells a trend from a single disturbance.
         """
         cells = self._daily_cells(rows)
         if last_day is None:
-            latest = F.percentile(F.unix_date("day"), _LATEST_DAY_QUANTILE, F.col("episodes"))
+            latest = F.percentile(F.unix_date("day"), _LAST_DAY_QUANTILE, F.col("count"))
             last_day = date(1970, 1, 1) + timedelta(cells.agg(F.ceil(latest)).first()[0] or 0)
         cells = cells.withColumn("age", F.datediff(F.lit(last_day), "day"))
-        periods = materialize(self._periods(cells.where(f"age >= 0 AND age < {self.history_days}")))
-        edge = f"/ {self.cells_per_degree}"
-        return _strongest(self._significant_zones(periods)).select(
-            F.expr(f"cell_row {edge} AS south"),
-            F.expr(f"(cell_row + side) {edge} AS north"),
-            F.expr(f"cell_col {edge} AS west"),
-            F.expr(f"(cell_col + side) {edge} AS east"),
+        zones = self._significant_zones(cells.where(f"age >= 0 AND age < {self.history_days}"))
+        return _strongest(zones).select(
+            F.expr(f"cell_row / {self.cells_per_degree} AS south"),
+            F.expr(f"(cell_row + height) / {self.cells_per_degree} AS north"),
+            F.expr(f"cell_col / {self.cells_per_degree} AS west"),
+            F.expr(f"(cell_col + width) / {self.cells_per_degree} AS east"),
             F.date_sub(F.lit(last_day), F.col("days") - 1).alias("first_day"),
             F.lit(last_day).alias("last_day"),
-            *("incidents", "episodes", "expected_episodes", "score", "p_value"),
+            *("incidents", "expected", "score", "p_value", "sustained"),
         )
 
     def _daily_cells(self, rows: DataFrame) -> DataFrame:
-        return materialize(
-            rows.groupBy(
-                F.expr(f"floor(point.lat * {self.cells_per_degree}) AS cell_row"),
-                F.expr(f"floor(point.lon * {self.cells_per_degree}) AS cell_col"),
-                day_of("event_time").alias("day"),
-            ).agg(
-                F.count("*").alias("incidents"),
-                F.expr("bit_count(bit_or(shiftleft(1, hour(event_time)))) AS episodes"),
-            )
+        by_cell_and_day = rows.groupBy(
+            F.expr(f"floor(point.lat * {self.cells_per_degree}) AS cell_row"),
+            F.expr(f"floor(point.lon * {self.cells_per_degree}) AS cell_col"),
+            day_of("event_time").alias("day"),
         )
-
-    def _periods(self, cells: DataFrame) -> DataFrame:
-        """Per cell and period of ``days``: its recent counts, and its ``all_episodes``."""
-        return (
-            cells.withColumn("days", F.explode(F.lit(list(self.recent_days))))
-            .groupBy("cell_row", "cell_col", "days")
-            .agg(
-                F.expr("sum(if(age < days, incidents, 0)) AS incidents"),
-                F.expr("sum(if(age < days, episodes, 0)) AS episodes"),
-                F.expr("sum(episodes) AS all_episodes"),
+        return materialize(by_cell_and_day.count())
+
+    def _significant_zones(self, cells: DataFrame) -> DataFrame:
+        ages = range(max(self.recent_days))
+        recent = F.array(*(F.expr(f"sum(if(age = {age}, count, 0))") for age in ages))
+        history = F.struct(recent.alias("recent"), F.sum("count").alias("total"))
+        zones = self._zones(cells.groupBy("cell_row", "cell_col").agg(history.alias("own")))
+        tries = zones.count() * len(self.recent_days)
+
+        periods = (
+            zones.withColumn("common", cells.agg(history).scalar())
+            .withColumn("days", F.explode(F.lit(list(self.recent_days))))
+            .selectExpr(
+                "*",
+                f"{_in_period('own')} AS incidents",
+                f"{_in_period('common')} AS everywhere",
+                "array_position(own.recent, array_max(slice(own.recent, 1, days))) - 1 AS peak",
             )
         )
-
-    def _significant_zones(self, periods: DataFrame) -> DataFrame:
-        shares = periods.groupBy("days").agg(F.expr("sum(episodes) / sum(all_episodes) AS share"))
-        corner = F.expr("cell_row - up AS cell_row"), F.expr("cell_col - across AS cell_col")
-        zones = materialize(
-            _with_offsets(periods.withColumn("side", F.explode(F.lit(list(self.sides)))))
-            .groupBy(*corner, "side", "days")
-            .agg(*(F.sum(name).alias(name) for name in ("incidents", "episodes", "all_episodes")))
+        without_peak = _excess_score(
+            "(incidents - own.recent[peak])",
+            "(own.total - own.recent[peak])",
+            "try_divide(everywhere - common.recent[peak], common.total - common.recent[peak])",
         )
-        earlier = "(all_episodes - episodes)"
-        score = f"""episodes * ln(episodes / expected_episodes)
-            + if({earlier} = 0, 0,
-                {earlier} * ln({earlier} / (all_episodes - expected_episodes)))"""
         return (
-            zones.join(F.broadcast(shares), "days")
-            .withColumn("expected_episodes", F.expr("all_episodes * share"))
-            .withColumn("score", F.expr(f"if(episodes > expected_episodes, {score}, 0)"))
-            .withColumn("p_value", F.exp(-F.col("score")) * zones.count())
+            periods.withColumn("share", F.expr("everywhere / common.total"))
+            .withColumn("expected", F.expr("own.total * share"))
+            .withColumn("score", _excess_score("incidents", "own.total", "share"))
+            .withColumn("p_value", F.exp(-F.col("score")) * tries)
             .where(F.col("p_value") <= self.significance)
+            .withColumn("sustained", F.exp(-without_peak) * tries <= self.significance)
+            .drop("own", "common")
+        )
+
+    def _zones(self, cells: DataFrame) -> DataFrame:
+        """Sum the cells' ``own`` histories for each zone, which its south-west cell names."""
+        recent = F.array(*(F.expr(f"sum(own.recent[{n}])") for n in range(max(self.recent_days))))
+        corner = F.expr("cell_row - up AS cell_row"), F.expr("cell_col - across AS cell_col")
+        sides = F.explode(F.lit(list(self.sides)))
+        return materialize(
+            _with_offsets(cells.withColumn("height", sides).withColumn("width", sides))
+            .groupBy(*corner, "height", "width")
+            .agg(F.struct(recent.alias("recent"), F.sum("own.total").alias("total")).alias("own"))
         )
 
 
+def _in_period(history: str) -> str:
+    return f"aggregate(slice({history}.recent, 1, days), 0L, (so_far, day) -> so_far + day)"
+
+
+def _excess_score(hits: str, trials: str, chance: str) -> Column:
+    """The binomial log-likelihood ratio, or 0 if there are no more hits than expected."""
+    expected, misses = f"({trials} * ({chance}))", f"({trials} - {hits})"
+    for_misses = f"if({misses} = 0, 0, {misses} * ln({misses} / ({trials} - {expected})))"
+    return F.expr(f"if({hits} > {expected}, {hits} * ln({hits} / {expected}) + {for_misses}, 0)")
+
+
 def _with_offsets(zones: DataFrame) -> DataFrame:
     """Repeat each row for every cell of a zone, ``up`` and ``across`` from its south-west one."""
-    offsets = F.expr("explode(sequence(0, side - 1))")
-    return zones.withColumn("up", offsets).withColumn("across", offsets)
+    rows = zones.withColumn("up", F.expr("explode(sequence(0, height - 1))"))
+    return rows.withColumn("across", F.expr("explode(sequence(0, width - 1))"))
 
 
 def _strongest(zones: DataFrame) -> DataFrame:
     """The zones that have the highest score on every one of their cells."""
-    order = [F.desc("score"), "side", "days", "cell_row", "cell_col"]
+    order = [F.desc("score"), "height", "width", "days", "cell_row", "cell_col"]
     on_cell = Window.partitionBy(F.expr("cell_row + up"), F.expr("cell_col + across"))
-    place = F.row_number().over(on_cell.orderBy(*order))
-    placed = _with_offsets(zones).withColumn("place", place)
+    placed = _with_offsets(zones).withColumn("place", F.row_number().over(on_cell.orderBy(*order)))
     return placed.groupBy(zones.columns).agg(F.max("place").alias("worst")).where("worst = 1")

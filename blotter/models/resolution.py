@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,8 @@ from blotter.functions.text import words
 from blotter.schemas import UNRESOLVED
 from blotter.storage import materialize
 
-FEATURE_SLOTS = 2**15
+# The model has a weight for each of this many most frequent traits.
+VOCABULARY_SIZE = 1000
 
 
 def traits() -> Column:
@@ -30,8 +30,8 @@ def traits() -> Column:
 def score_resolutions(history: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add each incident's ``probability``, learnt from the known ``resolution`` in ``history``.
 
-    Both need the column :func:`traits`. Equal examples are merged into one weighted row, so the
-    optimiser's passes read the distinct cases and not the table.
+    Both need the column :func:`traits`. Equal examples are merged into one weighted row, and
+    Newton's method needs only a handful of passes over those to converge, so that reruns agree.
     """
     cases = materialize(
         history.where("resolution IS NOT NULL")
@@ -42,11 +42,18 @@ def score_resolutions(history: DataFrame, incidents: DataFrame) -> DataFrame:
     if not examples or share in (0, 1):
         return incidents.withColumn("probability", F.lit(share if examples else 0.5))
 
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
-    # A standard normal prior on each weight, which counts for less as the examples grow.
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / examples, standardization=False, tol=1e-4
+    frequent = (
+        cases.select(F.explode("traits").alias("trait"), "count")
+        .groupBy("trait")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "trait")
+        .take(VOCABULARY_SIZE)
     )
-    scored = regression.fit(hashing.transform(cases)).transform(hashing.transform(incidents))
-    probability = F.round(vector_to_array("probability")[1], 6)
-    return scored.select(*incidents.columns, probability.alias("probability"))
+    vocabulary = [row.trait for row in frequent]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    # A normal prior on each weight, which counts for less as the examples grow.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1 / examples, tol=1e-4
+    )
+    scored = regression.fit(encoder.transform(cases)).transform(encoder.transform(incidents))
+    return scored.select(*incidents.columns, F.round("prediction", 6).alias("probability"))

@@ -16,20 +16,14 @@ MAX_SORTED_FILES = 100_000
 
 
 def top_per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    k: int,
-    rank: str = "rank",
-    ties: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1; with ``ties``, equals share a number.
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark cuts every input partition down to ``k`` rows per group before the shuffle, for ``k`` up
     to ``spark.sql.optimizer.windowGroupLimitThreshold``, so a hot group costs nothing extra.
     """
-    number = F.dense_rank() if ties else F.row_number()
-    numbered = rows.withColumn(rank, number.over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(f"{rank} <= {k}")
 
 

@@ -5,7 +5,6 @@ See :mod:`blotter.streaming.jobs` for their rules, and for running them on a liv
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,10 @@ from blotter.sources.tables import messages_path, read_incidents
 from blotter.storage import scratch_path
 from blotter.streaming import jobs
 from blotter.streaming.job import JobConfig
-from blotter.streaming.replay import Job, replay
+from blotter.streaming.replay import Job, JobMaker, replay
 
 
-def _replayed(
-    make_job: Callable[[SparkSession, JobConfig], Job], spark: SparkSession, data_dir: str
-) -> Job:
+def _replayed(make_job: JobMaker[Job], spark: SparkSession, data_dir: str) -> Job:
     folder = scratch_path(spark, "stream")
     config = JobConfig(messages_path(data_dir), f"{folder}/target", f"{folder}/checkpoint")
     return replay(make_job, spark, config)

@@ -174,7 +174,7 @@ def test_classifiers_fall_back_on_the_most_frequent_label_or_null(spark, tmp_pat
             assert rows_of(query(spark, str(folder))) == [(9, expected)]
 
 
-def test_the_scan_finds_a_new_hot_spot_but_no_burst_old_spot_or_common_trend(spark):
+def test_the_scan_tells_a_new_spot_from_a_burst_and_ignores_old_spots_and_the_trend(spark):
     rng = np.random.default_rng(4)
 
     def scatter(count, lat, lon, degrees, first_day, last_day):
@@ -191,7 +191,10 @@ def test_the_scan_finds_a_new_hot_spot_but_no_burst_old_spot_or_common_trend(spa
     ]
     schema = "event_time timestamp_ntz, point struct<lat: double, lon: double>"
     stray = (datetime(2090, 1, 1), (41.3, -141.5))
-    (spot,) = HotSpotScan().find(frame(spark, [*rows, stray], schema)).collect()
+    found = HotSpotScan().find(frame(spark, [*rows, stray], schema))
+    burst, spot = found.sort("sustained").collect()
+    assert (burst.sustained, spot.sustained) == (False, True)
+    assert burst.south <= 41.33 <= burst.north and burst.west <= -141.53 <= burst.east
     assert spot.south <= 41.32 <= spot.north and spot.west <= -141.47 <= spot.east
     assert (spot.first_day, spot.last_day) == (date(2024, 3, 18), date(2024, 3, 24))
-    assert spot.incidents >= 90 and spot.episodes > 2 * spot.expected_episodes
+    assert spot.incidents >= 90 and spot.incidents > 2 * spot.expected
