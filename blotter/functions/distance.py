@@ -87,15 +87,16 @@ def at_most_km(a: str, b: str) -> str:
 def short_distance_km(a: str, b: str) -> Column:
     """The geodesic distance between points at most ``SHORT_RANGE_KM`` apart, wholly in the JVM.
 
-    It reads only the latitudes and the difference in longitude, so mirrored pairs tie exactly.
+    An arc that turns by a small angle is longer than its chord by a 24th of the angle's square.
+    Only the latitudes and the difference in longitude enter, so mirrored pairs tie exactly.
     """
     (axis_a, height_a), (axis_b, height_b) = (_meridian_plane(f"{end}.lat") for end in (a, b))
     apart = f"least(abs({a}.lon - {b}.lon), (180 - abs({a}.lon)) + (180 - abs({b}.lon)))"
-    chord = f"""sqrt(
-        pow({axis_a} - {axis_b}, 2) + pow({height_a} - {height_b}, 2)
-        + ({axis_a} * {axis_b}) * pow(2 * sin(radians({apart}) / 2), 2)
-    )"""
-    return F.expr(f"{2 * MEAN_RADIUS_KM}D * asin({chord} / {2 * MEAN_RADIUS_KM}D)")
+    swing = f"pow(2 * sin(radians({apart}) / 2), 2)"
+    in_meridian = f"pow({axis_a} - {axis_b}, 2) + pow({height_a} - {height_b}, 2)"
+    cosines = f"cos(radians({a}.lat)) * cos(radians({b}.lat))"
+    turn = f"pow(radians({a}.lat - {b}.lat), 2) + {cosines} * {swing}"
+    return F.expr(f"sqrt({in_meridian} + {axis_a} * {axis_b} * {swing}) * (1 + ({turn}) / 24)")
 
 
 def distance_km(a: str, b: str) -> Column:

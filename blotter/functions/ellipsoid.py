@@ -24,7 +24,7 @@ SECOND_ECCENTRICITY_2 = ECCENTRICITY_2 / (1 - ECCENTRICITY_2)
 LEAST_CURVATURE_RADIUS_KM = POLAR_KM**2 / EQUATORIAL_KM
 GREATEST_CURVATURE_RADIUS_KM = EQUATORIAL_KM**2 / POLAR_KM
 
-# Up to this range an arc of the mean sphere over the true chord is within 0.2 mm of the geodesic.
+# Up to this range a geodesic follows from its chord without iteration.
 SHORT_RANGE_KM = 20.0
 
 # More than the rounding error of an Earth-centred position.
@@ -52,7 +52,7 @@ def earth_centred(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 
 
 def arcs_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distances between Earth-centred points: exact at short range, and rough far beyond it."""
+    """Arcs of the mean sphere between Earth-centred points; within 0.2 mm at short range."""
     chords = np.sqrt(sum((a[..., axis] - b[..., axis]) ** 2 for axis in range(3)))
     return 2 * MEAN_RADIUS_KM * np.arcsin(np.minimum(1, chords / (2 * MEAN_RADIUS_KM)))
 
@@ -63,7 +63,10 @@ def distances_km(lat1, lon1, lat2, lon2) -> np.ndarray:
     Only the difference in longitude enters, so that mirrored and shifted pairs tie exactly.
     """
     half = _longitudes_apart(lon1, lon2) / 2
-    km = arcs_km(earth_centred(lat1, -half), earth_centred(lat2, half))
+    chords = np.linalg.norm(earth_centred(lat1, -half) - earth_centred(lat2, half), axis=-1)
+    cosines = np.cos(np.radians(lat1)) * np.cos(np.radians(lat2))
+    turn_squared = np.radians(lat1 - lat2) ** 2 + cosines * (2 * np.sin(np.radians(half))) ** 2
+    km = chords * (1 + turn_squared / 24)
     far = km > SHORT_RANGE_KM
     if far.any():
         km[far] = geodesic(lat1[far], lon1[far], lat2[far], lon2[far])[0]

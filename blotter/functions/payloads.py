@@ -12,63 +12,53 @@ from blotter.functions.locations import NUMBER_PATTERN
 
 _END_MARK = uuid.uuid4().hex
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'broken'
+)"""
 
 # Skips strings and punctuation from the previous match on, then captures one bare number.
 _NEXT_BARE_NUMBER = r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][-+.0-9eE]*+)'
 
 
-def _as_text(schema: StructType) -> str:
-    return f"STRUCT<{', '.join(f'`{name}`: STRING' for name in [*schema.names, '_end'])}>"
-
-
 def parse_object(payload: str, schema: StructType) -> Column:
-    """Parse the column ``payload`` for :func:`is_object` and :func:`text_fields`.
+    """Parse the column ``payload`` for :func:`is_object` and :func:`field_value`.
 
-    ``from_json`` stops after the first value, and gives broken text the same result as ``{}``. So
-    the payload is parsed as the first element of a list whose second is a secret mark: the parser
-    gets there only through exactly one well-formed value. Fields are read as text, because a
-    quoted number would otherwise spoil the record.
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first
+    item of a list whose second is a secret mark, which is in its place only after exactly one
+    value. Fields are read as text, because a quoted number would otherwise spoil the record.
     """
-    listed = f"""concat('[', {payload}, ',{{"_end":"{_END_MARK}"}}]')"""
-    return F.expr(f"from_json({listed}, 'ARRAY<{_as_text(schema)}>', {_STRICT})")
+    wrapped = f"""concat('{{"items":[', {payload}, ',{{"_end":"{_END_MARK}"}}]}}')"""
+    texts = ", ".join(f"`{name}`: STRING" for name in [*schema.names, "_end"])
+    shape = f"items ARRAY<STRUCT<{texts}>>, broken STRING"
+    return F.expr(f"from_json({wrapped}, '{shape}', {_STRICT})")
 
 
 def is_object(parsed: str) -> Column:
     """Whether the payload is one JSON object by the standard, and nothing else."""
-    return F.expr(f"get({parsed}, 0) IS NOT NULL AND get({parsed}, 1)._end <=> '{_END_MARK}'")
-
-
-def text_fields(payload: str, parsed: str, schema: StructType) -> Column:
-    """The payload's top-level fields as a struct of texts.
-
-    Spark rewrites a bare number that it reads as text, ``1.50`` as ``1.5``. The rare payloads
-    with a text that starts like a number and has no space are parsed again, their numbers quoted.
-    """
-    texts = [f"get({parsed}, 0).`{each.name}`" for each in schema if each.dataType == StringType()]
-    suspects = [
-        f"""({text} >= '-' AND {text} < ':' AND NOT contains({text}, ' ')
-            OR {text} IN ('"Infinity"', '"-Infinity"'))"""
-        for text in texts
-    ]
-    quoted = f"""regexp_replace({payload}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
     return F.expr(
-        f"""if(
-            {" OR ".join(suspects) or "false"},
-            from_json({quoted}, '{_as_text(schema)}'),
-            get({parsed}, 0)
-        )"""
+        f"""{parsed}.broken IS NULL AND get({parsed}.items, 0) IS NOT NULL
+            AND get({parsed}.items, 1)._end <=> '{_END_MARK}'"""
     )
 
 
-def typed_field(texts: str, field: StructField) -> Column:
-    """One of :func:`text_fields` in its declared type; null if a number field holds no number."""
-    text = f"{texts}.`{field.name}`"
+def field_value(payload: str, parsed: str, field: StructField) -> Column:
+    """A top-level field in its declared type; null if a number field holds no number.
+
+    Spark rewrites a bare number that it reads as text, ``1.50`` as ``1.5``. The rare text that
+    starts like a number and has no space is therefore read again, with all numbers quoted.
+    """
+    name = f"`{field.name}`"
+    text = f"get({parsed}.items, 0).{name}"
     if field.dataType == LongType():
         return F.expr(rf"if({text} RLIKE r'^[+-]?\d+\z', try_cast({text} AS BIGINT), NULL)")
     if field.dataType == DoubleType():
         return F.expr(rf"if({text} RLIKE r'^{NUMBER_PATTERN}\z', CAST({text} AS DOUBLE), NULL)")
-    return F.expr(text)
+    may_be_rewritten = f"""{text} >= '-' AND {text} < ':' AND NOT contains({text}, ' ')
+        OR {text} IN ('"Infinity"', '"-Infinity"')"""
+    quoted = f"""regexp_replace({payload}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
+    return F.expr(f"if({may_be_rewritten}, from_json({quoted}, '{name} STRING').{name}, {text})")
 
 
 def to_payload(schema: StructType) -> Column:

@@ -98,7 +98,7 @@ def weekday_hour_loads(rows: DataFrame, key: str) -> DataFrame:
     ``mean_per_day`` divides by the days of that weekday on which any key has a row.
     """
     hours = _hourly_counts(rows, key).withColumn("weekday", F.weekday("date") + 1)
-    covered = hours.groupBy("weekday").agg(F.count_distinct("date").alias("days"))
+    seven_weekdays = hours.groupBy("weekday").agg(F.count_distinct("date").alias("days"))
     return (
         hours.groupBy(key, "weekday", F.col("hour").alias("hour_of_day"))
         .agg(
@@ -106,7 +106,7 @@ def weekday_hour_loads(rows: DataFrame, key: str) -> DataFrame:
             F.max("count").alias("peak"),
             F.expr("min_by(date, (-count, date))").alias("peak_date"),
         )
-        .join(F.broadcast(covered), "weekday")
+        .join(F.broadcast(seven_weekdays), "weekday")
         .withColumn("mean_per_day", F.expr("incidents / days"))
         .select(key, "weekday", "hour_of_day", "incidents", "mean_per_day", "peak", "peak_date")
     )

@@ -101,7 +101,8 @@ def write_in_order(
     """Write rows to a new folder whose files, read in name order, are sorted by ``order``.
 
     Returns the written rows with their ``position`` from 1. It is a row's index in its file plus
-    the rows of all earlier files, so only one count per file passes through a single task.
+    the rows of all earlier files, so a single task sees, and broadcasts, only one count for each
+    of at most ``MAX_SORTED_FILES``.
     """
     too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_FILES
     ranges = in_even_ranges(rows, order, MAX_SORTED_FILES if too_many else None)

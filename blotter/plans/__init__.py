@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds one Parquet file or folder per table, named ``<table>.parquet``. Queries that
-write on the way do so in a new folder under ``spark.checkpoint.dir``. Beside each module, its
-``_sql`` twin states the same results in DuckDB SQL, which the tests compare with.
+write on the way do so in a new folder under ``spark.checkpoint.dir``. Where SQL can state a result,
+the module's ``_sql`` twin does so for DuckDB, and the tests compare the two.
 """

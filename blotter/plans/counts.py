@@ -41,9 +41,13 @@ def backfill_window_counts(
     """Append 10-second counts to the table that the streaming job fills, and return its rows."""
     schema = targets.window_values(key)
     table = AppendTable(incidents.sparkSession, target, schema, max_rows_per_file=max_rows_per_file)
-    windows = counts.count_by_window(incidents, [key], jobs.TEN_SECONDS.window_seconds)
-    panes = describe_count_panes(windows.withColumn("pane_index", F.lit(0)))
-    table.append(panes.select(schema.names))
+    return _append_first_panes(incidents, table, key, jobs.TEN_SECONDS.window_seconds)
+
+
+def _append_first_panes(rows: DataFrame, table: AppendTable, key: str, seconds: int) -> DataFrame:
+    """Nothing is late in a stored table, so each window has only its pane 0."""
+    windows = counts.count_by_window(rows, [key], seconds).withColumn("pane_index", F.lit(0))
+    table.append(describe_count_panes(windows).select(table.schema.names))
     return table.read()
 
 
@@ -85,6 +89,12 @@ def category_counts_10s_backfill(spark: SparkSession, data_dir: str) -> DataFram
     return backfill_window_counts(read_incidents(spark, data_dir), target, "category")
 
 
+def district_counts_60s_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new table of district counts per minute, filled from history instead of from the stream."""
+    table = AppendTable(spark, scratch_path(spark, "counts"), targets.PANE_COUNTS)
+    return _append_first_panes(read_incidents(spark, data_dir), table, "pddistrict", MINUTE)
+
+
 def multi_resolution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by minute, hour and day that add up across districts, categories and the city."""
     incidents = read_incidents(spark, data_dir)

@@ -32,6 +32,11 @@ DISTRICT_COUNTS_10S_BACKFILL = _backfilled("pddistrict")
 
 CATEGORY_COUNTS_10S_BACKFILL = _backfilled("category")
 
+DISTRICT_COUNTS_60S_BACKFILL = f"""
+SELECT pddistrict, count(*) AS count, window_start, window_end, 0 AS pane_index
+FROM {windowed("incidents", 60)} GROUP BY pddistrict, window_start, window_end
+"""
+
 _AT_EACH_SIZE = "(SELECT *, unnest([60, 3600, 86400]) AS window_seconds FROM incidents)"
 
 MULTI_RESOLUTION_COUNTS = f"""

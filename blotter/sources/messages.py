@@ -89,12 +89,12 @@ class Decoder:
 
         ``reason`` names its first fault, and is null if it is usable.
         """
-        rows = self._with_fields(messages)
-        reason = F.when(~F.col("_readable"), BAD_PAYLOAD)
+        rows, reason = messages, F.when(~payloads.is_object("_parsed"), BAD_PAYLOAD)
         if self.time_attribute:
             rows = rows.withColumn("_time", attribute(self.time_attribute))
             rows = rows.withColumn("event_time", evaluated_once(parse_time("_time")))
             reason = reason.when(F.isnull("event_time"), BAD_TIME)
+        rows = self._with_fields(rows)
         if self.located:
             rows = rows.withColumn("point", evaluated_once(parse_point("location")))
             reason = reason.when(~is_on_earth("point"), BAD_POINT)
@@ -109,12 +109,9 @@ class Decoder:
     def _with_fields(self, messages: DataFrame) -> DataFrame:
         needed = [*self.fields, *["location"] * self.located, *["pdid"] * self.identified]
         schema = StructType([schemas.PAYLOAD[name] for name in dict.fromkeys(needed)])
-        return (
-            messages.withColumn("_parsed", evaluated_once(payloads.parse_object("payload", schema)))
-            .withColumn("_readable", payloads.is_object("_parsed"))
-            .withColumn("_text", evaluated_once(payloads.text_fields("payload", "_parsed", schema)))
-            .withColumns({each.name: payloads.typed_field("_text", each) for each in schema})
-        )
+        parsed = evaluated_once(payloads.parse_object("payload", schema))
+        values = {each.name: payloads.field_value("payload", "_parsed", each) for each in schema}
+        return messages.withColumn("_parsed", parsed).withColumns(values)
 
 
 def encode_messages(

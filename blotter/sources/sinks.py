@@ -217,4 +217,5 @@ def _version_of(part: str) -> int:
 
 def print_rows(rows: DataFrame) -> None:
     """Log every row as a line of JSON, each on the output of the executor that holds it."""
-    rows.select(F.to_json(F.struct("*"))).foreach(lambda row: print(row[0], flush=True))
+    line = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    rows.select(line).foreach(lambda row: print(row[0], flush=True))

@@ -36,13 +36,18 @@ class History:
         return attach(earlier, matching.distinct(), matching.columns, "semi").select(like.columns)
 
     def add(self, batch: Batch, rows: DataFrame) -> None:
-        """Keep a batch's rows, and delete the expired ones that this run wrote."""
-        latest = rows.agg(to_micros(F.max("event_time"))).first()[0]
-        name = f"{batch.number}_{latest}"
-        if latest is not None and not (self._folder / name).exists():
-            with (self._folder / name).staged() as draft:
-                rows.write.parquet(draft.path)
-            self._written_here.add(name)
+        """Keep a batch's rows, and delete the expired ones that this run wrote.
+
+        Rows dated far ahead get a folder of their own, so that they do not keep the rest alive.
+        """
+        time = to_micros("event_time")
+        is_far_ahead = time > batch.end_micros + self._keep_micros
+        for far_ahead, latest in rows.groupBy(is_far_ahead).agg(F.max(time)).collect():
+            name = f"{batch.number}_{latest}"
+            if not (self._folder / name).exists():
+                with (self._folder / name).staged() as draft:
+                    rows.where(is_far_ahead == far_ahead).write.parquet(draft.path)
+                self._written_here.add(name)
         for old in [each for each in self._written_here if self._is_expired(each, batch)]:
             (self._folder / old).remove()
             self._written_here.remove(old)

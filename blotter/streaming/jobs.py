@@ -22,7 +22,13 @@ from blotter.storage import SharedPath
 from blotter.streaming import aggregates, running, targets, timers
 from blotter.streaming.history import History
 from blotter.streaming.job import JobConfig
-from blotter.streaming.panes import ClosestPairPanes, CountPanes, GatheredCountPanes, SamplePanes
+from blotter.streaming.panes import (
+    CountPanes,
+    GatheredCountPanes,
+    HeldPanes,
+    SamplePanes,
+    closest_messages,
+)
 from blotter.streaming.stateful import StatefulJob
 from blotter.streaming.stepped import Batch, Output, SteppedJob
 
@@ -130,7 +136,7 @@ def closest_pair_10s(spark: SparkSession, config: JobConfig) -> SteppedJob:
 
     The time is ``Text.timestamp``, and copies count once.
     """
-    step = ClosestPairPanes(DISTRICT, TEN_SECONDS, PAIR_PANE_SIZE)
+    step = HeldPanes(DISTRICT, TEN_SECONDS, PAIR_PANE_SIZE, closest_messages)
     output = Output(step, _appended(spark, config, targets.PANE_PAIRS), holds_back=True)
     decoder = Decoder(time_attribute="Text.timestamp", located=True)
     return SteppedJob(spark, config, decoder, output, drop_copies=True)

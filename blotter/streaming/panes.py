@@ -7,7 +7,7 @@ their time is up, or when the window expires. Empty panes are not emitted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -72,6 +72,10 @@ class _SizedPanes(_Panes):
 
     pane_size: int
 
+    def __post_init__(self):
+        if self.pane_size < 1:
+            raise ValueError(f"a pane must hold at least one message, not {self.pane_size}")
+
     def _tally(self, batch: Batch) -> DataFrame:
         """Each open group's ``on_time`` and ``late`` messages, ``late_before`` of them earlier.
 
@@ -213,12 +217,14 @@ class SamplePanes(_SizedPanes):
 
 
 @dataclass(frozen=True)
-class ClosestPairPanes(_SizedPanes):
-    """The closest two messages within each pane, as ids, ``min_distance`` and whole records.
+class HeldPanes(_SizedPanes):
+    """Any aggregate of each pane's own messages, which are kept only until the pane closes.
 
-    The messages need a ``point``. They are kept only until their pane closes.
+    ``aggregate`` gets the messages of all closing panes and the columns that tell the panes apart.
     """
 
+    aggregate: Callable[[DataFrame, list[str]], DataFrame]
+
     def __call__(self, batch: Batch) -> DataFrame | None:
         tally = self._tally(batch)
         largest = _largest_group(tally)
@@ -233,10 +239,15 @@ class ClosestPairPanes(_SizedPanes):
         closing = stored.where("closes")
         if closing.isEmpty():
             return None
-        pairs = closest_pair(closing, [*self._group, "pane_index"], "message_id")
-        fields = batch.messages.drop("point").columns
-        records = with_pair_records(pairs, closing, fields, "message_id")
-        return records.withColumnRenamed("km", "min_distance")
+        return self.aggregate(closing.drop("timing", "closes"), [*self._group, "pane_index"])
+
+
+def closest_messages(messages: DataFrame, pane: list[str]) -> DataFrame:
+    """Each pane's closest two messages by ``point``: ids, ``min_distance`` and whole records."""
+    pairs = closest_pair(messages, pane, "message_id")
+    fields = messages.drop("point", *WINDOW, "pane_index").columns
+    records = with_pair_records(pairs, messages, fields, "message_id")
+    return records.withColumnRenamed("km", "min_distance")
 
 
 @dataclass(frozen=True)

@@ -37,12 +37,12 @@ def _sort_key(row: tuple) -> tuple:
 
 def _agree(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=2e-8, abs_tol=1e-10)
+        return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-10)
     return a == b
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Equal as bags. Doubles may differ by the error of a distance: 0.2 mm in 10 km."""
+    """Equal as bags, with doubles compared to ten digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):

@@ -85,7 +85,7 @@ def test_the_short_range_formula_agrees_with_the_iteration(spark):
     lat, lon = rng.uniform(-89.5, 89.5, 500), rng.uniform(-179, 179, 500)
     north, east = rng.uniform(-1, 1, (2, 500)) * 10 ** rng.uniform(-6, -0.5, 500)
     ends = lat, lon, lat + north, lon + east
-    assert spark_km(spark, zip(*ends)) == pytest.approx(geodesic(*ends)[0], abs=2e-7)
+    assert spark_km(spark, zip(*ends)) == pytest.approx(geodesic(*ends)[0], abs=1e-9)
 
 
 def test_a_missing_point_has_no_distance(spark):
@@ -120,7 +120,7 @@ def test_all_valid_sample_pairs_are_measured(spark, sample_tables):
     ids, *ends = map(np.array, zip(*valid.fetchall()))
     segments = pair_segments(spark, sample_tables(0.01)).sort("pair_id").collect()
     assert [row.pair_id for row in segments] == list(ids)
-    assert [row.km for row in segments] == pytest.approx(geodesic(*ends)[0], abs=2e-7)
+    assert [row.km for row in segments] == pytest.approx(geodesic(*ends)[0], abs=1e-9)
     assert all(row.label == f"distance:{row.km:.2f}kilometer" for row in segments)
 
 

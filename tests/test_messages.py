@@ -38,6 +38,21 @@ def test_only_one_standard_json_object_is_readable(spark):
     assert reasons == [None] * len(readable) + ["bad_payload"] * len(unreadable)
 
 
+def _is_standard_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_payloads_are_judged_as_a_strict_parser_does(spark):
+    whole = '{"pdid":-1.5e3,"unit":{"a":[true,"x"]},"address":"a\\u00e9","category":"b\\"c"}'
+    cuts = [(start, end) for start in range(len(whole)) for end in (start, start + 1, len(whole))]
+    damaged = [whole[:a] + mark + whole[b:] for a, b in cuts for mark in ["", *'\t\\",:{}[]0e ']]
+    found = [reason is None for (reason,) in inspect(spark, damaged, "reason")]
+    assert [text for text, ok in zip(damaged, found) if ok != _is_standard_object(text)] == []
+
+
 def test_text_fields(spark):
     cases = {
         '{"category": " a\\"b\\n\\u00e9\\ud83d\\udeb2 "}': ' a"b\né🚲 ',

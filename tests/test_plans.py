@@ -45,7 +45,7 @@ def test_an_extract_pushes_its_filter_and_range_into_the_scan(plan_of):
 
 def test_locations_and_payloads_are_parsed_once_per_row(plan_of):
     assert plan_of(counts.custom_window_aggregate).count("RLIKE(") == 1
-    assert plan_of(late_data.expired_message_corrections).count("from_json(ArrayType") == 1
+    assert plan_of(late_data.expired_message_corrections).count("from_json(StructField(items") == 1
 
 
 def test_a_sample_is_cut_down_before_its_shuffle(plan_of):

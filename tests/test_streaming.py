@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter import schemas, settings
 from blotter.functions.times import DAY
-from blotter.sources.sinks import SchemaMismatch, print_rows
+from blotter.sources.messages import Decoder
+from blotter.sources.sinks import AppendTable, SchemaMismatch, print_rows
 from blotter.streaming import aggregates, jobs
 from blotter.streaming.job import StreamJob
+from blotter.streaming.panes import HeldPanes
 from blotter.streaming.replay import replay
+from blotter.streaming.stepped import Output, SteppedJob
 from tests.comparing import assert_same_rows, rows_of
 from tests.feeds import Feed, at, frame, message
 
@@ -97,6 +103,34 @@ def test_a_pane_gives_both_records_with_their_distance(deliver):
     assert {row.reason for row in job.quarantine.read().collect()} == {"bad_point", "bad_payload"}
 
 
+def test_a_callers_own_aggregate_runs_on_each_pane(deliver):
+    def highest_pdid(messages, pane):
+        return messages.groupBy(pane).agg(F.max("pdid").alias("highest"))
+
+    def make_job(spark, config):
+        schema = StructType.fromDDL("window_start timestamp_ntz, pane_index int, highest long")
+        step = HeldPanes("pddistrict", jobs.TEN_SECONDS, 2, highest_pdid)
+        output = Output(step, AppendTable(spark, config.target, schema), holds_back=True)
+        return SteppedJob(spark, config, Decoder(["pddistrict", "pdid"]), output)
+
+    deliver(make_job, message(1, 1, 1), message(5, 1, 20), message(2, 1, 21), message(9, 1, 22))
+    job = deliver(make_job, message(3, 1, 23), message(4, 1, 24))
+    job.close()
+    assert first_window(job, "highest") == [(0, 1), (1, 5), (2, 9), (3, 4)]
+
+
+def test_a_long_run_keeps_only_what_is_still_needed(spark, feed, tmp_path):
+    job = jobs.proximity_alerts(spark, feed.config())
+    for day in (0, 3, 6):
+        far_ahead = [message(1, 6 * DAY, 0)] if day == 0 else []
+        feed.publish(message(10 + day, day * DAY, day * DAY), *far_ahead)
+        job.catch_up()
+    assert rows_of(job.read()) == [(1, 16, 0.0, 0.0)]
+    remembered = spark.read.parquet(f"{tmp_path}/checkpoint/history/*").select("message_id")
+    assert_same_rows(remembered, [(1,), (13,), (16,)])
+    assert [folder.name for folder in (tmp_path / "checkpoint" / "carried").iterdir()] == ["2"]
+
+
 def test_unusable_messages_are_quarantined_unchanged_and_rows_can_be_logged(deliver, tmp_path):
     broken = [{**message(1, 0, 0), "payload": "{"}, {**message(2, 0, 0), "attributes": {"a": "b"}}]
     decoded, emitted = [], []
@@ -176,6 +210,36 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, feed, tmp_path):
     assert first_window(job) == [(index,) for index in range(1, 31)]
 
 
+@pytest.fixture
+def flood(spark, feed, tmp_path):
+    """The ids, in stream order, of 30,000 messages for one window that come in two batches."""
+    sent = sorted((10 + n // 100, n * 7919 % 30_011) for n in range(30_000))
+    feed.publish(*(message(message_id, 5, published) for published, message_id in sent))
+    half = (tmp_path / "feed" / "0.parquet").stat().st_size // 2 + 1
+    limits = {settings.REPLAY_SLICE_BYTES: str(half), settings.ROWS_PER_TASK: "5000"}
+    with settings.overridden(spark, limits):
+        yield [message_id for _, message_id in sent]
+
+
+def test_a_flooded_window_gets_every_one_of_its_corrections(spark, feed, flood):
+    job = replay(jobs.district_counts_10s, spark, feed.config())
+    on_time = 300
+    corrections = [(index + 1, 1) for index in range(len(flood) - on_time)]
+    assert first_window(job, "value") == [(0, on_time), *corrections]
+
+
+def test_a_flooded_window_is_sampled_as_by_a_reservoir(spark, feed, flood):
+    on_time, reservoir, expected = 5300, [], []
+    for seen, message_id in enumerate(flood, 1):
+        priority = hashlib.md5(f"42:{message_id}".encode()).hexdigest()
+        reservoir = sorted([*reservoir, (priority, message_id)])[:3]
+        if seen >= on_time and seen % 5 == 0:
+            pane = (seen - on_time) // 5
+            expected += [(pane, slot, seen, pick) for slot, (_, pick) in enumerate(reservoir, 1)]
+    samples = replay(jobs.district_sample_60s, spark, feed.config()).read()
+    assert_same_rows(samples.select("pane_index", "slot", "n_seen", "message_id"), expected)
+
+
 def test_a_revision_is_emitted_as_signed_changes(deliver):
     deliver(jobs.revised_counts, message(1, 0, 1, pdid=7, resolution="NONE"))
     job = deliver(jobs.revised_counts, message(2, 0, 2, pdid=7, pddistrict="SOUTH"))
