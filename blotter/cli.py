@@ -79,7 +79,7 @@ def _count(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rows = read_table(spark, arguments.table)
+    rows = read_table(spark, arguments.table).withColumnRenamed(arguments.time_column, "event_time")
     counts.backfill_window_counts(rows, arguments.target, arguments.key, arguments.max_rows)
 
 
@@ -160,7 +160,6 @@ def _parser() -> argparse.ArgumentParser:
     backfill.set_defaults(run=_backfill)
 
     export = commands.add_parser("export", help="write a slice of a table as messages")
-    export.add_argument("--time-column", default="event_time")
     export.add_argument("--columns", nargs="+", default=schemas.PAYLOAD_FIELDS)
     export.add_argument("--where", default="true", help="a SQL filter")
     export.add_argument("--as-of", type=_utc_time, help="without it, the whole table is sent")
@@ -191,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("table")
     for command in (backfill, export, stream):
         command.add_argument("target")
+    for command in (backfill, export):
+        command.add_argument("--time-column", default="event_time")
     for command in (count, backfill):
         command.add_argument("--key", default="pddistrict")
     for command in (backfill, stream):

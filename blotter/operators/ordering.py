@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,30 +49,46 @@ def with_running(
     range runs on its own and then takes in what its groups gathered in earlier ranges. A caller who
     knows whether to ``split`` saves the pass that finds out.
     """
-    measures = [(name, F.sum(value), _add) for name, value in sums.items()]
-    measures += [(name, F.max(value), F.greatest) for name, value in (maxima or {}).items()]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if not (has_hot_group(rows, keys) if split is None else split):
-        in_group = so_far.partitionBy(*keys)
-        return rows.withColumns({name: total.over(in_group) for name, total, _ in measures})
+    measures = [_Measure(name, value, F.sum, _add) for name, value in sums.items()]
+    measures += [_Measure(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
+    if has_hot_group(rows, keys) if split is None else split:
+        return _running_in_ranges(rows, keys, order, measures)
+    return rows.withColumns({each.name: each.so_far(keys, order) for each in measures})
 
+
+@dataclass(frozen=True)
+class _Measure:
+    """An aggregate of a value, and how to ``merge`` its results for two runs of rows."""
+
+    name: str
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+
+    def so_far(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        return self.aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _running_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[_Measure]
+) -> DataFrame:
     ranges = with_range(rows, [*keys, *order], "_range").withColumn("_keys", F.struct(*keys))
     piece = ["_range", "_keys"]
-    earlier = Window.partitionBy("_keys").orderBy("_range")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    gathered = [F.sum(name).over(earlier).alias(name) for name in sums]
-    gathered += [F.max(name).over(earlier).alias(name) for name in maxima or {}]
+    by_range = Window.partitionBy("_keys").orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    gathered = [each.aggregate(each.name).over(earlier).alias(each.name) for each in measures]
     # Only a range's first group can have begun earlier, so this has at most one row per range.
     carried = (
         ranges.groupBy(piece)
-        .agg(*(total.alias(name) for name, total, _ in measures))
+        .agg(*(each.aggregate(each.value).alias(each.name) for each in measures))
         .withColumns({"_carried": F.struct(*gathered), "_pieces": F.count("*").over(earlier)})
         .where("_pieces > 0")
         .select(*piece, "_carried")
     )
     totals = (
-        merge(total.over(so_far.partitionBy(piece)), F.col(f"_carried.{name}")).alias(name)
-        for name, total, merge in measures
+        each.merge(each.so_far(piece, order), F.col(f"_carried.{each.name}")).alias(each.name)
+        for each in measures
     )
     return ranges.join(F.broadcast(carried), piece, "left").select(*rows.columns, *totals)
 

@@ -7,11 +7,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from blotter import schemas
 from blotter.functions.hashing import percent_bucket
-from blotter.functions.times import DAY, day_of, from_zoned
+from blotter.functions.times import DAY, day_of
 from blotter.operators.records import extract, timed
 from blotter.operators.sampling import sample_percent
 from blotter.sources.messages import encode_messages
@@ -41,8 +40,6 @@ def export_table(
     ``percent`` is sent, with ``columns`` as the payload.
     """
     rows = read_table(spark, table)
-    if rows.schema[time].dataType == TimestampType():
-        rows = rows.withColumn(time, from_zoned(time))
     end = as_of and as_of - timedelta(seconds=offset_seconds)
     start = end and end - timedelta(seconds=lookback_seconds)
     rows = sample_percent(extract(rows, where, start=start, end=end, time=time), percent, id_column)

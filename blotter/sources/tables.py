@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter import schemas
+from blotter.functions.times import from_zoned
 from blotter.storage import SharedPath
 
 # Below this many bytes per core, a Parquet table has too few row groups to keep all cores busy.
@@ -18,10 +19,16 @@ def is_catalog_name(table: str) -> bool:
 
 
 def read_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
-    """A catalog table, or a Parquet file or folder. A declared schema saves reading footers."""
+    """A catalog table, or a Parquet file or folder, with any zoned timestamps as zone-less UTC.
+
+    A declared schema saves reading the files' footers.
+    """
     if is_catalog_name(table):
-        return spark.read.table(table)
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(table)
+        rows = spark.read.table(table)
+    else:
+        rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(table)
+    zoned = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns({name: from_zoned(name) for name in zoned})
 
 
 def query_table(spark: SparkSession, table: str, sql: str) -> DataFrame:

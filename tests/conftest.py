@@ -13,12 +13,13 @@ from blotter.session import get_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an awkward time zone, whose workers cannot import the package."""
+    """A session in an awkward time zone, without cross joins, whose workers lack the package."""
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # The tables are too small to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):

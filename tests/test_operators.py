@@ -16,7 +16,7 @@ from blotter.operators import sampling
 from blotter.operators.components import connected_components
 from blotter.operators.incremental import DailyTotals
 from blotter.operators.ordering import with_running, write_in_order
-from blotter.operators.skew import in_even_ranges, with_shard
+from blotter.operators.skew import attach, in_even_ranges, with_shard
 from blotter.operators.windows import MergeableAggregate, bundle_records, windowed_aggregate
 from blotter.plans.counts import backfill_window_counts
 from tests.comparing import assert_same_rows, rows_of
@@ -45,6 +45,21 @@ def test_only_a_hot_group_is_cut_into_shards(spark, tiny_tasks):
     assert max(size for *_, size in sizes) < 80
 
 
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, capsys):
+    rows = spark.range(0, 90_000, 1, 6).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with settings.overridden(spark, as_at_scale):
+        joined = attach(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.toArrow()) == 90_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_run_of_copies_is_cut_into_several_ranges(spark):
     rows = spark.range(0, 6000, 1, 24).selectExpr("if(id % 2 = 0, 7, id) AS key")
     sizes = in_even_ranges(rows, ["key"], 6).groupBy(F.spark_partition_id()).count()
