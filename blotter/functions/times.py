@@ -57,13 +57,8 @@ def period_number(micros: str, period_seconds: int) -> Column:
     return F.expr(f"({micros} - pmod({micros}, {length})) div {length}")
 
 
-def to_zoned(time: Column | str) -> Column:
-    """The same instant as a zoned timestamp, the only kind that ``withWatermark`` accepts."""
-    return F.timestamp_micros(to_micros(time))
-
-
 def from_zoned(time: Column | str) -> Column:
-    """The inverse of :func:`to_zoned`."""
+    """A zoned timestamp as the zone-less one of the same instant in UTC."""
     return from_micros(F.unix_micros(time))
 
 

@@ -6,17 +6,18 @@ their own times; the watermark only frees state, and trails far enough never to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import is_filled
-from blotter.functions.times import DAY, HOUR, day_of, from_zoned, to_zoned
+from blotter.functions.times import DAY, HOUR, day_of
+from blotter.operators.counts import count_by_window
 from blotter.operators.lateness import LatePolicy, published_within
 from blotter.operators.records import each_once, timed
 from blotter.operators.skew import combine_copies
 from blotter.sources.messages import BAD_PAYLOAD, BAD_TIME, Decoder
 from blotter.storage import materialize
-from blotter.streaming.stateful import with_publish_watermark
+from blotter.streaming.watermarks import window, with_bounds, with_publish_watermark, with_watermark
 
 FEED_HEALTH = "feed_health"
 OUTCOMES = (BAD_PAYLOAD, BAD_TIME, "dropped", "late", "on_time")
@@ -27,32 +28,21 @@ LOCAL_SESSION_MERGE = {
 }
 
 
-def _window(window_seconds: int, slide_seconds: int | None = None) -> Column:
-    slide = f"{slide_seconds or window_seconds} seconds"
-    return F.window("time", f"{window_seconds} seconds", slide)
-
-
-def _with_bounds(results: DataFrame) -> DataFrame:
-    bounds = {"window_start": from_zoned("window.start"), "window_end": from_zoned("window.end")}
-    return results.withColumns(bounds)
-
-
 def running_counts(
     feed: DataFrame, key: str, policy: LatePolicy, time_attribute: str = "timestamp"
 ) -> DataFrame:
     """Each key and window's ``count`` so far, and ``updated_at``, its latest publish time."""
     admitted = policy.admit(Decoder([key], time_attribute).decode(feed))
-    return _with_bounds(
+    return with_bounds(
         with_publish_watermark(admitted, feed, policy.max_delay_seconds)
-        .groupBy(key, _window(policy.window_seconds))
+        .groupBy(key, window(policy.window_seconds))
         .agg(F.count("*").alias("count"), F.max("publish_time").alias("updated_at"))
     )
 
 
 def complete_counts(feed: DataFrame, key: str, window_seconds: int) -> DataFrame:
     """Each key and window's ``count`` with no limit on lateness, so no window leaves the state."""
-    messages = Decoder([key]).decode(feed).withColumn("time", to_zoned("event_time"))
-    return _with_bounds(messages.groupBy(key, _window(window_seconds)).count())
+    return count_by_window(Decoder([key]).decode(feed), [key], window_seconds)
 
 
 def sliding_counts(
@@ -61,7 +51,7 @@ def sliding_counts(
     """Each key's ``count`` in overlapping windows that start every ``slide_seconds``."""
     kept = published_within(Decoder([key]).decode(feed), max_delay_seconds)
     watermarked = with_publish_watermark(kept, feed, max_delay_seconds + 1)
-    return _with_bounds(watermarked.groupBy(key, _window(window_seconds, slide_seconds)).count())
+    return with_bounds(watermarked.groupBy(key, window(window_seconds, slide_seconds)).count())
 
 
 def distinct_counts(feed: DataFrame, key: str, policy: LatePolicy, identity: str) -> DataFrame:
@@ -72,10 +62,10 @@ def distinct_counts(feed: DataFrame, key: str, policy: LatePolicy, identity: str
         .dropna(subset=identity)
         .select(key, identity, F.col("window_start").alias("event_time"))
     )
-    return _with_bounds(
+    return with_bounds(
         with_publish_watermark(combine_copies(sightings), feed, policy.max_delay_seconds)
         .dropDuplicates([key, identity, "time"])
-        .groupBy(key, _window(policy.window_seconds))
+        .groupBy(key, window(policy.window_seconds))
         .count()
     )
 
@@ -149,12 +139,10 @@ def delivery_outcomes(feed: DataFrame, policy: LatePolicy) -> DataFrame:
     # A row without a time would fall out of the windows; its fault decides its outcome anyway.
     some_time = F.coalesce("event_time", "publish_time")
     outcome = F.coalesce("reason", F.lower("timing"))
-    return (
+    outcomes = (
         policy.classify(Decoder([]).inspect(feed).withColumn("event_time", some_time))
-        .select(to_zoned("publish_time").alias("time"), outcome.alias("outcome"))
+        .select("publish_time", outcome.alias("outcome"))
         .observe(FEED_HEALTH, *counters)
-        .withWatermark("time", f"{DAY} seconds")
-        .groupBy(_window(HOUR))
-        .agg(*counters)
-        .withColumn("hour_start", from_zoned("window.start"))
     )
+    hours = with_watermark(outcomes, "publish_time", DAY).groupBy(window(HOUR)).agg(*counters)
+    return with_bounds(hours).withColumnRenamed("window_start", "hour_start")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter import settings
-from blotter.functions.times import to_zoned
 from blotter.storage import SharedPath, scratch_scope
 from blotter.streaming.job import JobConfig, StreamJob, Table
 
@@ -78,16 +77,3 @@ class StatefulJob(StreamJob):
             with settings.overridden(self.spark, self._query_settings):
                 state = self.spark.read.format("statestore").load(self._query_checkpoint)
                 self._write(self._leftovers(state).select(self.table.schema.names), _CLOSING)
-
-
-def with_publish_watermark(rows: DataFrame, feed: DataFrame, delay_seconds: int) -> DataFrame:
-    """Add ``time``, the zoned event time, under a watermark that never outruns the feed's clock.
-
-    Spark's watermark follows the largest event time, so a single message dated in the future would
-    make it drop good rows. Of several watermarks Spark takes the lowest, so an empty branch of the
-    feed with a watermark on the publish time holds it back.
-    """
-    delay = f"{delay_seconds} seconds"
-    events = rows.withColumn("time", to_zoned("event_time")).withWatermark("time", delay)
-    clock = feed.select(to_zoned("publish_time").alias("time")).withWatermark("time", delay)
-    return events.unionByName(clock.where("time IS NULL"), allowMissingColumns=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -269,6 +269,22 @@ def test_a_future_event_time_does_not_make_spark_drop_good_messages(deliver):
     assert_same_rows(counts.select("window_start", "count"), [(at(0), 2), (at(400 * DAY), 1)])
 
 
+@pytest.mark.parametrize(
+    "make_job, column",
+    [
+        (jobs.distinct_incident_counts, "window_start"),
+        (jobs.address_sessions, "first_time"),
+        (jobs.feed_health, "hour_start"),
+    ],
+)
+def test_messages_of_1970_and_before_are_not_lost(deliver, make_job, column):
+    times = [datetime(1960, 5, 5), datetime(1970, 1, 1)]
+    offsets = [(moment - at(0)).total_seconds() for moment in times]
+    job = deliver(make_job, *(message(n, t, t, address="A") for n, t in enumerate(offsets)))
+    job.close()
+    assert_same_rows(job.read().select(column), [(moment,) for moment in times])
+
+
 def test_state_is_freed_once_windows_expire(spark, feed):
     feed.publish(*(message(n, 60 * n, 60 * n) for n in range(5)), message(5, 9 * DAY, 9 * DAY))
     query = jobs.running_count_upsert(spark, feed.config()).start(availableNow=True)
