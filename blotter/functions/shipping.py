@@ -1,10 +1,25 @@
 """Sending task code to executors."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Pickle a module's functions by value, so that executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object whose class is in such a module. Spark alone would send only its name."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
+class _ByValue:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

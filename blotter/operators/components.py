@@ -35,10 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         edges = materialize(edges)
         tasks = max(1, math.ceil(edges.count() / limit))
-        votes = (
-            edges.repartitionByRange(tasks, "locality", "a", "b")
-            .select("a", "b")
-            .mapInArrow(partial(_contract, seed=len(passes)), "node long, root long, priority long")
+        if tasks == 1:
+            shares = edges.coalesce(1)
+        else:
+            shares = edges.repartitionByRange(tasks, "locality", "a", "b")
+        votes = shares.select("a", "b").mapInArrow(
+            partial(_contract, seed=len(passes)), "node long, root long, priority long"
         )
         leaders = votes.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
         passes.append(materialize(leaders))

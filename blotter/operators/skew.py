@@ -34,6 +34,12 @@ def attach(
     return rows.join(materialize(summary), on, how)
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if one task may hold them all."""
+    few = stored.count() <= settings.rows_per_task(stored.sparkSession)
+    return F.broadcast(stored) if few else stored
+
+
 def with_shard(rows: DataFrame, group: str, spread_by: Sequence[str]) -> DataFrame:
     """Add a ``shard`` number that cuts hot groups into task-sized parts; null in other groups.
 

@@ -23,6 +23,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def replay_slice_bytes(spark: SparkSession) -> int:
     """How many bytes of a stored message log one micro-batch of a replay takes."""
     return int(spark.conf.get(REPLAY_SLICE_BYTES, str(16 * 2**30)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCRATCH_NAME = f"blotter-{uuid.uuid4().hex}"
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
@@ -37,6 +37,16 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._fs.makeQualified(self._hadoop).getParent().toString())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._fs.makeQualified(self._hadoop).toString()
+
+    @property
+    def uri(self) -> str:
+        """The same with special characters escaped, for readers other than Spark's."""
+        return self._fs.makeQualified(self._hadoop).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop)
 
@@ -57,6 +67,12 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop)
 
+    def make_temporary_folder(self) -> None:
+        """Create this folder if it is missing, and in that case delete it when Spark exits."""
+        if not self.exists():
+            self.make_folder()
+            self._fs.deleteOnExit(self._hadoop)
+
     def move_to(self, destination: SharedPath) -> None:
         """Rename this path. An existing destination is never replaced."""
         if destination.exists():
@@ -94,18 +110,20 @@ class SharedPath:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder that ``spark.checkpoint.dir`` names.
+    """A new path in this application's scratch folder, which is deleted when Spark exits.
 
-    Only a local session may go without that setting; it then gets a temporary folder.
+    The folder lies in the shared one that ``spark.checkpoint.dir`` names. Without that setting it
+    lies in Hadoop's working folder on the session's default file system.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        root = SharedPath(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")).qualified
+        if root.startswith("file:") and context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = SharedPath(spark, root) / _SCRATCH_NAME
+    folder.make_temporary_folder()
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -125,6 +143,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows to shared space as they are partitioned, and free the shuffles behind them.
+
+    A job of several large shuffles then needs local disk for one of them at a time.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    saved = rows.checkpoint()
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return saved
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Delete what :func:`materialize` wrote inside the block, when the block ends."""
