@@ -25,7 +25,7 @@ from blotter.plans import (
 )
 from blotter.session import get_session
 from blotter.sources.export import export_table
-from blotter.sources.sinks import print_rows
+from blotter.sources.logs import JsonLog
 from blotter.sources.tables import read_table
 from blotter.storage import scratch_scope
 from blotter.streaming import jobs
@@ -104,14 +104,18 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if not arguments.incidents:
             raise SystemExit(f"{arguments.name} needs --incidents")
         make_job = partial(make_job, incidents=read_table(spark, arguments.incidents))
+    logs = {
+        rows: JsonLog(spark, f"{arguments.checkpoint}/logs/{rows}", echo=arguments.show)
+        for rows in arguments.log
+    }
     config = JobConfig(
         arguments.source,
         arguments.target,
         arguments.checkpoint,
         quarantine=arguments.quarantine,
         max_rows_per_file=arguments.max_rows,
-        log_decoded=print_rows if "decoded" in arguments.log else None,
-        log_emitted=print_rows if "emitted" in arguments.log else None,
+        log_decoded=logs.get("decoded"),
+        log_emitted=logs.get("emitted"),
         source_format=arguments.format,
         source_options=dict(arguments.option),
     )
@@ -183,7 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--option", help="an option for the source", **settings)
     stream.add_argument("--quarantine", help="the table for unusable messages")
     stream.add_argument("--incidents", help="the stored table, for jobs that start from it")
-    stream.add_argument("--log", choices=("decoded", "emitted"), action="append", default=[])
+    stream.add_argument(
+        "--log",
+        choices=("decoded", "emitted"),
+        action="append",
+        default=[],
+        help="write these rows as JSON lines under logs/ in the checkpoint",
+    )
+    stream.add_argument("--show", type=int, default=50, help="logged rows to print per batch")
     stream.set_defaults(run=_stream)
 
     for command in (count, backfill, export):

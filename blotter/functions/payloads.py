@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, Stru
 from blotter.functions.locations import NUMBER_PATTERN
 
 _END_MARK = uuid.uuid4().hex
+_ITEMS = f"items_{uuid.uuid4().hex[:12]}"
 
 _STRICT = """map(
     'allowSingleQuotes', 'false',
@@ -27,19 +28,20 @@ def parse_object(payload: str, schema: StructType) -> Column:
 
     ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first
     item of a list whose second is a secret mark, which is in its place only after exactly one
-    value. Fields are read as text, because a quoted number would otherwise spoil the record.
+    value. The list's name is secret too, so that a payload cannot close it and open another.
+    Fields are read as text, because a quoted number would otherwise spoil the record.
     """
-    wrapped = f"""concat('{{"items":[', {payload}, ',{{"_end":"{_END_MARK}"}}]}}')"""
+    wrapped = f"""concat('{{"{_ITEMS}":[', {payload}, ',{{"_end":"{_END_MARK}"}}]}}')"""
     texts = ", ".join(f"`{name}`: STRING" for name in [*schema.names, "_end"])
-    shape = f"items ARRAY<STRUCT<{texts}>>, broken STRING"
+    shape = f"{_ITEMS} ARRAY<STRUCT<{texts}>>, broken STRING"
     return F.expr(f"from_json({wrapped}, '{shape}', {_STRICT})")
 
 
 def is_object(parsed: str) -> Column:
     """Whether the payload is one JSON object by the standard, and nothing else."""
     return F.expr(
-        f"""{parsed}.broken IS NULL AND get({parsed}.items, 0) IS NOT NULL
-            AND get({parsed}.items, 1)._end <=> '{_END_MARK}'"""
+        f"""{parsed}.broken IS NULL AND get({parsed}.{_ITEMS}, 0) IS NOT NULL
+            AND get({parsed}.{_ITEMS}, 1)._end <=> '{_END_MARK}'"""
     )
 
 
@@ -50,7 +52,7 @@ def field_value(payload: str, parsed: str, field: StructField) -> Column:
     starts like a number and has no space is therefore read again, with all numbers quoted.
     """
     name = f"`{field.name}`"
-    text = f"get({parsed}.items, 0).{name}"
+    text = f"get({parsed}.{_ITEMS}, 0).{name}"
     if field.dataType == LongType():
         return F.expr(rf"if({text} RLIKE r'^[+-]?\d+\z', try_cast({text} AS BIGINT), NULL)")
     if field.dataType == DoubleType():

@@ -51,17 +51,17 @@ def forecast_hours(rows: DataFrame, key: str, start: datetime, history_weeks: in
     )
 
 
-def nowcast_days(messages: DataFrame, key: str, wait_days: int, history_days: int) -> DataFrame:
+def nowcast_days(messages: DataFrame, key: str, wait_days: int) -> DataFrame:
     """Per key and ``event_date``: the messages ``known`` as the day ends, and those ``predicted``.
 
-    The prediction is for ``wait_days`` later. For each day of delay it adds what the key's recent
+    The prediction is for ``wait_days`` later. For each day of delay it adds what the key's earlier
     days gained at that delay, as far as that had been seen by then. Late messages come in bursts
     of their own, so this does not scale with ``known`` (Bornhuetter and Ferguson, 1972).
     """
     by_date = Window.partitionBy(key).orderBy(F.unix_date("event_date"))
 
     def usual_gain(delay: int) -> Column:
-        seen = by_date.rangeBetween(-history_days, -delay)
+        seen = by_date.rangeBetween(Window.unboundedPreceding, -delay)
         gain = F.avg(F.expr(f"known[{delay}] - known[{delay - 1}]")).over(seen)
         return F.coalesce(gain, F.lit(0.0))
 

@@ -3,13 +3,17 @@
 A zone is a rectangle of grid cells. If nothing has changed in it, the share of its rows that falls
 in the last few days is the same as the whole map's, which allows for both its own history and
 the common trend. After one count per cell and day, the work depends only on the size of the map.
+
+Incidents come in bursts, so a likelihood ratio that takes them as independent would raise an alarm
+for each. A zone must instead stand out either as a steady rise, by a ratio divided by how uneven
+daily counts are, or as an excess that bursts as large as any in the history cannot explain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +21,17 @@ from pyspark.sql import functions as F
 from blotter.functions.times import day_of
 from blotter.storage import materialize
 
-# The last day is this quantile of the rows' dates, so that stray future dates do not set it.
-_LAST_DAY_QUANTILE = 0.999
+# Dates that this many empty days part from the main stretch are taken for placeholders or typos.
+_STRAY_GAP_DAYS = 30
+
+# A rise must last this long before the spread of its days tells anything.
+_STEADY_DAYS = 7
+
+# The variance over the mean of a zone's daily counts in its period, leaving out the busiest day.
+_SQUARES = "aggregate(slice(own.recent, 1, days), 0D, (so_far, day) -> so_far + pow(day, 2))"
+_REST = "(incidents - own.recent[peak])"
+_DISPERSION_WITHOUT_PEAK = f"""try_divide(
+    (days - 1) * ({_SQUARES} - pow(own.recent[peak], 2)) - pow({_REST}, 2), (days - 2) * {_REST})"""
 
 
 @dataclass(frozen=True)
@@ -29,30 +42,32 @@ class HotSpotScan:
         cells_per_degree: The fineness of the grid.
         sides: The heights and widths of the zones in cells, which are tried at every position.
         recent_days: The lengths of the recent periods, which all end on the last day.
-        history_days: The length of the whole period, the recent days included.
-        significance: The accepted chance of reporting any zone, were all rows independent.
+        history_days: The length of the whole period, the recent days included; by default all.
+        significance: The accepted chance of reporting any zone where nothing has changed.
     """
 
     cells_per_degree: int = 256
     sides: Sequence[int] = (1, 2, 3, 5)
     recent_days: Sequence[int] = (1, 3, 7, 14)
-    history_days: int = 84
+    history_days: int | None = None
     significance: float = 0.05
 
-    def find(self, rows: DataFrame, last_day: date | None = None) -> DataFrame:
+    def find(self, rows: DataFrame, as_of: date | None = None) -> DataFrame:
         """The significant zones that no stronger one overlaps, from rows with a time and ``point``.
 
         Each has its edges in degrees, its period, the ``incidents`` seen and ``expected`` in that,
-        their log-likelihood ratio as ``score``, and a ``p_value`` that is an upper bound and allows
-        for the number of tries. A spot is ``sustained`` if it is significant even without its
-        busiest day, which tells a trend from a single disturbance.
+        a ``score``, and a ``p_value`` that allows for the number of tries. A spot is ``sustained``
+        if it is a steady rise even without its busiest day, and otherwise a single disturbance.
+
+        The periods end on the day ``as_of``. By default that is the last day of the stretch of
+        dates, without a gap of over thirty days, that holds the most rows.
         """
         cells = self._daily_cells(rows)
-        if last_day is None:
-            latest = F.percentile(F.unix_date("day"), _LAST_DAY_QUANTILE, F.col("count"))
-            last_day = date(1970, 1, 1) + timedelta(cells.agg(F.ceil(latest)).first()[0] or 0)
-        cells = cells.withColumn("age", F.datediff(F.lit(last_day), "day"))
-        zones = self._significant_zones(cells.where(f"age >= 0 AND age < {self.history_days}"))
+        last_day = as_of or _last_day(cells)
+        cells = cells.withColumn("age", F.datediff(F.lit(last_day), "day")).where("age >= 0")
+        if self.history_days is not None:
+            cells = cells.where(F.col("age") < self.history_days)
+        zones = self._significant_zones(cells)
         return _strongest(zones).select(
             F.expr(f"cell_row / {self.cells_per_degree} AS south"),
             F.expr(f"(cell_row + height) / {self.cells_per_degree} AS north"),
@@ -76,7 +91,7 @@ class HotSpotScan:
         recent = F.array(*(F.expr(f"sum(if(age = {age}, count, 0))") for age in ages))
         history = F.struct(recent.alias("recent"), F.sum("count").alias("total"))
         zones = self._zones(cells.groupBy("cell_row", "cell_col").agg(history.alias("own")))
-        tries = zones.count() * len(self.recent_days)
+        tries = 2 * zones.count() * len(self.recent_days)
 
         periods = (
             zones.withColumn("common", cells.agg(history).scalar())
@@ -93,13 +108,18 @@ class HotSpotScan:
             "(own.total - own.recent[peak])",
             "try_divide(everywhere - common.recent[peak], common.total - common.recent[peak])",
         )
+        usual_dispersion, largest_burst = _burstiness(cells.where(f"age >= {len(ages)}"))
+        dispersion = F.greatest(F.expr(_DISPERSION_WITHOUT_PEAK), F.lit(usual_dispersion))
+        sudden = _excess_score("incidents", "own.total", "share") / largest_burst
         return (
             periods.withColumn("share", F.expr("everywhere / common.total"))
             .withColumn("expected", F.expr("own.total * share"))
-            .withColumn("score", _excess_score("incidents", "own.total", "share"))
+            .withColumn("steady", F.when(F.col("days") >= _STEADY_DAYS, without_peak / dispersion))
+            .withColumn("score", F.greatest("steady", sudden))
             .withColumn("p_value", F.exp(-F.col("score")) * tries)
             .where(F.col("p_value") <= self.significance)
-            .withColumn("sustained", F.exp(-without_peak) * tries <= self.significance)
+            .withColumn("sustained", F.exp(-F.col("steady")) * tries <= self.significance)
+            .fillna({"sustained": False})
             .drop("own", "common")
         )
 
@@ -115,6 +135,44 @@ class HotSpotScan:
         )
 
 
+def _last_day(cells: DataFrame) -> date:
+    """The end of the main stretch of dates. One task sees one row for each date."""
+    by_day = Window.orderBy("day")
+    after_gap = F.datediff("day", F.lag("day").over(by_day)) > _STRAY_GAP_DAYS
+    days = cells.groupBy("day").agg(F.sum("count").alias("count")).withColumn("new", after_gap)
+    stretches = (
+        days.withColumn("stretch", F.count_if("new").over(by_day))
+        .groupBy("stretch")
+        .agg(F.struct(F.sum("count"), F.max("day").alias("last_day")).alias("each"))
+    )
+    return stretches.agg(F.max("each")["last_day"]).first()[0] or date(1970, 1, 1)
+
+
+def _burstiness(cells: DataFrame) -> tuple[float, float]:
+    """How many times more than by chance a typical cell's days vary, and the largest burst in any."""
+    totals = cells.groupBy("day").agg(F.sum("count").alias("on_day"))
+    total, squares = totals.selectExpr("sum(on_day)", "sum(pow(on_day, 2))").first()
+    if not total:
+        return 1.0, 1.0
+    cell = ["cell_row", "cell_col"]
+    expected = F.sum("count").over(Window.partitionBy(cell)) * (F.col("on_day") / total)
+    # The last term adds the squared expectations of all days, those without rows too.
+    misfit = f"sum(count * (count - 2 * expected)) + pow(sum(count), 2) * {squares / total**2}D"
+    found = (
+        cells.join(totals, "day")
+        .withColumn("expected", expected)
+        .groupBy(cell)
+        .agg(
+            F.sum("count").alias("rows"),
+            F.expr(f"round(({misfit}) / sum(count), 2) AS dispersion"),
+            F.expr("max(count - expected - 5 * sqrt(expected) - 5) AS burst"),
+        )
+        .selectExpr("percentile(dispersion, 0.5, rows)", "max(burst)")
+        .first()
+    )
+    return max(1.0, found[0]), max(1.0, found[1])
+
+
 def _in_period(history: str) -> str:
     return f"aggregate(slice({history}.recent, 1, days), 0L, (so_far, day) -> so_far + day)"
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter import settings
 from blotter.functions.text import words
 from blotter.schemas import UNRESOLVED
 from blotter.storage import materialize
 
-# The model has a weight for each of this many most frequent traits.
-VOCABULARY_SIZE = 1000
+# Every trait, however rare, is hashed to one of this many weights.
+HASHED_FEATURES = 2**16
 
 
 def traits() -> Column:
@@ -30,8 +34,7 @@ def traits() -> Column:
 def score_resolutions(history: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add each incident's ``probability``, learnt from the known ``resolution`` in ``history``.
 
-    Both need the column :func:`traits`. Equal examples are merged into one weighted row, and
-    Newton's method needs only a handful of passes over those to converge, so that reruns agree.
+    Both need the column :func:`traits`. Equal examples are merged into one weighted row.
     """
     cases = materialize(
         history.where("resolution IS NOT NULL")
@@ -42,18 +45,14 @@ def score_resolutions(history: DataFrame, incidents: DataFrame) -> DataFrame:
     if not examples or share in (0, 1):
         return incidents.withColumn("probability", F.lit(share if examples else 0.5))
 
-    frequent = (
-        cases.select(F.explode("traits").alias("trait"), "count")
-        .groupBy("trait")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "trait")
-        .take(VOCABULARY_SIZE)
-    )
-    vocabulary = [row.trait for row in frequent]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
     # A normal prior on each weight, which counts for less as the examples grow.
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1 / examples, tol=1e-4
+    regression = LogisticRegression(
+        weightCol="count", regParam=1 / examples, standardization=False, tol=1e-7
     )
-    scored = regression.fit(encoder.transform(cases)).transform(encoder.transform(incidents))
-    return scored.select(*incidents.columns, F.round("prediction", 6).alias("probability"))
+    # A fixed order of the examples makes their sums, and so the model, the same in every run.
+    tasks = math.ceil(cases.count() / settings.rows_per_task(cases.sparkSession))
+    ordered = cases.repartition(tasks, "traits").sortWithinPartitions("traits", "label")
+    scored = regression.fit(encoder.transform(ordered)).transform(encoder.transform(incidents))
+    chance = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return scored.select(*incidents.columns, chance.alias("probability"))

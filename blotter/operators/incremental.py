@@ -47,12 +47,16 @@ class DailyTotals:
         )
         self.table.upsert(merged.withColumn("last_load", F.lit(load)), load.toordinal())
 
-    def merge_weeks(self, messages: DataFrame) -> None:
-        """Merge decoded messages as one load per whole week of publish time, from the next on."""
+    def merge_weeks(self, messages: DataFrame, ended: bool = False) -> None:
+        """Merge decoded messages as one load per whole week of publish time, from the next on.
+
+        The log's latest week may still grow, so it waits unless the log has ``ended``.
+        """
         load = week_of("publish_time")
         if self.table.version > 0:
             messages = messages.where(load > F.lit(date.fromordinal(self.table.version)))
         dated = messages.withColumn("event_date", day_of("event_time"))
         deltas = materialize(dated.groupBy(load.alias("load"), *self.table.keys).count())
-        for (week,) in sorted(deltas.select("load").distinct().collect()):
+        weeks = sorted(deltas.select("load").distinct().collect())
+        for (week,) in weeks if ended else weeks[:-1]:
             self.merge(deltas.where(F.col("load") == F.lit(week)), week)

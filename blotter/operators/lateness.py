@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import MICROS_PER_SECOND, day_of, seconds, to_micros
+from blotter.functions.times import MICROS_PER_SECOND, day_of, from_micros, seconds, to_micros
 from blotter.operators.ordering import with_running
 from blotter.operators.skew import attach
 from blotter.operators.windows import WINDOW, with_window
@@ -48,6 +48,12 @@ class LatePolicy:
         """The watermark from which a window takes no more messages."""
         return F.col(window_end) + seconds(self.lateness_seconds)
 
+    def deadline(self) -> Column:
+        """The clock from which a message with a row's ``event_time`` is dropped."""
+        time = to_micros("event_time")
+        start = time - F.pmod(time, F.lit(self.window_seconds * MICROS_PER_SECOND))
+        return from_micros(start + self.max_delay_seconds * MICROS_PER_SECOND)
+
     def classify(self, messages: DataFrame, watermark: Column | None = None) -> DataFrame:
         """Add each message's window and ``timing``, by default as of its publish time."""
         if watermark is None:

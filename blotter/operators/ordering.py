@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import settings
 from blotter.operators.skew import attach, has_hot_group, in_even_ranges, with_range
-from blotter.storage import materialize, store
+from blotter.storage import materialize
 
 # Spark numbers output files with five digits; beyond that, name order is no longer number order.
 MAX_SORTED_FILES = 100_000
@@ -121,10 +121,10 @@ def write_in_order(
     the rows of all earlier files, so a single task sees, and broadcasts, only one count for each
     of at most ``MAX_SORTED_FILES``.
     """
-    too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SORTED_FILES
+    too_many = settings.shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES
     ranges = in_even_ranges(rows, order, MAX_SORTED_FILES if too_many else None)
-    with settings.overridden(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": "0"}):
-        written = store(ranges.sortWithinPartitions(*order), path)
+    ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     written = written.select("*", "_metadata.file_name", "_metadata.row_index")
     earlier = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
     offsets = written.groupBy("file_name").count().select("file_name", earlier.alias("_earlier"))

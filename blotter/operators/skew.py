@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from blotter import settings
 from blotter.storage import materialize
 
-# How many of the largest groups are split into shards, which bounds the list that is broadcast.
-# Any other group holds less than one in this many rows, and is processed whole.
-MAX_SHARDED_GROUPS = 200_000
+# A filter that lists more values than this costs more than it lets a scan skip.
+_MOST_LISTED_VALUES = 1000
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -46,15 +46,27 @@ def with_shard(rows: DataFrame, group: str, spread_by: Sequence[str]) -> DataFra
     Rows that are equal in ``spread_by`` stay together. ``group`` must never be null.
     """
     limit = settings.rows_per_task(rows.sparkSession)
-    hot = (
-        rows.groupBy(group)
-        .agg(F.expr(f"ceil(count(*) / {limit}) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), group)
-        .limit(MAX_SHARDED_GROUPS)
-    )
-    shard = F.pmod(F.xxhash64(*spread_by), "_shards")
-    return rows.join(F.broadcast(hot), group, "left").select(*rows.columns, shard.alias("shard"))
+    sizes = rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {limit}) AS _shards"))
+    hot = sizes.where("_shards > 1")
+    if hot.isEmpty():
+        return rows.withColumn("shard", F.lit(None).cast("long"))
+    shard = F.pmod(F.xxhash64(*spread_by), "_shards").alias("shard")
+    return rows.join(broadcast_if_few(materialize(hot)), group, "left").select(*rows.columns, shard)
+
+
+def is_among(wanted: DataFrame, *columns: str) -> Column:
+    """A filter for a scan that passes at least the values of these integer columns in ``wanted``.
+
+    The columns go from coarse to fine, and those with too many values to list pass everything.
+    """
+    if not columns:
+        return F.lit(True)
+    rows = wanted.select(*columns).distinct().take(_MOST_LISTED_VALUES + 1)
+    if len(rows) > _MOST_LISTED_VALUES:
+        return is_among(wanted, *columns[:-1])
+    lists = (", ".join(f"{value}L" for value in sorted(set(values))) for values in zip(*rows))
+    tests = (f"{column} IN ({listed})" for column, listed in zip(columns, lists))
+    return F.expr(" AND ".join(tests) or "false")
 
 
 def in_even_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
@@ -86,3 +98,14 @@ def combine_copies(rows: DataFrame) -> DataFrame:
             yield from counted.rename_columns({"count_all": "copies"}).to_batches()
 
     return rows.mapInArrow(combine, StructType([*rows.schema, StructField("copies", LongType())]))
+
+
+def drop_local_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """To the same end for wide rows: keep one row for each integer id within an Arrow batch."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column].dictionary_encode("encode").indices
+            yield batch.take(np.unique(ids.to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -37,7 +37,8 @@ def closest_pair(
     """Per group: its ``members``, and ``first_id < second_id`` and ``km`` of the closest two.
 
     Two rows at one point are 0 km apart. With ``differing``, a plain value that is never null, only
-    rows that differ in it can pair. A group without a pair has nulls.
+    rows that differ in it can pair. A group without a pair has nulls. The rows are read more than
+    once, so store them first unless that is cheap.
     """
     label = [] if differing is None else [differing.alias("label")]
     points = rows.select(group_of(keys), F.col(id_column).alias("id"), *spot("point"), *label)
@@ -55,7 +56,7 @@ def closest_places(
     ``first`` and ``second`` hold the ``id``, ``lat`` and ``lon`` of the places, lower id first.
     """
     places = rows.groupBy(group_of(keys), "point.lat", "point.lon")
-    pairs = _closest(places.agg(F.min(id_column).alias("id")), k)
+    pairs = _closest(materialize(places.agg(F.min(id_column).alias("id"))), k)
     return pairs.where("km IS NOT NULL").select("group.*", *_PAIR)
 
 
@@ -67,13 +68,16 @@ def with_pair_records(
     They are fetched by id only now, so that wide records take no part in the search. ``rows`` may
     hold copies.
     """
-    found = pairs.where("km IS NOT NULL")
-    wanted = found.select(F.explode(F.array("first_id", "second_id")).alias(id_column))
-    records = rows.select(id_column, F.struct(*fields).alias("record"))
-    records = materialize(records.join(wanted, id_column, "semi").distinct())
-    for end in ("first", "second"):
-        found = found.join(records.toDF(f"{end}_id", end), f"{end}_id")
-        found = found.withColumn(end, F.col(end).withField("min_distance", F.col("km")))
+    ends = F.explode(F.array("first_id", "second_id"))
+    records = rows.select(F.col(id_column).alias("_id"), F.struct(*fields).alias("_record"))
+    stamped = F.col("_record").withField("min_distance", F.col("km"))
+    found = (
+        pairs.where("km IS NOT NULL")
+        .withColumn("_id", ends)
+        .join(records, "_id")
+        .groupBy(pairs.columns)
+        .agg(F.min_by(stamped, "_id").alias("first"), F.max_by(stamped, "_id").alias("second"))
+    )
     return pairs.where("km IS NULL").unionByName(found, allowMissingColumns=True)
 
 

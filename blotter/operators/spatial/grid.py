@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter import settings
 from blotter.functions.ellipsoid import (
     GREATEST_CURVATURE_RADIUS_KM,
     LEAST_CURVATURE_RADIUS_KM,
     ROUNDING_KM,
 )
+from blotter.operators.skew import broadcast_if_few
+from blotter.storage import materialize
 
 CELL = ("cell_row", "cell_col")
 
@@ -80,6 +83,31 @@ def join_nearby(
     return (F.broadcast(visits) if few_seekers else visits).join(homes, [*keys, *CELL])
 
 
+def join_nearby_crowds(
+    seekers: DataFrame, targets: DataFrame, keys: Sequence[str], reach: Column | float
+) -> DataFrame:
+    """As :func:`join_nearby`, where a cell may hold more pairs than one task should list.
+
+    The seekers of such a cell are dealt out to several tasks, which each get all of its targets.
+    """
+    spark, cell = seekers.sparkSession, [*keys, *CELL]
+    tasks = settings.shuffle_partitions(spark)
+    shares = f"least(ceil(count * count / {settings.rows_per_task(spark)}), {4 * tasks}) AS _shares"
+    homes = with_cell(targets, "b").drop("cell_degrees")
+    crowds = homes.groupBy(cell).count().selectExpr(*cell, shares).where("_shares > 1")
+    if crowds.isEmpty():
+        return join_nearby(seekers, targets, keys, reach)
+    crowds = broadcast_if_few(materialize(crowds))
+
+    def dealt(side: DataFrame, share: str) -> DataFrame:
+        sized = side.join(crowds, cell, "left").fillna({"_shares": 1})
+        return sized.selectExpr(*side.columns, f"{share} AS _share").repartition(tasks, *cell, "_share")
+
+    visits = dealt(_with_cells_in_reach(seekers, "a", reach), "pmod(xxhash64(a), _shares)")
+    copies = dealt(homes, "explode(sequence(0L, _shares - 1))")
+    return visits.join(copies, [*cell, "_share"]).drop("_share")
+
+
 def search_cell(reach: Column | float, width: float = 2) -> Column:
     """A ``cell_degrees`` column ``width`` reaches wide; a seeker visits ``(1 + 2 / width)²``."""
     return (degrees_within(reach) * width).alias("cell_degrees")

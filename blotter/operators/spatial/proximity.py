@@ -63,7 +63,7 @@ def nearby_pairs(
     adjacent = F.expr("explode(array(period - 1, period, period + 1))")
     targets = placed(known, "b").withColumn("period", adjacent)
     return (
-        grid.join_nearby(placed(new, "a"), targets, ["period"], reach)
+        grid.join_nearby_crowds(placed(new, "a"), targets, ["period"], reach)
         .where(f"a.label <> b.label AND abs(a.t - b.t) <= {gap_micros}")
         .where(chord_km("a", "b") <= reach)
         .select("a_moment", "b_moment", short_distance_km("a", "b").alias("km"))

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blotter.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 WINDOW = ("window_start", "window_end")
 
+Frames = Iterator[pd.DataFrame]
+Reduction = Callable[[pd.DataFrame, list[str]], pd.DataFrame]
+
 
 def with_window(rows: DataFrame, window_seconds: int, time: str = "event_time") -> DataFrame:
     """Add the epoch-aligned window ``[window_start, window_end)``; rows without a time go."""
@@ -31,6 +42,7 @@ class MergeableAggregate:
 
     Both functions take a frame that holds many groups and the names of its grouping columns, and
     return one row per group: those columns and the summary. Pass ``dropna=False`` to ``groupby``.
+    Columns are backed by Arrow, so 64-bit integers stay exact beside nulls.
 
     Attributes:
         summary: The summary's columns, as DDL.
@@ -40,38 +52,76 @@ class MergeableAggregate:
     """
 
     summary: str
-    summarise: Callable[[pd.DataFrame, list[str]], pd.DataFrame]
-    merge: Callable[[pd.DataFrame, list[str]], pd.DataFrame]
+    summarise: Reduction
+    merge: Reduction
     finish: Sequence[Column | str]
 
     def over(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run the aggregate per group, with no more than one Arrow batch in memory at a time."""
-        keys, summarise, merge = list(keys), self.summarise, self.merge
-        schema = StructType([*rows.select(keys).schema, *StructType.fromDDL(self.summary)])
+        return self.merged(self.summaries(rows, keys), keys).select(*keys, *self.finish)
 
-        def summarise_batches(batches):
-            return (summarise(batch, keys) for batch in batches)
-
-        def merge_sorted_batches(batches):
-            unfinished = []
-            for batch in batches:
-                batch = pd.concat([*unfinished, batch], ignore_index=True)
-                numbers = batch.groupby(keys, dropna=False, sort=False).ngroup()
-                is_last = numbers == numbers.iloc[-1]
-                unfinished = [merge(batch[is_last], keys)]
-                if not is_last.all():
-                    yield merge(batch[~is_last], keys)
-            yield from unfinished
-
-        return (
-            rows.mapInPandas(summarise_batches, schema)
-            .repartition(*keys)
-            .sortWithinPartitions(*keys)
-            .mapInPandas(merge_sorted_batches, schema)
-            .select(*keys, *self.finish)
+    def summaries(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Partial summaries, several for a group whose rows are apart. Nothing is shuffled."""
+        keys, summarise = list(keys), self.summarise
+        schema = StructType([*rows.select(keys).schema, *StructType.fromDDL(self.summary)])
+        return _map_frames(rows, lambda frames: (summarise(each, keys) for each in frames), schema)
+
+    def merged(self, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One summary per group."""
+        together = summaries.repartition(*keys).sortWithinPartitions(*keys)
+        merge_groups = partial(_merge_sorted, keys=list(keys), merge=self.merge)
+        return _map_frames(together, merge_groups, summaries.schema)
+
+    def running(self, summaries: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+        """One summary per group and value of ``step``, which covers the earlier steps too."""
+        keys, merge = list(keys), self.merge
+        return _map_frames(
+            summaries.repartition(*keys).sortWithinPartitions(*keys, step),
+            lambda frames: _accumulate(_merge_sorted(frames, [*keys, step], merge), keys, step, merge),
+            summaries.schema,
         )
 
 
+def _map_frames(rows: DataFrame, work: Callable[[Frames], Frames], schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in work(batch.to_pandas(types_mapper=pd.ArrowDtype) for batch in batches):
+            yield from pa.Table.from_pandas(frame, arrow_schema, preserve_index=False).to_batches()
+
+    return rows.mapInArrow(convert, schema)
+
+
+def _merge_sorted(frames: Frames, keys: list[str], merge: Reduction) -> Frames:
+    """Merge each group's rows. A frame's last group waits, since the next one may continue it."""
+    unfinished = []
+    for frame in frames:
+        frame = pd.concat([*unfinished, frame], ignore_index=True)
+        numbers = frame.groupby(keys, dropna=False, sort=False).ngroup()
+        is_last = numbers == numbers.iloc[-1]
+        unfinished = [merge(frame[is_last], keys)]
+        if not is_last.all():
+            yield merge(frame[~is_last], keys)
+    yield from unfinished
+
+
+def _accumulate(frames: Frames, keys: list[str], step: str, merge: Reduction) -> Frames:
+    """Merge each step with all before it, by taking in what lies 1, 2, 4 and so on rows back."""
+    names, carried = [*keys, step], []
+    for frame in frames:
+        ordered = frame.sort_values(names, na_position="first")
+        frame = pd.concat([*carried, ordered], ignore_index=True)
+        places = frame.groupby(keys, dropna=False, sort=False).cumcount().to_numpy()
+        for power in range(int(places.max()).bit_length()):
+            later = np.flatnonzero(places >= 2**power)
+            earlier = frame.drop(columns=names).iloc[later - 2**power].set_axis(later)
+            moved = pd.concat([frame[names].iloc[later], earlier], axis=1)
+            frame = merge(pd.concat([moved, frame], ignore_index=True), names)
+            frame = frame.sort_values(names, na_position="first", ignore_index=True)
+        yield frame[len(carried) :]
+        carried = [frame[-1:]]
+
+
 def windowed_aggregate(
     rows: DataFrame,
     keys: Sequence[str],

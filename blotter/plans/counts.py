@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import is_filled
 from blotter.functions.times import DAY, HOUR, MINUTE, day_of, week_of
-from blotter.operators import counts, sketches
+from blotter.operators import counts, extents, sketches
 from blotter.operators.records import each_once, timed, with_point
 from blotter.operators.windows import WINDOW, bundle_records, windowed_aggregate
 from blotter.sources.sinks import AppendTable
 from blotter.sources.tables import incidents_path, query_table, read_incidents
 from blotter.storage import scratch_path, store
 from blotter.streaming import jobs, targets
-from blotter.streaming.panes import describe_count_panes
+from blotter.streaming.counting import describe_count_panes
 
 BREAKDOWNS = {
     "both": ("pddistrict", "category"),
@@ -128,16 +128,11 @@ def window_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extent and mean point of each district's hour, through the general windowed aggregate."""
-    extent = [F.expr(f"{f}(point.{x}) AS {f}_{x}") for x in ("lat", "lon") for f in ("min", "max")]
-    mean = [F.avg(f"point.{axis}").alias(f"mean_{axis}") for axis in ("lat", "lon")]
-    return windowed_aggregate(
-        read_incidents(spark, data_dir),
-        ["pddistrict"],
-        HOUR,
-        [F.count("*").alias("points"), *extent, *mean],
-        row_function=with_point,
-    )
+    """The extent and mean point of each district's hour, by a mergeable aggregate in pandas."""
+    located = with_point(read_incidents(spark, data_dir))
+    rows = located.select("pdid", "pddistrict", "event_time", "point")
+    hours = windowed_aggregate(rows, ["pddistrict"], HOUR, extents.extent(), extents.measured)
+    return hours.drop("mean_offset", "max_id")
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

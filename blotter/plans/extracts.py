@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,18 @@ from pyspark.sql import functions as F
 from blotter.operators.ordering import write_in_order
 from blotter.operators.records import extract
 from blotter.sources.export import export_requests, export_table
+from blotter.sources.feeds import Pieces
 from blotter.sources.messages import attribute
-from blotter.sources.tables import incidents_path, read_backfill_requests, read_incidents
-from blotter.storage import scratch_path
+from blotter.sources.tables import (
+    incidents_path,
+    read_backfill_requests,
+    read_incidents,
+    state_partitions,
+)
+from blotter.storage import materialize, scratch_path
 from blotter.streaming import jobs
 from blotter.streaming.job import JobConfig
-from blotter.streaming.replay import replay
+from blotter.streaming.replay import Job, JobMaker
 
 
 def filtered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +62,49 @@ def requested_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
     return _identified(written).select("request_id", "pdid", "time_attribute")
 
 
+def _export_and_stream(
+    make_job: JobMaker[Job], spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, Pieces, Job]:
+    """Export the whole table as an ordered feed, and run a job over it, a piece to a batch."""
+    folder, table = scratch_path(spark, "round-trip"), incidents_path(data_dir)
+    pieces = Pieces.for_table(spark, table, at_least=5)
+    config = JobConfig(
+        *(f"{folder}/{name}" for name in ("messages", "target", "checkpoint")),
+        source_options=pieces.source_options,
+        state_partitions=state_partitions(spark, table),
+    )
+    messages = export_table(spark, table, config.source, files=pieces.files)
+    job = make_job(spark, config)
+    job.finish()
+    return messages, pieces, job
+
+
 def export_then_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts per district, made by exporting the whole table and streaming the messages."""
-    folder = scratch_path(spark, "round-trip")
-    config = JobConfig(f"{folder}/messages", f"{folder}/target", f"{folder}/checkpoint")
-    export_table(spark, incidents_path(data_dir), config.source)
-    return replay(jobs.complete_counts, spark, config).read()
+    *_, job = _export_and_stream(jobs.complete_counts, spark, data_dir)
+    return job.read()
+
+
+def ordered_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, what became of the whole table's messages in the 10-second district counts."""
+    messages, pieces, job = _export_and_stream(jobs.district_counts_10s, spark, data_dir)
+    day = day_of("publish_time").alias("event_date")
+    files = messages.select(day, F.input_file_name().alias("file_name"))
+    accounts = [
+        pieces.numbered(materialize(files.groupBy("event_date", "file_name").count())),
+        job.quarantine.read().select(day, "reason"),
+        job.read().select(day_of("window_start").alias("event_date"), "value", "late"),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), accounts)
+        .groupBy("event_date")
+        .agg(
+            F.sum("count").alias("exported"),
+            F.count("reason").alias("quarantined"),
+            F.expr("coalesce(sum(bigint(value)), 0) AS counted"),
+            F.count("value").alias("panes"),
+            F.count_if("late").alias("late_panes"),
+            F.min("piece").alias("first_piece"),
+            F.max("piece").alias("last_piece"),
+        )
+    )

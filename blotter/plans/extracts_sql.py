@@ -30,3 +30,14 @@ EXPORT_THEN_STREAM_COUNTS = f"""
 SELECT pddistrict, window_start, window_end, count(*) AS count FROM {windowed("incidents", 60)}
 WHERE {millis("event_time")} BETWEEN 0 AND 9999999999999 GROUP BY ALL
 """
+
+# The report on an ordered feed without its piece numbers, which depend on where it is cut.
+FEED_ACCOUNTS = f"""
+SELECT event_time::DATE AS event_date, count(*) AS exported,
+    count(*) FILTER (NOT readable) AS quarantined, count(*) FILTER (readable) AS counted,
+    count(DISTINCT (pddistrict, window_start)) FILTER (readable) AS panes, 0::BIGINT AS late_panes
+FROM (
+    SELECT *, {millis("event_time")} BETWEEN 0 AND 9999999999999 AS readable
+    FROM {windowed("incidents", 10)}
+) GROUP BY ALL
+"""

@@ -47,9 +47,8 @@ def measure_pairs(pairs: DataFrame, quarantine: str) -> DataFrame:
 
 def closest_pair_per_window(incidents: DataFrame, key: str, window_seconds: int) -> DataFrame:
     """Per key and window, the closest two incidents: ids, ``km`` and both stamped records."""
-    windowed = with_window(with_point(incidents), window_seconds)
-    pairs = closest_pair(each_once(windowed, key, *WINDOW, "point"), [key, *WINDOW])
-    return with_pair_records(pairs, incidents, incidents.columns)
+    rows = materialize(with_window(with_point(incidents.distinct()), window_seconds))
+    return with_pair_records(closest_pair(rows, [key, *WINDOW]), rows, incidents.columns)
 
 
 def pair_segments(spark: SparkSession, data_dir: str) -> DataFrame:

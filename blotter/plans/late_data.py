@@ -75,7 +75,7 @@ def daily_count_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily district totals, built by merging one week's load after another into a table."""
     totals = DailyTotals(spark, scratch_path(spark, "daily-totals"), DISTRICT)
-    totals.merge_weeks(_district_messages(spark, data_dir))
+    totals.merge_weeks(_district_messages(spark, data_dir), ended=True)
     return totals.table.read()
 
 

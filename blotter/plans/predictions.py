@@ -14,7 +14,7 @@ from blotter.models.decision_list import BY_DESCRIPTION, BY_POINT, DecisionList
 from blotter.models.hot_spots import HotSpotScan
 from blotter.operators.records import each_once, timed, with_point
 from blotter.sources.messages import Decoder
-from blotter.sources.tables import read_incidents, read_messages
+from blotter.sources.tables import read_incidents, read_messages, read_table
 from blotter.storage import materialize
 
 TRAINING_END = datetime(2024, 3, 11)
@@ -32,7 +32,7 @@ def hourly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """As each recent day closes, what each district's count will be a week later."""
     messages = Decoder(["pddistrict"]).decode(read_messages(spark, data_dir)).distinct()
-    days = forecast.nowcast_days(messages, "pddistrict", wait_days=7, history_days=56)
+    days = forecast.nowcast_days(messages, "pddistrict", wait_days=7)
     return days.where((F.col("event_date") >= F.lit(NOWCAST_START)) & (F.col("known") > 0))
 
 
@@ -69,5 +69,13 @@ def category_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emerging_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas whose last days are busier than their history and the city's trend explain."""
-    located = with_point(timed(read_incidents(spark, data_dir)))
-    return HotSpotScan().find(each_once(located, "event_time", "point"))
+    return _hot_spots(read_incidents(spark, data_dir))
+
+
+def spring_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scan of the spring season, in which the whole city gets busier and areas flare up."""
+    return _hot_spots(read_table(spark, f"{data_dir}/spring_incidents.parquet"))
+
+
+def _hot_spots(incidents: DataFrame) -> DataFrame:
+    return HotSpotScan().find(each_once(with_point(timed(incidents)), "event_time", "point"))

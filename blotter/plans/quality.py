@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import schemas
 from blotter.operators import quality
 from blotter.operators.records import each_once
+from blotter.operators.recovery import recover_messages
+from blotter.operators.revisions import revision_history
 from blotter.sources.messages import Decoder
 from blotter.sources.sinks import AppendTable
 from blotter.sources.tables import read_incidents, read_messages
-from blotter.storage import scratch_path
+from blotter.storage import scratch_path, store
+
+REVISED_FIELDS = ("pddistrict", "category", "resolution", "location")
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +52,19 @@ def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the incidents that the feed lost, that were never filed, or that changed."""
-    fields = ["pddistrict", "category", "resolution", "location"]
     incidents, messages = read_incidents(spark, data_dir), read_messages(spark, data_dir)
-    return quality.reconcile(incidents, messages, fields)
+    return quality.reconcile(incidents, messages, REVISED_FIELDS)
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each faulty message when those with a findable time were sent on again."""
+    folder = scratch_path(spark, "recovery")
+    incidents, messages = read_incidents(spark, data_dir), read_messages(spark, data_dir)
+    return recover_messages(messages, incidents, f"{folder}/feed", f"{folder}/quarantine")
+
+
+def incident_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new history table with every version of each incident and when it was current."""
+    incidents, messages = read_incidents(spark, data_dir), read_messages(spark, data_dir)
+    versions = revision_history(incidents, messages, REVISED_FIELDS)
+    return store(versions, scratch_path(spark, "revisions"))

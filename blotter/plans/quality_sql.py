@@ -76,3 +76,38 @@ SELECT if(stored.pdid IS NULL, sent.event_time, stored.event_time)::DATE AS even
     count(*) FILTER (stored.version <> sent.version) AS changed
 FROM stored FULL JOIN sent ON stored.pdid = sent.pdid GROUP BY ALL
 """
+
+QUARANTINE_RECOVERY = f"""
+SELECT DISTINCT message_id, m.publish_time, m.pdid,
+    CASE WHEN NOT m.readable THEN 'bad_payload' WHEN a.event_time IS NOT NULL THEN 'ts'
+        WHEN b.event_time IS NOT NULL THEN 'Text.timestamp'
+        WHEN i.event_time IS NOT NULL THEN 'table' ELSE 'no_time' END AS outcome,
+    CASE WHEN m.readable
+        THEN epoch_ms({millis("coalesce(a.event_time, b.event_time, i.event_time)")})
+    END AS event_time
+FROM {deliveries()} m
+JOIN {deliveries("ts")} a USING (message_id)
+JOIN {deliveries("Text.timestamp")} b USING (message_id)
+LEFT JOIN (
+    SELECT * FROM incidents WHERE {millis("event_time")} BETWEEN 0 AND 9999999999999
+) i ON i.pdid = m.pdid
+WHERE NOT m.readable OR m.event_time IS NULL
+"""
+
+_VERSION = f"""struct_pack(
+    event_time := epoch_ms({millis("event_time")}), pddistrict, category, resolution, location
+)"""
+
+INCIDENT_REVISION_HISTORY = f"""
+WITH records AS (
+    SELECT pdid, {_VERSION} AS fields, message_id, publish_time AS valid_from
+    FROM {messages()} WHERE pdid IS NOT NULL
+    UNION SELECT pdid, {_VERSION}, NULL, NULL FROM incidents
+), openers AS (
+    SELECT * FROM records QUALIFY fields IS DISTINCT FROM
+        lag(fields) OVER (PARTITION BY pdid ORDER BY valid_from NULLS FIRST, message_id)
+)
+SELECT pdid, row_number() OVER w::INT AS version, unnest(fields), message_id, valid_from,
+    lead(valid_from) OVER w AS valid_to
+FROM openers WINDOW w AS (PARTITION BY pdid ORDER BY valid_from NULLS FIRST, message_id)
+"""

@@ -10,19 +10,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter import schemas
 from blotter.functions.times import day_of
 from blotter.operators.windows import WINDOW
-from blotter.sources.tables import messages_path, read_incidents
+from blotter.sources.logs import JSON_OPTIONS, JsonLog
+from blotter.sources.tables import messages_path, read_incidents, state_partitions
 from blotter.storage import scratch_path
 from blotter.streaming import jobs
 from blotter.streaming.job import JobConfig
 from blotter.streaming.replay import Job, JobMaker, replay
 
 
-def _replayed(make_job: JobMaker[Job], spark: SparkSession, data_dir: str) -> Job:
-    folder = scratch_path(spark, "stream")
-    config = JobConfig(messages_path(data_dir), f"{folder}/target", f"{folder}/checkpoint")
-    return replay(make_job, spark, config)
+def _replayed(make_job: JobMaker[Job], spark: SparkSession, data_dir: str, **options) -> Job:
+    folder, log = scratch_path(spark, "stream"), messages_path(data_dir)
+    # Spark never coalesces state partitions, and on a small log each costs more than its rows.
+    options = {"state_partitions": state_partitions(spark, log), **options}
+    return replay(make_job, spark, JobConfig(log, f"{folder}/target", f"{folder}/checkpoint", **options))
 
 
 def stream_district_counts_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +69,41 @@ def stream_fanout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_wall_clock_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per district and minute, the late messages that the real-time corrections added."""
-    corrections = _replayed(jobs.wall_clock_corrections, spark, data_dir).read()
-    return corrections.groupBy("pddistrict", *WINDOW).agg(F.sum("count").alias("late_count"))
+    """Minute counts per district and their corrections, as timers in real time emitted them.
+
+    A replay passes days in seconds, so a correction waits one second instead of a minute.
+    """
+    return _replayed(partial(jobs.wall_clock_corrections, wait_seconds=1), spark, data_dir).read()
+
+
+def stream_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extent, mean point and timing of each district's minute, restated as late ones come."""
+    return _replayed(jobs.custom_aggregate, spark, data_dir).read()
+
+
+def stream_row_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log in which the closest-pair and sample streams showed each pane with its records."""
+    path, pane = scratch_path(spark, "log"), ["pddistrict", *WINDOW, "pane_index"]
+    record = ["message_id", *schemas.PAYLOAD_FIELDS]
+
+    def pair_entries(pairs: DataFrame) -> DataFrame:
+        shown = F.transform(
+            F.array_compact(F.array("first", "second")),
+            lambda each: F.struct(*(each[name].alias(name) for name in [*record, "min_distance"])),
+        )
+        return pairs.select(F.lit("pair").alias("job"), *pane, shown.alias("value"))
+
+    def sample_entries(slots: DataFrame) -> DataFrame:
+        panes = slots.groupBy(F.lit("sample").alias("job"), *pane)
+        return panes.agg(F.sort_array(F.collect_list(F.struct(*record))).alias("value"))
+
+    _replayed(jobs.closest_pair_10s, spark, data_dir, log_emitted=JsonLog(spark, path, pair_entries))
+    log = JsonLog(spark, path, sample_entries)
+    _replayed(jobs.district_sample_60s, spark, data_dir, log_emitted=log)
+    shape = """job string, pddistrict string, window_start timestamp_ntz, window_end timestamp_ntz,
+        pane_index int, value array<struct<message_id: long>>"""
+    entries = log.read().withColumn("entry", F.from_json("line", shape, JSON_OPTIONS))
+    return entries.select("entry.*", "line").select("job", *pane, F.size("value").alias("records"), "line")
 
 
 def stream_district_sample_60s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +172,9 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that take a large share of the stream, with estimated counts."""
+    """The addresses that take at least 0.2% of the stream, with estimated counts."""
     summary = _replayed(jobs.frequent_addresses, spark, data_dir).read()
-    return summary.select(F.inline("frequent"), "total")
+    return summary.select(F.inline("frequent"), "total").where("500 * estimate >= total")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,22 @@ FROM kept LEFT JOIN openers ON kept.grp = openers.grp
 GROUP BY ALL
 """
 
-STREAM_WALL_CLOCK_CORRECTIONS = f"""
-SELECT pddistrict, window_start, window_end, count(*) AS late_count
-FROM {admitted(messages("ts"), 60, "7 DAY")} WHERE is_late GROUP BY ALL
+# Where one correction ends and the next begins depends on real time, but these sums do not.
+WALL_CLOCK_TOTALS = f"""
+SELECT pddistrict, window_start, window_end, is_late, count(*) AS count
+FROM {admitted(messages("ts"), 60, "7 DAY")} GROUP BY ALL
+"""
+
+STREAM_CUSTOM_AGGREGATE = f"""
+SELECT pddistrict, window_start, window_end, pane_index, count(*) OVER w AS points,
+    min(lat) OVER w AS min_lat, max(lat) OVER w AS max_lat,
+    min(lon) OVER w AS min_lon, max(lon) OVER w AS max_lon,
+    avg(lat) OVER w AS mean_lat, avg(lon) OVER w AS mean_lon,
+    avg((epoch_us(event_time) - epoch_us(window_start)) / 1e6) OVER w AS mean_offset,
+    max(message_id) OVER w AS max_id
+FROM {in_panes(admitted(located(messages("Text.timestamp")), 60), "pddistrict", 5)}
+WINDOW w AS (PARTITION BY pddistrict, window_start ORDER BY pane_index)
+QUALIFY row_number() OVER (PARTITION BY pddistrict, window_start, pane_index) = 1
 """
 
 STREAM_ACCUMULATING_COUNTS = f"""

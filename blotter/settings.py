@@ -1,4 +1,7 @@
-"""Session settings that tune the library to a cluster. None of them changes a result."""
+"""Session settings that tune the library to a cluster.
+
+They change plans and batches, but no exact result.
+"""
 
 from __future__ import annotations
 
@@ -29,10 +32,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def replay_slice_bytes(spark: SparkSession) -> int:
-    """How many bytes of a stored message log one micro-batch of a replay takes."""
+    """The most bytes of a stored message log that one micro-batch of a replay takes."""
     return int(spark.conf.get(REPLAY_SLICE_BYTES, str(16 * 2**30)))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which other queries then never see."""
+    if not settings:
+        return spark
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            session._jsparkSession.sessionState().conf().setConfString(name, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

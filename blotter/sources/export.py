@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import schemas
 from blotter.functions.hashing import percent_bucket
-from blotter.functions.times import DAY, day_of
-from blotter.operators.records import extract, timed
+from blotter.functions.times import DAY, day_of, to_millis
+from blotter.operators.records import extract
 from blotter.operators.sampling import sample_percent
 from blotter.sources.messages import encode_messages
 from blotter.sources.sinks import AppendTable
 from blotter.sources.tables import read_table
 from blotter.storage import materialize
 
+_MOST_TIME_RANGES = 32
+
 
 def export_table(
     spark: SparkSession,
@@ -32,30 +35,36 @@ def export_table(
     lookback_seconds: int = DAY,
     percent: int = 100,
     id_column: str = "pdid",
+    files: int | None = None,
 ) -> DataFrame:
-    """Append a slice of a table to the message folder ``target``, and return that folder's rows.
+    """Append a slice of a table to the message folder ``target``, and return what it wrote.
 
     The slice ends ``offset_seconds`` before ``as_of`` and is ``lookback_seconds`` long; without
     ``as_of`` it is the whole table. Of the rows that pass the SQL filter ``where``, a repeatable
     ``percent`` is sent, with ``columns`` as the payload.
+
+    The ``files``, by default as many as Spark finds fitting, hold disjoint ranges of publish time,
+    and a stream takes them in ascending order, however many at a time.
     """
     rows = read_table(spark, table)
     end = as_of and as_of - timedelta(seconds=offset_seconds)
     start = end and end - timedelta(seconds=lookback_seconds)
     rows = sample_percent(extract(rows, where, start=start, end=end, time=time), percent, id_column)
-    folder = AppendTable(spark, target, schemas.MESSAGES)
-    folder.append(encode_messages(rows, time, columns))
-    return folder.read()
+    sizing = [] if files is None else [files]
+    ranges = rows.dropna(subset=time).repartitionByRange(*sizing, to_millis(time))
+    feed = AppendTable(spark, target, schemas.MESSAGES, ordered=True)
+    return feed.read(feed.add_files(encode_messages(ranges, time, columns)))
 
 
 def match_requests(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     """Each incident once for every ``request_id`` that asks for it.
 
-    A request is listed under each day of its slice, so that an equi-join on the day finds it.
+    A request is listed under each day of its slice, so that an equi-join on the day finds it. Only
+    the times that some slice covers are read, and copies go before requests multiply the rows.
     """
     offset = F.expr("coalesce(offset_seconds, 0) * INTERVAL 1 SECOND")
     lookback = F.expr(f"coalesce(lookback_seconds, {DAY}) * INTERVAL 1 SECOND")
-    slices = (
+    slices = materialize(
         requests.withColumn("slice_end", F.col("as_of") - offset)
         .withColumn("slice_start", F.col("slice_end") - lookback)
         .where("slice_start < slice_end")
@@ -69,22 +78,43 @@ def match_requests(incidents: DataFrame, requests: DataFrame) -> DataFrame:
         )
     )
     return (
-        timed(incidents)
+        incidents.where(_covered_times(slices))
+        .distinct()
         .withColumns({"day": day_of("event_time"), "bucket": percent_bucket("pdid")})
-        .join(materialize(slices), "day")
+        .join(slices, "day")
         .where("event_time >= slice_start AND event_time < slice_end AND bucket < percent")
         .where("wanted.pddistrict IS NULL OR wanted.pddistrict = pddistrict")
         .where("wanted.category IS NULL OR wanted.category = category")
         .select("request_id", *incidents.columns)
-        .distinct()
     )
 
 
+def _covered_times(slices: DataFrame) -> str:
+    """A filter on ``event_time`` for the union of the slices, with the narrowest gaps filled in."""
+    by_start = Window.orderBy("slice_start").rowsBetween(Window.unboundedPreceding, -1)
+    days = slices.groupBy("day").agg(
+        F.expr("greatest(min(slice_start), CAST(day AS TIMESTAMP_NTZ)) AS slice_start"),
+        F.expr("least(max(slice_end), CAST(day + 1 AS TIMESTAMP_NTZ)) AS slice_end"),
+    )
+    gaps = (
+        days.withColumn("reached", F.max("slice_end").over(by_start))
+        .where("reached < slice_start")
+        .orderBy(F.expr("reached - slice_start"))
+        .selectExpr("string(reached)", "string(slice_start)")
+        .take(_MOST_TIME_RANGES - 1)
+    )
+    first, last = slices.selectExpr("string(min(slice_start))", "string(max(slice_end))").first()
+    if first is None:
+        return "false"
+    edges = [f"TIMESTAMP_NTZ '{edge}'" for edge in (first, *chain(*sorted(gaps)), last)]
+    ranges = zip(edges[::2], edges[1::2])
+    return " OR ".join(f"(event_time >= {start} AND event_time < {end})" for start, end in ranges)
+
+
 def export_requests(incidents: DataFrame, requests: DataFrame, target: str) -> DataFrame:
-    """Write each request's messages to ``target/request_id=<id>``, and return all of them."""
+    """Write each request's messages to ``target/request_id=<id>``, and return them."""
     messages = encode_messages(
         match_requests(incidents, requests).hint("rebalance", "request_id"), keep=["request_id"]
     )
     folders = AppendTable(messages.sparkSession, target, messages.schema, ["request_id"])
-    folders.append(messages)
-    return folders.read()
+    return folders.read(folders.add_files(messages))

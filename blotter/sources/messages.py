@@ -14,7 +14,7 @@ from blotter import schemas
 from blotter.functions import payloads
 from blotter.functions.columns import evaluated_once
 from blotter.functions.locations import is_on_earth, parse_point
-from blotter.functions.times import from_zoned, parse_time, to_millis
+from blotter.functions.times import from_micros, from_zoned, parse_time, to_millis
 from blotter.storage import SharedPath
 
 BAD_PAYLOAD = "bad_payload"
@@ -123,11 +123,11 @@ def encode_messages(
     """One message per row that has a time, beside the columns named in ``keep``.
 
     The time is sent in milliseconds under every name that a job may look for. It is also the
-    publish time, so that no exported message is late.
+    publish time, so that a message is on time if it is delivered in order.
     """
     millis = to_millis("publish_time").cast("string")
     messages = rows.where(F.col(time).isNotNull()).select(
-        F.col(time).alias("publish_time"),
+        from_micros(to_millis(time) * 1000).alias("publish_time"),
         payloads.to_payload(rows.select(*fields).schema).alias("payload"),
         *keep,
     )

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import math
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.ordering import first_per_group
+from blotter.operators.skew import is_among
 from blotter.sources.tables import is_catalog_name
-from blotter.storage import SharedPath
+from blotter.storage import SharedPath, no_rows
+
+_BUCKETS = 2**20
 
 
 class SchemaMismatch(ValueError):
@@ -59,7 +63,8 @@ class AppendTable(_DeclaredTable):
     """A plain Parquet table, given by path or catalog name, that only grows.
 
     Opening it creates it if it is missing, and raises :class:`SchemaMismatch` if it exists with
-    other columns. ``max_rows_per_file`` caps the rows that go into one written file.
+    other columns. ``max_rows_per_file`` caps the rows that go into one written file. If the table
+    is ``ordered``, a stream takes the files of a write in the order of their partitions.
     """
 
     def __init__(
@@ -69,7 +74,10 @@ class AppendTable(_DeclaredTable):
         schema: StructType,
         partition_by: Sequence[str] = (),
         max_rows_per_file: int | None = None,
+        ordered: bool = False,
+        file_format: str = "parquet",
     ):
+        self._ordered, self._format = ordered, file_format
         self._name = table if is_catalog_name(table) else None
         self._partition_by = list(partition_by)
         self._max_rows_per_file = max_rows_per_file or 0
@@ -81,31 +89,46 @@ class AppendTable(_DeclaredTable):
         super().__init__(spark, _parquet_location(spark, table) if self._name else table, schema)
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> bool:
-        """Add rows, unless that was done under this ``write_id``. Tells whether they were read.
+        """Add rows, unless that was done under this ``write_id``. Tells whether they were read."""
+        is_new = write_id is None or not (self.folder / f"_writes/{write_id}").exists()
+        self.add_files(rows, write_id)
+        return is_new
+
+    def add_files(self, rows: DataFrame, write_id: str | None = None) -> list[SharedPath]:
+        """As :meth:`append`, but returns the files that this call put into the table.
 
-        The files are first committed under that id, out of readers' sight, and then moved in, so a
+        The files are first committed under the id, out of readers' sight, and then moved in, so a
         retry only has to finish the moves.
         """
         committed = self.folder / f"_writes/{write_id or uuid.uuid4().hex}"
-        is_new = not committed.exists()
-        if is_new:
+        if not committed.exists():
             with committed.staged() as draft:
                 writer = self._conformed(rows).write.partitionBy(self._partition_by)
-                writer.option("maxRecordsPerFile", self._max_rows_per_file).parquet(draft.path)
-        _merge_into(committed, self.folder)
+                writer.save(draft.path, self._format, maxRecordsPerFile=self._max_rows_per_file)
+        added, stamp = [], 0
+        for file, place in _places(committed, self.folder, len(self._partition_by)):
+            if self._ordered:
+                # Spark's file source goes by modification time.
+                stamp = max(stamp + 1, time.time_ns() // 10**6)
+                file.set_modified(stamp)
+            file.move_to(place)
+            added.append(place)
         if self._name:
             if self._partition_by:
                 self.spark.catalog.recoverPartitions(self._name)
             self.spark.catalog.refreshTable(self._name)
-        return is_new
+        return added
 
     def write_batch(self, rows: DataFrame, writer: str, number: int) -> bool:
         """Append one micro-batch of a streaming job."""
         return self.append(rows, f"{writer}-{number}")
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
+    def read(self, files: Sequence[SharedPath] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its files."""
+        if files is not None and not files:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        rows = reader.load([each.path for each in files or [self.folder]], self._format)
         return rows.select(self.schema.names)
 
 
@@ -117,25 +140,26 @@ def _parquet_location(spark: SparkSession, name: str) -> str:
     return details["location"]
 
 
-def _merge_into(source: SharedPath, destination: SharedPath) -> None:
-    """Move a folder's content into another, joining the partition folders that both have."""
-    for name in source.names():
-        entry, place = source / name, destination / name
-        if place.exists() and not entry.is_file():
-            _merge_into(entry, place)
+def _places(source: SharedPath, destination: SharedPath, depth: int) -> Iterator[tuple]:
+    """Each file below ``depth`` levels of folders, in numeric order, with its place elsewhere."""
+    for name in sorted(source.names(), key=len):
+        if depth:
+            yield from _places(source / name, destination / name, depth - 1)
         else:
-            entry.move_to(place)
+            yield source / name, destination / name
 
 
 class KeyedTable(_DeclaredTable):
     """A table with one current row per key, fed by a single writer with rising version numbers.
 
-    An upsert writes only the changed rows, and :meth:`read` lays them over the latest snapshot. A
-    new snapshot is taken once the changes outweigh the old one, so the cost of keeping the table
-    follows the changes and not its size.
+    An upsert writes only the changed rows, and :meth:`read` lays them over the latest snapshot.
+    Every few upserts the changes are merged with each other or, once they outweigh the snapshot,
+    into a new one. So a reader opens a bounded number of folders, and the cost of keeping the table
+    follows the changes and not its size. Merged parts are clustered by a hash bucket of the key,
+    which lets a lookup skip all but the buckets that it needs.
     """
 
-    MIN_CHANGES_PER_SNAPSHOT = 8
+    MAX_CHANGE_PARTS = 8
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -151,8 +175,8 @@ class KeyedTable(_DeclaredTable):
         """Insert or replace rows, at most one per key. Tells whether the version was new."""
         if version <= self.version:
             return False
-        self._write(rows, f"{version:012d}-changes")
-        self._snapshot_if_due(version)
+        self._write(rows, version, "changes" if version else "snapshot")
+        self._merge_if_due(version)
         return True
 
     def write_batch(self, rows: DataFrame, writer: str, number: int) -> bool:
@@ -173,41 +197,60 @@ class KeyedTable(_DeclaredTable):
         A writer who repeats the latest version can pass it as ``before`` to see what it replaced.
         """
         parts = self._live_parts(before)
-        rows = self._keyed(parts[:1], matching)
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        wanted = F.lit(True)
+        if matching is not None:
+            # Parts written by earlier releases have no buckets.
+            wanted = is_among(matching.select(self._bucket), "_bucket") | F.isnull("_bucket")
+        rows = self._keyed(parts[:1], matching).where(wanted)
         if len(parts) > 1:
-            changes = self._keyed(parts[1:], matching)
+            changes = self._keyed(parts[1:], matching).where(wanted)
             untouched = rows.join(changes.select("_key"), "_key", "anti")
-            if len(parts) > 2:
-                changes = first_per_group(changes, self.keys, [F.desc("_part")])
-            rows = untouched.unionByName(changes)
+            rows = untouched.unionByName(self._latest(changes) if len(parts) > 2 else changes)
         return rows.select(self.schema.names)
 
-    def _keyed(self, parts: Sequence[str], matching: DataFrame | None) -> DataFrame:
+    @property
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket")
+
+    def _keyed(self, parts: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         key = F.struct(*self.keys).alias("_key")
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{p}" for p in parts))
+        reader = self.spark.read.schema(StructType([*self.schema]).add("_bucket", "long"))
+        rows = reader.parquet(*(f"{self.folder}/{part}" for part in parts))
         rows = rows.select("*", key, F.col("_metadata.file_path").alias("_part"))
         return rows if matching is None else rows.join(matching.select(key), "_key", "semi")
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.keys, [F.desc("_part")])
+
     def _live_parts(self, before: float = math.inf) -> list[str]:
+        """The latest snapshot, or the first part, and the changes that are not yet in it."""
         names = [name for name in self.folder.names() if _version_of(name) < before]
-        snapshots = [index for index, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[max(snapshots, default=0) :]
+        names = _from_last("-snapshot", names)
+        return names[:1] + _from_last("-merged", names[1:])
 
-    def _snapshot_if_due(self, version: int) -> None:
+    def _merge_if_due(self, version: int) -> None:
         base, *changes = self._live_parts()
-        if len(changes) < self.MIN_CHANGES_PER_SNAPSHOT:
+        if len(changes) < self.MAX_CHANGE_PARTS:
             return
         if sum((self.folder / name).size() for name in changes) < (self.folder / base).size():
-            return
-        self._write(self.read(), f"{version:012d}-snapshot")
-        # The parts just folded stay until the next snapshot, for readers who are under way.
+            merged = self._latest(self._keyed(changes)).select(self.schema.names)
+            self._write(merged, version, "merged")
+        else:
+            self._write(self.read(), version, "snapshot")
+        # The parts just folded stay until the next merge, for readers who are under way.
         for name in self._written_here - {base, *changes, *self._live_parts()}:
             (self.folder / name).remove()
             self._written_here.remove(name)
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        rows, name = self._conformed(rows).select("*", self._bucket), f"{version:012d}-{kind}"
+        if kind != "changes":
+            rows = rows.repartitionByRange("_bucket").sortWithinPartitions("_bucket")
         with (self.folder / name).staged() as draft:
-            self._conformed(rows).write.parquet(draft.path)
+            rows.write.parquet(draft.path)
         self._written_here.add(name)
 
 
@@ -215,7 +258,5 @@ def _version_of(part: str) -> int:
     return int(part.partition("-")[0])
 
 
-def print_rows(rows: DataFrame) -> None:
-    """Log every row as a line of JSON, each on the output of the executor that holds it."""
-    line = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    rows.select(line).foreach(lambda row: print(row[0], flush=True))
+def _from_last(kind: str, parts: list[str]) -> list[str]:
+    return parts[max((at for at, name in enumerate(parts) if name.endswith(kind)), default=0) :]

@@ -11,6 +11,7 @@ from blotter.storage import SharedPath
 
 # Below this many bytes per core, a Parquet table has too few row groups to keep all cores busy.
 _BUSY_BYTES_PER_CORE = 4 * 2**20
+_STATE_PARTITION_BYTES = 2**20
 
 
 def is_catalog_name(table: str) -> bool:
@@ -42,6 +43,11 @@ def decode_tasks(spark: SparkSession, log: str) -> int | None:
     return cores if SharedPath(spark, log).size() < cores * _BUSY_BYTES_PER_CORE else None
 
 
+def state_partitions(spark: SparkSession, log: str) -> int | None:
+    """The partitions for the state of a stream over a log, if it is too small for the session's."""
+    return decode_tasks(spark, log) and 1 + SharedPath(spark, log).size() // _STATE_PARTITION_BYTES
+
+
 def incidents_path(data_dir: str) -> str:
     return f"{data_dir}/incidents.parquet"
 

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -73,6 +75,9 @@ class SharedPath:
             self.make_folder()
             self._fs.deleteOnExit(self._hadoop)
 
+    def set_modified(self, millis: int) -> None:
+        self._fs.setTimes(self._hadoop, millis, -1)
+
     def move_to(self, destination: SharedPath) -> None:
         """Rename this path. An existing destination is never replaced."""
         if destination.exists():
@@ -143,6 +148,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, path)
 
 
+def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+    """As :func:`materialize`, with SQL aggregates of all rows that are taken in the same pass."""
+    observation = Observation()
+    named = (F.expr(each).alias(str(number)) for number, each in enumerate(aggregates))
+    stored = materialize(rows.observe(observation, *named))
+    totals = observation.get
+    return stored, tuple(totals[str(number)] for number in range(len(aggregates)))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Checkpoint rows to shared space as they are partitioned, and free the shuffles behind them.
 

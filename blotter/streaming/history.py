@@ -1,56 +1,77 @@
-"""Rows that many later micro-batches look back on."""
+"""Rows that later micro-batches look back on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from blotter.functions.times import HOUR, MICROS_PER_SECOND, period_number
+from blotter.operators.skew import is_among
+from blotter.sources.sinks import AppendTable
+from blotter.storage import SharedPath, no_rows
+from blotter.streaming.message_job import Batch
 
-from blotter.functions.times import MICROS_PER_SECOND, to_micros
-from blotter.operators.skew import attach
-from blotter.storage import SharedPath
-from blotter.streaming.stepped import Batch
+_PERIOD_SECONDS = 3 * HOUR
+_PERIOD_MICROS = _PERIOD_SECONDS * MICROS_PER_SECOND
 
 
 class History:
-    """Each batch's rows, written once, where carrying them over would rewrite all in every batch.
+    """A plain Parquet table to which each batch appends only its own rows.
 
-    They lie in a folder named after the batch and their latest ``event_time``, which is read until
-    the stream's clock is ``keep_seconds`` past that time.
+    Every row has a ``slot_micros``: the end of its window, or any other whole step of event time.
+    Folders hold a few hours of slots and files are sorted by slot, so a batch reads only around the
+    slots that it asks for. Rows matter until the clock is ``keep_seconds`` past their slot.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_seconds: int):
         self._folder = SharedPath(spark, path)
         self._keep_micros = keep_seconds * MICROS_PER_SECOND
-        self._written_here: set[str] = set()
-
-    def before(self, batch: Batch, like: DataFrame, matching: DataFrame) -> DataFrame:
-        """The rows of earlier batches that agree with a row of ``matching``, shaped as ``like``."""
-        paths = [
-            f"{self._folder}/{name}"
-            for name in self._folder.names()
-            if int(name.partition("_")[0]) < batch.number and not self._is_expired(name, batch)
-        ]
-        if not paths:
-            return like.limit(0)
-        earlier = like.sparkSession.read.schema(like.schema).parquet(*paths)
-        return attach(earlier, matching.distinct(), matching.columns, "semi").select(like.columns)
+        self._written_here: dict[int, list[SharedPath]] = defaultdict(list)
+        self._found_periods = set(self._folder.names())
 
-    def add(self, batch: Batch, rows: DataFrame) -> None:
-        """Keep a batch's rows, and delete the expired ones that this run wrote.
+    def before(
+        self, batch: Batch, like: DataFrame, slots: DataFrame, *spans: tuple[int, int]
+    ) -> DataFrame:
+        """The unexpired rows of earlier batches, shaped as ``like``, around the wanted slots.
 
-        Rows dated far ahead get a folder of their own, so that they do not keep the rest alive.
+        Those are the ``slot_micros`` of ``slots``, and any above the first number of a span up to
+        its second. Rows of other slots may come too.
         """
-        time = to_micros("event_time")
-        is_far_ahead = time > batch.end_micros + self._keep_micros
-        for far_ahead, latest in rows.groupBy(is_far_ahead).agg(F.max(time)).collect():
-            name = f"{batch.number}_{latest}"
-            if not (self._folder / name).exists():
-                with (self._folder / name).staged() as draft:
-                    rows.where(is_far_ahead == far_ahead).write.parquet(draft.path)
-                self._written_here.add(name)
-        for old in [each for each in self._written_here if self._is_expired(each, batch)]:
-            (self._folder / old).remove()
-            self._written_here.remove(old)
-
-    def _is_expired(self, name: str, batch: Batch) -> bool:
-        return int(name.partition("_")[2]) + self._keep_micros < batch.start_micros
+        if not self._folder.names():
+            return no_rows(like.sparkSession, like.schema)
+        slot, period = F.col("slot_micros"), F.col("period")
+
+        def within(after: int, through: int) -> Column:
+            folders = period.between(after // _PERIOD_MICROS, through // _PERIOD_MICROS)
+            return folders & (slot > after) & (slot <= through)
+
+        wanted = is_among(self._placed(slots), "period", "slot_micros") if batch.size else F.lit(False)
+        for span in spans:
+            wanted |= within(*span)
+        schema = StructType([*like.schema]).add("batch", "long").add("period", "long")
+        rows = like.sparkSession.read.schema(schema).parquet(self._folder.path)
+        unexpired = within(batch.start_micros - self._keep_micros, 2**63 - 1)
+        return rows.where(wanted & unexpired & (F.col("batch") < batch.number)).select(like.columns)
+
+    def add(self, batch: Batch, rows: DataFrame) -> None:
+        """Keep the rows that outlast their batch, and delete the expired files of this run."""
+        lasting = rows.where(F.col("slot_micros") > batch.end_micros - self._keep_micros)
+        placed = self._placed(lasting.withColumn("batch", F.lit(batch.number).cast("long")))
+        table = AppendTable(self._folder.spark, self._folder.path, placed.schema, ["period"])
+        in_order = placed.hint("rebalance", "period").sortWithinPartitions("period", "slot_micros")
+        for file in table.add_files(in_order, str(batch.number)):
+            self._written_here[int(file.parent.path.rpartition("=")[2])].append(file)
+        oldest = (batch.start_micros - self._keep_micros) // _PERIOD_MICROS
+        for period in [each for each in self._written_here if each < oldest]:
+            for file in self._written_here.pop(period):
+                file.remove()
+            name = f"period={period}"
+            if name not in self._found_periods:
+                (self._folder / name).remove()
+
+    @staticmethod
+    def _placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", period_number("slot_micros", _PERIOD_SECONDS))

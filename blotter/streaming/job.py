@@ -10,12 +10,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blotter import settings
 from blotter.sources.messages import read_message_stream
 from blotter.sources.sinks import AppendTable, KeyedTable
-from blotter.storage import SharedPath, materialize
+from blotter.storage import SharedPath, materialize, scratch_scope
+
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 Table = AppendTable | KeyedTable
-RowLog = Callable[[DataFrame], None]
+# Gets a batch's rows, and a name for the batch that stays the same when it is run again.
+RowLog = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
@@ -28,11 +32,12 @@ class JobConfig:
         checkpoint: The job's own folder on shared storage. Pass the same one to resume.
         quarantine: The table for unusable messages; by default a folder in the checkpoint.
         max_rows_per_file: A cap on the rows of one file in an appended table.
-        log_decoded: Called with each batch's decoded rows, such as ``sinks.print_rows``.
+        log_decoded: Called with each batch's decoded rows, such as a ``JsonLog``.
         log_emitted: Called with each batch's output rows.
         source_format: ``parquet``, ``json`` or ``kafka``.
         source_options: Options for Spark's source, such as ``maxFilesPerTrigger``.
         decode_tasks: Spread each batch over this many tasks, if the source has too few partitions.
+        state_partitions: The partitions of a new job's state, if not those of the session's shuffles.
     """
 
     source: str
@@ -45,15 +50,18 @@ class JobConfig:
     source_format: str = "parquet"
     source_options: Mapping[str, str] = field(default_factory=dict)
     decode_tasks: int | None = None
+    state_partitions: int | None = None
 
 
 class StreamJob(ABC):
     """A streaming query over the message feed that writes each result exactly once."""
 
-    def __init__(self, spark: SparkSession, config: JobConfig):
+    def __init__(self, spark: SparkSession, config: JobConfig, query_settings: Mapping[str, str]):
         self.spark = spark
         self.config = config
         self._checkpoint = SharedPath(spark, config.checkpoint)
+        self._commits = self._checkpoint / "query/commits"
+        self._query_settings = query_settings
         name = self._checkpoint / "writer"
         if not name.exists():
             name.write_text(uuid.uuid4().hex)
@@ -66,20 +74,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        if self.is_closed:
-            raise RuntimeError(f"the job at {self._checkpoint} was closed and cannot resume")
-        config = self.config
-        feed = read_message_stream(
-            self.spark, config.source, config.source_format, config.source_options
-        )
-        if config.decode_tasks:
-            feed = feed.repartition(config.decode_tasks)
-        writer = self._write_stream(feed).option("checkpointLocation", self._query_checkpoint)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        return self._start({}, **trigger)
 
     def catch_up(self) -> None:
         """Process what has arrived and stop. Open windows stay open for the next run."""
-        self.start(availableNow=True).awaitTermination()
+        self._take_available(idle_batch=self._emits_when_idle)
 
     def close(self) -> None:
         """Declare the stopped job's feed ended, and emit whatever was waiting for more of it.
@@ -87,27 +86,65 @@ class StreamJob(ABC):
         It is safe to call again if it fails part of the way.
         """
         if not self.is_closed:
+            if (self._checkpoint / f"query/offsets/{self._last_batch + 1}").exists():
+                self._take_available(idle_batch=False)
             (self._checkpoint / "closed").write_text("")
-        self._flush()
+        if self._last_batch >= 0:
+            with scratch_scope(self.spark):
+                self._flush(self._last_batch)
+
+    def finish(self) -> None:
+        """Process what has arrived, and close the job."""
+        if not self.is_closed:
+            self._take_available(idle_batch=False)
+        self.close()
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The rows of the target table."""
 
+    @property
+    @abstractmethod
+    def _emits_when_idle(self) -> bool:
+        """Whether a batch's watermark brings results only in the next one, even without data."""
+
     @abstractmethod
     def _write_stream(self, feed: DataFrame) -> DataStreamWriter:
         """The query from the feed to the target."""
 
     @abstractmethod
-    def _flush(self) -> None:
+    def _flush(self, last_batch: int) -> None:
         """Emit the results that are still open."""
 
     @property
-    def _query_checkpoint(self) -> str:
-        return f"{self._checkpoint}/query"
+    def _last_batch(self) -> int:
+        return max(map(int, self._commits.names()), default=-1)
+
+    def _session(self, more_settings: Mapping[str, str]) -> SparkSession:
+        partitions = self.config.state_partitions
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        return settings.session_with(self.spark, {**sizing, **self._query_settings, **more_settings})
+
+    def _feed(self, spark: SparkSession) -> DataFrame:
+        config = self.config
+        feed = read_message_stream(spark, config.source, config.source_format, config.source_options)
+        return feed.repartition(config.decode_tasks) if config.decode_tasks else feed
+
+    def _start(self, more_settings: Mapping[str, str], **trigger) -> StreamingQuery:
+        if self.is_closed:
+            raise RuntimeError(f"the job at {self._checkpoint} was closed and cannot resume")
+        writer = self._write_stream(self._feed(self._session(more_settings)))
+        writer = writer.option("checkpointLocation", f"{self._checkpoint}/query")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def _take_available(self, idle_batch: bool) -> None:
+        self._start({} if idle_batch else _NO_IDLE_BATCHES, availableNow=True).awaitTermination()
+
+    def _read_state(self) -> DataFrame:
+        return self._session({}).read.format("statestore").load(f"{self._checkpoint}/query")
 
-    def _emit(self, rows: DataFrame, table: Table, number: int) -> bool:
+    def _emit(self, rows: DataFrame, table: Table, number: int, output: str = "target") -> bool:
         if self.config.log_emitted:
             rows = materialize(rows)
-            self.config.log_emitted(rows)
+            self.config.log_emitted(rows, f"{self._writer_id}-{number}-{output}")
         return table.write_batch(rows, self._writer_id, number)

@@ -6,31 +6,29 @@ takes the event time from the attribute ``timestamp``, and accepts late messages
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import schemas, settings
-from blotter.functions.times import DAY, MINUTE, WEEK, day_of
+from blotter.functions.times import DAY, MINUTE, WEEK
+from blotter.operators import extents
 from blotter.operators.lateness import LatePolicy
+from blotter.operators.windows import WINDOW, MergeableAggregate
 from blotter.sources.messages import Decoder
 from blotter.sources.sinks import AppendTable, KeyedTable
-from blotter.storage import SharedPath
+from blotter.storage import SharedPath, no_rows
 from blotter.streaming import aggregates, running, targets, timers
+from blotter.streaming.counting import CountPanes, GatheredCountPanes, counting
 from blotter.streaming.history import History
 from blotter.streaming.job import JobConfig
-from blotter.streaming.panes import (
-    CountPanes,
-    GatheredCountPanes,
-    HeldPanes,
-    SamplePanes,
-    closest_messages,
-)
+from blotter.streaming.message_job import MessageJob, Output, each_message_once
+from blotter.streaming.panes import HeldPanes, SamplePanes, SummaryPanes, closest_messages
 from blotter.streaming.stateful import StatefulJob
-from blotter.streaming.stepped import Batch, Output, SteppedJob
 
 DISTRICT = "pddistrict"
 CATEGORY = "category"
@@ -54,164 +52,200 @@ def _appended(
     return AppendTable(spark, config.target, schema, partition_by, config.max_rows_per_file)
 
 
-def _ten_second_counts(spark: SparkSession, config: JobConfig, key: str) -> Output:
-    table = _appended(spark, config, targets.window_values(key))
-    return Output(CountPanes(key, TEN_SECONDS, COUNT_PANE_SIZES[key]), table, holds_back=True)
+def _history(spark: SparkSession, config: JobConfig, policy: LatePolicy) -> History:
+    keep_seconds = policy.lateness_seconds + policy.delay_seconds
+    return History(spark, f"{config.checkpoint}/history", keep_seconds)
 
 
-def district_counts_10s(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def _count_job(
+    spark: SparkSession,
+    config: JobConfig,
+    policy: LatePolicy,
+    step: CountPanes | GatheredCountPanes,
+    schema: StructType,
+    time_attribute: str = "timestamp",
+) -> MessageJob:
+    decoder, output = Decoder([step.key], time_attribute), Output(step, _appended(spark, config, schema))
+    return MessageJob(spark, config, decoder, output, counting(policy, step), policy.deadline())
+
+
+def _job_without_copies(
+    spark: SparkSession, config: JobConfig, decoder: Decoder, output: Output, deadline: Column
+) -> MessageJob:
+    return MessageJob(spark, config, decoder, output, each_message_once(deadline), deadline)
+
+
+def district_counts_10s(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append 10-second counts per district, and one correction for each late message."""
-    output = _ten_second_counts(spark, config, DISTRICT)
-    return SteppedJob(spark, config, Decoder([DISTRICT]), output)
+    step = CountPanes(DISTRICT, COUNT_PANE_SIZES[DISTRICT])
+    return _count_job(spark, config, TEN_SECONDS, step, targets.window_values(DISTRICT))
 
 
-def category_counts_10s(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def category_counts_10s(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append 10-second counts per category, and a correction for every five late messages."""
-    output = _ten_second_counts(spark, config, CATEGORY)
-    return SteppedJob(spark, config, Decoder([CATEGORY]), output)
+    step = CountPanes(CATEGORY, COUNT_PANE_SIZES[CATEGORY])
+    return _count_job(spark, config, TEN_SECONDS, step, targets.window_values(CATEGORY))
 
 
-def fanout_counts(spark: SparkSession, config: JobConfig) -> SteppedJob:
-    """Fill ``<target>_pddistrict`` and ``<target>_category`` with 10-second counts in one pass."""
-    outputs = {
-        key: _ten_second_counts(spark, replace(config, target=f"{config.target}_{key}"), key)
-        for key in COUNT_PANE_SIZES
-    }
-    return SteppedJob(spark, config, Decoder(list(outputs)), outputs)
+def fanout_counts(spark: SparkSession, config: JobConfig) -> MessageJob:
+    """Fill ``<target>_pddistrict`` and ``<target>_category`` with 10-second counts in one query."""
+    outputs = {}
+    for key, pane_size in COUNT_PANE_SIZES.items():
+        branch = replace(config, target=f"{config.target}_{key}")
+        table = _appended(spark, branch, targets.window_values(key))
+        outputs[key] = Output(CountPanes(key, pane_size), table)
+    operator = counting(TEN_SECONDS, *(output.step for output in outputs.values()))
+    decoder = Decoder(list(outputs))
+    return MessageJob(spark, config, decoder, outputs, operator, TEN_SECONDS.deadline())
 
 
-def district_counts_60s(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def district_counts_60s(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append minute counts per district by the attribute ``ts``, and corrections for a week.
 
     Late messages are gathered for 60 seconds of publish time before each correction.
     """
-    step = GatheredCountPanes(DISTRICT, MINUTES_FOR_A_WEEK, gather_seconds=MINUTE)
-    output = Output(step, _appended(spark, config, targets.PANE_COUNTS), holds_back=True)
-    return SteppedJob(spark, config, Decoder([DISTRICT], "ts"), output)
+    step = GatheredCountPanes(DISTRICT, gather_seconds=MINUTE)
+    return _count_job(spark, config, MINUTES_FOR_A_WEEK, step, targets.PANE_COUNTS, "ts")
 
 
 def wall_clock_corrections(
     spark: SparkSession, config: JobConfig, wait_seconds: float = MINUTE
 ) -> StatefulJob:
-    """Append corrections to minute counts by ``ts`` after a wait in real time, also when idle."""
+    """Append minute counts by ``ts``, and corrections after a wait in real time, also when idle."""
     windows = {"key": DISTRICT, "policy": MINUTES_FOR_A_WEEK}
     timing = {"wait_seconds": wait_seconds, "time_attribute": "ts"}
     return StatefulJob(
         spark,
         config,
-        partial(timers.timed_corrections, **windows, **timing),
-        _appended(spark, config, targets.TIMED_CORRECTIONS),
+        partial(timers.timed_counts, **windows, **timing),
+        _appended(spark, config, targets.TIMED_COUNTS),
         output_mode="append",
-        leftovers=partial(timers.pending_corrections, **windows),
+        leftovers=partial(timers.pending_counts, **windows),
+        timer_seconds=wait_seconds,
     )
 
 
-def accumulating_counts(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def accumulating_counts(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append minute counts per district, restating the total after every five late messages."""
-    step = CountPanes(DISTRICT, MINUTES, pane_size=5)
-    output = Output(step, _appended(spark, config, targets.PANE_TOTALS), holds_back=True)
-    return SteppedJob(spark, config, Decoder([DISTRICT]), output)
+    return _count_job(spark, config, MINUTES, CountPanes(DISTRICT, 5), targets.PANE_TOTALS)
 
 
-def daily_final_counts(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def daily_final_counts(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append each district's count once, when the day closes; late messages are ignored."""
-    step = CountPanes(DISTRICT, DAYS_ON_TIME, pane_size=1)
-    output = Output(step, _appended(spark, config, targets.FINAL_COUNTS), holds_back=True)
-    return SteppedJob(spark, config, Decoder([DISTRICT]), output)
+    return _count_job(spark, config, DAYS_ON_TIME, CountPanes(DISTRICT, 1), targets.FINAL_COUNTS)
 
 
-def district_sample_60s(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def district_sample_60s(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append three random messages per district and minute, again after every five late ones.
 
     The time is ``Text.timestamp``, and copies count once.
     """
-    step = SamplePanes(DISTRICT, MINUTES, pane_size=5, k=3)
+    step = SamplePanes(DISTRICT, MINUTES, 5, _history(spark, config, MINUTES), k=3)
     output = Output(step, _appended(spark, config, targets.PANE_SAMPLES), holds_back=True)
     decoder = Decoder(time_attribute="Text.timestamp")
-    return SteppedJob(spark, config, decoder, output, drop_copies=True)
+    return _job_without_copies(spark, config, decoder, output, MINUTES.deadline())
 
 
-def closest_pair_10s(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def closest_pair_10s(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append the closest two messages per district and 10 seconds, and of every ten late ones.
 
     The time is ``Text.timestamp``, and copies count once.
     """
-    step = HeldPanes(DISTRICT, TEN_SECONDS, PAIR_PANE_SIZE, closest_messages)
+    history = _history(spark, config, TEN_SECONDS)
+    step = HeldPanes(DISTRICT, TEN_SECONDS, PAIR_PANE_SIZE, history, closest_messages)
     output = Output(step, _appended(spark, config, targets.PANE_PAIRS), holds_back=True)
     decoder = Decoder(time_attribute="Text.timestamp", located=True)
-    return SteppedJob(spark, config, decoder, output, drop_copies=True)
+    return _job_without_copies(spark, config, decoder, output, TEN_SECONDS.deadline())
+
+
+def custom_aggregate(
+    spark: SparkSession,
+    config: JobConfig,
+    aggregate: MergeableAggregate | None = None,
+    row_function: Callable[[DataFrame], DataFrame] = partial(extents.measured, id_column="message_id"),
+    decoder: Decoder = Decoder([DISTRICT], "Text.timestamp", located=True),
+    key: str = DISTRICT,
+    policy: LatePolicy = MINUTES,
+    pane_size: int = 5,
+    accumulating: bool = True,
+) -> MessageJob:
+    """Append a caller's aggregate per pane; by default the extent of each district's minute.
+
+    ``decoder`` says what the row function gets, which must include the key.
+    """
+    aggregate = aggregate or extents.extent()
+    history = _history(spark, config, policy)
+    step = SummaryPanes(key, policy, pane_size, history, aggregate, row_function, accumulating)
+    no_messages = policy.admit(decoder.decode(no_rows(spark, schemas.MESSAGES)))
+    rows = row_function(no_messages.withColumn("pane_index", F.lit(0)))
+    columns = aggregate.over(rows, [key, *WINDOW, "pane_index"]).schema
+    output = Output(step, _appended(spark, config, columns), holds_back=True)
+    return MessageJob(spark, config, decoder, output, deadline=policy.deadline())
 
 
-def closest_pair_restated(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def closest_pair_restated(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Keep each district and minute's closest pair right, comparing late messages with all others.
 
     The time is ``Text.timestamp``, and copies count once.
     """
-    history = History(spark, f"{config.checkpoint}/history", MINUTES.max_delay_seconds)
-    table = KeyedTable(spark, config.target, targets.WINDOW_PAIRS, _DISTRICT_WINDOW)
-    output = Output(running.RestatedClosestPair(DISTRICT, MINUTES, history), table)
+    step = running.RestatedClosestPair(DISTRICT, MINUTES, _history(spark, config, MINUTES))
+    output = Output(step, KeyedTable(spark, config.target, targets.WINDOW_PAIRS, _DISTRICT_WINDOW))
     decoder = Decoder([DISTRICT, "pdid"], "Text.timestamp", located=True)
-    return SteppedJob(spark, config, decoder, output, drop_copies=True)
+    return _job_without_copies(spark, config, decoder, output, MINUTES.deadline())
 
 
 def proximity_alerts(
     spark: SparkSession, config: JobConfig, km: float = 0.05, gap_seconds: int = MINUTE
-) -> SteppedJob:
+) -> MessageJob:
     """Append each pair of reports of different incidents that are close in place and time, once."""
-    history = History(spark, f"{config.checkpoint}/history", DAY + gap_seconds)
-    step = running.ProximityAlerts(km, gap_seconds, DAY, history)
+    history = History(spark, f"{config.checkpoint}/history", DAY + 2 * gap_seconds)
+    step = running.ProximityAlerts(km, gap_seconds, history)
     output = Output(step, _appended(spark, config, targets.NEARBY_PAIRS))
     decoder = Decoder(["pdid"], located=True, identified=True)
-    return SteppedJob(spark, config, decoder, output, drop_copies=True)
+    deadline = F.expr("event_time + INTERVAL 1 DAY + INTERVAL 1 MICROSECOND")
+    return _job_without_copies(spark, config, decoder, output, deadline)
 
 
-def message_archive(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def message_archive(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Land every message once, however late, as a typed row in a folder for its event date."""
-
-    def by_date(batch: Batch) -> DataFrame:
-        dated = batch.messages.withColumn("event_date", day_of("event_time"))
-        return dated.hint("rebalance", "event_date")
-
     table = _appended(spark, config, targets.ARCHIVE, partition_by=["event_date"])
-    return SteppedJob(spark, config, Decoder(), Output(by_date, table), drop_copies=True)
+    return MessageJob(spark, config, Decoder(), Output(running.NotYetArchived(table), table))
 
 
-def incident_upsert(spark: SparkSession, config: JobConfig, incidents: DataFrame) -> SteppedJob:
+def incident_upsert(spark: SparkSession, config: JobConfig, incidents: DataFrame) -> MessageJob:
     """Keep a copy of ``incidents`` current: any message inserts or replaces its whole record."""
     table = KeyedTable(spark, config.target, targets.DECODED, ["pdid"])
     unsent = ("CAST(NULL AS BIGINT) AS message_id", "CAST(NULL AS TIMESTAMP_NTZ) AS publish_time")
     table.upsert(incidents.select(schemas.INCIDENTS.names).distinct().selectExpr("*", *unsent), 0)
     output = Output(running.LatestVersions(table), table)
-    return SteppedJob(spark, config, Decoder(identified=True), output)
+    return MessageJob(spark, config, Decoder(identified=True), output)
 
 
-def revised_counts(spark: SparkSession, config: JobConfig) -> SteppedJob:
+def revised_counts(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append signed changes to daily district counts as revisions move incidents, however late."""
     decoder = Decoder([DISTRICT, "resolution", "pdid"], identified=True)
     kept = StructType([targets.DECODED[name] for name in decoder.columns])
     versions = KeyedTable(spark, f"{config.checkpoint}/versions", kept, ["pdid"])
     table = _appended(spark, config, targets.COUNT_CHANGES)
     output = Output(running.RevisedCounts(DISTRICT, versions), table)
-    return SteppedJob(spark, config, decoder, output)
+    return MessageJob(spark, config, decoder, output)
 
 
-def running_sample(spark: SparkSession, config: JobConfig, k: int = 5) -> SteppedJob:
+def running_sample(spark: SparkSession, config: JobConfig, k: int = 5) -> MessageJob:
     """Keep ``k`` example messages per category over the whole stream; time plays no part."""
     table = KeyedTable(spark, config.target, targets.CATEGORY_SAMPLES, [CATEGORY, "slot"])
-    output = Output(running.RunningSample(CATEGORY, k), table)
-    return SteppedJob(spark, config, Decoder([CATEGORY, "pdid"], time_attribute=None), output)
+    output = Output(running.RunningSample(CATEGORY, k, table), table)
+    return MessageJob(spark, config, Decoder([CATEGORY, "pdid"], time_attribute=None), output)
 
 
-def frequent_addresses(
-    spark: SparkSession, config: JobConfig, counters: int = 1000, min_share: float = 0.002
-) -> SteppedJob:
+def frequent_addresses(spark: SparkSession, config: JobConfig, counters: int = 1000) -> MessageJob:
     """Keep the list of addresses with a large share of the whole stream, in fixed memory.
 
-    It has every address above ``min_share + 1 / counters``, and none below ``min_share``.
+    It has every address whose share is above ``1 / counters``.
     """
     table = KeyedTable(spark, config.target, targets.FREQUENT_ADDRESSES, ["column"])
-    output = Output(running.FrequentValues(ADDRESS, counters, min_share), table)
-    return SteppedJob(spark, config, Decoder([ADDRESS], time_attribute=None), output)
+    output = Output(running.FrequentValues(ADDRESS, counters, table), table)
+    return MessageJob(spark, config, Decoder([ADDRESS], time_attribute=None), output)
 
 
 def running_count_upsert(spark: SparkSession, config: JobConfig) -> StatefulJob:

@@ -1,193 +1,179 @@
-"""Steps that emit a window's result when it closes, and corrections as late messages arrive.
+"""Panes whose result depends on which messages they hold: samples, pairs and a caller's aggregate.
 
-Each emission for a key and window is a *pane*. Pane 0 holds the on-time messages and closes when
-the watermark reaches the window's end. Late panes count from 1 and close when they are full, when
-their time is up, or when the window expires. Empty panes are not emitted.
+Panes close as in :mod:`blotter.streaming.counting`. Here each batch's messages are ranked into
+their panes by distributed DataFrame steps, so a hot window is never one task's work. What later
+batches need of them is appended to a :class:`History`, from which a batch reads back only the
+windows that it adds to or that fall due.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import settings
 from blotter.functions.columns import group_of
 from blotter.functions.hashing import DEFAULT_SEED, priority
-from blotter.functions.times import MICROS_PER_SECOND, from_micros, seconds, to_micros
-from blotter.operators.lateness import LATE, ON_TIME, LatePolicy, with_pane_index
+from blotter.functions.times import MICROS_PER_SECOND, to_micros
+from blotter.operators.lateness import LatePolicy, with_pane_index
 from blotter.operators.ordering import top_per_group
 from blotter.operators.spatial.closest_pair import closest_pair, with_pair_records
-from blotter.operators.windows import WINDOW, last_instant
-from blotter.storage import materialize
-from blotter.streaming.stepped import Batch
-
-# Closing panes are listed in runs of this many, which spreads those of a hot group over tasks.
-_PANES_PER_RUN = 10_000
+from blotter.operators.windows import WINDOW, MergeableAggregate
+from blotter.storage import materialize, materialize_with, no_rows
+from blotter.streaming.counting import closing_panes
+from blotter.streaming.history import History
+from blotter.streaming.message_job import Batch
 
 # Up to this many messages of a group are ranked for a sample as they are; more are thinned first.
 _UNTHINNED_MESSAGES = 500
 
 
-def describe_count_panes(panes: DataFrame) -> DataFrame:
-    """Add the columns that count tables choose from, given ``count``, ``pane_index`` and window.
+@dataclass(frozen=True)
+class _Panes(ABC):
+    """Late panes close at ``pane_size`` messages, the last with any remainder.
 
-    ``value`` is the count as a double, ``watermark`` the time that the result stands for, and
-    ``late`` and ``pane_timing`` tell a correction from the first result.
+    The history has two kinds of row, both with key, window and ``pane_index``: the *parts* that a
+    subclass makes of messages, and counts of ``messages``.
     """
-    return panes.withColumns(
-        {
-            "value": F.expr("double(count)"),
-            "watermark": last_instant(),
-            "late": F.expr("pane_index > 0"),
-            "pane_timing": F.expr(f"if(pane_index > 0, '{LATE}', '{ON_TIME}')"),
-        }
-    )
-
 
-@dataclass(frozen=True)
-class _Panes:
     key: str
     policy: LatePolicy
-
-    @property
-    def _group(self) -> list[str]:
-        return [self.key, *WINDOW]
-
-    def _admitted(self, batch: Batch) -> DataFrame:
-        return self.policy.admit(batch.messages, self.policy.watermark(batch.arrival))
-
-    def _unexpired(self, batch: Batch, name: str, like: DataFrame) -> DataFrame:
-        """The carried rows whose windows had not expired when the batch began."""
-        expiry, watermark = self.policy.expiry(), self.policy.watermark(batch.start)
-        return batch.carried(name, like).where(expiry > watermark)
-
-
-@dataclass(frozen=True)
-class _SizedPanes(_Panes):
-    """Late panes that close at ``pane_size`` messages, the last with any remainder."""
-
     pane_size: int
+    history: History
 
     def __post_init__(self):
         if self.pane_size < 1:
             raise ValueError(f"a pane must hold at least one message, not {self.pane_size}")
 
-    def _tally(self, batch: Batch) -> DataFrame:
-        """Each open group's ``on_time`` and ``late`` messages, ``late_before`` of them earlier.
+    def _parts(self, messages: DataFrame) -> DataFrame:
+        """What results are made from, given messages with their window and ``pane_index``."""
+        return messages
 
-        The panes from ``first_pane`` to ``last_pane`` close in this batch.
-        """
-        by_group = self._admitted(batch).groupBy(self._group)
-        new = by_group.agg(
-            F.expr(f"count_if(timing = '{ON_TIME}') AS on_time"),
-            F.expr(f"count_if(timing = '{LATE}') AS late"),
-            F.expr("0L AS late_before"),
+    @abstractmethod
+    def _lasting(self, parts: DataFrame, batch: Batch) -> DataFrame:
+        """Those of a batch's parts that later batches may need."""
+
+    @abstractmethod
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+        """The panes that the tally closes, from all parts so far; both have a ``group``."""
+
+    @property
+    def _group(self) -> list[str]:
+        return [self.key, *WINDOW]
+
+    def __call__(self, batch: Batch) -> DataFrame | None:
+        messages = self.policy.admit(batch.rows, self.policy.watermark(batch.arrival))
+        paned = messages.drop("timing").withColumn("pane_index", F.lit(0))
+        parts = self._parts(paned)
+        earlier = self._earlier(batch, messages, self._rows(parts, paned))
+        counts = earlier.where("messages IS NOT NULL").withColumn("is_earlier", F.lit(True))
+        known = earlier.where("messages IS NULL").select(parts.columns)
+        if batch.size:
+            paned = materialize(self._in_panes(messages, counts, batch).select(paned.columns))
+            parts = self._parts(paned)
+            self.history.add(batch, self._rows(self._lasting(parts, batch), paned))
+            counts = counts.unionByName(self._counts(paned), allowMissingColumns=True)
+            known = known.union(parts)
+        tally, (largest,) = materialize_with(self._tally(counts, batch), "max(on_time + late)")
+        if largest is None:
+            return None
+        return self._results(known.select("*", group_of(self._group)), tally, largest)
+
+    def _counts(self, paned: DataFrame) -> DataFrame:
+        """Each group's on-time messages under pane 0, and all its late ones under pane 1."""
+        timing = F.expr("least(pane_index, 1) AS pane_index")
+        return paned.groupBy(*self._group, timing).agg(F.count("*").alias("messages"))
+
+    def _rows(self, parts: DataFrame, paned: DataFrame) -> DataFrame:
+        rows = parts.unionByName(self._counts(paned), allowMissingColumns=True)
+        return rows.withColumn("slot_micros", to_micros("window_end"))
+
+    def _earlier(self, batch: Batch, messages: DataFrame, like: DataFrame) -> DataFrame:
+        """The history of the windows that get a message, close or expire in this batch."""
+        if not batch.number:
+            return no_rows(like.sparkSession, like.schema)
+        delay = self.policy.delay_seconds * MICROS_PER_SECOND
+        lags = delay, delay + self.policy.lateness_seconds * MICROS_PER_SECOND
+        due = ((batch.start_micros - lag, batch.end_micros - lag) for lag in lags)
+        touched = messages.select(to_micros("window_end").alias("slot_micros"))
+        return self.history.before(batch, like, touched, *due)
+
+    def _in_panes(self, messages: DataFrame, counts: DataFrame, batch: Batch) -> DataFrame:
+        group = group_of(self._group)
+        late = counts.where("pane_index > 0").groupBy(group).agg(F.sum("messages").alias("before"))
+        # A batch that one task could take whole needs no search for hot groups.
+        is_small = batch.size <= settings.rows_per_task(messages.sparkSession)
+        joined = messages.select("*", group).join(
+            late if is_small else materialize(late), "group", "left"
         )
-        earlier = self._unexpired(batch, "tally", new).withColumn("late_before", F.col("late"))
-        sums = (F.sum(name).alias(name) for name in ("on_time", "late", "late_before"))
-        tally = batch.carry("tally", new.union(earlier).groupBy(self._group).agg(*sums))
-        after_earlier = self._last_closed(batch.start, "late_before") + 1
-        return tally.withColumns(
-            {
-                "first_pane": F.greatest(after_earlier, F.expr("if(on_time > 0, 0, 1)")),
-                "last_pane": self._last_closed(batch.end, "late"),
-            }
+        split = False if is_small else None
+        return with_pane_index(joined, self.pane_size, "coalesce(before, 0)", split)
+
+    def _tally(self, counts: DataFrame, batch: Batch) -> DataFrame:
+        """The groups whose panes from ``first_pane`` to ``last_pane`` close in this batch."""
+        tally = counts.groupBy(group_of(self._group)).agg(
+            F.expr("sum(if(pane_index = 0, messages, 0)) AS on_time"),
+            F.expr("sum(if(pane_index > 0, messages, 0)) AS late"),
+            F.expr("sum(if(pane_index > 0 AND is_earlier, messages, 0)) AS late_before"),
         )
+        after_earlier = self._last_closed(batch.start, "late_before") + 1
+        panes = {
+            "first_pane": F.greatest(after_earlier, F.expr("if(on_time > 0, 0, 1)")),
+            "last_pane": self._last_closed(batch.end, "late"),
+        }
+        return tally.withColumns(panes).where("first_pane <= last_pane")
 
     def _last_closed(self, clock: Column, late: str) -> Column:
         watermark, size = self.policy.watermark(clock), self.pane_size
         return (
-            F.when(watermark < F.col("window_end"), -1)
-            .when(watermark < self.policy.expiry(), F.expr(f"{late} div {size}"))
+            F.when(watermark < F.col("group.window_end"), -1)
+            .when(watermark < self.policy.expiry("group.window_end"), F.expr(f"{late} div {size}"))
             .otherwise(F.expr(f"({late} + {size - 1}) div {size}"))
         )
 
-    def _closing(self, tally: DataFrame) -> DataFrame:
-        """The tally's row for each closing ``pane_index``, with its ``count`` and ``total``."""
-        run_end = f"least(run + {_PANES_PER_RUN - 1}, last_pane)"
-        late_so_far = f"least(late, pane * {self.pane_size})"
-        count = f"if(pane = 0, on_time, {late_so_far} - (pane - 1) * {self.pane_size})"
-        return (
-            tally.where("first_pane <= last_pane")
-            .selectExpr("*", f"explode(sequence(first_pane, last_pane, {_PANES_PER_RUN})) AS run")
-            .repartition(*self._group, "run")
-            .selectExpr("*", f"explode(sequence(run, {run_end})) AS pane")
-            .selectExpr(
-                *tally.columns,
-                "CAST(pane AS INT) AS pane_index",
-                f"{count} AS count",
-                f"on_time + {late_so_far} AS total",
-            )
-        )
-
-    def _in_panes(
-        self, messages: DataFrame, tally: DataFrame, largest: int, earlier_late: str
-    ) -> DataFrame:
-        """Add each message's ``group`` and ``pane_index``, and the group's ``last_pane``."""
-        group = group_of(self._group)
-        progress = tally.select(group, "late_before", "last_pane")
-        messages = messages.select("*", group).join(progress, "group")
-        split = largest > settings.rows_per_task(tally.sparkSession)
-        return with_pane_index(messages, self.pane_size, earlier_late, split)
-
 
-def _largest_group(tally: DataFrame) -> int:
-    return tally.agg(F.expr("coalesce(max(on_time + late), 0)")).first()[0]
+def _closing(rows: DataFrame, tally: DataFrame) -> DataFrame:
+    """The rows of the panes that the tally closes, without their ``group``."""
+    in_range = rows.join(tally, "group").where("pane_index BETWEEN first_pane AND last_pane")
+    return in_range.select(rows.drop("group").columns)
 
 
 @dataclass(frozen=True)
-class CountPanes(_SizedPanes):
-    """Counts per pane: ``count`` is the pane alone, and ``total`` restates the window so far.
-
-    Only two numbers per open window are kept, and no message is shuffled.
-    """
-
-    def __call__(self, batch: Batch) -> DataFrame:
-        return describe_count_panes(self._closing(self._tally(batch)))
-
-
-@dataclass(frozen=True)
-class SamplePanes(_SizedPanes):
+class SamplePanes(_Panes):
     """A uniform sample of ``k`` of a window's messages so far, restated with each pane.
 
-    Gives one whole message per ``slot``, with ``n_seen``. Only ``k`` per open window are kept.
+    Gives one whole message per ``slot``, with ``n_seen``. A batch keeps only ``k`` per window.
     """
 
     k: int
     seed: int = DEFAULT_SEED
 
-    def __call__(self, batch: Batch) -> DataFrame | None:
-        tally = self._tally(batch)
-        largest = _largest_group(tally)
-        if not largest:
-            return None
-        new = self._admitted(batch).withColumn("priority", priority("message_id", self.seed))
-        # What was sampled before precedes every pane still to come, just as on-time messages do.
-        kept = self._unexpired(batch, "sample", new).withColumn("timing", F.lit(ON_TIME))
-        candidates = new.union(kept)
-        still_open = candidates.where(self.policy.expiry() > self.policy.watermark(batch.end))
-        batch.carry("sample", top_per_group(still_open, self._group, ["priority"], self.k))
-
-        candidates = self._in_panes(candidates, tally, largest, earlier_late="late_before")
+    def _parts(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("priority", priority("message_id", self.seed))
+
+    def _lasting(self, parts: DataFrame, batch: Batch) -> DataFrame:
+        still_open = parts.where(self.policy.expiry() > self.policy.watermark(batch.end))
+        return top_per_group(still_open, self._group, ["priority"], self.k).drop("rank")
+
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+        """For each closing pane, the first ``k`` by priority of the messages up to that pane."""
         if largest > _UNTHINNED_MESSAGES:
             large = tally.where(f"on_time + late > {_UNTHINNED_MESSAGES}")
-            candidates = self._thinned(materialize(candidates), large.select(group_of(self._group)))
-        return self._picks(candidates, tally, batch.messages.drop(self.key).columns)
-
-    def _picks(self, candidates: DataFrame, tally: DataFrame, fields: list[str]) -> DataFrame:
-        """For each closing pane, the first ``k`` by priority of the candidates up to that pane."""
+            parts = self._thinned(parts, large.select("group"))
+        fields = parts.drop("group", *self._group, "priority", "pane_index").columns
         entries = F.collect_list(F.struct("priority", "pane_index", *fields))
-        ranked = candidates.groupBy("group").agg(F.sort_array(entries).alias("ranked"))
+        needed = parts.join(tally, "group", "semi")
+        ranked = needed.groupBy("group").agg(F.sort_array(entries).alias("ranked"))
         sample = f"slice(filter(ranked, each -> each.pane_index <= pane_index), 1, {self.k})"
         return (
-            self._closing(tally.select("*", group_of(self._group)).join(ranked, "group"))
-            .selectExpr(*self._group, "pane_index", "total", f"posexplode({sample}) AS (at, pick)")
+            closing_panes(tally.join(ranked, "group"), ["group"], self.pane_size)
+            .selectExpr("group", "pane_index", "total", f"posexplode({sample}) AS (at, pick)")
             .selectExpr(
-                *self._group,
+                "group.*",
                 "pane_index",
                 "at + 1 AS slot",
                 "total AS n_seen",
@@ -217,29 +203,20 @@ class SamplePanes(_SizedPanes):
 
 
 @dataclass(frozen=True)
-class HeldPanes(_SizedPanes):
-    """Any aggregate of each pane's own messages, which are kept only until the pane closes.
+class HeldPanes(_Panes):
+    """An aggregate that needs all of a pane's own messages at once, such as a spatial search.
 
     ``aggregate`` gets the messages of all closing panes and the columns that tell the panes apart.
     """
 
     aggregate: Callable[[DataFrame, list[str]], DataFrame]
 
-    def __call__(self, batch: Batch) -> DataFrame | None:
-        tally = self._tally(batch)
-        largest = _largest_group(tally)
-        if not largest:
-            return None
-        new = self._admitted(batch).withColumn("closes", F.lit(False))
-        waiting = batch.carried("messages", new).where("NOT closes")
-        in_closed_panes = f"late_before - late_before % {self.pane_size}"
-        messages = self._in_panes(new.union(waiting), tally, largest, in_closed_panes)
-        messages = messages.withColumn("closes", F.expr("pane_index <= last_pane"))
-        stored = batch.carry("messages", messages.select(*new.columns, "pane_index"))
-        closing = stored.where("closes")
-        if closing.isEmpty():
-            return None
-        return self.aggregate(closing.drop("timing", "closes"), [*self._group, "pane_index"])
+    def _lasting(self, parts: DataFrame, batch: Batch) -> DataFrame:
+        is_open = F.col("window_end") > self.policy.watermark(batch.end)
+        return parts.where(is_open | (F.col("pane_index") > 0))
+
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+        return self.aggregate(materialize(_closing(parts, tally)), [*self._group, "pane_index"])
 
 
 def closest_messages(messages: DataFrame, pane: list[str]) -> DataFrame:
@@ -251,52 +228,29 @@ def closest_messages(messages: DataFrame, pane: list[str]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class GatheredCountPanes(_Panes):
-    """Counts per pane, where a late message opens a pane that gathers for ``gather_seconds``.
+class SummaryPanes(_Panes):
+    """A caller's mergeable aggregate per pane. Only its summaries outlast a batch.
 
-    The time is the stream's clock, so a replay gives the same panes as the live run.
+    ``row_function`` first gets the messages with their window and event time, and must pass on the
+    key, the window and ``pane_index``. An ``accumulating`` pane covers the earlier ones too.
     """
 
-    gather_seconds: int
-
-    def __call__(self, batch: Batch) -> DataFrame:
-        opened_at = F.when(F.col("timing") == LATE, to_micros(batch.arrival)).alias("opened_at")
-        arrivals = self._admitted(batch).groupBy(*self._group, opened_at).count()
-        panes = batch.carry(
-            "panes",
-            self._gathered(arrivals.union(self._unexpired(batch, "panes", arrivals)))
-            .groupBy(*self._group, "pane_index")
-            .agg(F.min("opened_at").alias("opened_at"), F.sum("count").alias("count")),
-        )
-        watermark = self.policy.watermark
-        time_is_up = watermark(from_micros("opened_at") + seconds(self.gather_seconds))
-        closes = F.when(F.col("pane_index") == 0, F.col("window_end")).otherwise(
-            F.least(time_is_up, self.policy.expiry())
-        )
-        closing = panes.where((watermark(batch.start) < closes) & (closes <= watermark(batch.end)))
-        return describe_count_panes(closing)
-
-    def _gathered(self, arrivals: DataFrame) -> DataFrame:
-        """Number the panes of each group's late instants, among which are its earlier panes.
-
-        Where a pane begins depends on where the one before began, which no window function can
-        say. So the counts per instant are scanned in order, in constant memory. However hot a group
-        is, it has at most one such row per tick of the broker's clock during the batch.
-        """
-        gather_micros = self.gather_seconds * MICROS_PER_SECOND
-
-        def number_panes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, closes_at = 0, 0
-            for rows in batches:
-                indexes = []
-                for place, time in zip(rows["place"].to_pylist(), rows["opened_at"].to_pylist()):
-                    if place == 1:
-                        index = 0
-                    if time is not None and (index == 0 or time >= closes_at):
-                        index, closes_at = index + 1, time + gather_micros
-                    indexes.append(index)
-                yield rows.append_column("pane_index", pa.array(indexes, pa.int32()))
-
-        place = F.row_number().over(Window.partitionBy(self._group).orderBy("opened_at"))
-        placed = arrivals.withColumn("place", place).sortWithinPartitions(*self._group, "opened_at")
-        return placed.mapInArrow(number_panes, placed.withColumn("pane_index", F.lit(0)).schema)
+    aggregate: MergeableAggregate
+    row_function: Callable[[DataFrame], DataFrame]
+    accumulating: bool
+
+    def _parts(self, messages: DataFrame) -> DataFrame:
+        return self.aggregate.summaries(self.row_function(messages), [*self._group, "pane_index"])
+
+    def _lasting(self, parts: DataFrame, batch: Batch) -> DataFrame:
+        return parts
+
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+        pane = [*self._group, "pane_index"]
+        if self.accumulating:
+            needed = parts.join(tally, "group", "semi").drop("group")
+            totals = self.aggregate.running(needed, self._group, "pane_index")
+            closing = _closing(totals.select("*", group_of(self._group)), tally)
+        else:
+            closing = self.aggregate.merged(_closing(parts, tally), pane)
+        return closing.select(*pane, *self.aggregate.finish)

@@ -2,72 +2,34 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from blotter import schemas, settings
+from blotter import schemas
 from blotter.operators.skew import in_even_ranges
-from blotter.sources.tables import decode_tasks, read_table
-from blotter.storage import SharedPath
+from blotter.sources.feeds import Pieces
+from blotter.sources.sinks import AppendTable
+from blotter.sources.tables import read_table
 from blotter.streaming.job import JobConfig, StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 JobMaker = Callable[[SparkSession, JobConfig], Job]
 
-_FILE_BYTES = 128 * 2**20
-
 
 def replay(make_job: JobMaker[Job], spark: SparkSession, config: JobConfig) -> Job:
     """Stream the Parquet log at ``config.source`` through a job, close it, and return it.
 
-    A log's files are in no order, but order within a micro-batch is free. So a log that fits one
-    micro-batch is read where it lies, and a larger one is first cut into slices of publish time,
-    which are then released one by one. A replay that was stopped goes on where it was.
+    A log's files are in no order, so it is first written to the checkpoint as an ordered feed. One
+    query then takes that a piece at a time. A replay that was stopped goes on where it was.
     """
-    few_tasks = decode_tasks(spark, config.source)
-    config = replace(config, decode_tasks=config.decode_tasks or few_tasks)
-    # Spark never coalesces state partitions, and on a small log each costs more than its rows.
-    sizing = {"spark.sql.shuffle.partitions": str(few_tasks)} if few_tasks else {}
-    with settings.overridden(spark, sizing):
-        waiting = SharedPath(spark, f"{config.checkpoint}/replay/waiting")
-        if not waiting.exists():
-            _cut_if_large(config.source, waiting)
-        if waiting.exists():
-            job = _release_in_turn(make_job, config, waiting)
-        else:
-            job = make_job(spark, config)
-            if not job.is_closed:
-                job.catch_up()
-        job.close()
-    return job
-
-
-def _release_in_turn(make_job: JobMaker[Job], config: JobConfig, waiting: SharedPath) -> Job:
-    released = waiting.parent / "released"
-    config = replace(config, source=released.path, source_options={"recursiveFileLookup": "true"})
-    job = make_job(waiting.spark, config)
-    if released.exists() and not job.is_closed:
-        job.catch_up()
-    for name in waiting.names():
-        (waiting / name).move_to(released / name)
-        job.catch_up()
+    pieces = Pieces.for_table(spark, config.source)
+    log = read_table(spark, config.source, schemas.MESSAGES)
+    feed = AppendTable(spark, f"{config.checkpoint}/feed", schemas.MESSAGES, ordered=True)
+    feed.append(in_even_ranges(log, ["publish_time", "message_id"], pieces.files), "log")
+    options = {**pieces.source_options, **config.source_options}
+    job = make_job(spark, replace(config, source=feed.folder.path, source_options=options))
+    job.finish()
     return job
-
-
-def _cut_if_large(log: str, folder: SharedPath) -> None:
-    """Write the log as folders of about equal size whose names sort in stream order."""
-    log_bytes = SharedPath(folder.spark, log).size()
-    slices = math.ceil(log_bytes / settings.replay_slice_bytes(folder.spark))
-    if slices <= 1:
-        return
-    files_per_slice = math.ceil(log_bytes / slices / _FILE_BYTES)
-    messages = read_table(folder.spark, log, schemas.MESSAGES)
-    ranges = in_even_ranges(messages, ["publish_time", "message_id"], slices * files_per_slice)
-    number = F.expr(f"format_string('%09d', spark_partition_id() div {files_per_slice})")
-    with folder.staged() as draft:
-        ranges.withColumn("slice", number).write.partitionBy("slice").parquet(draft.path)

@@ -9,73 +9,98 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import group_of, is_filled
 from blotter.functions.hashing import DEFAULT_SEED
-from blotter.functions.times import day_of, period_number, to_micros
+from blotter.functions.times import MICROS_PER_SECOND, day_of, to_micros, to_millis
 from blotter.operators.counts import count_by
-from blotter.operators.lateness import LatePolicy, published_within
+from blotter.operators.lateness import LatePolicy
 from blotter.operators.records import latest_versions
 from blotter.operators.sampling import sample_per_group
 from blotter.operators.sketches import frequent_values
+from blotter.operators.skew import attach
 from blotter.operators.spatial.closest_pair import closest_pair
 from blotter.operators.spatial.proximity import nearby_pairs
 from blotter.operators.windows import WINDOW
 from blotter.schemas import UNRESOLVED
-from blotter.sources.sinks import KeyedTable
+from blotter.sources.sinks import AppendTable, KeyedTable
 from blotter.storage import materialize
 from blotter.streaming.history import History
-from blotter.streaming.stepped import Batch
+from blotter.streaming.message_job import Batch
 
 
 @dataclass(frozen=True)
 class RunningSample:
     """The ``k`` messages of lowest priority per key so far, by ``slot``, with ``n_seen``.
 
-    Copies count towards ``n_seen`` but take one slot.
+    Copies count towards ``n_seen`` but take one slot. Each batch is merged with the ``published``
+    sample, so there is no other state.
     """
 
     key: str
     k: int
+    published: KeyedTable
     seed: int = DEFAULT_SEED
 
     def __call__(self, batch: Batch) -> DataFrame:
-        new = batch.messages.withColumn("n_seen", F.expr("1L"))
-        earlier = batch.carried("sample", new.withColumn("slot", F.lit(1)))
+        messages = batch.rows.drop("publish_time")
+        new = messages.withColumn("n_seen", F.expr("1L"))
+        earlier = self.published.read(before=batch.number + 1)
         # Each of a key's slots repeats its count, so only the first brings it along.
         earlier = earlier.withColumn("n_seen", F.expr("if(slot = 1, n_seen, 0)")).drop("slot")
-        by_message = new.union(earlier).groupBy(batch.messages.columns)
+        by_message = new.unionByName(earlier).groupBy(messages.columns)
         candidates = by_message.agg(F.sum("n_seen").alias("deliveries"))
-        sample = sample_per_group(
+        return sample_per_group(
             candidates, [self.key], self.k, "message_id", self.seed, seen=F.sum("deliveries")
         )
-        return batch.carry("sample", sample)
 
 
 @dataclass(frozen=True)
 class FrequentValues:
-    """One row that lists the values of a column with at least ``min_share`` of the stream.
+    """One row with a summary of a column's values, merged from each batch and the ``published`` one.
 
-    ``frequent`` holds each with an ``estimate`` that is short by less than ``total / counters``.
-    Only that many counters are kept, and null and empty values are ignored.
+    ``frequent`` holds at most ``counters`` values, each with an ``estimate`` that is short by less
+    than ``total / counters``. Null and empty values are ignored.
     """
 
     column: str
     counters: int
-    min_share: float
+    published: KeyedTable
 
     def __call__(self, batch: Batch) -> DataFrame:
-        messages = batch.messages.where(is_filled(self.column))
-        counts, size = count_by(messages, self.column), count_by(messages)
-        counts = counts.union(batch.carried("counters", counts))
-        size = size.union(batch.carried("total", size)).agg(F.sum("count").alias("count"))
-        summary = batch.carry("counters", frequent_values(counts, self.column, self.counters))
-        total = batch.carry("total", size).first()["count"]
+        messages = batch.rows.where(is_filled(self.column))
+        earlier = self.published.read(before=batch.number + 1)
+        counts = count_by(messages, self.column).union(earlier.select(F.inline("frequent")))
+        total = count_by(messages).union(earlier.select("total")).agg(F.sum("count"))
         entry = F.struct(self.column, F.col("count").alias("estimate"))
-        return summary.where(F.col("count") >= self.min_share * total).agg(
-            F.lit(self.column).alias("column"),
-            F.lit(total).cast("long").alias("total"),
-            F.sort_array(F.collect_list(entry)).alias("frequent"),
+        return (
+            frequent_values(counts, self.column, self.counters)
+            .agg(F.sort_array(F.collect_list(entry)).alias("frequent"))
+            .withColumns({"column": F.lit(self.column), "total": total.scalar()})
         )
 
 
+def _behind_the_clock(batch: Batch, messages: DataFrame) -> DataFrame:
+    """The only messages that an earlier batch can have had a copy or a later version of."""
+    return messages.where(to_millis("publish_time") <= batch.start_micros // 1000)
+
+
+@dataclass(frozen=True)
+class NotYetArchived:
+    """Each message once, with its ``event_date``, unless the ``archive`` has it from any time."""
+
+    archive: AppendTable
+
+    def __call__(self, batch: Batch) -> DataFrame:
+        dated = batch.rows.withColumn("event_date", day_of("event_time"))
+        new, suspects = dated.distinct(), _behind_the_clock(batch, dated)
+        dates, earliest, latest = suspects.selectExpr(
+            "collect_set(event_date)", "string(min(publish_time))", "string(max(publish_time))"
+        ).first()
+        if dates:
+            sent = f"publish_time BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{latest}'"
+            known = self.archive.read().where(F.col("event_date").isin(dates)).where(sent)
+            new = new.join(known, "message_id", "anti")
+        return new.hint("rebalance", "event_date")
+
+
 @dataclass(frozen=True)
 class LatestVersions:
     """Each incident's last message in the batch, unless ``current`` already has a later one."""
@@ -83,9 +108,8 @@ class LatestVersions:
     current: KeyedTable
 
     def __call__(self, batch: Batch) -> DataFrame:
-        latest = latest_versions(batch.messages)
-        # Only a message from before the clock can be stale, so the table is rarely read for this.
-        suspects = batch.messages.where(F.col("publish_time") <= batch.start)
+        latest = latest_versions(batch.rows)
+        suspects = _behind_the_clock(batch, batch.rows)
         if batch.number == 0 or suspects.isEmpty():
             return latest
         known = self.current.read(matching=suspects).alias("known")
@@ -108,8 +132,8 @@ class RevisedCounts:
     versions: KeyedTable
 
     def __call__(self, batch: Batch) -> DataFrame:
-        replaced = materialize(self.versions.read(matching=batch.messages, before=batch.number))
-        current = materialize(latest_versions(batch.messages.unionByName(replaced)))
+        replaced = materialize(self.versions.read(matching=batch.rows, before=batch.number))
+        current = materialize(latest_versions(batch.rows.unionByName(replaced)))
         self.versions.upsert(current, batch.number)
         signed = current.withColumn("sign", F.lit(1)).unionByName(
             replaced.withColumn("sign", F.lit(-1))
@@ -138,10 +162,12 @@ class RestatedClosestPair:
 
     def __call__(self, batch: Batch) -> DataFrame:
         group = [self.key, *WINDOW]
-        admitted = self.policy.admit(batch.messages, self.policy.watermark(batch.arrival))
-        new = admitted.select(group_of(group), "event_time", "message_id", "pdid", "point")
+        admitted = self.policy.admit(batch.rows, self.policy.watermark(batch.arrival))
+        slot = to_micros("window_end").alias("slot_micros")
+        new = admitted.select(group_of(group), slot, "message_id", "pdid", "point")
+        touched = new.select("group").distinct()
+        earlier = attach(self.history.before(batch, new, new), touched, "group", "semi")
         self.history.add(batch, new)
-        earlier = self.history.before(batch, new, matching=new.select("group"))
         messages = new.union(earlier).select("group.*", "message_id", "pdid", "point")
         incident = F.expr("coalesce(string(pdid), concat('message ', message_id))")
         pairs = closest_pair(messages, group, "message_id", differing=incident)
@@ -154,17 +180,13 @@ class ProximityAlerts:
 
     km: float
     gap_seconds: int
-    max_delay_seconds: int
     history: History
 
     def __call__(self, batch: Batch) -> DataFrame:
-        new = (
-            published_within(batch.messages, self.max_delay_seconds)
-            .withColumn("t", to_micros("event_time"))
-            .withColumn("period", period_number("t", self.gap_seconds))
-            .select("period", "message_id", "pdid", "event_time", "point")
-        )
+        time, gap = to_micros("event_time"), self.gap_seconds * MICROS_PER_SECOND
+        slot = (time - F.pmod(time, F.lit(gap))).alias("slot_micros")
+        new = batch.rows.select(slot, "message_id", "pdid", "event_time", "point")
+        around = f"explode(sequence(slot_micros - {gap}, slot_micros + {gap}, {gap}L)) AS slot_micros"
+        earlier = self.history.before(batch, new, new.selectExpr(around))
         self.history.add(batch, new)
-        around = new.selectExpr("explode(sequence(period - 1, period + 1)) AS period")
-        earlier = self.history.before(batch, new, matching=around)
         return nearby_pairs(new, self.km, self.gap_seconds, "pdid", "message_id", earlier=earlier)

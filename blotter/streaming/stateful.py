@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from blotter import settings
-from blotter.storage import SharedPath, scratch_scope
+from blotter.storage import scratch_scope
 from blotter.streaming.job import JobConfig, StreamJob, Table
 
 # The batch number under which closing a job writes; Spark's own count from 0.
@@ -26,6 +26,7 @@ class StatefulJob(StreamJob):
         emits_on_watermark: Whether results follow from the watermark moving, in which case
             catching up ends with one more batch without data.
         query_settings: Session settings for this query alone.
+        timer_seconds: For a plan with timers in real time: how long they run. Finishing waits for them.
     """
 
     def __init__(
@@ -38,30 +39,43 @@ class StatefulJob(StreamJob):
         leftovers: Callable[[DataFrame], DataFrame] | None = None,
         emits_on_watermark: bool = False,
         query_settings: Mapping[str, str] | None = None,
+        timer_seconds: float | None = None,
     ):
         if config.quarantine or config.log_decoded:
             raise ValueError("this job sees only its results: it has no quarantine or input log")
-        super().__init__(spark, config)
+        super().__init__(spark, config, query_settings or {})
         self.table = table
         self._plan = plan
         self._output_mode = output_mode
         self._leftovers = leftovers
         self._emits_on_watermark = emits_on_watermark
-        self._query_settings = query_settings or {}
+        self._timer_seconds = timer_seconds
 
-    def start(self, **trigger) -> StreamingQuery:
-        with settings.overridden(self.spark, self._query_settings):
-            return super().start(**trigger)
-
-    def catch_up(self) -> None:
-        idle = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self._emits_on_watermark)}
-        with settings.overridden(self.spark, idle):
-            query = self.start(availableNow=True)
-        query.awaitTermination()
+    def finish(self) -> None:
+        if self._timer_seconds is not None and not self.is_closed:
+            self._run_out_timers()
+        super().finish()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @property
+    def _emits_when_idle(self) -> bool:
+        return self._emits_on_watermark
+
+    def _run_out_timers(self) -> None:
+        """Take what has arrived, and go on until a batch has begun after the last timer's time."""
+        query, due = self.start(availableNow=True), None
+        try:
+            while not query.awaitTermination(0.1):
+                if (progress := query.lastProgress) and not progress.numInputRows:
+                    began = datetime.fromisoformat(progress.timestamp)
+                    due = due or began + timedelta(seconds=self._timer_seconds)
+                    if began > due:
+                        return
+        finally:
+            query.stop()
+
     def _write_stream(self, feed: DataFrame) -> DataStreamWriter:
         results = self._plan(feed).select(self.table.schema.names)
         return results.writeStream.outputMode(self._output_mode).foreachBatch(self._write)
@@ -72,8 +86,6 @@ class StatefulJob(StreamJob):
                 # The table has this batch, but the state only advances if it is computed.
                 rows.write.format("noop").mode("append").save()
 
-    def _flush(self) -> None:
-        if self._leftovers and SharedPath(self.spark, f"{self._query_checkpoint}/commits").names():
-            with settings.overridden(self.spark, self._query_settings):
-                state = self.spark.read.format("statestore").load(self._query_checkpoint)
-                self._write(self._leftovers(state).select(self.table.schema.names), _CLOSING)
+    def _flush(self, last_batch: int) -> None:
+        if self._leftovers:
+            self._write(self._leftovers(self._read_state()).select(self.table.schema.names), _CLOSING)

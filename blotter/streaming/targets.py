@@ -69,7 +69,7 @@ PANE_PAIRS = _columns(
 
 WINDOW_COUNTS = _columns(*_GROUP, count=LONG)
 RUNNING_COUNTS = _columns(*WINDOW_COUNTS, updated_at=TIME)
-TIMED_CORRECTIONS = _columns(*WINDOW_COUNTS, opened_at=TIME, emitted_at=TIME)
+TIMED_COUNTS = _columns(*_GROUP, pane_index=INT, count=LONG, opened_at=TIME, emitted_at=TIME)
 SPIKES = _columns(*WINDOW_COUNTS, expected=DOUBLE)
 WINDOW_PAIRS = _columns(*_GROUP, messages=LONG, first_id=LONG, second_id=LONG, min_distance=DOUBLE)
 

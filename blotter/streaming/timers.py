@@ -1,89 +1,122 @@
-"""Corrections that are due after a span of real time, whether or not the feed moves."""
+"""Counts whose panes fall due in real time, whether or not the feed moves."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.functions.times import from_micros, from_zoned, seconds, to_micros
-from blotter.operators.lateness import LATE, LatePolicy
+from blotter.functions.shipping import ship_with_tasks
+from blotter.functions.times import from_micros, from_zoned, seconds, to_millis
+from blotter.operators.lateness import LatePolicy
 from blotter.operators.skew import combine_copies
 from blotter.sources.messages import Decoder
+from blotter.streaming.watermarks import AHEAD_MICROS, Clock
 
-# Windows share a state entry and a timer by hash, which spares a Python call for each of them. An
-# entry lists only the windows whose correction is pending.
-DEFAULT_SHARDS = 128
+ship_with_tasks(__name__)
 
-_PENDING = {"key": "string", "start_micros": "long", "count": "long", "opened_millis": "long"}
+_STATE = "on_time long, first_seen long, closes_at long, late long, opened long, corrections int"
+_PANE = {"key": "string", "closes": "long", "pane_index": "int", "count": "long", "opened": "long"}
 
 
-def timed_corrections(
+@dataclass
+class _Window:
+    """One key and window's pending counts. The times are real ones, in milliseconds."""
+
+    on_time: int
+    first_seen: int
+    closes_at: int
+    late: int = 0
+    opened: int = 0
+    corrections: int = 0
+
+
+def timed_counts(
     feed: DataFrame,
     key: str,
     policy: LatePolicy,
     wait_seconds: float,
     time_attribute: str = "timestamp",
-    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
-    """The ``count`` of a window's pending late messages, ``wait_seconds`` after the first of them.
+    """Each window's on-time ``count`` as pane 0, and its late messages as numbered corrections.
 
-    ``opened_at`` and ``emitted_at`` are the real times at which the wait began and ended.
+    Pane 0 comes when the watermark passes the window's end or, on an idle feed, when it would have.
+    A correction comes ``wait_seconds`` after its first message. ``opened_at`` and ``emitted_at``
+    are the real times at which a pane began and ended. Every key and window has its own timer.
     """
-    columns, wait_millis = list(_PENDING), round(wait_seconds * 1000)
-
-    def hold(_, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        pending = []
-        if state.exists:
-            held = pd.DataFrame(dict(zip(columns, state.get)))
-            is_due = held["opened_millis"] + wait_millis <= now
-            yield held[is_due]
-            pending = [held[~is_due]]
-        for chunk in () if state.hasTimedOut else arrivals:
-            new = chunk.assign(count=chunk["copies"], opened_millis=now)[columns]
-            windows = pd.concat([*pending, new]).groupby(columns[:2], dropna=False, as_index=False)
-            pending = [windows.agg({"count": "sum", "opened_millis": "min"})]
-        if pending[0].empty:
-            state.remove()
-        else:
-            plain = pending[0].astype(object).where(pending[0].notna(), None)
-            state.update(tuple(plain[name].tolist() for name in columns))
-            state.setTimeoutDuration(int(plain["opened_millis"].min()) + wait_millis - now)
-
-    late = policy.admit(Decoder([key], time_attribute).decode(feed)).where(f"timing = '{LATE}'")
-    windows = late.select(F.col(key).alias("key"), to_micros("window_start").alias("start_micros"))
-    due = (
-        combine_copies(windows)
-        .withColumn("shard", F.pmod(F.xxhash64("key", "start_micros"), shards))
-        .groupBy("shard")
-        .applyInPandasWithState(
-            hold,
-            ", ".join(f"{name} {kind}" for name, kind in _PENDING.items()),
-            ", ".join(f"{name} array<{kind}>" for name, kind in _PENDING.items()),
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
-        )
+    admitted = policy.admit(Decoder([key], time_attribute).decode(feed))
+    sent = to_millis("publish_time")
+    arrivals = admitted.select(
+        F.col(key).alias("key"),
+        (to_millis("window_end") + 1000 * policy.delay_seconds).alias("closes"),
+        (sent - F.pmod(sent, 1000)).alias("sent"),
+    ).withColumn("sent", F.least("sent", "closes"))
+    windows = Clock(feed).govern(combine_copies(arrivals)).groupBy("key", "closes")
+    due = windows.applyInPandasWithState(
+        partial(_update, wait=round(1000 * wait_seconds), lateness=1000 * policy.lateness_seconds),
+        ", ".join(f"{name} {kind}" for name, kind in _PANE.items()),
+        _STATE,
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout,
     )
-    return _as_corrections(due, key, policy)
+    return _described(due, key, policy)
+
+
+def pending_counts(state: DataFrame, key: str, policy: LatePolicy) -> DataFrame:
+    """The panes that wait in the state of :func:`timed_counts`, as if due now."""
+    panes = "stack(2, 0, on_time, first_seen, corrections + 1, late, opened)"
+    windows = state.select("key.*", "value.groupState.*")
+    listed = windows.selectExpr("key", "closes", f"{panes} AS (pane_index, count, opened)")
+    return _described(listed.where("count > 0"), key, policy)
+
 
+def _update(
+    group: tuple, frames: Iterator[pd.DataFrame], state: GroupState, wait: int, lateness: int
+) -> Iterator[pd.DataFrame]:
+    now, closes = state.getCurrentProcessingTimeMs(), int(group[1])
+    clock = state.getCurrentWatermarkMs() - AHEAD_MICROS // 1000
+    window = _Window(*state.get) if state.exists else _Window(0, now, now + closes - clock)
+    window.closes_at = min(window.closes_at, now + closes - clock)
+    was_closed, panes = window.closes_at <= now, []
+    if window.late and window.opened + wait <= now:
+        panes.append((*group, window.corrections + 1, window.late, window.opened))
+        window.late, window.corrections = 0, window.corrections + 1
+    for frame in () if state.hasTimedOut else frames:
+        sent, copies = frame["sent"].to_numpy(), frame["copies"].to_numpy()
+        on_time = 0 if was_closed else int(copies[sent < closes].sum())
+        window.opened = window.opened if window.late else now
+        window.on_time += on_time
+        window.late += int(copies.sum()) - on_time if clock < closes + lateness else 0
+        window.closes_at = min(window.closes_at, now + closes - int(sent.max()))
+    if window.on_time and window.closes_at <= now:
+        panes.append((*group, 0, window.on_time, window.first_seen))
+        window.on_time = 0
 
-def pending_corrections(state: DataFrame, key: str, policy: LatePolicy) -> DataFrame:
-    """The corrections that wait in the state of :func:`timed_corrections`, as if due now."""
-    lists = state.select("value.groupState.*")
-    return _as_corrections(lists.select(F.inline(F.arrays_zip(*_PENDING))), key, policy)
+    # The watermark wakes no timer, so an open window looks at it again after each wait.
+    waits = [window.opened + wait - now] if window.late else []
+    waits += [min(window.closes_at - now, wait)] if window.on_time else []
+    if waits or clock < closes + lateness:
+        state.update(astuple(window))
+        state.setTimeoutDuration(max(1, min(waits, default=closes + lateness - clock)))
+    else:
+        state.remove()
+    if panes:
+        yield pd.DataFrame(panes, columns=list(_PANE))
 
 
-def _as_corrections(pending: DataFrame, key: str, policy: LatePolicy) -> DataFrame:
-    start = from_micros("start_micros")
-    return pending.select(
+def _described(panes: DataFrame, key: str, policy: LatePolicy) -> DataFrame:
+    end = policy.watermark(from_micros(F.col("closes") * 1000))
+    return panes.select(
         F.col("key").alias(key),
-        start.alias("window_start"),
-        (start + seconds(policy.window_seconds)).alias("window_end"),
+        (end - seconds(policy.window_seconds)).alias("window_start"),
+        end.alias("window_end"),
+        "pane_index",
         "count",
-        from_micros(F.col("opened_millis") * 1000).alias("opened_at"),
+        from_micros(F.col("opened") * 1000).alias("opened_at"),
         from_zoned(F.current_timestamp()).alias("emitted_at"),
     )

@@ -6,18 +6,24 @@ a column of its own, ``time``, that runs two thousand years ahead of the real ti
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.times import DAY, MICROS_PER_SECOND, from_micros, to_micros
+from blotter.storage import SharedPath
 
 _AHEAD_SECONDS = 2000 * 365 * DAY
-_AHEAD_MICROS = _AHEAD_SECONDS * MICROS_PER_SECOND
+AHEAD_MICROS = _AHEAD_SECONDS * MICROS_PER_SECOND
+
+# The clock, in microseconds, after the last message.
+END = 10**18
 
 
 def with_watermark(rows: DataFrame, source: str, delay_seconds: int) -> DataFrame:
     """Add ``time`` from the column ``source``, under a watermark that trails it."""
-    timed = rows.withColumn("time", F.timestamp_micros(to_micros(source) + _AHEAD_MICROS))
+    timed = rows.withColumn("time", F.timestamp_micros(to_micros(source) + AHEAD_MICROS))
     return timed.withWatermark("time", f"{delay_seconds} seconds")
 
 
@@ -33,6 +39,28 @@ def with_publish_watermark(rows: DataFrame, feed: DataFrame, delay_seconds: int)
     return events.unionByName(clock.select("time").where("time IS NULL"), allowMissingColumns=True)
 
 
+class Clock:
+    """The stream's clock: a watermark without delay on the publish times of the whole feed."""
+
+    def __init__(self, feed: DataFrame):
+        ticks = with_watermark(feed.select("publish_time"), "publish_time", 0)
+        self._no_rows = ticks.select("time").where("time IS NULL")
+
+    def govern(self, rows: DataFrame, until: Column | None = None) -> DataFrame:
+        """Put rows under the clock. Spark keeps each in play ``until`` a time, or else for ever."""
+        micros = F.lit(None).cast("long") if until is None else to_micros(until)
+        timed = rows.withColumn("time", F.timestamp_micros(micros + AHEAD_MICROS))
+        return self._no_rows.unionByName(timed, allowMissingColumns=True)
+
+
+def clock_after(commits: SharedPath, batch_number: int) -> int:
+    """The :class:`Clock` in microseconds, from Spark's log of a query's finished batches."""
+    if batch_number < 0:
+        return -AHEAD_MICROS
+    commit = json.loads((commits / str(batch_number)).read_text().splitlines()[1])
+    return 1000 * commit["nextBatchWatermarkMs"] - AHEAD_MICROS
+
+
 def window(window_seconds: int, slide_seconds: int | None = None) -> Column:
     """Windows over ``time`` that are aligned to the real epoch."""
     slide = slide_seconds or window_seconds
@@ -42,5 +70,5 @@ def window(window_seconds: int, slide_seconds: int | None = None) -> Column:
 
 def with_bounds(results: DataFrame) -> DataFrame:
     """Add the real ``window_start`` and ``window_end`` of results grouped by :func:`window`."""
-    start, end = (F.unix_micros(f"window.{bound}") - _AHEAD_MICROS for bound in ("start", "end"))
+    start, end = (F.unix_micros(f"window.{bound}") - AHEAD_MICROS for bound in ("start", "end"))
     return results.withColumns({"window_start": from_micros(start), "window_end": from_micros(end)})

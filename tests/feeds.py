@@ -56,7 +56,7 @@ class Feed:
 
     def config(self, **options) -> JobConfig:
         paths = {name: str(self._folder / name) for name in ("target", "checkpoint")}
-        return JobConfig(str(self._folder / "feed"), **{**paths, **options})
+        return JobConfig(str(self._folder / "feed"), **{"state_partitions": 2, **paths, **options})
 
     def publish(self, *messages: dict) -> None:
         name = f"{next(self._numbers)}.parquet"

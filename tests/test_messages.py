@@ -32,7 +32,7 @@ def test_only_one_standard_json_object_is_readable(spark):
         *(None, "", "null", "17", '"text"', "[]", "[{}]", "{", '{"a": "cut'),
         *("{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": +1}', '{"a": .5}'),
         *('{"a": "tab\t"}', '{"a": "\\q"}', "{} x", "{}{}", "{},{}", "{}]", '{},{"_end":""}]'),
-        *("{} // note", "﻿{}"),
+        *('],"items":[{"pdid":6}', '{"pdid":6}],"items":[{}', "{} // note", "﻿{}"),
     ]
     reasons = [reason for (reason,) in inspect(spark, readable + unreadable, "reason")]
     assert reasons == [None] * len(readable) + ["bad_payload"] * len(unreadable)

@@ -170,10 +170,32 @@ def test_loads_can_be_repeated_and_resumed(spark, tmp_path):
     week = 7 * 86400
     log = [(None, at(0), at(published)) for published in (0, 1, week, 3 * week)]
     messages = frame(spark, log, "key string, event_time timestamp_ntz, publish_time timestamp_ntz")
-    DailyTotals(spark, str(tmp_path), "key").merge_weeks(messages.limit(3))
+    DailyTotals(spark, str(tmp_path), "key").merge_weeks(messages.limit(3), ended=True)
 
     totals = DailyTotals(spark, str(tmp_path), "key")
     totals.merge(totals.table.read().select("key", "event_date", "count"), date(2024, 1, 8))
-    totals.merge_weeks(messages)
-    totals.merge_weeks(messages)
+    totals.merge_weeks(messages, ended=True)
+    totals.merge_weeks(messages, ended=True)
     assert rows_of(totals.table.read()) == [(None, date(2024, 1, 1), 4, 2, 2, date(2024, 1, 22))]
+
+
+def test_a_week_that_is_still_open_is_not_marked_as_loaded(spark, tmp_path):
+    sent = [("a", at(0), at(day * 86400)) for day in range(20)]
+    totals = DailyTotals(spark, str(tmp_path), "key")
+    for days, ended, counted in ((10, False, 7), (20, False, 14), (20, True, 20)):
+        log = frame(spark, sent[:days], "key string, event_time timestamp_ntz, publish_time timestamp_ntz")
+        totals.merge_weeks(log, ended)
+        assert totals.table.read().first()["count"] == counted
+
+
+def test_a_mergeable_aggregate_keeps_large_integers_exact_and_runs_over_steps(spark):
+    def add_up(rows, keys):
+        return rows.groupby(keys, dropna=False, as_index=False)[["n"]].sum()
+
+    total, keys = MergeableAggregate("n long", add_up, add_up, ["n"]), [2**53, 2**53 + 1, None]
+    values = [(key, step, 2**53 + 1) for key in keys for step in range(11) for _ in range(2)]
+    rows = frame(spark, values, "key long, step int, n long")
+    assert_same_rows(total.over(rows, ["key"]), [(key, 22 * (2**53 + 1)) for key in keys])
+    with settings.overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        so_far = total.running(total.summaries(rows, ["key", "step"]), ["key"], "step")
+        assert_same_rows(so_far, [(key, step, 2 * (step + 1) * n) for key, step, n in values[::2]])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from blotter import settings
 from blotter.sources.sinks import AppendTable, KeyedTable, SchemaMismatch
 from blotter.storage import SharedPath, materialize, scratch_path, scratch_scope
 from tests.comparing import assert_same_rows
@@ -82,7 +83,7 @@ def test_a_catalog_table_is_created_and_appended_to(spark, rows, partition_by):
 
 
 def test_upserts_replace_by_key_and_fold_into_snapshots(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MIN_CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_CHANGE_PARTS", 2)
     KeyedTable(spark, str(tmp_path), SCHEMA(COLUMNS), ["name"]).upsert(rows(("kept", 0)), 0)
     table = KeyedTable(spark, str(tmp_path), SCHEMA(COLUMNS), ["name"])
     expected = {"kept": 0}
@@ -93,10 +94,22 @@ def test_upserts_replace_by_key_and_fold_into_snapshots(spark, rows, tmp_path, m
         expected[name] = version
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(matching=rows((None, 0), ("z", 0))), [(None, 7)])
-    assert (tmp_path / "000000000000-changes").exists(), "it belongs to another run"
+    assert (tmp_path / "000000000000-snapshot").exists(), "it belongs to another run"
     assert not (tmp_path / "000000000001-changes").exists()
 
 
+def test_small_changes_to_a_large_table_are_merged_with_each_other(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_CHANGE_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA(COLUMNS), ["name"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS name", "0L AS amount"), 0)
+    for version in range(1, 11):
+        table.upsert(rows((str(version % 4), version)), version)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert len(list(tmp_path.glob("0*"))) <= 6 and len(list(tmp_path.glob("*-snapshot"))) == 1
+    found = table.read(matching=rows(("1", 0), ("2", 0), ("3", 0), ("77", 0)))
+    assert_same_rows(found, [("1", 9), ("2", 10), ("3", 7), ("77", 0)])
+
+
 def test_a_keyed_table_refuses_a_second_job(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA(COLUMNS), ["name"])
     assert table.read().isEmpty()
@@ -105,11 +118,12 @@ def test_a_keyed_table_refuses_a_second_job(spark, rows, tmp_path):
         table.write_batch(rows(("a", 2)), "another job", 0)
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    path = scratch_path(spark, "test")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert path.startswith(shared)
-    assert path != scratch_path(spark, "test")
+def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
+    session = settings.session_with(spark, {"spark.checkpoint.dir": str(tmp_path)})
+    path = scratch_path(session, "test")
+    assert path.startswith(str(tmp_path))
+    assert path != scratch_path(session, "test")
+    assert not scratch_path(spark, "test").startswith(str(tmp_path))
 
 
 def test_a_scope_removes_only_what_was_stored_inside_it(spark, rows):

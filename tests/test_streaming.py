@@ -6,6 +6,7 @@ import hashlib
 import json
 import time
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,13 +15,15 @@ from pyspark.sql.types import StructType
 
 from blotter import schemas, settings
 from blotter.functions.times import DAY
+from blotter.sources.logs import JsonLog
 from blotter.sources.messages import Decoder
-from blotter.sources.sinks import AppendTable, SchemaMismatch, print_rows
+from blotter.sources.sinks import AppendTable, SchemaMismatch
 from blotter.streaming import aggregates, jobs
+from blotter.streaming.history import History
 from blotter.streaming.job import StreamJob
+from blotter.streaming.message_job import MessageJob, Output
 from blotter.streaming.panes import HeldPanes
 from blotter.streaming.replay import replay
-from blotter.streaming.stepped import Output, SteppedJob
 from tests.comparing import assert_same_rows, rows_of
 from tests.feeds import Feed, at, frame, message
 
@@ -109,9 +112,10 @@ def test_a_callers_own_aggregate_runs_on_each_pane(deliver):
 
     def make_job(spark, config):
         schema = StructType.fromDDL("window_start timestamp_ntz, pane_index int, highest long")
-        step = HeldPanes("pddistrict", jobs.TEN_SECONDS, 2, highest_pdid)
+        history = History(spark, f"{config.checkpoint}/history", 2 * DAY)
+        step = HeldPanes("pddistrict", jobs.TEN_SECONDS, 2, history, highest_pdid)
         output = Output(step, AppendTable(spark, config.target, schema), holds_back=True)
-        return SteppedJob(spark, config, Decoder(["pddistrict", "pdid"]), output)
+        return MessageJob(spark, config, Decoder(["pddistrict", "pdid"]), output)
 
     deliver(make_job, message(1, 1, 1), message(5, 1, 20), message(2, 1, 21), message(9, 1, 22))
     job = deliver(make_job, message(3, 1, 23), message(4, 1, 24))
@@ -126,9 +130,9 @@ def test_a_long_run_keeps_only_what_is_still_needed(spark, feed, tmp_path):
         feed.publish(message(10 + day, day * DAY, day * DAY), *far_ahead)
         job.catch_up()
     assert rows_of(job.read()) == [(1, 16, 0.0, 0.0)]
-    remembered = spark.read.parquet(f"{tmp_path}/checkpoint/history/*").select("message_id")
+    remembered = spark.read.parquet(f"{tmp_path}/checkpoint/history").select("message_id")
     assert_same_rows(remembered, [(1,), (13,), (16,)])
-    assert [folder.name for folder in (tmp_path / "checkpoint" / "carried").iterdir()] == ["2"]
+    assert len(list((tmp_path / "checkpoint" / "history").glob("period=*"))) == 2
 
 
 def test_unusable_messages_are_quarantined_unchanged_and_rows_can_be_logged(deliver, tmp_path):
@@ -140,8 +144,8 @@ def test_unusable_messages_are_quarantined_unchanged_and_rows_can_be_logged(deli
         *(message(n, 0, 20) for n in (3, 4, 5)),
         quarantine=str(tmp_path / "rejects"),
         max_rows_per_file=1,
-        log_decoded=lambda rows: decoded.extend(rows.collect()),
-        log_emitted=lambda rows: emitted.extend(rows.collect()),
+        log_decoded=lambda rows, _: decoded.extend(rows.collect()),
+        log_emitted=lambda rows, _: emitted.extend(rows.collect()),
     )
     quarantined = job.spark.read.parquet(str(tmp_path / "rejects")).sort("message_id").collect()
     assert [row.asDict() for row in quarantined] == [
@@ -151,7 +155,56 @@ def test_unusable_messages_are_quarantined_unchanged_and_rows_can_be_logged(deli
     assert sorted(row.message_id for row in decoded) == [3, 4, 5]
     assert sorted(emitted) == sorted(job.read().collect())
     assert len(job.read().inputFiles()) == 3
-    print_rows(job.read())
+
+
+def test_a_log_shows_each_batch_once_as_standard_json(spark, tmp_path, capsys):
+    log = JsonLog(spark, str(tmp_path / "log"), echo=5)
+    rows = frame(spark, [('é "x"\n', [(float("nan"),), (1.5,)])], "a string, b array<struct<c: double>>")
+    for _ in range(2):
+        log(rows, "batch")
+    (line,) = capsys.readouterr().out.splitlines()
+    assert json.loads(line) == {"a": 'é "x"\n', "b": [{}, {"c": 1.5}]}
+    assert rows_of(log.read()) == [(line,)]
+
+
+def test_a_message_lost_only_by_its_order_is_quarantined(deliver):
+    deliver(jobs.district_counts_10s, message(1, 3 * DAY, 3 * DAY))
+    job = deliver(jobs.district_counts_10s, message(2, 0, 1), message(3, 0, 2 * DAY))
+    assert first_window(job) == []
+    (kept,) = job.quarantine.read().collect()
+    assert kept.asDict() == {**message(2, 0, 1), "reason": "out_of_order"}
+
+
+@pytest.mark.parametrize("make_job", [jobs.message_archive, jobs.district_sample_60s])
+def test_a_copy_counts_once_though_it_comes_hours_later(deliver, make_job):
+    deliver(make_job, message(1, 0, 1), message(2, 0, 2), tick(DAY / 2))
+    job = deliver(make_job, message(1, 0, 1))
+    job.close()
+    assert_same_rows(job.read().select("message_id"), [(1,), (2,)])
+
+
+def test_a_batch_writes_only_the_state_that_it_touches_and_old_state_goes(spark, feed):
+    def run(*messages) -> tuple[int, int]:
+        feed.publish(*messages)
+        query = jobs.district_counts_60s(spark, feed.config()).start(availableNow=True)
+        query.awaitTermination()
+        states = [batch.stateOperators[0] for batch in query.recentProgress]
+        return sum(state.numRowsUpdated for state in states), states[-1].numRowsTotal
+
+    assert run(*(message(n, 0, 100, pddistrict=str(n)) for n in range(50)))[1] == 50
+    assert run(message(50, 0, 101, pddistrict="7")) == (1, 50)
+    assert run(tick(9 * DAY))[1] == 0
+
+
+@pytest.mark.parametrize("accumulating, points", [(True, [1, 3, 4]), (False, [1, 2, 1])])
+def test_a_mergeable_aggregate_keeps_only_summaries(spark, deliver, tmp_path, accumulating, points):
+    make_job = partial(jobs.custom_aggregate, pane_size=2, accumulating=accumulating)
+    deliver(make_job, message(2**53, 1, 1), message(2**53 + 1, 2, 70))
+    job = deliver(make_job, message(5, 3, 71), message(2**53 + 3, 4, 72))
+    job.close()
+    highest = [2**53, 2**53 + 1, 2**53 + 3]
+    assert first_window(job, "points", "max_id") == list(zip(range(3), points, highest))
+    assert "message_id" not in spark.read.parquet(f"{tmp_path}/checkpoint/history").columns
 
 
 def test_a_target_with_another_schema_is_refused(spark, feed):
@@ -191,33 +244,29 @@ def test_a_crash_after_writing_loses_and_repeats_nothing(
     assert_same_rows(resumed.read(), rows_of(calm.read()))
 
 
-def test_a_stopped_replay_goes_on_where_it_was(spark, feed, tmp_path):
+def test_a_stopped_replay_goes_on_where_it_was(spark, feed):
     feed.publish(*(message(n, 0, 20 + n) for n in reversed(range(30))))
     batches = []
 
-    def stop_at_the_second_batch(rows):
+    def stop_at_the_second_batch(rows, _):
         batches.append(rows.count())
         if len(batches) == 2:
             raise OSError("stopped")
 
     config = feed.config(log_decoded=stop_at_the_second_batch)
-    a_third = (tmp_path / "feed" / "0.parquet").stat().st_size // 3 + 1
-    with settings.overridden(spark, {settings.REPLAY_SLICE_BYTES: str(a_third)}):
-        with pytest.raises(StreamingQueryException):
-            replay(jobs.district_counts_10s, spark, config)
+    with pytest.raises(StreamingQueryException):
+        replay(jobs.district_counts_10s, spark, config)
     job = replay(jobs.district_counts_10s, spark, config)
     assert batches == [10, 10, 10, 10]
     assert first_window(job) == [(index,) for index in range(1, 31)]
 
 
 @pytest.fixture
-def flood(spark, feed, tmp_path):
-    """The ids, in stream order, of 30,000 messages for one window that come in two batches."""
+def flood(spark, feed):
+    """The ids, in stream order, of 30,000 messages for one window that come in three batches."""
     sent = sorted((10 + n // 100, n * 7919 % 30_011) for n in range(30_000))
     feed.publish(*(message(message_id, 5, published) for published, message_id in sent))
-    half = (tmp_path / "feed" / "0.parquet").stat().st_size // 2 + 1
-    limits = {settings.REPLAY_SLICE_BYTES: str(half), settings.ROWS_PER_TASK: "5000"}
-    with settings.overridden(spark, limits):
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: "5000"}):
         yield [message_id for _, message_id in sent]
 
 
@@ -309,17 +358,20 @@ def test_feed_health_is_reported_while_the_stream_runs(spark, feed):
     assert counters == dict(received=4, bad_payload=1, bad_time=0, dropped=1, late=1, on_time=1)
 
 
-def test_a_wall_clock_correction_comes_while_the_feed_is_idle(spark, feed):
-    feed.publish(message(1, 0, 1), *(message(n, 0, 70, pddistrict=None) for n in (2, 3)))
+def test_wall_clock_counts_and_corrections_come_while_the_feed_is_idle(spark, feed):
+    late = (message(n, 0, 70, pddistrict=None) for n in (2, 3))
+    feed.publish(message(1, 0, 1), *late, message(4, 119, 121))
     job = jobs.wall_clock_corrections(spark, feed.config(), wait_seconds=4)
     query = job.start(processingTime="1 second")
     try:
         deadline = time.monotonic() + 90
-        while job.read().isEmpty() and query.isActive and time.monotonic() < deadline:
+        while job.read().count() < 3 and query.isActive and time.monotonic() < deadline:
             time.sleep(0.5)
     finally:
         query.stop()
-    (correction,) = job.read().collect()
+    panes = job.read().select("window_start", "pane_index", "count")
+    assert_same_rows(panes, [(at(0), 0, 1), (at(0), 1, 2), (at(60), 0, 1)])
+    (correction,) = job.read().where("pane_index = 1").collect()
     assert (correction.pddistrict, correction.window_start, correction["count"]) == (None, at(0), 2)
     assert correction.emitted_at - correction.opened_at >= timedelta(seconds=4)
 
