@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-# A term that ends in this mark is a stem, and matches with any ending.
+# A term that ends in this mark is a stem, and matches with any ending of one letter or more.
 STEM_MARK = "*"
 NO_MATCH = -1
 
@@ -30,7 +30,7 @@ class Lexicon:
         self._children: list[dict[str, int]] = [{}]
         # For each node: the most edits that any term through it allows, and one that ends at it.
         self._budget, self._accepts = [0], {}
-        # A stem's mark is a node too, reached without a letter and never left.
+        # A stem's mark is a node too, reached by any letter and never left.
         self._endings: set[int] = set()
         for term in terms:
             self._add(term)
@@ -73,7 +73,7 @@ class Lexicon:
             reached.append((node, edits + (node not in self._endings)))
             for expected, child in self._children[node].items():
                 if expected == letter or node != _ROOT:
-                    reached.append((child, edits + (expected != letter)))
+                    reached.append((child, edits + (expected not in (letter, STEM_MARK))))
         return self._state_of(reached)
 
     def _state_of(self, reached: list[tuple[int, int]]) -> int:
@@ -84,8 +84,7 @@ class Lexicon:
             if edits < fewest.get(node, self._budget[node] + 1):
                 fewest[node] = edits
                 if node != _ROOT:
-                    children = self._children[node].items()
-                    reached += [(child, edits + (mark != STEM_MARK)) for mark, child in children]
+                    reached += [(child, edits + 1) for child in self._children[node].values()]
         pairs = frozenset(fewest.items())
         if pairs not in self._numbers:
             self._numbers[pairs] = len(self._states)

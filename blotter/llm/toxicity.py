@@ -7,6 +7,7 @@ it has. The lexicon and the weights are learnt from labelled documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,31 +15,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter import settings
-from blotter.llm.arrays import Batches, owners
+from blotter.llm.arrays import Batches, number_groups, owners
 from blotter.llm.documents import texts_of
 from blotter.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon
-from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded
-from blotter.operators.skew import broadcast_if_few
-from blotter.storage import materialize
+from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded, window_hashes
+from blotter.storage import checkpointed, materialize
 
-# Uses spelt as in the lexicon, misspelt uses, mentions, and uses near a word that addresses someone.
-COUNTS = ("n_exact", "n_misspelt", "n_quoted", "n_directed")
+# Uses spelt as in the lexicon, misspelt uses, mentions, uses near a word that addresses someone,
+# and exact uses that closely follow another.
+COUNTS = ("n_exact", "n_misspelt", "n_quoted", "n_directed", "n_clustered")
 # The intercept and the weight of log(1 + count) for each, before any labels are seen.
-PRIOR_WEIGHTS = (-4.0, 6.0, 4.0, 1.0, 3.0)
+PRIOR_WEIGHTS = (-4.0, 5.0, 4.0, 1.0, 3.0, 2.0)
 
 # English words that report speech, and those that address the reader.
 REPORTING_WORDS = "said says wrote called calling quoted quote word words term insult slur".split()
 ADDRESSING_WORDS = "you your yours yourself yourselves".split()
 
 _CUE_WORDS = 4
+_CLUSTER_WORDS = 150
 _QUOTE_BYTES = 200
-_STEM_LETTERS = range(4, 8)
-# The least support of a term, as a share of the best-supported term in its documents.
-_LEAST_STANDING = 0.3
+_STEM_LETTERS = range(3, 10)
+# One document vouches for no more uses of a term than this.
+_MOST_USES = 5
+_SAMPLE_ROWS_PER_TASK = 1000
+_USE_COLUMNS = ["word", "clean", "doc_id", "setting"]
 _COUNTS_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS))
 
 
@@ -67,14 +70,14 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     max_rows: int = 20_000,
-    min_documents: int = 3,
-    min_precision: float = 0.9,
+    min_documents: int = 2,
+    min_precision: float = 0.7,
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled documents, a repeatable sample if there are more.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, and of several for a
     document the highest counts. A word or stem joins ``known_terms`` if it is used in at least
-    ``min_documents`` toxic documents that are ``min_precision`` of all that use it. Without labels,
+    ``min_documents`` toxic documents that have ``min_precision`` of its uses. Without labels,
     the model is the known terms with the prior weights.
     """
     chosen = materialize(
@@ -88,11 +91,10 @@ def fit_toxicity(
     )
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     # Copies of a text are one piece of evidence.
-    sample = materialize(
-        labelled.groupBy("text", "toxic")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .repartition(min(32, settings.shuffle_partitions(docs.sparkSession)))
-    )
+    sample = labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    # The same chunks in every run, whatever the cluster, make the same model.
+    parts = 1 + chosen.count() // _SAMPLE_ROWS_PER_TASK
+    sample = checkpointed(sample.repartition(parts, "doc_id").sortWithinPartitions("doc_id"))
     model = ToxicityModel(sorted({*known_terms, *_learn_terms(sample, min_documents, min_precision)}))
     near = sample.where("NOT toxic").mapInArrow(partial(_near_misses, model=model), "word string")
     # Words seen once are left in, to show the weights how often new harmless words will match.
@@ -107,10 +109,10 @@ class _Context:
     """The words of some texts, and what stands around each."""
 
     def __init__(self, texts: pa.Array):
-        self._words = Words(folded(pc.replace_substring_regex(texts, "[“”„«»]", '"')), ALPHANUMERIC)
-        encoded = self._words.strings().dictionary_encode()
+        self.words = Words(folded(pc.replace_substring_regex(texts, "[“”„«»]", '"')), ALPHANUMERIC)
+        encoded = self.words.strings().dictionary_encode()
         self.vocabulary, self.codes = encoded.dictionary, encoded.indices.to_numpy()
-        self.docs = owners(self._words.bounds)
+        self.docs = owners(self.words.bounds)
 
     def matches(self, lexicon: Lexicon, harmless: frozenset[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the words that match, and their edits."""
@@ -123,14 +125,14 @@ class _Context:
     def has_cue(self, at: np.ndarray, cues: Sequence[str], after: int) -> np.ndarray:
         """Whether a cue is among the few words before each word, or the ``after`` behind it."""
         is_cue = pc.is_in(self.vocabulary, pa.array(cues)).to_numpy(zero_copy_only=False)
-        places, bounds = np.flatnonzero(is_cue[self.codes]), self._words.bounds
+        places, bounds = np.flatnonzero(is_cue[self.codes]), self.words.bounds
         first = np.maximum(at - _CUE_WORDS, bounds[self.docs[at]])
         end = np.minimum(at + after + 1, bounds[self.docs[at] + 1])
         return np.searchsorted(places, end) > np.searchsorted(places, first)
 
     def is_mention(self, at: np.ndarray) -> np.ndarray:
         """Whether words are reported, on a line that begins with ``>``, or in a short quotation."""
-        source, starts = self._words.source, self._words.starts[at]
+        source, starts = self.words.source, self.words.starts[at]
         line_starts = np.append(0, np.flatnonzero(source == ord("\n")) + 1)
         line = np.searchsorted(line_starts, starts, "right") - 1
         marks = np.append(np.flatnonzero(source == ord('"')), len(source))
@@ -148,8 +150,10 @@ def _count_matches(batches: Batches, model: ToxicityModel) -> Batches:
         at, edits = context.matches(lexicon, model.harmless)
         used = ~context.is_mention(at)
         directed = context.has_cue(at, ADDRESSING_WORDS, after=_CUE_WORDS)
-        kinds = (used & (edits == 0), used & (edits > 0), ~used, used & directed)
-        counts = [np.bincount(context.docs[at[kind]], minlength=len(chunk)) for kind in kinds]
+        exact = at[used & (edits == 0)]
+        follows = (np.diff(exact) <= _CLUSTER_WORDS) & (np.diff(context.docs[exact]) == 0)
+        kinds = (exact, at[used & (edits > 0)], at[~used], at[used & directed], exact[1:][follows])
+        counts = [np.bincount(context.docs[kind], minlength=len(chunk)) for kind in kinds]
         yield pa.record_batch([chunk["doc_id"], *counts], ["doc_id", *COUNTS])
 
 
@@ -164,76 +168,70 @@ def _near_misses(batches: Batches, model: ToxicityModel) -> Batches:
         yield pa.record_batch({"word": context.vocabulary.take(codes)})
 
 
-def _term_uses(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """All words and stems, then each pair of a document and a term that it uses, with how often."""
-    context = _Context(chunk["text"])
-    used = np.flatnonzero(~context.is_mention(np.arange(len(context.codes))))
-    words, letters = context.vocabulary, pc.utf8_length(context.vocabulary).to_numpy()
-    forms = [words]
-    for count in _STEM_LETTERS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, count), STEM_MARK, "")
-        forms.append(pc.if_else(letters >= count, stems, None))
-    terms = pa.concat_arrays(forms).dictionary_encode()
-    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, context.codes[used]]
-    pairs, uses = np.unique((context.docs[used] << 32 | codes)[codes >= 0], return_counts=True)
-    return terms.dictionary, pairs >> 32, pairs & (2**32 - 1), uses
-
-
-def _count_terms(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        terms, docs, codes, uses = _term_uses(chunk)
-        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[docs]
-        weights = {"toxic": toxic, "clean": ~toxic, "support": toxic * np.sqrt(uses)}
-        if len(codes):
-            sums = {name: np.bincount(codes, each, len(terms)) for name, each in weights.items()}
-            yield pa.record_batch({"term": terms, **sums})
+def _distinct_uses(batches: Batches) -> Batches:
+    """The words used in a chunk, once for each ``setting``: the word with those on either side.
 
-
-def _list_terms(batches: Batches) -> Batches:
+    Those of clean documents, which are most, come summed by word.
+    """
     for chunk in chunks(batches):
-        terms, docs, codes, _ = _term_uses(chunk)
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(docs), "term": terms.take(codes)})
-
-
-def _learn_terms(sample: DataFrame, min_documents: int, min_precision: float) -> list[str]:
-    """The words and stems that mark toxic documents, without those that merely accompany them.
-
-    Every rare word of a much-edited toxic page looks toxic. Such a word is always found beside a
-    term with far more support, and is dropped for that.
+        context = _Context(chunk["text"])
+        at = np.flatnonzero(~context.is_mention(np.arange(len(context.codes))))
+        around = window_hashes(context.words.hashes(), at - 1, 3).view(np.int64)
+        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[context.docs[at]]
+        clean = context.codes[at[~toxic][number_groups([around[~toxic]])[1]]]
+        codes, uses = np.unique(clean, return_counts=True)
+        unset = pa.nulls(len(codes), pa.int64())
+        yield pa.record_batch([context.vocabulary.take(codes), uses, unset, unset], _USE_COLUMNS)
+        words = context.vocabulary.take(context.codes[at[toxic]])
+        doc_ids = chunk["doc_id"].take(context.docs[at[toxic]])
+        yield pa.record_batch([words, 0 * at[toxic], doc_ids, around[toxic]], _USE_COLUMNS)
+
+
+def _learn_terms(sample: DataFrame, min_documents: int, min_precision: float) -> set[str]:
+    """The words and stems that toxic documents use far more often than chance explains.
+
+    Uses in the same setting count once, or every rare word of a much-copied toxic page would pass.
     """
-    counts = sample.mapInArrow(_count_terms, "term string, toxic double, clean double, support double")
-    candidates = (
-        counts.groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "support")))
-        .where(f"toxic >= {min_documents} AND toxic >= {min_precision} * (toxic + clean)")
-    )
-    uses = sample.where("toxic").mapInArrow(_list_terms, "doc_id long, term string")
-    standing = F.col("support") / F.max("support").over(Window.partitionBy("doc_id"))
-    leading = (
-        uses.join(broadcast_if_few(materialize(candidates)), "term")
-        .withColumn("standing", standing)
+    schema = "word string, clean long, doc_id long, setting long"
+    uses = materialize(sample.mapInArrow(_distinct_uses, schema))
+    toxic_uses, clean_uses = uses.selectExpr("count(doc_id)", "sum(clean)").first()
+    if not toxic_uses or not clean_uses:
+        return set()
+    stems = (f"if(length(word) > {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in _STEM_LETTERS)
+    terms = f"explode(array_compact(array(word, {', '.join(stems)}))) AS term"
+    toxic = (
+        uses.where("doc_id IS NOT NULL")
+        .groupBy("word", "setting")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .selectExpr(terms, "doc_id")
+        .groupBy("term", "doc_id")
+        .count()
         .groupBy("term")
-        .agg(F.count("*").alias("documents"), F.avg("standing").alias("standing"))
-        .where(f"round(standing, 9) >= {_LEAST_STANDING}")
+        .agg(F.expr(f"sum(least(count, {_MOST_USES})) AS toxic"), F.count("*").alias("documents"))
+        .where(F.col("documents") >= min_documents)
     )
-    return _most_specific(dict(leading.select("term", "documents").collect()))
-
-
-def _most_specific(documents: Mapping[str, int]) -> list[str]:
-    """Drop the stems that say little more than one longer term, then the terms under a stem."""
-
-    def stems_of(term: str) -> set[str]:
-        word = term.removesuffix(STEM_MARK)
-        return {word[:count] + STEM_MARK for count in _STEM_LETTERS} - {term}
-
-    vague = {
-        stem
-        for term, count in documents.items()
-        for stem in stems_of(term) & documents.keys()
-        if count >= 0.8 * documents[stem]
-    }
-    kept = documents.keys() - vague
-    return [term for term in kept if not stems_of(term) & kept]
+    clean = uses.groupBy("word").agg(F.sum("clean").alias("clean")).selectExpr(terms, "clean")
+    chance = toxic_uses / (toxic_uses + clean_uses)
+    evidence = f"""toxic * ln(toxic / (toxic + clean) / {chance}D)
+        + coalesce(clean * ln(clean / (toxic + clean) / {1 - chance}D), 0)"""
+    marking = (
+        toxic.join(clean.groupBy("term").agg(F.sum("clean").alias("clean")), "term")
+        .where(f"toxic >= {min_precision} * (toxic + clean)")
+        # The log-likelihood ratio has to allow for about as many terms tried as there are uses.
+        .where(f"{evidence} >= {math.log(toxic_uses + clean_uses)}D")
+    )
+    return _without_overlaps(dict(marking.selectExpr("term", "toxic - clean").collect()))
+
+
+def _without_overlaps(support: Mapping[str, float]) -> set[str]:
+    """Of a stem and the terms under it, keep what has more support, or else is more specific."""
+    kept, above_kept = set(), set()
+    for term in sorted(support, key=lambda each: (-support[each], -len(each.rstrip(STEM_MARK)), each)):
+        stems = {term[:count] + STEM_MARK for count in range(len(term.rstrip(STEM_MARK)))}
+        if term not in above_kept and not stems & kept:
+            kept.add(term)
+            above_kept |= stems
+    return kept
 
 
 def _fit_weights(cases: Sequence[tuple]) -> tuple[float, ...]:

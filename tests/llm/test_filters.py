@@ -30,7 +30,7 @@ def edit_distance(a: str, b: str) -> int:
     for i, x in enumerate(a, 1):
         above, row = row, [i]
         for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+            row.append(min(above[j] + (x not in (y, "*")), above[j + 1] + 1, row[j] + 1))
     return row[-1]
 
 
@@ -48,7 +48,7 @@ def test_the_automaton_agrees_with_edit_distance(terms, words):
             for term in terms
             for form in (starts if term.endswith("*") else [word])
             if term[0] == word[0]
-            and (edits := edit_distance(term.rstrip("*"), form)) <= allowed_edits(term)
+            and (edits := edit_distance(term, form)) <= allowed_edits(term)
         ]
         assert lexicon.edits(word) == min(within, default=NO_MATCH)
 
@@ -78,7 +78,7 @@ def test_terms_and_stems_are_learnt_but_not_the_words_beside_them(spark):
     rng, filler = random.Random(7), [f"w{n}" for n in range(30)]
     texts = {n: " ".join(rng.choices(filler, k=20)) for n in range(200)}
     for n in range(20):
-        texts[n] += " nitwit w1 nitwit" + " bystander" * (n < 4)
+        texts[n] += f" nitwit w{n} nitwit" + " w1 bystander w2" * (n < 15)
         texts[20 + n] += f" zorp{n % 10}a zorp{n % 7}b"
         texts[40 + n] += ' nitwat "nitwit"'
     labels = [*((n, int(n < 40)) for n in texts), (0, 0), (50, None), (None, 1), (999, 1)]
