@@ -12,14 +12,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter import settings
 from blotter.llm.arrays import (
     Batches,
     bounds_of,
@@ -41,6 +44,8 @@ from blotter.storage import materialize
 
 # A set fills at least this much of a trie, which bounds the number of sets in one as well.
 _LEAST_LOAD = 256
+# A home is shared among tasks as soon as its parts can have this many sets.
+_FEWEST_SETS = 100
 # A document without tokens is a class of its own, so that these do not make one hot key.
 _CLASS_KEY = """if(size(tokens) = 0, binary(string(doc_id)),
     unhex(sha2(concat(n_shingles, string(tokens)), 256)))"""
@@ -48,7 +53,11 @@ _TILE = ("home", "stored_part", "probe_part")
 
 
 def similarity_join(
-    docs: DataFrame, percent: int = 80, shingle_words: int = 5, trie_tokens: int = 131_072
+    docs: DataFrame,
+    percent: int = 80,
+    shingle_words: int = 5,
+    count_links: bool = True,
+    trie_tokens: int = 131_072,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -59,7 +68,8 @@ def similarity_join(
     :mod:`blotter.llm.documents`. ``trie_tokens`` bounds a task's memory and changes no result.
 
     Counting every link takes time quadratic in a group of near copies that all differ, though
-    spread over all tasks. Exact copies cost nothing extra.
+    spread over all tasks; exact copies cost nothing extra. Without ``count_links`` there is no
+    ``n_links``, and documents already known to be in one component are not compared.
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent runs from 1 to 100, and a shingle has at least one word")
@@ -83,16 +93,17 @@ def similarity_join(
             F.first("tokens").alias("tokens"),
         )
     )
-    stars = _tiles(classes, percent, trie_tokens).mapInArrow(
-        partial(_join_tiles, percent=percent), "class_id long, root long, links long"
-    )
-    linked = _linked_classes(classes, materialize(stars), percent)
-    return attach(sets.drop("tokens"), linked, "class_key", "left").selectExpr(
+    tiling = _Tiling(classes, percent, trie_tokens)
+    visits = _visits(classes, percent)
+    stars = tiling.all_links(visits) if count_links else tiling.connecting_links(visits)
+    linked = _linked_classes(classes, stars, percent)
+    joined = attach(sets.drop("tokens"), linked, "class_key", "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
         "coalesce(n_links, 0L) AS n_links",
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def _shingles(batches: Batches, width: int) -> Iterator[Windows]:
@@ -125,30 +136,93 @@ def _ordered_sets(batches: Batches, percent: int) -> Batches:
         )
 
 
-def _tiles(classes: DataFrame, percent: int, trie_tokens: int) -> DataFrame:
-    """The classes at each home that they visit, sorted by tile, with the tokens that led there."""
+def _visits(classes: DataFrame, percent: int) -> DataFrame:
+    """Each class at each ``home`` that it visits, with its ``load`` and the tokens that led there."""
     prefix = f"slice(tokens, 1, int(size(tokens) - ({percent} * n_shingles + 99) DIV 100 + 1))"
     prefixes = classes.selectExpr(
         "class_id", f"greatest(size(tokens), {_LEAST_LOAD}) AS load", f"{prefix} AS prefix"
     ).selectExpr("class_id", "load", "explode(prefix) AS token")
     homes = prefixes.groupBy("token").agg(F.min("class_id").alias("home"), F.count("*").alias("n"))
-    visits = materialize(
+    return materialize(
         attach(prefixes, homes.where("n > 1").drop("n"), "token")
         .groupBy("class_id", "load", "home")
         .agg(F.collect_list("token").alias("home_tokens"))
     )
-    crowds = visits.groupBy("home").agg(
-        F.expr(f"least(count(*), ceil(sum(load) / {trie_tokens})) AS parts")
-    )
-    return (
-        attach(visits, crowds, "home")
-        .join(classes.drop("class_key"), "class_id")
-        .withColumn("part", F.expr("pmod(xxhash64(class_id), parts)"))
-        .withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
-        .selectExpr("*", "least(part, other) AS stored_part", "greatest(part, other) AS probe_part")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
-    )
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """Cuts the visitors of each home into parts, and joins pairs of parts, or *tiles*, in tasks.
+
+    The results are stars: a ``class_id``, its ``root``, and its ``links`` within the tile.
+    """
+
+    classes: DataFrame
+    percent: int
+    trie_tokens: int
+
+    def all_links(self, visits: DataFrame) -> DataFrame:
+        """Join every part of a home with every other, and with itself."""
+        return self._join(self._paired(visits.withColumn("settled", F.lit(False))))
+
+    def connecting_links(self, visits: DataFrame) -> DataFrame:
+        """Enough links for the components, in linear time for a crowd of near copies.
+
+        Every visitor first meets only those in two random parts, which all but connects a crowd.
+        The largest component of each home is then *settled*, and only the others meet everyone.
+        """
+        sized = attach(visits, visits.groupBy("home").agg(self._parts("true", "parts")), "home")
+        drawn = "array(pmod(xxhash64(class_id, 1), parts), pmod(xxhash64(class_id, 2), parts))"
+        own_parts = sized.withColumn("part", F.expr(f"explode(array_distinct({drawn}))"))
+        stars = self._join(own_parts.withColumn("other", F.col("part")))
+        crowded = sized.where("parts > 1").drop("parts")
+        if crowded.isEmpty():
+            return stars
+        known = materialize(crowded.join(_components(stars), "class_id", "left"))
+        largest = (
+            known.groupBy("home", "smallest")
+            .agg(F.count("smallest").alias("size"))
+            .groupBy("home")
+            .agg(F.max_by("smallest", "size").alias("largest"))
+        )
+        judged = attach(known, largest, "home").selectExpr(
+            *visits.columns, "coalesce(smallest = largest, false) AS settled"
+        )
+        return stars.union(self._join(self._paired(judged)))
+
+    @property
+    def _tasks(self) -> int:
+        return settings.shuffle_partitions(self.classes.sparkSession)
+
+    def _parts(self, among: str, name: str) -> Column:
+        """Enough parts to fit a trie, and for a crowd enough to give every task a tile."""
+        sets, load = f"count_if({among})", f"sum(if({among}, load, 0))"
+        spread = f"least({sets} DIV {_FEWEST_SETS}, {math.isqrt(2 * self._tasks)})"
+        return F.expr(f"least({sets}, greatest(ceil({load} / {self.trie_tokens}), {spread})) {name}")
+
+    def _paired(self, visits: DataFrame) -> DataFrame:
+        """Each visitor's ``part``, with every ``other`` to meet. The settled ones' parts come last."""
+        counts = self._parts("NOT settled", "open"), self._parts("settled", "shut")
+        part = "if(settled, open, 0) + pmod(xxhash64(class_id), if(settled, shut, open))"
+        return (
+            attach(visits, visits.groupBy("home").agg(*counts).where("open > 0"), "home")
+            .withColumn("part", F.expr(part))
+            .withColumn("other", F.expr("explode(sequence(0L, open + if(settled, 0, shut) - 1))"))
+        )
+
+    def _join(self, meetings: DataFrame) -> DataFrame:
+        tile = "least(part, other) AS stored_part", "greatest(part, other) AS probe_part"
+        # The tiles of a home go to consecutive tasks.
+        number = "hash(home) + probe_part * (probe_part + 1) DIV 2 + stored_part"
+        return materialize(
+            meetings.selectExpr("class_id", "home", "home_tokens", "part", *tile)
+            .join(self.classes.drop("class_key"), "class_id")
+            .repartitionById(self._tasks, F.expr(f"int(pmod({number}, {self._tasks}))"))
+            .sortWithinPartitions(*_TILE)
+            .mapInArrow(
+                partial(_join_tiles, percent=self.percent), "class_id long, root long, links long"
+            )
+        )
 
 
 def _join_tiles(batches: Batches, percent: int) -> Batches:
@@ -184,18 +258,22 @@ def _join_tile(
     return pa.record_batch({"class_id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
-def _linked_classes(classes: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
-    """``component_id`` and ``n_links`` of the classes whose members have any link."""
+def _components(stars: DataFrame) -> DataFrame:
+    """Each ``class_id`` in a star, with the ``smallest`` one that stars connect it to."""
     edges = stars.where("class_id <> root").selectExpr("class_id AS a", "root AS b").distinct()
     nodes = connected_components(edges.withColumn("locality", F.col("b")))
     smallest = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
-    components = attach(nodes, smallest, "component").selectExpr("node AS class_id", "smallest")
+    return attach(nodes, smallest, "component").selectExpr("node AS class_id", "smallest")
+
+
+def _linked_classes(classes: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
+    """``component_id`` and ``n_links`` of the classes whose members have any link."""
     # Two members of a class have exactly its tokens in common, which need not be enough.
     alike = f"{100 + percent}L * size(tokens) >= {2 * percent} * n_shingles"
     return (
         classes.selectExpr("class_key", "class_id", f"if({alike}, members - 1, 0) AS within")
         .join(stars.groupBy("class_id").agg(F.sum("links").alias("beyond")), "class_id", "left")
-        .join(components, "class_id", "left")
+        .join(_components(stars), "class_id", "left")
         .selectExpr(
             "class_key",
             "coalesce(smallest, class_id) AS component_id",

@@ -98,6 +98,13 @@ def test_the_join_is_the_same_in_small_tiles(spark, many_chunks_and_hops, tiny_t
     assert_same_rows(joined, brute_force_join(texts, 60, 3))
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_components_are_the_same_without_counting_links(spark, percent):
+    texts = edited_corpus(5)
+    joined = similarity_join(documents(spark, texts), percent, count_links=False, trie_tokens=600)
+    assert_same_rows(joined, [row[:3] for row in brute_force_join(texts, percent, 5)])
+
+
 def brute_force_removal(texts: dict, window: int) -> list[tuple]:
     seen, expected = set(), []
     for doc_id in sorted(texts):
