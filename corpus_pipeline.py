@@ -31,7 +31,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by a Jaccard similarity of 0.8, keep the one with the smallest id."""
-    return without(docs, similarity_join(docs).where("doc_id <> component_id"))
+    groups = similarity_join(docs, count_links=False)
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
