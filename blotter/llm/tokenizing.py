@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -14,10 +15,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from blotter.functions.shipping import broadcast_with_code
+from blotter.llm.arrays import lists
 from blotter.llm.words import cut_strings, utf8_bytes
 
 _CACHE_BYTES = 64 * 2**20
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 1500
+_PLAIN_WORD, _DIVIDER = r"^[ \n][0-9A-Za-zÀ-\x{7FF}]+$", " |"
 _ID_LISTS = pa.list_(pa.uint32())
 # Every kind of place that texts are cut at, to try on a tokenizer.
 _PROBE = "It's one,  two.\n\n3.14: café; 語 (x)?!\r\n\tEnd!.. z \n"
@@ -101,20 +104,36 @@ class Encoder:
         wanted_at = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         slots = np.full(len(words), -1)
         slots[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._known_words) + np.arange(len(new))
-        strings, parts = new.to_numpy(zero_copy_only=False).tolist(), [self._known_ids]
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(
-                strings[start : start + _WORDS_PER_CALL], add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        known = pa.concat_arrays([self._known_words, new]), pa.concat_arrays(parts)
+        new = np.flatnonzero(slots < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        slots[np.append(new[is_plain], new[~is_plain])] = len(self._known_words) + np.arange(len(new))
+        parts = [self._known_ids, *map(self._encode_together, _calls(plain))]
+        parts += map(self._encode_apart, _calls(other))
+        known = pa.concat_arrays([self._known_words, plain, other]), pa.concat_arrays(parts)
         ids = known[1].take(slots)
         is_full = sum(column.nbytes for column in known) > _CACHE_BYTES
         self._known_words, self._known_ids = (words, ids) if is_full else known
         return ids
 
+    def _encode_apart(self, words: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Encode plain words as one text with a divider after each, which spares a call for each."""
+        text = _DIVIDER.join(words) + _DIVIDER
+        divider, ids = (each.values.to_numpy() for each in self._encode_apart([_DIVIDER, text]))
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return self._encode_apart(words)
+        return lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+
+def _calls(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Mark the places in UTF-8 where a blank follows a visible character, or punctuation a letter.
