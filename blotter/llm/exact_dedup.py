@@ -1,6 +1,6 @@
 """Exact deduplication by most-significant-digit radix partitioning.
 
-All documents begin in one group. Each round splits every group by the next bytes of its texts. A
+All documents begin in one group. Each pass splits every group by the next bytes of its texts. A
 document leaves when it is alone or its text has ended, so those that end together are equal byte
 for byte, and no digest has to be trusted.
 """
@@ -16,7 +16,7 @@ from blotter.llm.documents import texts_of
 from blotter.operators.skew import attach
 from blotter.storage import materialize
 
-# Texts that have agreed for long tend to go on agreeing, so digits widen from round to round.
+# Texts that have agreed for long tend to go on agreeing, so digits widen from pass to pass.
 _DIGIT_GROWTH = 8
 _WIDEST_DIGIT = 2**20
 
@@ -39,11 +39,12 @@ def find_copies(docs: DataFrame, first_digit_bytes: int = 256) -> DataFrame:
         ended.append(together.where("ended").select("doc_id", "keep_id", "group_size"))
         pending = together.where("NOT ended")
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
-    return texts.join(reduce(DataFrame.union, ended), "doc_id", "left").selectExpr(
-        "doc_id",
-        "coalesce(keep_id, doc_id) AS keep_id",
-        "coalesce(group_size, 1L) AS group_size",
-        "coalesce(keep_id = doc_id, true) AS kept",
+    alone = texts.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size")
+    return (
+        reduce(DataFrame.union, ended, alone)
+        .groupBy("doc_id")
+        .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
+        .withColumn("kept", F.expr("keep_id = doc_id"))
     )
 
 
