@@ -33,7 +33,7 @@ def split_last_sentence(benchmark: DataFrame) -> DataFrame:
     """Items from ``item_id`` and ``text``: the last of several sentences is the answer."""
     leading = r"nullif(regexp_extract(string(text), r'(?s)^(.*[.?!:\n])\s+\S', 1), '')"
     asked = benchmark.selectExpr("item_id", "text", f"coalesce({leading}, text) AS question")
-    return asked.selectExpr("item_id", "question", "substring(text, length(question) + 1) AS answer")
+    return asked.selectExpr("item_id", "question", "substr(text, length(question) + 1) AS answer")
 
 
 def find_leaks(

@@ -1,9 +1,9 @@
 """Elias-Fano coding of a non-decreasing sequence, after Vigna (Quasi-Succinct Indices, 2013).
 
 With ``n`` values up to ``u``, the low ``log2(u / n)`` bits of each are stored as they are. The rest
-of value ``i`` is the number of zeros before the ``i``-th one in a bit vector, and the place of every
-256th one is kept so that any other is found by a short scan. That is about ``2 + log2(u / n)`` bits
-for each value.
+of value ``i`` is the number of zeros before the ``i``-th one in a bit vector, and the place of
+every 256th one is kept so that any other is found by a short scan. That is about
+``2 + log2(u / n)`` bits for each value.
 """
 
 from __future__ import annotations

@@ -137,7 +137,7 @@ def _ordered_sets(batches: Batches, percent: int) -> Batches:
 
 
 def _visits(classes: DataFrame, percent: int) -> DataFrame:
-    """Each class at each ``home`` that it visits, with its ``load`` and the tokens that led there."""
+    """Each class at each ``home`` that it visits, with its ``load`` and its tokens there."""
     prefix = f"slice(tokens, 1, int(size(tokens) - ({percent} * n_shingles + 99) DIV 100 + 1))"
     prefixes = classes.selectExpr(
         "class_id", f"greatest(size(tokens), {_LEAST_LOAD}) AS load", f"{prefix} AS prefix"
@@ -198,10 +198,11 @@ class _Tiling:
         """Enough parts to fit a trie, and for a crowd enough to give every task a tile."""
         sets, load = f"count_if({among})", f"sum(if({among}, load, 0))"
         spread = f"least({sets} DIV {_FEWEST_SETS}, {math.isqrt(2 * self._tasks)})"
-        return F.expr(f"least({sets}, greatest(ceil({load} / {self.trie_tokens}), {spread})) {name}")
+        fitting = f"ceil({load} / {self.trie_tokens})"
+        return F.expr(f"least({sets}, greatest({fitting}, {spread})) AS {name}")
 
     def _paired(self, visits: DataFrame) -> DataFrame:
-        """Each visitor's ``part``, with every ``other`` to meet. The settled ones' parts come last."""
+        """Each visitor's ``part``, with every ``other`` to meet. Settled parts come last."""
         counts = self._parts("NOT settled", "open"), self._parts("settled", "shut")
         part = "if(settled, open, 0) + pmod(xxhash64(class_id), if(settled, shut, open))"
         return (

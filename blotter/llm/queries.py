@@ -89,7 +89,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as token files, read them back, and give each one's place and checksum."""
+    """Write the documents as token files, and read back each one's place and checksum."""
     path = scratch_path(spark, "tokens")
     write_token_files(_table(spark, data_dir), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -101,6 +101,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and give each piece's place and checksum."""
+    """Pack the documents into sequences of 2,048 tokens, with each piece's place and checksum."""
     pieces = pieces_of(_table(spark, data_dir))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

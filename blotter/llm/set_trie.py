@@ -71,7 +71,7 @@ class OrderedSets:
         return differs.argmax() if differs.any() else length
 
     def _follow(self, leaf: int, edge: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For a stretch of a set's path: how many of its tokens each probe has, and how many after."""
+        """How many of the tokens on an edge each probe has, and how many it has after them."""
         (first, first_bit), (last, last_bit) = divmod(int(edge[0]), 64), divmod(int(edge[-1]), 64)
         through_last = np.uint64(2 ** (last_bit + 1) - 1)
         label = self._bits[leaf, first : last + 1].copy()

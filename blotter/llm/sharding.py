@@ -24,7 +24,7 @@ _PAGE_BYTES = 2**16
 
 
 def shard_documents(docs: DataFrame, shards: int, **carried: Column) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, its ``shard`` from 0 and a gapless ``slot`` in it.
+    """One row per document: ``doc_id``, ``size``, its ``shard`` from 0 and a gapless ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus 1. Equal texts stay in one shard, null and empty ones
     too, and groups are ordered by the SHA-256 of their text, which shuffles them repeatably. With
@@ -125,8 +125,9 @@ def _shard_starts(boundaries: _Boundaries, shards: int) -> list[_Cut]:
     for left in range(shards - 1, 0, -1):
         previous = starts[-1].offset
         share = max(1, (total - previous) // (left + 1))
-        near = boundaries.around(previous + share, share)
-        even = min(near, key=lambda cut: (cut.offset == previous, abs(cut.offset - previous - share)))
+        ideal = previous + share
+        near = boundaries.around(ideal, share)
+        even = min(near, key=lambda cut: (cut.offset == previous, abs(cut.offset - ideal)))
         latest = boundaries.around(previous + capacity, capacity)[0]
         starts.append(min(max(even, earliest[left]), latest))
     return starts

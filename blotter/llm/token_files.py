@@ -70,9 +70,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     folder = SharedPath(spark, path)
     parts = spark.read.parquet(f"{folder}/manifest").repartition(settings.shuffle_partitions(spark))
-    return parts.mapInArrow(
-        partial(_read_parts, folder=folder.uri), "doc_id long, start long, n_tokens long, ids binary"
-    )
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return parts.mapInArrow(partial(_read_parts, folder=folder.uri), schema)
 
 
 class TokenFile:

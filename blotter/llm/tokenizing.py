@@ -105,9 +105,10 @@ class Encoder:
         slots = np.full(len(words), -1)
         slots[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         new = np.flatnonzero(slots < 0)
-        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
-        slots[np.append(new[is_plain], new[~is_plain])] = len(self._known_words) + np.arange(len(new))
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        kinds = new[is_plain], new[~is_plain]
+        slots[np.concatenate(kinds)] = len(self._known_words) + np.arange(len(new))
+        plain, other = map(words.take, kinds)
         parts = [self._known_ids, *map(self._encode_together, _calls(plain))]
         parts += map(self._encode_apart, _calls(other))
         known = pa.concat_arrays([self._known_words, plain, other]), pa.concat_arrays(parts)
@@ -121,7 +122,7 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
-        """Encode plain words as one text with a divider after each, which spares a call for each."""
+        """Encode plain words as one text with a divider after each, which costs less."""
         text = _DIVIDER.join(words) + _DIVIDER
         divider, ids = (each.values.to_numpy() for each in self._encode_apart([_DIVIDER, text]))
         ends = np.flatnonzero(np.isin(ids, divider))

@@ -95,7 +95,8 @@ def fit_toxicity(
     # The same chunks in every run, whatever the cluster, make the same model.
     parts = 1 + chosen.count() // _SAMPLE_ROWS_PER_TASK
     sample = checkpointed(sample.repartition(parts, "doc_id").sortWithinPartitions("doc_id"))
-    model = ToxicityModel(sorted({*known_terms, *_learn_terms(sample, min_documents, min_precision)}))
+    learnt = _learn_terms(sample, min_documents, min_precision)
+    model = ToxicityModel(sorted({*known_terms, *learnt}))
     near = sample.where("NOT toxic").mapInArrow(partial(_near_misses, model=model), "word string")
     # Words seen once are left in, to show the weights how often new harmless words will match.
     harmless = near.groupBy("word").count().where("count > 1").collect()
@@ -197,7 +198,7 @@ def _learn_terms(sample: DataFrame, min_documents: int, min_precision: float) ->
     toxic_uses, clean_uses = uses.selectExpr("count(doc_id)", "sum(clean)").first()
     if not toxic_uses or not clean_uses:
         return set()
-    stems = (f"if(length(word) > {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in _STEM_LETTERS)
+    stems = (f"nullif(left(word, {n}), word) || '{STEM_MARK}'" for n in _STEM_LETTERS)
     terms = f"explode(array_compact(array(word, {', '.join(stems)}))) AS term"
     toxic = (
         uses.where("doc_id IS NOT NULL")
@@ -225,9 +226,10 @@ def _learn_terms(sample: DataFrame, min_documents: int, min_precision: float) ->
 
 def _without_overlaps(support: Mapping[str, float]) -> set[str]:
     """Of a stem and the terms under it, keep what has more support, or else is more specific."""
+    letters = {term: len(term.removesuffix(STEM_MARK)) for term in support}
     kept, above_kept = set(), set()
-    for term in sorted(support, key=lambda each: (-support[each], -len(each.rstrip(STEM_MARK)), each)):
-        stems = {term[:count] + STEM_MARK for count in range(len(term.rstrip(STEM_MARK)))}
+    for term in sorted(support, key=lambda each: (-support[each], -letters[each], each)):
+        stems = {term[:count] + STEM_MARK for count in range(letters[term])}
         if term not in above_kept and not stems & kept:
             kept.add(term)
             above_kept |= stems

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import duckdb
 import pytest
 from pyspark.sql.types import StructType
@@ -65,6 +67,18 @@ def test_a_query_matches_its_sql(spark, sample_tables, name):
     assert_same_rows(result, rows_of(expected))
 
 
+def test_exactly_the_documents_that_contain_an_item_leak(spark, sample_tables):
+    docs, items = (
+        {row[0]: " ".join(re.findall(r"\w+", row[1].casefold())) for row in rows_of(table)}
+        for name in ("documents", "benchmark")
+        for table in [spark.read.parquet(f"{sample_tables(0.01)}/{name}.parquet")]
+    )
+    expected = [(doc, item) for doc in docs for item in items if items[item] in docs[doc]]
+    leaks = queries.benchmark_leaks(spark, sample_tables(0.01))
+    assert expected
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark, sample_tables):
     labels = spark.read.parquet(f"{sample_tables(0.01)}/labels.parquet")
     scored = queries.toxicity_scores(spark, sample_tables(0.01)).join(labels, "doc_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,8 @@ def test_the_trie_finds_exactly_the_similar_pairs(sets, spread, percent):
     everyone = np.arange(len(sets))
     joined = OrderedSets(tokens, bounds_of(sizes), sizes).join(everyone, everyone, percent, tokens)
     found = sorted((a, b) for a, partners in joined for b in partners)
-    assert found == [(a, b) for a in everyone for b in everyone if is_link(sets[a], sets[b], percent)]
+    pairs = product(everyone, everyone)
+    assert found == [(a, b) for a, b in pairs if is_link(sets[a], sets[b], percent)]
 
 
 def brute_force_join(texts: dict, percent: int, width: int) -> list[tuple]:

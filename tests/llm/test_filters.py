@@ -1,4 +1,4 @@
-"""Toxicity, benchmark leaks and licences. All insults, items and notices are made up for the tests."""
+"""Toxicity, benchmark leaks and licences. Insults, items and notices are made up for the tests."""
 
 from __future__ import annotations
 
@@ -144,7 +144,8 @@ def test_nothing_leaks_from_an_empty_benchmark(spark):
 def test_the_last_sentence_is_the_answer(spark):
     rows = [(1, "One. Two?\nThree 3.5."), (2, "Only one."), (3, None)]
     items = split_last_sentence(frame(spark, rows, "item_id long, text string"))
-    assert rows_of(items) == [(1, "One. Two?", "\nThree 3.5."), (2, "Only one.", ""), (3, None, None)]
+    expected = [(1, "One. Two?", "\nThree 3.5."), (2, "Only one.", ""), (3, None, None)]
+    assert rows_of(items) == expected
 
 
 def test_base_phrases_are_found_wherever_their_words_are_consecutive(spark):
@@ -154,7 +155,8 @@ def test_base_phrases_are_found_wherever_their_words_are_consecutive(spark):
     texts = dict(enumerate([*texts, *ODD_TEXTS, "cc by nc", "by nc", "cc by nc"]))
     expected = []
     for doc_id, text in texts.items():
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lower = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
         found = [
             (at, label)
             for label, phrase in [(each.label, each.words) for each in TEMPLATES if each.base]
@@ -174,6 +176,7 @@ def test_a_notice_may_differ_only_outside_its_key_phrases(spark):
     texts[101] = "under the GNU General Public License, version 7"
     found = {row.doc_id: row for row in scan_licenses(documents(spark, texts)).collect()}
     for n, template in enumerate(TEMPLATES):
-        assert (found[n].labels, found[n].score, found[n].notices[0].start) == (template.label, 1, 1)
+        assert found[n].notices == [(1, template.label, template.base, 1)]
+        assert (found[n].labels, found[n].score) == (template.label, 1)
     assert found[100].labels == "gpl-3" and 0.7 < found[100].score < 1
     assert (found[101].labels, found[101].score) == ("", 0)

@@ -17,7 +17,7 @@ EVEN = {n: "é" * (n % 90) + str(n % 250) for n in range(400)}
 def least_largest_shard(sizes: list[int], shards: int) -> int:
     best = ends = list(accumulate(sizes, initial=0))
     for _ in range(shards - 1):
-        best = [min(max(best[i], end - ends[i]) for i in range(n + 1)) for n, end in enumerate(ends)]
+        best = [min(max(best[i], to - ends[i]) for i in range(n + 1)) for n, to in enumerate(ends)]
     return best[-1]
 
 
