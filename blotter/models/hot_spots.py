@@ -149,7 +149,7 @@ def _last_day(cells: DataFrame) -> date:
 
 
 def _burstiness(cells: DataFrame) -> tuple[float, float]:
-    """How many times more than by chance a typical cell's days vary, and the largest burst in any."""
+    """How many times more than by chance a typical cell's days vary, and the largest burst."""
     totals = cells.groupBy("day").agg(F.sum("count").alias("on_day"))
     total, squares = totals.selectExpr("sum(on_day)", "sum(pow(on_day, 2))").first()
     if not total:

@@ -27,7 +27,7 @@ _SUMMARY = {
 
 
 def measured(rows: DataFrame, id_column: str = "pdid") -> DataFrame:
-    """Replace ``point`` by the measures of :func:`extent`; ``offset`` is seconds into the window."""
+    """Replace ``point`` by the measures of :func:`extent`; ``offset`` is within the window."""
     offset = (to_micros("event_time") - to_micros("window_start")) / MICROS_PER_SECOND
     measures = {"lat": F.col("point.lat"), "lon": F.col("point.lon"), "offset": offset}
     counted = {"id": F.col(id_column), "weight": F.lit(1).cast("long")}
@@ -35,7 +35,7 @@ def measured(rows: DataFrame, id_column: str = "pdid") -> DataFrame:
 
 
 def extent() -> MergeableAggregate:
-    """The number of ``points``, their bounding box, mean point and ``mean_offset``, and ``max_id``."""
+    """The ``points``, their bounding box, mean point, ``mean_offset`` in seconds and ``max_id``."""
     means = (F.expr(f"sum_{name} / points AS mean_{name}") for name in ("lat", "lon", "offset"))
     return MergeableAggregate(
         summary=", ".join(f"{name} {kind}" for name, (kind, _, _) in _SUMMARY.items()),

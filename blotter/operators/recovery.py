@@ -28,8 +28,8 @@ def recover_messages(
 
     ``messages`` may be a whole log or a job's quarantine table. A time is taken from the first
     other time attribute that is readable, or else from the stored incident. Returns each faulty
-    message once, with its ``pdid``, ``event_time`` and ``outcome``: the attribute's name, ``table``,
-    ``no_time`` or ``bad_payload``. Neither target gets a message that it already has.
+    message once, with its ``pdid``, ``event_time`` and ``outcome``: the attribute's name,
+    ``table``, ``no_time`` or ``bad_payload``. Neither target gets a message that it already has.
     """
     inspected = Decoder(["pdid"], time_attribute).inspect(messages).where("reason IS NOT NULL")
     faulty = materialize(first_per_group(inspected.drop("event_time"), ["message_id"], ["reason"]))
@@ -40,7 +40,8 @@ def recover_messages(
     text = F.when(millis.between(0, _LARGEST_MILLIS), millis.cast("string")).otherwise(
         F.expr("concat(replace(string(event_time), ' ', 'T'), 'Z')")
     )
-    others = F.map_filter(F.expr("coalesce(attributes, map())"), lambda key, _: key != time_attribute)
+    attributes = F.expr("coalesce(attributes, map())")
+    others = F.map_filter(attributes, lambda key, _: key != time_attribute)
     mended = F.map_concat(others, F.create_map(F.lit(time_attribute), text))
     repaired = found.where("event_time IS NOT NULL").withColumn("attributes", mended)
     spark = messages.sparkSession

@@ -101,7 +101,8 @@ def join_nearby_crowds(
 
     def dealt(side: DataFrame, share: str) -> DataFrame:
         sized = side.join(crowds, cell, "left").fillna({"_shares": 1})
-        return sized.selectExpr(*side.columns, f"{share} AS _share").repartition(tasks, *cell, "_share")
+        shared = sized.selectExpr(*side.columns, f"{share} AS _share")
+        return shared.repartition(tasks, *cell, "_share")
 
     visits = dealt(_with_cells_in_reach(seekers, "a", reach), "pmod(xxhash64(a), _shares)")
     copies = dealt(homes, "explode(sequence(0L, _shares - 1))")

@@ -75,11 +75,12 @@ class MergeableAggregate:
     def running(self, summaries: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
         """One summary per group and value of ``step``, which covers the earlier steps too."""
         keys, merge = list(keys), self.merge
-        return _map_frames(
-            summaries.repartition(*keys).sortWithinPartitions(*keys, step),
-            lambda frames: _accumulate(_merge_sorted(frames, [*keys, step], merge), keys, step, merge),
-            summaries.schema,
-        )
+
+        def run_through(frames: Frames) -> Frames:
+            return _accumulate(_merge_sorted(frames, [*keys, step], merge), keys, step, merge)
+
+        in_order = summaries.repartition(*keys).sortWithinPartitions(*keys, step)
+        return _map_frames(in_order, run_through, summaries.schema)
 
 
 def _map_frames(rows: DataFrame, work: Callable[[Frames], Frames], schema: StructType) -> DataFrame:

@@ -73,7 +73,7 @@ def emerging_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spring_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same scan of the spring season, in which the whole city gets busier and areas flare up."""
+    """The same scan of the spring season, in which the city gets busier and areas flare up."""
     return _hot_spots(read_table(spark, f"{data_dir}/spring_incidents.parquet"))
 
 

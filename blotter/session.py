@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Else every streaming query starts Python workers of its own and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One micro-batch of a job can generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

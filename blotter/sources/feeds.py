@@ -40,7 +40,7 @@ class Pieces:
         return {"maxFilesPerTrigger": str(self.files_each)}
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add the ``piece``, from 1, to rows that name each ``file_name`` of a feed at least once."""
+        """Add the ``piece``, from 1, to rows among which is every ``file_name`` of a feed."""
         earlier = F.row_number().over(Window.orderBy(F.length("file_name"), "file_name")) - 1
         piece = (F.floor(earlier / self.files_each) + 1).cast("int").alias("piece")
         return attach(rows, rows.select("file_name").distinct().select("*", piece), "file_name")

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, Struct
 from blotter.sources.sinks import AppendTable
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_LINES = StructType().add("line", "string")
 
 
 class JsonLog:
@@ -27,7 +28,7 @@ class JsonLog:
         entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         echo: int = 0,
     ):
-        self._table = AppendTable(spark, path, StructType().add("line", "string"), file_format="text")
+        self._table = AppendTable(spark, path, _LINES, file_format="text")
         self._entries, self._echo = entries, echo
 
     def __call__(self, rows: DataFrame, write_id: str) -> None:

@@ -26,12 +26,12 @@ from blotter.operators.lateness import LATE, ON_TIME, LatePolicy
 from blotter.operators.skew import combine_copies
 from blotter.operators.windows import last_instant
 from blotter.streaming.message_job import Batch, Operator
-from blotter.streaming.tallies import GatheredTally, SizedTally
+from blotter.streaming.tallies import GatheredTally, SizedTally, Tally
 from blotter.streaming.watermarks import AHEAD_MICROS, END, Clock
 
 ship_with_tasks(__name__)
 
-_WINDOWS_PER_ENTRY = 8192
+_WINDOWS_PER_ENTRY = 2**16
 
 # Closing panes are listed in runs of this many, which spreads those of a hot group over tasks.
 _PANES_PER_RUN = 10_000
@@ -131,7 +131,8 @@ def counting(policy: LatePolicy, *steps: CountPanes | GatheredCountPanes) -> Ope
         return _update(tallies[entry[0]], entry, arrivals, state)
 
     def plan(messages: DataFrame, clock: Clock) -> DataFrame:
-        entries = clock.govern(_arrivals(messages, policy, tallies)).groupBy("field", "key", "stretch")
+        arrivals = clock.govern(_arrivals(messages, policy, tallies))
+        entries = arrivals.groupBy("field", "key", "stretch")
         timeout = GroupStateTimeout.EventTimeTimeout
         return with_bounds(
             entries.applyInPandasWithState(update, schema, "windows binary", "append", timeout)
@@ -171,7 +172,7 @@ def _arrivals(messages: DataFrame, policy: LatePolicy, tallies: Mapping) -> Data
 
 
 def _update(
-    tally: SizedTally | GatheredTally, entry: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    tally: Tally, entry: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     clock = 1000 * state.getCurrentWatermarkMs() - AHEAD_MICROS
     windows, frames = state.get[0] if state.exists else b"", [] if state.hasTimedOut else frames
@@ -186,16 +187,11 @@ def _update(
 
 
 def _advance(
-    tally: SizedTally | GatheredTally,
-    entry: tuple,
-    windows: bytes,
-    frames: Iterable[pd.DataFrame],
-    clock: int,
+    tally: Tally, entry: tuple, windows: bytes, frames: Iterable[pd.DataFrame], clock: int
 ) -> tuple[bytes, list[pd.DataFrame], int]:
     """An entry's new state, any results, and the next time at which it has work."""
     arrivals = [np.zeros((0, 3), np.int64)]
-    for frame in frames:
-        arrivals.append(np.column_stack([frame[name] for name in ("closes", "published", "copies")]))
+    arrivals += [np.column_stack([each.closes, each.published, each.copies]) for each in frames]
     before = np.frombuffer(windows, np.int64).reshape(-1, len(tally.STATE))
     after, results, times = tally.advance(before, np.vstack(arrivals), clock)
     columns = {"field": entry[0], "key": entry[1], **dict(zip(tally.RESULT, results.T))}

@@ -48,7 +48,7 @@ class History:
             folders = period.between(after // _PERIOD_MICROS, through // _PERIOD_MICROS)
             return folders & (slot > after) & (slot <= through)
 
-        wanted = is_among(self._placed(slots), "period", "slot_micros") if batch.size else F.lit(False)
+        wanted = is_among(self._placed(slots), "period", "slot_micros")
         for span in spans:
             wanted |= within(*span)
         schema = StructType([*like.schema]).add("batch", "long").add("period", "long")

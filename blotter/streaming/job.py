@@ -37,7 +37,7 @@ class JobConfig:
         source_format: ``parquet``, ``json`` or ``kafka``.
         source_options: Options for Spark's source, such as ``maxFilesPerTrigger``.
         decode_tasks: Spread each batch over this many tasks, if the source has too few partitions.
-        state_partitions: The partitions of a new job's state, if not those of the session's shuffles.
+        state_partitions: The partitions of a new job's state; by default those of a shuffle.
     """
 
     source: str
@@ -123,18 +123,18 @@ class StreamJob(ABC):
     def _session(self, more_settings: Mapping[str, str]) -> SparkSession:
         partitions = self.config.state_partitions
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        return settings.session_with(self.spark, {**sizing, **self._query_settings, **more_settings})
-
-    def _feed(self, spark: SparkSession) -> DataFrame:
-        config = self.config
-        feed = read_message_stream(spark, config.source, config.source_format, config.source_options)
-        return feed.repartition(config.decode_tasks) if config.decode_tasks else feed
+        own = {**sizing, **self._query_settings, **more_settings}
+        return settings.session_with(self.spark, own)
 
     def _start(self, more_settings: Mapping[str, str], **trigger) -> StreamingQuery:
         if self.is_closed:
             raise RuntimeError(f"the job at {self._checkpoint} was closed and cannot resume")
-        writer = self._write_stream(self._feed(self._session(more_settings)))
-        writer = writer.option("checkpointLocation", f"{self._checkpoint}/query")
+        spark, config = self._session(more_settings), self.config
+        source = config.source, config.source_format, config.source_options
+        feed = read_message_stream(spark, *source)
+        if config.decode_tasks:
+            feed = feed.repartition(config.decode_tasks)
+        writer = self._write_stream(feed).option("checkpointLocation", f"{self._checkpoint}/query")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _take_available(self, idle_batch: bool) -> None:

@@ -44,6 +44,7 @@ COUNT_PANE_SIZES = {DISTRICT: 1, CATEGORY: 5}
 PAIR_PANE_SIZE = 10
 
 _DISTRICT_WINDOW = [DISTRICT, "window_start"]
+_MEASURED_MESSAGES = partial(extents.measured, id_column="message_id")
 
 
 def _appended(
@@ -65,7 +66,8 @@ def _count_job(
     schema: StructType,
     time_attribute: str = "timestamp",
 ) -> MessageJob:
-    decoder, output = Decoder([step.key], time_attribute), Output(step, _appended(spark, config, schema))
+    decoder = Decoder([step.key], time_attribute)
+    output = Output(step, _appended(spark, config, schema))
     return MessageJob(spark, config, decoder, output, counting(policy, step), policy.deadline())
 
 
@@ -162,7 +164,7 @@ def custom_aggregate(
     spark: SparkSession,
     config: JobConfig,
     aggregate: MergeableAggregate | None = None,
-    row_function: Callable[[DataFrame], DataFrame] = partial(extents.measured, id_column="message_id"),
+    row_function: Callable[[DataFrame], DataFrame] = _MEASURED_MESSAGES,
     decoder: Decoder = Decoder([DISTRICT], "Text.timestamp", located=True),
     key: str = DISTRICT,
     policy: LatePolicy = MINUTES,

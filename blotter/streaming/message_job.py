@@ -1,7 +1,7 @@
 """Jobs that account for every delivery and finish each micro-batch with DataFrame steps.
 
 One streaming query decodes the feed and passes it through at most one of Spark's stateful
-operators. ``foreachBatch`` then quarantines the unusable deliveries and gives the rest to the steps.
+operators. ``foreachBatch`` then quarantines the unusable deliveries and gives steps the rest.
 All progress is in Spark's checkpoint: the offsets, the operator's state, and the watermark on the
 publish time, which is the stream's clock. A batch that is run again repeats the same writes, which
 the tables ignore.
@@ -183,7 +183,8 @@ class MessageJob(StreamJob):
 
     def _flush(self, last_batch: int) -> None:
         if self._emits_when_idle:
-            rows, (size,) = materialize_with(self._operator.leftovers(self._read_state()), "count(*)")
+            held_back = self._operator.leftovers(self._read_state())
+            rows, (size,) = materialize_with(held_back, "count(*)")
         else:
             no_messages = no_rows(self.spark, schemas.MESSAGES)
             rows, size = self._decoder.decode(no_messages), 0

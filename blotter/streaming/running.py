@@ -54,7 +54,7 @@ class RunningSample:
 
 @dataclass(frozen=True)
 class FrequentValues:
-    """One row with a summary of a column's values, merged from each batch and the ``published`` one.
+    """One row with a summary of a column's values: each batch merged with the ``published`` one.
 
     ``frequent`` holds at most ``counters`` values, each with an ``estimate`` that is short by less
     than ``total / counters``. Null and empty values are ignored.
@@ -125,7 +125,7 @@ class RevisedCounts:
     """Signed changes to the daily ``incidents`` and ``unresolved`` per key, as revisions arrive.
 
     A new version adds to its own day and key, and takes away from those of the one it replaces.
-    ``versions`` keeps every incident's current message.
+    The two kinds of change are rows apart. ``versions`` keeps every incident's current message.
     """
 
     key: str
@@ -138,13 +138,13 @@ class RevisedCounts:
         signed = current.withColumn("sign", F.lit(1)).unionByName(
             replaced.withColumn("sign", F.lit(-1))
         )
+        is_open = F.expr(f"resolution <=> '{UNRESOLVED}' AS is_open")
         return (
-            signed.groupBy(self.key, day_of("event_time").alias("event_date"))
-            .agg(
-                F.sum("sign").alias("incidents"),
-                F.expr(f"sum(if(resolution = '{UNRESOLVED}', sign, 0)) AS unresolved"),
-            )
-            .where("incidents <> 0 OR unresolved <> 0")
+            signed.groupBy("pdid", self.key, day_of("event_time").alias("event_date"), is_open)
+            .agg(F.sum("sign").alias("sign"))
+            .where("sign <> 0")
+            .groupBy(self.key, "event_date", "sign")
+            .agg(F.expr("sum(sign) AS incidents"), F.expr("sum(if(is_open, sign, 0)) unresolved"))
             .withColumn("changed_at", batch.end)
         )
 
@@ -186,7 +186,7 @@ class ProximityAlerts:
         time, gap = to_micros("event_time"), self.gap_seconds * MICROS_PER_SECOND
         slot = (time - F.pmod(time, F.lit(gap))).alias("slot_micros")
         new = batch.rows.select(slot, "message_id", "pdid", "event_time", "point")
-        around = f"explode(sequence(slot_micros - {gap}, slot_micros + {gap}, {gap}L)) AS slot_micros"
-        earlier = self.history.before(batch, new, new.selectExpr(around))
+        around = f"explode(sequence(slot_micros - {gap}, slot_micros + {gap}, {gap}L))"
+        earlier = self.history.before(batch, new, new.selectExpr(f"{around} AS slot_micros"))
         self.history.add(batch, new)
         return nearby_pairs(new, self.km, self.gap_seconds, "pdid", "message_id", earlier=earlier)

@@ -26,7 +26,7 @@ class StatefulJob(StreamJob):
         emits_on_watermark: Whether results follow from the watermark moving, in which case
             catching up ends with one more batch without data.
         query_settings: Session settings for this query alone.
-        timer_seconds: For a plan with timers in real time: how long they run. Finishing waits for them.
+        timer_seconds: How long the plan's real-time timers run, if any. Finishing waits for them.
     """
 
     def __init__(
@@ -88,4 +88,5 @@ class StatefulJob(StreamJob):
 
     def _flush(self, last_batch: int) -> None:
         if self._leftovers:
-            self._write(self._leftovers(self._read_state()).select(self.table.schema.names), _CLOSING)
+            held_back = self._leftovers(self._read_state())
+            self._write(held_back.select(self.table.schema.names), _CLOSING)

@@ -14,6 +14,9 @@ from blotter.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The new state, the results that are due, and the times at which more will be.
+Advance = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _admitted(arrivals: np.ndarray, clock: int, lateness: int) -> tuple[np.ndarray, ...]:
     """The window, arrival time and count of what is not too late. Nothing arrives in the past."""
@@ -37,8 +40,7 @@ class SizedTally:
     STATE = ("closes", "on_time", "late", "panes_closed")
     RESULT = ("closes", "on_time", "late", "first_pane", "last_pane")
 
-    def advance(self, state: np.ndarray, arrivals: np.ndarray, clock: int) -> tuple[np.ndarray, ...]:
-        """The new state, the results that are due, and the times at which more will be."""
+    def advance(self, state: np.ndarray, arrivals: np.ndarray, clock: int) -> Advance:
         closes, arrived, counts = _admitted(arrivals, clock, self.lateness)
         is_late = arrived >= closes
         new = np.column_stack([closes, counts * ~is_late, counts * is_late, 0 * counts])
@@ -65,12 +67,12 @@ class GatheredTally:
     STATE = ("closes", "opened", "pane", "count", "emitted")
     RESULT = ("closes", "pane", "count")
 
-    def advance(self, state: np.ndarray, arrivals: np.ndarray, clock: int) -> tuple[np.ndarray, ...]:
-        """The new state, the results that are due, and the times at which more will be."""
+    def advance(self, state: np.ndarray, arrivals: np.ndarray, clock: int) -> Advance:
         closes, arrived, counts = _admitted(arrivals, clock, self.lateness)
         # ``opened`` counts from the window's close, and is -1 for the pane that is on time.
         opened = np.maximum(arrived - closes, -1)
-        rows = np.vstack([state, np.column_stack([closes, opened, opened >= 0, counts, 0 * counts])])
+        new = np.column_stack([closes, opened, opened >= 0, counts, 0 * counts])
+        rows = np.vstack([state, new])
         panes = self._gathered(rows[np.lexsort([rows[:, 1], rows[:, 0]])])
 
         closes, opened, pane, _, emitted = panes.T
@@ -83,7 +85,7 @@ class GatheredTally:
         return panes[needed & (expiry > clock)], results, np.hstack([due, expiry[-1:]])
 
     def _gathered(self, rows: np.ndarray) -> np.ndarray:
-        """Merge sorted rows into panes, jumping from one pane to the next in all windows at once."""
+        """Merge sorted rows into panes, jumping from pane to pane in all windows at once."""
         begins = _begins(rows[:, 0], rows[:, 1] >= 0)
         run, run_starts = np.cumsum(begins) - 1, np.flatnonzero(begins)
         line = run * (self.lateness + self.gather + 1) + rows[:, 1]
@@ -97,3 +99,6 @@ class GatheredTally:
         panes[:, 2] = rows[firsts, 2] + passed[starts] - passed[firsts]
         panes[:, 3] = np.add.reduceat(rows[:, 3], starts)
         return panes
+
+
+Tally = SizedTally | GatheredTally

@@ -94,6 +94,7 @@ def write_odd_tables(folder: Path, incidents: int = 700, seed: int = 0) -> str:
         "incidents": (_with_copies(rng, stored[20:]), schemas.INCIDENTS),
         "incident_messages": (_with_copies(rng, sent), schemas.MESSAGES),
         "backfill_requests": (requests, schemas.BACKFILL_REQUESTS),
+        "spring_incidents": (stored, schemas.INCIDENTS),
         "point_pairs": ([], schemas.POINT_PAIRS),
     }
     for name, (rows, schema) in tables.items():

@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blotter import schemas, settings
+from blotter.functions.ellipsoid import distances_km
 from blotter.models.hot_spots import HotSpotScan
-from blotter.plans import counts, late_data, predictions, streams
-from blotter.plans.shared_sql import INCIDENTS_ONCE, TIMED, deliveries, messages
+from blotter.models.resolution import score_resolutions
+from blotter.plans import counts, geography, late_data, predictions, streams
+from blotter.plans.shared_sql import INCIDENTS_ONCE, TIMED, deliveries, located, messages
 from blotter.sources.tables import incidents_path, messages_path, read_incidents, read_messages
 from tests.comparing import assert_same_rows, connect, rows_of
 from tests.feeds import at, frame, write_table
@@ -21,11 +24,11 @@ from tests.feeds import at, frame, write_table
 
 @pytest.fixture
 def check(spark, sample_tables):
-    """Run a query on the largest sample, then SQL that sees its rows as ``result``."""
+    """Run a query on a sample, by default the largest, then SQL that sees it as ``result``."""
 
-    def run(query, sql):
-        connection = connect(sample_tables(0.1))
-        connection.register("result", query(spark, sample_tables(0.1)).toArrow())
+    def run(query, sql, scale=0.1):
+        connection = connect(sample_tables(scale))
+        connection.register("result", query(spark, sample_tables(scale)).toArrow())
         return connection.sql(sql).fetchall()
 
     return run
@@ -174,14 +177,22 @@ def test_classifiers_fall_back_on_the_most_frequent_label_or_null(spark, tmp_pat
             assert rows_of(query(spark, str(folder))) == [(9, expected)]
 
 
-def test_the_scan_tells_a_new_spot_from_a_burst_and_ignores_old_spots_and_the_trend(spark):
+SIGHTINGS = "event_time timestamp_ntz, point struct<lat: double, lon: double>"
+
+
+@pytest.fixture
+def scatter():
     rng = np.random.default_rng(4)
 
-    def scatter(count, lat, lon, degrees, first_day, last_day):
+    def rows(count, lat, lon, degrees, first_day, last_day):
         days = rng.uniform(first_day, last_day, count)
         points = rng.uniform(-degrees, degrees, (count, 2)) + (lat, lon)
         return [(at(day * 86400), tuple(point)) for day, point in zip(days, points)]
 
+    return rows
+
+
+def test_the_scan_tells_a_new_spot_from_a_burst_and_ignores_old_spots_and_the_trend(spark, scatter):
     rows = [
         *scatter(8000, 41.3, -141.5, 0.05, 0, 84),
         *scatter(2000, 41.3, -141.5, 0.05, 70, 84),
@@ -189,12 +200,93 @@ def test_the_scan_tells_a_new_spot_from_a_burst_and_ignores_old_spots_and_the_tr
         *scatter(200, 41.33, -141.53, 0.001, 82.5, 82.51),
         *scatter(90, 41.32, -141.47, 0.001, 77, 84),
     ]
-    schema = "event_time timestamp_ntz, point struct<lat: double, lon: double>"
     stray = (datetime(2090, 1, 1), (41.3, -141.5))
-    found = HotSpotScan().find(frame(spark, [*rows, stray], schema))
+    found = HotSpotScan().find(frame(spark, [*rows, stray], SIGHTINGS))
     burst, spot = found.sort("sustained").collect()
     assert (burst.sustained, spot.sustained) == (False, True)
     assert burst.south <= 41.33 <= burst.north and burst.west <= -141.53 <= burst.east
     assert spot.south <= 41.32 <= spot.north and spot.west <= -141.47 <= spot.east
     assert (spot.first_day, spot.last_day) == (date(2024, 3, 18), date(2024, 3, 24))
     assert spot.incidents >= 90 and spot.incidents > 2 * spot.expected
+
+
+def test_the_scan_sees_a_newest_day_with_under_a_thousandth_of_the_rows(spark, scatter):
+    rows = scatter(150_000, 41.3, -141.5, 0.05, 0, 120) + scatter(140, 41.3, -141.5, 0, 120, 120.1)
+    (spot,) = HotSpotScan().find(frame(spark, rows, SIGHTINGS)).collect()
+    assert (spot.last_day, spot.incidents) == (at(120 * 86400).date(), 140)
+
+
+def test_everyday_bursts_raise_no_alarm_and_hide_no_steady_rise(spark, scatter):
+    rows = scatter(20_000, 41.3, -141.5, 0.05, 0, 84)
+    for number, (_, (lat, lon)) in enumerate(rows[:840]):
+        rows += scatter(200 // (1 + number * 7 % 40), lat, lon, 0.001, number / 10, number / 10)
+    rows += scatter(250, 41.32, -141.47, 0.001, 70, 84)
+    (spot,) = HotSpotScan().find(frame(spark, rows, SIGHTINGS)).collect()
+    assert spot.sustained
+    assert spot.south <= 41.32 <= spot.north and spot.west <= -141.47 <= spot.east
+
+
+def test_only_the_season_with_flare_ups_has_hot_spots(spark, sample_tables):
+    assert predictions.emerging_hot_spots(spark, sample_tables(0.01)).isEmpty()
+    spots = predictions.spring_hot_spots(spark, sample_tables(0.01)).collect()
+    assert spots and all(spot.sustained and spot.last_day == date(2024, 6, 23) for spot in spots)
+
+
+def test_resolution_scores_learn_from_the_rarest_of_many_traits(spark):
+    common = [([f"t{n % 1500}"], "NONE" if n % 7 else "ARREST") for n in range(1500 * 35)]
+    schema = "traits array<string>, resolution string"
+    history = frame(spark, [*common, *[(["rare"], "ARREST")] * 30], schema)
+    scored = score_resolutions(history, frame(spark, [(["rare"],), (["t1"],)], schema))
+    rare, usual = (row.probability for row in scored.sort("traits").collect())
+    assert rare > 0.8 and usual < 0.2
+
+
+POINTS = "list(i.lat), list(i.lon)"
+
+
+def km_between(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distance from each row of latitude and longitude in ``a`` to each in ``b``."""
+    left, right = np.repeat(a, len(b), axis=0), np.tile(b, (len(a), 1))
+    return distances_km(*left.T, *right.T).reshape(len(a), len(b))
+
+
+def test_median_pair_distances_lie_near_the_middle(check):
+    days = check(
+        geography.approx_median_pair_distance,
+        f"""SELECT median_km, pairs, {POINTS} FROM result r JOIN {located(INCIDENTS_ONCE)} i
+            ON r.pddistrict IS NOT DISTINCT FROM i.pddistrict AND event_date = event_time::DATE
+        GROUP BY r.pddistrict, event_date, 1, 2""",
+        scale=0.01,
+    )
+    for median, pairs, *coordinates in days:
+        points = np.transpose(coordinates)
+        km = km_between(points, points)[np.triu_indices(len(points), 1)]
+        assert len(km) == pairs
+        assert min((km <= median * 1.001).mean(), (km >= median * 0.999).mean()) >= 0.45
+
+
+def test_no_point_nearby_is_a_better_district_centre(check):
+    districts = check(
+        geography.district_median_centres,
+        f"""SELECT r.lat, r.lon, mean_km, {POINTS}
+        FROM result r JOIN {located(INCIDENTS_ONCE)} i USING (pddistrict)
+        GROUP BY pddistrict, 1, 2, 3""",
+        scale=0.01,
+    )
+    steps = np.array([*product([0, 1e-4, -1e-4, 1e-3, -1e-3], repeat=2)])
+    for lat, lon, mean_km, *coordinates in districts:
+        means = km_between(steps + (lat, lon), np.transpose(coordinates)).mean(axis=1)
+        assert mean_km == pytest.approx(means[0], abs=0.001) and mean_km <= means.min() + 0.005
+
+
+def test_patrol_centres_are_means_of_their_members_and_beat_a_grid(spark, sample_tables):
+    in_city = "lat BETWEEN 41.2 AND 41.4 AND lon BETWEEN -141.7 AND -141.3"
+    sql = f"SELECT lat, lon FROM {located(INCIDENTS_ONCE)} WHERE {in_city}"
+    points = np.array(connect(sample_tables(0.01)).sql(sql).fetchall())
+    found = np.array(sorted(rows_of(geography.patrol_centres(spark, sample_tables(0.01)))))
+    km = km_between(points, found[:, 1:3])
+    assert len(found) == 20 and (np.bincount(km.argmin(axis=1)) == found[:, 3]).all()
+    means = np.array([points[km.argmin(axis=1) == n].mean(axis=0) for n in range(20)])
+    assert km_between(means, found[:, 1:3]).diagonal().max() <= 0.05
+    grid = np.array([*product(41.225 + 0.05 * np.arange(4), -141.66 + 0.08 * np.arange(5))])
+    assert (km.min(axis=1) ** 2).sum() <= (km_between(points, grid).min(axis=1) ** 2).sum()

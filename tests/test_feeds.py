@@ -58,7 +58,8 @@ def test_the_log_shows_every_pane_with_its_records(spark, sample_tables):
     shown = []
     for *pane, count, line in entries:
         records = json.loads(line)["value"]
-        assert len(records) == count and all(("min_distance" in r) == ("pair" in pane) for r in records)
+        assert len(records) == count
+        assert all(("min_distance" in record) == (pane[0] == "pair") for record in records)
         shown.append((*pane, sorted(record["message_id"] for record in records)))
     pane = "pddistrict, window_start, window_end, pane_index"
     expected = connect(sample_tables(0.001)).sql(

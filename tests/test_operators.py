@@ -181,10 +181,10 @@ def test_loads_can_be_repeated_and_resumed(spark, tmp_path):
 
 def test_a_week_that_is_still_open_is_not_marked_as_loaded(spark, tmp_path):
     sent = [("a", at(0), at(day * 86400)) for day in range(20)]
+    schema = "key string, event_time timestamp_ntz, publish_time timestamp_ntz"
     totals = DailyTotals(spark, str(tmp_path), "key")
     for days, ended, counted in ((10, False, 7), (20, False, 14), (20, True, 20)):
-        log = frame(spark, sent[:days], "key string, event_time timestamp_ntz, publish_time timestamp_ntz")
-        totals.merge_weeks(log, ended)
+        totals.merge_weeks(frame(spark, sent[:days], schema), ended)
         assert totals.table.read().first()["count"] == counted
 
 

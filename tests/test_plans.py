@@ -5,8 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from blotter.plans import counts, extracts, late_data, quality, samples
+from blotter import settings, storage
+from blotter.operators.spatial.proximity import nearby_pairs
+from blotter.plans import counts, extracts, geography, late_data, quality, samples
+from blotter.sources.export import match_requests
+from blotter.sources.tables import read_backfill_requests, read_incidents
 
 
 @pytest.fixture
@@ -63,3 +68,35 @@ def test_a_sample_is_cut_down_before_its_shuffle(plan_of):
 )
 def test_no_python_and_no_join_without_keys(plan_of, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(query))
+
+
+def test_backfills_read_only_the_requested_times(plan_of):
+    def matched(spark, data_dir):
+        requests = read_backfill_requests(spark, data_dir)
+        return match_requests(read_incidents(spark, data_dir), requests)
+
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of(matched))
+
+
+@pytest.mark.parametrize("query", [geography.closest_pair_hourly, geography.top_closest_pairs])
+def test_a_pair_search_scans_the_table_once(plan_of, monkeypatch, tiny_tasks, query):
+    store = storage.store
+
+    def explain_and_store(rows, path):
+        rows.explain("formatted")
+        return store(rows, path)
+
+    monkeypatch.setattr(storage, "store", explain_and_store)
+    assert plan_of(query).count("incidents.parquet") == 1
+
+
+def test_the_pairs_of_a_burst_are_listed_by_several_tasks(spark):
+    burst = spark.range(600).selectExpr(
+        "id AS pdid",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MILLISECOND AS event_time",
+        "struct(41.3D AS lat, -141.5D AS lon) AS point",
+    )
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: "10000"}):
+        pairs = nearby_pairs(burst, 0.05, 60, "pdid")
+    shares = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 600 * 599 // 2 and max(shares) < sum(shares) / 3

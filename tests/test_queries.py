@@ -15,7 +15,7 @@ from blotter.sources.tables import messages_path
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import write_odd_tables
 
-SAMPLE, ODD = "sample tables", "odd rows with split groups and restarts"
+SAMPLE, ODD = "sample tables", "edge cases with split groups"
 MICRO_BATCHES = 4
 
 SQL = {
@@ -31,8 +31,12 @@ def comparisons(request, spark, sample_tables, tmp_path_factory):
     odd_tables = write_odd_tables(tmp_path_factory.mktemp("odd"))
     slice_bytes = math.ceil(os.path.getsize(messages_path(odd_tables)) / MICRO_BATCHES)
 
+    # Where the samples come with a copy that has nulls and repeated keys, that is the harder test.
+    dirty = os.path.join(os.path.dirname(sample_tables(0.001)), "odd")
+    sample = dirty if os.path.isdir(dirty) else sample_tables(0.001)
+
     def compare(name: str, tables: str) -> None:
-        session, data_dir = spark.newSession(), sample_tables(0.001)
+        session, data_dir = spark.newSession(), sample
         if tables == ODD:
             data_dir = odd_tables
             session.conf.set(settings.ROWS_PER_TASK, 40)

@@ -98,7 +98,7 @@ def test_upserts_replace_by_key_and_fold_into_snapshots(spark, rows, tmp_path, m
     assert not (tmp_path / "000000000001-changes").exists()
 
 
-def test_small_changes_to_a_large_table_are_merged_with_each_other(spark, rows, tmp_path, monkeypatch):
+def test_small_changes_are_merged_with_each_other(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_PARTS", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA(COLUMNS), ["name"])
     table.upsert(spark.range(20_000).selectExpr("string(id) AS name", "0L AS amount"), 0)

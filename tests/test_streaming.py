@@ -159,7 +159,8 @@ def test_unusable_messages_are_quarantined_unchanged_and_rows_can_be_logged(deli
 
 def test_a_log_shows_each_batch_once_as_standard_json(spark, tmp_path, capsys):
     log = JsonLog(spark, str(tmp_path / "log"), echo=5)
-    rows = frame(spark, [('é "x"\n', [(float("nan"),), (1.5,)])], "a string, b array<struct<c: double>>")
+    schema = "a string, b array<struct<c: double>>"
+    rows = frame(spark, [('é "x"\n', [(float("nan"),), (1.5,)])], schema)
     for _ in range(2):
         log(rows, "batch")
     (line,) = capsys.readouterr().out.splitlines()
