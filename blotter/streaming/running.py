@@ -125,7 +125,8 @@ class RevisedCounts:
     """Signed changes to the daily ``incidents`` and ``unresolved`` per key, as revisions arrive.
 
     A new version adds to its own day and key, and takes away from those of the one it replaces.
-    The two kinds of change are rows apart. ``versions`` keeps every incident's current message.
+    The two are rows apart, so a revision shows even if it comes in one batch with its original.
+    ``versions`` keeps every incident's current message.
     """
 
     key: str
@@ -135,16 +136,16 @@ class RevisedCounts:
         replaced = materialize(self.versions.read(matching=batch.rows, before=batch.number))
         current = materialize(latest_versions(batch.rows.unionByName(replaced)))
         self.versions.upsert(current, batch.number)
-        signed = current.withColumn("sign", F.lit(1)).unionByName(
-            replaced.withColumn("sign", F.lit(-1))
-        )
-        is_open = F.expr(f"resolution <=> '{UNRESOLVED}' AS is_open")
+        added = batch.rows.distinct().join(replaced, "message_id", "anti")
+        retracted = added.unionByName(replaced).join(current, "message_id", "anti")
         return (
-            signed.groupBy("pdid", self.key, day_of("event_time").alias("event_date"), is_open)
-            .agg(F.sum("sign").alias("sign"))
-            .where("sign <> 0")
-            .groupBy(self.key, "event_date", "sign")
-            .agg(F.expr("sum(sign) AS incidents"), F.expr("sum(if(is_open, sign, 0)) unresolved"))
+            added.withColumn("sign", F.lit(1))
+            .unionByName(retracted.withColumn("sign", F.lit(-1)))
+            .groupBy(self.key, day_of("event_time").alias("event_date"), "sign")
+            .agg(
+                F.sum("sign").alias("incidents"),
+                F.expr(f"sum(if(resolution = '{UNRESOLVED}', sign, 0)) AS unresolved"),
+            )
             .withColumn("changed_at", batch.end)
         )
 
