@@ -24,8 +24,8 @@ from blotter.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon
 from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded, window_hashes
 from blotter.storage import checkpointed, materialize
 
-# Uses spelt as in the lexicon, misspelt uses, mentions, uses near a word that addresses someone,
-# and exact uses that closely follow another.
+# Uses spelt as in the lexicon, different misspellings used, mentions, uses near a word that
+# addresses someone, and exact uses that closely follow another.
 COUNTS = ("n_exact", "n_misspelt", "n_quoted", "n_directed", "n_clustered")
 # The intercept and the weight of log(1 + count) for each, before any labels are seen.
 PRIOR_WEIGHTS = (-4.0, 5.0, 4.0, 1.0, 3.0, 2.0)
@@ -153,7 +153,9 @@ def _count_matches(batches: Batches, model: ToxicityModel) -> Batches:
         directed = context.has_cue(at, ADDRESSING_WORDS, after=_CUE_WORDS)
         exact = at[used & (edits == 0)]
         follows = (np.diff(exact) <= _CLUSTER_WORDS) & (np.diff(context.docs[exact]) == 0)
-        kinds = (exact, at[used & (edits > 0)], at[~used], at[used & directed], exact[1:][follows])
+        misspelt = at[used & (edits > 0)]
+        misspelt = misspelt[number_groups([context.docs[misspelt], context.codes[misspelt]])[1]]
+        kinds = (exact, misspelt, at[~used], at[used & directed], exact[1:][follows])
         counts = [np.bincount(context.docs[kind], minlength=len(chunk)) for kind in kinds]
         yield pa.record_batch([chunk["doc_id"], *counts], ["doc_id", *COUNTS])
 
@@ -217,7 +219,7 @@ def _learn_terms(sample: DataFrame, min_documents: int, min_precision: float) ->
         + coalesce(clean * ln(clean / (toxic + clean) / {1 - chance}D), 0)"""
     marking = (
         toxic.join(clean.groupBy("term").agg(F.sum("clean").alias("clean")), "term")
-        .where(f"toxic >= {min_precision} * (toxic + clean)")
+        .where(f"toxic >= {max(min_precision, chance)} * (toxic + clean)")
         # The log-likelihood ratio has to allow for about as many terms tried as there are uses.
         .where(f"{evidence} >= {math.log(toxic_uses + clean_uses)}D")
     )
