@@ -14,7 +14,7 @@ from blotter import settings
 from blotter.storage import materialize
 
 # A filter that lists more values than this costs more than it lets a scan skip.
-_MOST_LISTED_VALUES = 1000
+MOST_LISTED_VALUES = 1000
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -54,19 +54,18 @@ def with_shard(rows: DataFrame, group: str, spread_by: Sequence[str]) -> DataFra
     return rows.join(broadcast_if_few(materialize(hot)), group, "left").select(*rows.columns, shard)
 
 
-def is_among(wanted: DataFrame, *columns: str) -> Column:
-    """A filter for a scan that passes at least the values of these integer columns in ``wanted``.
-
-    The columns go from coarse to fine, and those with too many values to list pass everything.
-    """
-    if not columns:
+def is_among(wanted: DataFrame, column: str) -> Column:
+    """A filter for a scan that passes an integer column's values in ``wanted``, or all if many."""
+    rows = wanted.select(column).distinct().limit(MOST_LISTED_VALUES + 1).collect()
+    if len(rows) > MOST_LISTED_VALUES:
         return F.lit(True)
-    rows = wanted.select(*columns).distinct().take(_MOST_LISTED_VALUES + 1)
-    if len(rows) > _MOST_LISTED_VALUES:
-        return is_among(wanted, *columns[:-1])
-    lists = (", ".join(f"{value}L" for value in sorted(set(values))) for values in zip(*rows))
-    tests = (f"{column} IN ({listed})" for column, listed in zip(columns, lists))
-    return F.expr(" AND ".join(tests) or "false")
+    return is_listed(column, [value for (value,) in rows])
+
+
+def is_listed(column: str, values: Sequence[int]) -> Column:
+    """Like ``isin`` for integers, without a call into the JVM for every value."""
+    listed = ", ".join(f"{value}L" for value in values)
+    return F.expr(f"{column} IN ({listed})" if values else "false")
 
 
 def in_even_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:

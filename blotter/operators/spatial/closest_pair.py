@@ -22,7 +22,7 @@ from blotter.functions.ellipsoid import search_reach
 from blotter.operators.ordering import top_per_group
 from blotter.operators.skew import with_shard
 from blotter.operators.spatial import boxes, grid
-from blotter.storage import materialize
+from blotter.storage import materialize, materialize_with
 
 _PAIR = ["pair_rank", "first", "second", "km"]
 
@@ -83,7 +83,7 @@ def with_pair_records(
 
 def _closest(points: DataFrame, k: int) -> DataFrame:
     """Each group's ``members`` beside each of its pairs, or beside nulls if it has none."""
-    swept = materialize(
+    shards = (
         with_shard(points, "group", ["id"])
         .repartition("group", "shard")
         .sortWithinPartitions(F.xxhash64("group", "shard"), "group", "shard")
@@ -92,11 +92,12 @@ def _closest(points: DataFrame, k: int) -> DataFrame:
             StructType([points.schema["group"], *StructType.fromDDL(sweep.RESULT_COLUMNS)]),
         )
     )
+    swept, (any_hot,) = materialize_with(shards, "bool_or(NOT is_final)")
     final = swept.where("is_final").select("group", "members", *_PAIR)
-    bounded = swept.where("NOT is_final")
-    if bounded.isEmpty():
+    if not any_hot:
         return final
 
+    bounded = swept.where("NOT is_final")
     kth_km = F.expr(f"min(if(pair_rank = {k}, km, {ANY_RANGE_KM}D))")
     bounds = materialize(
         bounded.groupBy("group").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.times import HOUR, MICROS_PER_SECOND, period_number
-from blotter.operators.skew import is_among
+from blotter.operators.skew import MOST_LISTED_VALUES, is_listed
 from blotter.sources.sinks import AppendTable
 from blotter.storage import SharedPath, no_rows
 from blotter.streaming.message_job import Batch
@@ -48,7 +48,7 @@ class History:
             folders = period.between(after // _PERIOD_MICROS, through // _PERIOD_MICROS)
             return folders & (slot > after) & (slot <= through)
 
-        wanted = is_among(self._placed(slots), "period", "slot_micros")
+        wanted = self._around(slots) if batch.size else F.lit(False)
         for span in spans:
             wanted |= within(*span)
         schema = StructType([*like.schema]).add("batch", "long").add("period", "long")
@@ -72,6 +72,16 @@ class History:
             if name not in self._found_periods:
                 (self._folder / name).remove()
 
+    def _around(self, slots: DataFrame) -> Column:
+        """A filter for the stored periods that have any of the slots and, if few, for the slots."""
+        stored = [int(name.partition("=")[2]) for name in self._folder.names()]
+        asked = self._placed(slots).where(is_listed("period", stored)).select("slot_micros")
+        values = [value for (value,) in asked.distinct().collect()]
+        periods = is_listed("period", sorted({value // _PERIOD_MICROS for value in values}))
+        if len(values) > MOST_LISTED_VALUES:
+            return periods
+        return periods & is_listed("slot_micros", values)
+
     @staticmethod
     def _placed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("period", period_number("slot_micros", _PERIOD_SECONDS))
