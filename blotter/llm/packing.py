@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from blotter import settings
 from blotter.llm.arrays import Batches, ranges, sorted_groups
@@ -24,6 +23,8 @@ from blotter.llm.tokenizing import broadcast_encoder, id_column
 from blotter.llm.words import chunks
 from blotter.storage import materialize
 
+_PIECE = ["doc_id", "piece"]
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048
@@ -49,7 +50,7 @@ def pack(
 ) -> DataFrame:
     """Give each row from :func:`cut_pieces` a ``sequence_id`` and a gapless ``offset`` in it.
 
-    Only ``doc_id``, ``piece`` and ``length`` are read. Other columns are carried along, except any
+    Only ``doc_id``, ``piece`` and ``length`` are read. Other columns are joined back, except any
     with the two new names. The result does not depend on how the input is partitioned.
 
     A lane meets its pieces in waves, the longest of a wave first, so that short pieces come while
@@ -62,18 +63,17 @@ def pack(
     lanes = max(1, math.ceil(count / lane_pieces))
     waves = max(1, math.ceil(count / lanes / (2 * open_bins)))
     tasks = min(lanes, settings.shuffle_partitions(pieces.sparkSession))
-    dealt = pieces.selectExpr(
-        f"pmod(xxhash64(doc_id, piece), {lanes}) AS lane", "struct(*) AS row"
-    ).repartitionById(tasks, F.expr(f"int(lane % {tasks})"))
-    wave = F.expr(f"pmod(xxhash64(row.piece, row.doc_id), {waves})")
-    arrivals = dealt.sortWithinPartitions(
-        "lane", wave, F.desc("row.length"), "row.doc_id", "row.piece"
-    )
-    placed = arrivals.mapInArrow(
-        partial(_pack_lanes, lanes=lanes, capacity=capacity, open_bins=open_bins),
-        StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long"),
+    wave = F.expr(f"pmod(xxhash64(piece, doc_id), {waves})")
+    places = (
+        pieces.selectExpr(*_PIECE, "length", f"pmod(xxhash64(doc_id, piece), {lanes}) AS lane")
+        .repartitionById(tasks, F.expr(f"int(lane % {tasks})"))
+        .sortWithinPartitions("lane", wave, F.desc("length"), *_PIECE)
+        .mapInArrow(
+            partial(_pack_lanes, lanes=lanes, capacity=capacity, open_bins=open_bins),
+            "doc_id long, piece int, sequence_id long, offset long",
+        )
     )
-    return placed.select("row.*", "sequence_id", "offset")
+    return pieces.join(places, _PIECE)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def _pack_lanes(batches: Batches, lanes: int, capacity: int, open_bins: int) ->
     for lane in sorted_groups(batches, "lane"):
         bins = OpenBins(capacity, open_bins)
         for batch in lane:
-            lengths = batch["row"].field("length").to_numpy().tolist()
+            lengths = batch["length"].to_numpy().tolist()
             numbers, offsets = np.array([bins.place(length) for length in lengths]).T
             ids = numbers * lanes + batch["lane"].to_numpy()
-            yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
+            names = {name: batch[name] for name in _PIECE}
+            yield pa.record_batch({**names, "sequence_id": ids, "offset": offsets})
