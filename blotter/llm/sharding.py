@@ -18,9 +18,10 @@ from blotter.llm.documents import texts_of
 from blotter.operators.ordering import with_running
 from blotter.storage import materialize
 
-# One fetch takes at most this many pages of this many bytes, and a group has at least one byte.
+# A page spans so many groups of mean size, but never more than so many bytes. Since a group has at
+# least one byte, that bounds what a fetch can return.
+_PAGE_GROUPS, _PAGE_BYTES = 512, 2**20
 _PAGES_PER_FETCH = 64
-_PAGE_BYTES = 2**16
 
 
 def shard_documents(docs: DataFrame, shards: int, **carried: Column) -> DataFrame:
@@ -71,9 +72,10 @@ class _Boundaries:
     def __init__(self, groups: DataFrame):
         self._groups = groups
         self._pages: dict[int, list[_Cut]] = {}
-        summary = groups.selectExpr("max(end)", "max(rows_through)", "max(end - start)").first()
-        total, rows, self.largest_group = (value or 0 for value in summary)
+        summary = groups.selectExpr("count(*)", "max(end)", "max(rows_through)", "max(end - start)")
+        count, total, rows, self.largest_group = (value or 0 for value in summary.first())
         self.end = _Cut(total, rows)
+        self._page_bytes = min(_PAGE_GROUPS * total // max(count, 1), _PAGE_BYTES)
 
     def around(self, offset: int, stride: int) -> tuple[_Cut, _Cut]:
         """The nearest cuts at or before and at or after an offset.
@@ -82,17 +84,17 @@ class _Boundaries:
         """
         if not 0 < offset < self.end.offset:
             return (_Cut(0, 0),) * 2 if offset <= 0 else (self.end,) * 2
-        if offset // _PAGE_BYTES not in self._pages:
+        if offset // self._page_bytes not in self._pages:
             ahead = (offset + step * stride for step in range(_PAGES_PER_FETCH))
-            self._fetch(at // _PAGE_BYTES for at in ahead if 0 < at < self.end.offset)
-        cuts = self._pages[offset // _PAGE_BYTES]
+            self._fetch(at // self._page_bytes for at in ahead if 0 < at < self.end.offset)
+        cuts = self._pages[offset // self._page_bytes]
         before = bisect_right(cuts, offset, key=lambda cut: cut.offset) - 1
         return cuts[before], cuts[before + (cuts[before].offset < offset)]
 
     def _fetch(self, pages: Iterable[int]) -> None:
         found = {page: set() for page in pages if page not in self._pages}
         wanted = ", ".join(f"{page}L" for page in found)
-        first, last = f"start DIV {_PAGE_BYTES}", f"(end - 1) DIV {_PAGE_BYTES}"
+        first, last = f"start DIV {self._page_bytes}", f"(end - 1) DIV {self._page_bytes}"
         touched = F.expr(f"filter(array({wanted}), page -> page >= {first} AND page <= {last})")
         for row in self._groups.withColumn("page", F.explode(touched)).collect():
             found[row.page] |= {_Cut(row.start, row.rows_before), _Cut(row.end, row.rows_through)}
