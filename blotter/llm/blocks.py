@@ -18,22 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import settings
-from blotter.llm.arrays import Batches, run_bounds, sorted_groups
+from blotter.llm.arrays import Batches, bounds_of, run_bounds, sorted_groups
 
 # A task writes to no more places than this, so that blocks stay large. More buckets are reached by
 # repartitioning again: twice for a million of them, three times for a billion.
 FAN_OUT = 1024
 
+# A bucket that is read in parts has about this many records unpacked at a time.
+PART_RECORDS = 2_000_000
+
 _BUFFERED_RECORDS = 300_000
 _SCHEMA = "place long, fields long, records long, block binary"
 
+# Some blocks of one bucket, still compressed.
+Part = list[dict]
+
 
 def regroup(
     rows: DataFrame, records_of: Callable[[Batches], Iterable[np.ndarray]], buckets: int
 ) -> DataFrame:
     """Make records from each partition of ``rows`` and bring those of a bucket together.
 
-    Tasks read the result with :func:`read_buckets`. The order within a bucket is undefined.
+    Tasks read the result with :func:`read_buckets` or :func:`read_parts`. The order within a bucket
+    is undefined.
     """
     tasks = settings.shuffle_partitions(rows.sparkSession)
     strides = [1]
@@ -51,8 +58,21 @@ def regroup(
 
 def read_buckets(batches: Batches) -> Iterator[np.ndarray]:
     """The records of each bucket in a partition of what :func:`regroup` returned."""
+    for parts in read_parts(batches):
+        yield records_in([block for part in parts for block in part])
+
+
+def read_parts(batches: Batches) -> Iterator[list[Part]]:
+    """Each bucket as parts for :func:`records_in`, if a hot key may make it too large to unpack."""
     for group in sorted_groups(batches, "place"):
-        yield np.hstack([_unpack(row) for batch in group for row in batch.to_pylist()])
+        blocks = [block for batch in group for block in batch.to_pylist()]
+        starts = bounds_of([block["records"] for block in blocks])[:-1]
+        yield [blocks[start:end] for start, end in pairwise(run_bounds(starts // PART_RECORDS))]
+
+
+def records_in(part: Part) -> np.ndarray:
+    """A new matrix of the records in some blocks."""
+    return np.hstack([_unpack(block) for block in part])
 
 
 def _send(batches: Batches, records_of: Callable, stride: int) -> Batches:

@@ -1,8 +1,9 @@
 """Finding the word windows that occur in more than one document, over a whole corpus.
 
 Documents are taken in chunks. A chunk asks once about each of its distinct windows, so even a
-window that is in every document brings its bucket only one record per chunk. Buckets answer only
-for shared windows, and the answers meet again by chunk. No text is ever shuffled.
+window that is in every document brings its bucket only one record per chunk, and a bucket that is
+large all the same is unpacked a part at a time. Buckets answer only for shared windows, and the
+answers meet again by chunk. No text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter import settings
 from blotter.llm.arrays import Batches, bounds_of, number_groups, owners, scramble, sorted_distinct
-from blotter.llm.blocks import read_buckets, regroup
+from blotter.llm.blocks import Part, read_buckets, read_parts, records_in, regroup
 from blotter.storage import checkpointed
 
 _TEXT_BYTES_PER_BUCKET = 5 * 2**20
@@ -76,10 +77,10 @@ def take_census(
     answered = rows.sparkSession.sparkContext.accumulator(0)
 
     def answer(batches: Batches) -> Iterator[np.ndarray]:
-        for records in read_buckets(batches):
-            replies = _answers(records, buckets)
-            answered.add(int(np.count_nonzero(replies[_DOCUMENTS] > 0)))
-            yield replies
+        for parts in read_parts(batches):
+            for replies in _answers(parts, buckets):
+                answered.add(int(np.count_nonzero(replies[_DOCUMENTS] > 0)))
+                yield replies
 
     questions = regroup(
         rows, lambda batches: (_questions(each, buckets) for each in windows_of(batches)), buckets
@@ -124,15 +125,41 @@ def _questions(windows: Windows, buckets: int) -> np.ndarray:
     return records
 
 
-def _answers(records: np.ndarray, buckets: int) -> np.ndarray:
-    """Fill in a bucket's questions about shared windows, and return them with its notes."""
+def _answers(parts: Sequence[Part], buckets: int) -> Iterator[np.ndarray]:
+    """Sum a bucket's questions by window, then answer them. Only its last part is read once."""
+    totals = None
+    for part in parts:
+        records = records_in(part)
+        totals, numbers = _summed(records, totals)
+    yield _replies(records, numbers, totals, buckets)
+    for records in map(records_in, parts[:-1]):
+        _, numbers = _summed(records, totals)
+        yield _replies(records, numbers, totals, buckets)
+
+
+def _summed(records: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Add questions to the totals, and give the number of each one's window among them.
+
+    Totals have the fields of a record from its count of documents on, and are sorted by key.
+    """
+    asked = records[_DOCUMENTS:].compress(records[_DOCUMENTS] > 0, axis=1)
+    both = asked if earlier is None else np.hstack([asked, earlier])
+    documents, first_docs, *keys = both
+    numbers, firsts = number_groups(keys)
+    totals = both.take(firsts, axis=1)
+    totals[0] = np.bincount(numbers, documents)
+    np.minimum.at(totals[1], numbers, first_docs)
+    return totals, numbers[: asked.shape[1]]
+
+
+def _replies(
+    records: np.ndarray, numbers: np.ndarray, totals: np.ndarray, buckets: int
+) -> np.ndarray:
+    """Fill in the questions about shared windows, and send them and the notes to their chunks."""
     asked = np.flatnonzero(records[_DOCUMENTS] > 0)
-    groups, firsts = number_groups([key[asked] for key in records[_KEY:]])
-    first_docs = records[_FIRST_DOC][asked[firsts]]
-    np.minimum.at(first_docs, groups, records[_FIRST_DOC][asked])
-    records[_FIRST_DOC][asked] = first_docs[groups]
-    records[_DOCUMENTS][asked] = np.bincount(groups, records[_DOCUMENTS][asked])[groups]
-    records[_KEY][asked] = groups * buckets + records[_BUCKET, 0]
+    documents, first_docs, *_ = totals
+    records[_DOCUMENTS][asked], records[_FIRST_DOC][asked] = documents[numbers], first_docs[numbers]
+    records[_KEY][asked] = numbers * buckets + records[_BUCKET, 0]
     replies = records[: _KEY + 1].compress(records[_DOCUMENTS] != 1, axis=1)
     replies[_BUCKET] = _bucket_of([replies[_CHUNK]], buckets)
     return replies

@@ -26,6 +26,7 @@ def many_chunks_and_hops(monkeypatch):
     """Cut a small corpus as finely, and send it as far, as a huge one."""
     monkeypatch.setattr(words, "CHUNK_BYTES", 5000)
     monkeypatch.setattr(blocks, "FAN_OUT", 3)
+    monkeypatch.setattr(blocks, "PART_RECORDS", 50)
 
 
 @settings(deadline=None)
@@ -125,6 +126,15 @@ def test_repeats_go_from_all_but_their_first_document(spark, many_chunks_and_hop
     assert_same_rows(cleaned, brute_force_removal(texts, window))
 
 
+def test_a_passage_in_every_document_is_counted_over_all_parts_of_its_bucket(spark, monkeypatch):
+    monkeypatch.setattr(words, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(blocks, "PART_RECORDS", 1)
+    passage = " ".join(f"common{n}" for n in range(13))
+    texts = {n: f"before{n} {passage} after{n}" for n in range(60)}
+    cleaned = remove_repeats(documents(spark, texts)).drop("removed")
+    assert_same_rows(cleaned, brute_force_removal(texts, 13))
+
+
 def test_removed_spans_are_reported_and_never_join_documents(spark):
     texts = {1: "a b c", 2: "d e f", 3: "b c d e", 4: "x a b c d e f y a b c"}
     cleaned = remove_repeats(documents(spark, texts).coalesce(1), 3, first_length=1)
