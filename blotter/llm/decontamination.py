@@ -25,7 +25,7 @@ from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded, window_hashes
 from blotter.storage import materialize
 
 _ENTRY_WORDS = 64
-_SCHEMA = """doc_id long, item_id long, bm25 double,
+_SCHEMA = """doc_id long, item_id long, bm25 double, n_copied long,
     overlap double, question_overlap double, answer_overlap double"""
 
 
@@ -41,15 +41,17 @@ def find_leaks(
     items: DataFrame,
     min_bm25: float = 0.5,
     min_overlap: float = 0.5,
+    min_copied: int = 50,
     gram_words: int = 5,
     index_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` that it leaks.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. An item is retrieved wherever a passage
-    scores at least ``min_bm25`` of what the item scores itself, however many are. ``overlap`` is
-    then the share of its words that stand there in runs of ``gram_words``, and must reach
-    ``min_overlap`` for the whole item or for its question. ``question_overlap`` and
+    scores at least ``min_bm25`` of what the item scores itself, however many are. ``n_copied``
+    then counts its words that stand there in runs of ``gram_words``, and ``overlap`` is their
+    share. That must reach ``min_overlap`` for the whole item or for its question, unless they are
+    ``min_copied`` words or more, as in an excerpt from a long item. ``question_overlap`` and
     ``answer_overlap`` give the two parts, and ``has_answer`` whether the answer leaked too.
 
     Case and punctuation are ignored. A null question or answer is empty and has no overlap. An item
@@ -75,10 +77,11 @@ def find_leaks(
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == share)
         index = broadcast_with_code(spark, _Items(own.toArrow(), gram_words))
         matches = texts.mapInArrow(partial(_scan, items=index, min_bm25=min_bm25), _SCHEMA)
-        verified = matches.where(F.greatest("overlap", "question_overlap") >= min_overlap)
-        found.append(materialize(verified))
+        mostly_copied = F.greatest("overlap", "question_overlap") >= min_overlap
+        found.append(materialize(matches.where(mostly_copied | (F.col("n_copied") >= min_copied))))
         index.unpersist()
-    best = F.max(F.struct("overlap", "question_overlap", "answer_overlap", "bm25")).alias("best")
+    evidence = F.struct("overlap", "question_overlap", "answer_overlap", "bm25", "n_copied")
+    best = F.max(evidence).alias("best")
     leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best)
     has_answer = (F.col("best.answer_overlap") >= min_overlap).alias("has_answer")
     return leaks.select("doc_id", "item_id", "best.*", has_answer)
@@ -121,6 +124,7 @@ class _Items:
                 "doc_id": doc_ids[doc],
                 "item_id": self._ids[item],
                 "bm25": max(scores),
+                "n_copied": covered.sum(),
                 "overlap": covered.mean(),
                 "question_overlap": question.sum() / max(1, len(question)),
                 "answer_overlap": answer.sum() / max(1, len(answer)),

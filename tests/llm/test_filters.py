@@ -137,6 +137,14 @@ def test_leaks_are_found_at_any_place_and_verified(spark, index_bytes):
     assert_same_rows(leaks.select("doc_id", "item_id", "overlap", "has_answer"), expected)
 
 
+def test_an_excerpt_leaks_though_it_is_a_small_share_of_a_long_item(spark):
+    story, filler = [f"story{n}" for n in range(1000)], [f"w{n}" for n in range(90)]
+    excerpts = {1: story[200:330], 2: story[925:], 3: story[128:177], 4: story[330:200:-1]}
+    texts = {n: " ".join(filler + excerpt + filler) for n, excerpt in excerpts.items()}
+    leaks = find_leaks(documents(spark, texts), frame(spark, [(7, " ".join(story), "")], ITEMS))
+    assert_same_rows(leaks.select("doc_id", "item_id", "n_copied"), [(1, 7, 130), (2, 7, 75)])
+
+
 def test_nothing_leaks_from_an_empty_benchmark(spark):
     assert find_leaks(documents(spark, {1: "some text"}), frame(spark, [], ITEMS)).isEmpty()
 
