@@ -4,7 +4,7 @@ One streaming query decodes the feed and passes it through at most one of Spark'
 operators. ``foreachBatch`` then quarantines the unusable deliveries and gives steps the rest.
 All progress is in Spark's checkpoint: the offsets, the operator's state, and the watermark on the
 publish time, which is the stream's clock. A batch that is run again repeats the same writes, which
-the tables ignore.
+the tables ignore. So a batch's writes need no order among themselves, and run side by side.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter import schemas, settings
+from blotter.concurrency import Aside, side_work
 from blotter.functions.times import from_micros, to_millis
 from blotter.operators.skew import drop_local_copies
 from blotter.sources.messages import Decoder
@@ -41,6 +42,8 @@ class Batch:
         start_micros: The stream's clock before this batch: the latest publish time so far, in
             whole milliseconds.
         end_micros: The clock after it.
+        aside: Starts an action that the step need not wait for. The batch is committed only when
+            that has succeeded too.
     """
 
     number: int
@@ -48,6 +51,7 @@ class Batch:
     size: int
     start_micros: int
     end_micros: int
+    aside: Aside
 
     @property
     def start(self) -> Column:
@@ -156,17 +160,17 @@ class MessageJob(StreamJob):
 
     def _process(self, found: DataFrame, number: int) -> None:
         start = watermarks.clock_after(self._commits, number - 1)
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), side_work(self.spark) as aside:
             stored, (latest_millis, faults, size) = self._store(found, start)
             if faults:
                 faulty = stored.where("reason IS NOT NULL").select("delivery.*", "reason")
-                self.quarantine.write_batch(faulty, self._writer_id, number)
+                aside(self.quarantine.write_batch, faulty, self._writer_id, number)
             if self.config.log_decoded and latest_millis is not None:
                 decoded = stored.where("decoded IS NOT NULL").select("decoded.*")
                 self.config.log_decoded(decoded, f"{self._writer_id}-{number}")
             end = start if latest_millis is None else max(start, 1000 * latest_millis)
             rows = stored.where("reason IS NULL AND row IS NOT NULL").select("row.*")
-            self._run(Batch(number, rows, size, start, end))
+            self._run(Batch(number, rows, size, start, end, aside))
 
     def _store(self, found: DataFrame, clock_micros: int) -> tuple[DataFrame, tuple]:
         """Compute the batch once. Only faulty deliveries are stored in their raw form."""
@@ -189,7 +193,8 @@ class MessageJob(StreamJob):
             no_messages = no_rows(self.spark, schemas.MESSAGES)
             rows, size = self._decoder.decode(no_messages), 0
         start = watermarks.clock_after(self._commits, last_batch)
-        self._run(Batch(last_batch + 1, rows, size, start, watermarks.END))
+        with side_work(self.spark) as aside:
+            self._run(Batch(last_batch + 1, rows, size, start, watermarks.END, aside))
 
     def _run(self, batch: Batch) -> None:
         for name, output in self.outputs.items():

@@ -19,7 +19,7 @@ from blotter import settings
 from blotter.functions.columns import group_of
 from blotter.functions.hashing import DEFAULT_SEED, priority
 from blotter.functions.times import MICROS_PER_SECOND, to_micros
-from blotter.operators.lateness import LatePolicy, with_pane_index
+from blotter.operators.lateness import LATE, LatePolicy, with_pane_index
 from blotter.operators.ordering import top_per_group
 from blotter.operators.spatial.closest_pair import closest_pair, with_pair_records
 from blotter.operators.windows import WINDOW, MergeableAggregate
@@ -67,30 +67,27 @@ class _Panes(ABC):
 
     def __call__(self, batch: Batch) -> DataFrame | None:
         messages = self.policy.admit(batch.rows, self.policy.watermark(batch.arrival))
-        paned = messages.drop("timing").withColumn("pane_index", F.lit(0))
-        parts = self._parts(paned)
-        earlier = self._earlier(batch, messages, self._rows(parts, paned))
-        counts = earlier.where("messages IS NOT NULL").withColumn("is_earlier", F.lit(True))
+        # Counting needs no ranks, so it takes all late messages as pane 1 and does not wait.
+        unranked = messages.selectExpr("* EXCEPT (timing)", f"int(timing = '{LATE}') AS pane_index")
+        parts = self._parts(unranked)
+        counts = unranked.groupBy(*self._group, "pane_index").agg(F.count("*").alias("messages"))
+        earlier = self._earlier(batch, messages, _history_rows(parts, counts))
+        earlier_counts = earlier.where("messages IS NOT NULL").withColumn("is_earlier", F.lit(True))
+        all_counts = earlier_counts.unionByName(counts, allowMissingColumns=True)
+        tallying = batch.aside(self._tally, all_counts, batch)
         known = earlier.where("messages IS NULL").select(parts.columns)
         if batch.size:
-            paned = materialize(self._in_panes(messages, counts, batch).select(paned.columns))
-            parts = self._parts(paned)
-            self.history.add(batch, self._rows(self._lasting(parts, batch), paned))
-            counts = counts.unionByName(self._counts(paned), allowMissingColumns=True)
+            ranked = self._in_panes(messages, earlier_counts, batch).select(unranked.columns)
+            parts = self._parts(materialize(ranked))
+            batch.aside(self._remember, parts, counts, batch)
             known = known.union(parts)
-        tally, (largest,) = materialize_with(self._tally(counts, batch), "max(on_time + late)")
+        tally, (largest,) = tallying.result()
         if largest is None:
             return None
         return self._results(known.select("*", group_of(self._group)), tally, largest)
 
-    def _counts(self, paned: DataFrame) -> DataFrame:
-        """Each group's on-time messages under pane 0, and all its late ones under pane 1."""
-        timing = F.expr("least(pane_index, 1) AS pane_index")
-        return paned.groupBy(*self._group, timing).agg(F.count("*").alias("messages"))
-
-    def _rows(self, parts: DataFrame, paned: DataFrame) -> DataFrame:
-        rows = parts.unionByName(self._counts(paned), allowMissingColumns=True)
-        return rows.withColumn("slot_micros", to_micros("window_end"))
+    def _remember(self, parts: DataFrame, counts: DataFrame, batch: Batch) -> None:
+        self.history.add(batch, _history_rows(self._lasting(parts, batch), counts))
 
     def _earlier(self, batch: Batch, messages: DataFrame, like: DataFrame) -> DataFrame:
         """The history of the windows that get a message, close or expire in this batch."""
@@ -113,8 +110,8 @@ class _Panes(ABC):
         split = False if is_small else None
         return with_pane_index(joined, self.pane_size, "coalesce(before, 0)", split)
 
-    def _tally(self, counts: DataFrame, batch: Batch) -> DataFrame:
-        """The groups whose panes from ``first_pane`` to ``last_pane`` close in this batch."""
+    def _tally(self, counts: DataFrame, batch: Batch) -> tuple[DataFrame, tuple]:
+        """The groups that close ``first_pane`` to ``last_pane`` now, and the largest one's size."""
         tally = counts.groupBy(group_of(self._group)).agg(
             F.expr("sum(if(pane_index = 0, messages, 0)) AS on_time"),
             F.expr("sum(if(pane_index > 0, messages, 0)) AS late"),
@@ -125,7 +122,8 @@ class _Panes(ABC):
             "first_pane": F.greatest(after_earlier, F.expr("if(on_time > 0, 0, 1)")),
             "last_pane": self._last_closed(batch.end, "late"),
         }
-        return tally.withColumns(panes).where("first_pane <= last_pane")
+        closing = tally.withColumns(panes).where("first_pane <= last_pane")
+        return materialize_with(closing, "max(on_time + late)")
 
     def _last_closed(self, clock: Column, late: str) -> Column:
         watermark, size = self.policy.watermark(clock), self.pane_size
@@ -136,6 +134,11 @@ class _Panes(ABC):
         )
 
 
+def _history_rows(parts: DataFrame, counts: DataFrame) -> DataFrame:
+    rows = parts.unionByName(counts, allowMissingColumns=True)
+    return rows.withColumn("slot_micros", to_micros("window_end"))
+
+
 def _closing(rows: DataFrame, tally: DataFrame) -> DataFrame:
     """The rows of the panes that the tally closes, without their ``group``."""
     in_range = rows.join(tally, "group").where("pane_index BETWEEN first_pane AND last_pane")

@@ -168,7 +168,7 @@ class RestatedClosestPair:
         new = admitted.select(group_of(group), slot, "message_id", "pdid", "point")
         touched = new.select("group").distinct()
         earlier = attach(self.history.before(batch, new, new), touched, "group", "semi")
-        self.history.add(batch, new)
+        batch.aside(self.history.add, batch, new)
         messages = new.union(earlier).select("group.*", "message_id", "pdid", "point")
         incident = F.expr("coalesce(string(pdid), concat('message ', message_id))")
         pairs = closest_pair(messages, group, "message_id", differing=incident)
@@ -189,5 +189,5 @@ class ProximityAlerts:
         new = batch.rows.select(slot, "message_id", "pdid", "event_time", "point")
         around = f"explode(sequence(slot_micros - {gap}, slot_micros + {gap}, {gap}L))"
         earlier = self.history.before(batch, new, new.selectExpr(f"{around} AS slot_micros"))
-        self.history.add(batch, new)
+        batch.aside(self.history.add, batch, new)
         return nearby_pairs(new, self.km, self.gap_seconds, "pdid", "message_id", earlier=earlier)

@@ -245,6 +245,17 @@ def test_a_crash_after_writing_loses_and_repeats_nothing(
     assert_same_rows(resumed.read(), rows_of(calm.read()))
 
 
+def test_a_batch_whose_history_was_not_written_is_run_again(deliver, monkeypatch):
+    def crash(*arguments):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(History, "add", crash)
+        deliver(jobs.closest_pair_10s, message(1, 1, 2), message(2, 2, 3), message(3, 21, 22))
+    pairs = deliver(jobs.closest_pair_10s, message(4, 22, 23), message(5, 41, 42)).read()
+    assert_same_rows(pairs.select("first_id", "second_id"), [(1, 2), (3, 4)])
+
+
 def test_a_stopped_replay_goes_on_where_it_was(spark, feed):
     feed.publish(*(message(n, 0, 20 + n) for n in reversed(range(30))))
     batches = []
