@@ -14,17 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter import settings
 from blotter.operators.skew import broadcast_if_few
 from blotter.storage import materialize
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns. Texts are shuffled only if some id is repeated."""
+    """The documents with all their columns. If few ids repeat, only their texts are shuffled."""
     docs = docs.where("doc_id IS NOT NULL")
-    if docs.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = docs.select("doc_id").groupBy("doc_id").count().where("count > 1").drop("count")
+    if repeated.isEmpty():
         return docs
-    greatest = F.max_by(F.struct("*"), F.expr("coalesce(string(text), '')"))
-    return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+    repeated = materialize(repeated)
+    if repeated.count() > settings.rows_per_task(docs.sparkSession):
+        return _merged(docs)
+    single, several = (_by_id(docs, F.broadcast(repeated), how) for how in ("anti", "semi"))
+    return single.union(_merged(several))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -36,6 +41,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    docs = one_row_per_id(docs)
     ids = broadcast_if_few(materialize(rejected.select("doc_id")))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return _by_id(one_row_per_id(docs), ids, "anti")
+
+
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that leaves the columns in their order."""
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+
+def _merged(docs: DataFrame) -> DataFrame:
+    greatest = F.max_by(F.struct("*"), F.expr("coalesce(string(text), '')"))
+    return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
