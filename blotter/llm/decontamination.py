@@ -1,7 +1,8 @@
 """Finding test items in training documents: retrieve by BM25, then verify the wording.
 
-Items are indexed in entries of at most 64 words. Every document is read as passages of 128 words
-that overlap by half, so a copied entry lies wholly within one, and every passage is a query.
+Items are indexed as entries that overlap by half, so an excerpt of one and a half entries contains
+a whole one. Every document is read as passages of four entries' length that overlap by one, so a
+copied entry lies wholly within a passage, and every passage is a query.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from blotter.llm.documents import texts_of
 from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded, window_hashes
 from blotter.storage import materialize
 
-_ENTRY_WORDS = 64
+_LONGEST_ENTRY = 64
 _SCHEMA = """doc_id long, item_id long, bm25 double, n_copied long,
     overlap double, question_overlap double, answer_overlap double"""
 
@@ -52,7 +53,8 @@ def find_leaks(
     then counts its words that stand there in runs of ``gram_words``, and ``overlap`` is their
     share. That must reach ``min_overlap`` for the whole item or for its question, unless they are
     ``min_copied`` words or more, as in an excerpt from a long item. ``question_overlap`` and
-    ``answer_overlap`` give the two parts, and ``has_answer`` whether the answer leaked too.
+    ``answer_overlap`` give the two parts, and ``has_answer`` whether the answer leaked too. A whole
+    item, or ``min_copied`` of its words in a row, is found wherever it stands.
 
     Case and punctuation are ignored. A null question or answer is empty and has no overlap. An item
     without an id or with fewer than ``gram_words`` words matches nothing, nor does an empty
@@ -62,8 +64,9 @@ def find_leaks(
     Documents are never shuffled. About ``index_bytes`` of items are indexed and broadcast at a
     time, and each such share takes one scan of the documents.
     """
-    if not 0 < min_bm25 <= 1:
-        raise ValueError("min_bm25 is above 0 and at most 1")
+    if not 0 < min_bm25 <= 1 or not 0 < gram_words <= min_copied:
+        raise ValueError("expected 0 < min_bm25 <= 1 and 0 < gram_words <= min_copied")
+    entry_words = min(_LONGEST_ENTRY, math.ceil(2 * min_copied / 3))
     spark, texts = docs.sparkSession, texts_of(docs)
     items = items.where("item_id IS NOT NULL").selectExpr(
         "bigint(item_id) AS item_id",
@@ -75,7 +78,7 @@ def find_leaks(
     shares, found = max(1, math.ceil((size or 0) / index_bytes)), []
     for share in range(shares):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == share)
-        index = broadcast_with_code(spark, _Items(own.toArrow(), gram_words))
+        index = broadcast_with_code(spark, _Items(own.toArrow(), entry_words, gram_words))
         matches = texts.mapInArrow(partial(_scan, items=index, min_bm25=min_bm25), _SCHEMA)
         mostly_copied = F.greatest("overlap", "question_overlap") >= min_overlap
         found.append(materialize(matches.where(mostly_copied | (F.col("n_copied") >= min_copied))))
@@ -90,7 +93,7 @@ def find_leaks(
 class _Items:
     """A bounded number of test items with their index."""
 
-    def __init__(self, items: pa.Table, gram_words: int):
+    def __init__(self, items: pa.Table, entry_words: int, gram_words: int):
         items = items.sort_by([(name, "ascending") for name in items.column_names])
         question, answer = (items[name].combine_chunks() for name in ("question", "answer"))
         whole = pc.binary_join_element_wise(question, answer, pa.scalar(" ", question.type))
@@ -99,11 +102,11 @@ class _Items:
         self._hashes, self._bounds = words.hashes(), words.bounds
         self._question_words = np.diff(Words(folded(question), ALPHANUMERIC).bounds)
 
-        lengths = np.diff(words.bounds)
-        counts = -(-lengths // _ENTRY_WORDS)
-        self._item_of_entry = item = owners(bounds_of(counts))
-        starts = words.bounds[item] + ranges(0, counts) * lengths[item] // counts[item]
-        self._index = Bm25Index(self._hashes, np.append(starts, len(words))) if len(words) else None
+        self._passage_words, self._passage_step = 4 * entry_words, 3 * entry_words
+        entry_step = max(1, entry_words // 2)
+        self._item_of_entry, starts, sizes = _stretches(words.bounds, entry_words, entry_step)
+        entries = self._hashes[ranges(starts, sizes)]
+        self._index = Bm25Index(entries, bounds_of(sizes)) if len(words) else None
 
     def matches(self, chunk: pa.RecordBatch, min_bm25: float) -> Iterator[dict]:
         """The items retrieved for each document, compared with the text around their passages."""
@@ -117,7 +120,7 @@ class _Items:
             starts, scores = zip(*passages)
             wording = self._hashes[self._bounds[item] : self._bounds[item + 1]]
             first = max(words.bounds[doc], min(starts) - len(wording))
-            end = min(words.bounds[doc + 1], max(starts) + 2 * _ENTRY_WORDS + len(wording))
+            end = min(words.bounds[doc + 1], max(starts) + self._passage_words + len(wording))
             covered = _covered(wording, hashes[first:end], self._gram_words)
             question, answer = np.split(covered, [self._question_words[item]])
             yield {
@@ -132,19 +135,29 @@ class _Items:
 
     def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray, min_bm25: float) -> Iterator[tuple]:
         """The document and first word of a passage, an entry, and the score, for all that pass."""
-        counts = np.maximum(1, -(-np.diff(bounds) // _ENTRY_WORDS) - 1)
-        docs = owners(bounds_of(counts))
-        starts = bounds[docs] + _ENTRY_WORDS * ranges(0, counts)
-        ends = np.minimum(starts + 2 * _ENTRY_WORDS, bounds[docs + 1])
+        docs, starts, lengths = _stretches(bounds, self._passage_words, self._passage_step)
         terms = self._index.term_numbers(hashes)
         known = np.flatnonzero(terms >= 0)
         firsts = np.searchsorted(known, starts)
-        sizes = np.searchsorted(known, ends) - firsts
+        sizes = np.searchsorted(known, starts + lengths) - firsts
         passages, terms = owners(bounds_of(sizes)), terms[known][ranges(firsts, sizes)]
         for passage, entry, score in self._index.search(passages, terms, min_bm25):
             yield docs[passage], starts[passage], entry, score
 
 
+def _stretches(bounds: np.ndarray, length: int, step: int) -> tuple[np.ndarray, ...]:
+    """Cover texts with stretches of ``length`` words: each one's text, first word and length.
+
+    A text's last stretch ends with it, so only a text that is too short has a shorter one.
+    """
+    sizes = np.diff(bounds)
+    last_starts = np.maximum(sizes - length, 0)
+    counts = -(-last_starts // step) + (sizes > 0)
+    texts = owners(bounds_of(counts))
+    starts = bounds[texts] + np.minimum(step * ranges(0, counts), last_starts[texts])
+    return texts, starts, np.minimum(sizes, length)[texts]
+
+
 def _covered(wording: np.ndarray, passage: np.ndarray, width: int) -> np.ndarray:
     """Which words of an item are part of a run of ``width`` that the passage has too."""
     own, seen = (

@@ -145,6 +145,19 @@ def test_an_excerpt_leaks_though_it_is_a_small_share_of_a_long_item(spark):
     assert_same_rows(leaks.select("doc_id", "item_id", "n_copied"), [(1, 7, 130), (2, 7, 75)])
 
 
+@pytest.mark.parametrize("length", [13, 50, 200])
+def test_the_shortest_excerpt_is_found_from_any_place_in_an_item(spark, length):
+    story, filler = [f"story{n}" for n in range(640)], [f"w{n}" for n in range(211)]
+    texts = {
+        at: " ".join(filler[: at * 7 % 211] + story[at : at + length] + filler[: at % 90])
+        for at in range(len(story) - length + 2)
+    }
+    items = frame(spark, [(7, " ".join(story), "")], ITEMS)
+    leaks = find_leaks(documents(spark, texts), items, min_copied=length)
+    # The last excerpt is one word short.
+    assert_same_rows(leaks.select("doc_id", "n_copied"), [(at, length) for at in texts][:-1])
+
+
 def test_nothing_leaks_from_an_empty_benchmark(spark):
     assert find_leaks(documents(spark, {1: "some text"}), frame(spark, [], ITEMS)).isEmpty()
 
