@@ -131,13 +131,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return them as read from there."""
+def store(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to a new Parquet folder, and read them from there in their session or another."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into shared scratch space, for a plan that reads them several times.
 
     Unlike a cache, the copy cuts the lineage, outlives lost executors, and tells the planner its
@@ -145,14 +145,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     _materialized.get([]).append(path)
-    return store(rows, path)
+    return store(rows, path, reader)
 
 
-def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+def materialize_with(
+    rows: DataFrame, *aggregates: str, reader: SparkSession | None = None
+) -> tuple[DataFrame, tuple]:
     """As :func:`materialize`, with SQL aggregates of all rows that are taken in the same pass."""
     observation = Observation()
     named = (F.expr(each).alias(str(number)) for number, each in enumerate(aggregates))
-    stored = materialize(rows.observe(observation, *named))
+    stored = materialize(rows.observe(observation, *named), reader)
     totals = observation.get
     return stored, tuple(totals[str(number)] for number in range(len(aggregates)))
 

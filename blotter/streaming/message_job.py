@@ -173,7 +173,11 @@ class MessageJob(StreamJob):
             self._run(Batch(number, rows, size, start, end, aside))
 
     def _store(self, found: DataFrame, clock_micros: int) -> tuple[DataFrame, tuple]:
-        """Compute the batch once. Only faulty deliveries are stored in their raw form."""
+        """Compute the batch once. Only faulty deliveries are stored in their raw form.
+
+        Spark turns adaptive execution off in the session of a stateful query, and the steps need it
+        to split a hot key in a join. So the rows are read back in the session of the job.
+        """
         deadline, clock = F.col("deadline"), from_micros(F.lit(clock_micros))
         overtaken = (F.col("publish_time") < deadline) & (deadline <= clock)
         judged = found.withColumn("reason", F.coalesce("reason", F.when(overtaken, OUT_OF_ORDER)))
@@ -182,8 +186,8 @@ class MessageJob(StreamJob):
             F.when(F.isnotnull("reason"), F.struct(*schemas.MESSAGES.names)).alias("delivery"),
             *judged.drop("deadline", *schemas.MESSAGES.names).columns,
         )
-        usable = "count(if(reason IS NULL, row, NULL))"
-        return materialize_with(narrow, "max(millis)", "count(reason)", usable)
+        totals = "max(millis)", "count(reason)", "count(if(reason IS NULL, row, NULL))"
+        return materialize_with(narrow, *totals, reader=self.spark)
 
     def _flush(self, last_batch: int) -> None:
         if self._emits_when_idle:

@@ -67,6 +67,17 @@ def test_panes_are_emitted_as_they_close_and_not_before(deliver):
     assert values(message(9, 6, DAY + 13)) == [*closed, (2, 1, True)]
 
 
+def test_steps_after_a_stateful_operator_are_planned_adaptively(spark, deliver, capsys):
+    def explaining(spark, config):
+        job = jobs.district_sample_60s(spark, config)
+        table = job.outputs["target"].table
+        job.outputs["target"] = Output(lambda batch: batch.rows.distinct().explain(), table)
+        return job
+
+    deliver(explaining, message(1, 1, 2))
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+
+
 def test_closing_emits_what_is_open_once_and_ends_the_job(spark, feed, deliver):
     job = deliver(jobs.accumulating_counts, message(1, 1, 2), message(2, 2, 70), message(3, 70, 71))
     job.close()
