@@ -3,6 +3,9 @@
 A match is a *mention* if it stands in a short quotation or just after a word that reports speech,
 and otherwise a *use*. A document's score is a logistic function of how many matches of each kind
 it has. The lexicon and the weights are learnt from labelled documents.
+
+Words that are joined by a symbol or two are matched both apart and as one, in which each symbol
+costs an edit. So masking a letter does not hide a term, and neither does a missing space.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import Batches, number_groups, owners
+from blotter.llm.arrays import Batches, bounds_of, number_groups, owners, ranges
 from blotter.llm.documents import texts_of
 from blotter.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon
-from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded, window_hashes
+from blotter.llm.words import ALPHANUMERIC, Words, chunks, cut_strings, folded, window_hashes
 from blotter.storage import checkpointed, materialize
 
 # Uses spelt as in the lexicon, different misspellings used, mentions, uses near a word that
@@ -33,6 +36,8 @@ PRIOR_WEIGHTS = (-4.0, 5.0, 4.0, 1.0, 3.0, 2.0)
 # English words that report speech, and those that address the reader.
 REPORTING_WORDS = "said says wrote called calling quoted quote word words term insult slur".split()
 ADDRESSING_WORDS = "you your yours yourself yourselves".split()
+# Symbols that are written in place of letters to get a word past a filter.
+MASKING_SYMBOLS = b"*@$!#"
 
 _CUE_WORDS = 4
 _CLUSTER_WORDS = 150
@@ -111,17 +116,20 @@ class _Context:
 
     def __init__(self, texts: pa.Array):
         self.words = Words(folded(pc.replace_substring_regex(texts, "[“”„«»]", '"')), ALPHANUMERIC)
-        encoded = self.words.strings().dictionary_encode()
-        self.vocabulary, self.codes = encoded.dictionary, encoded.indices.to_numpy()
-        self.docs = owners(self.words.bounds)
+        self._masked_at, masked = _masked_words(self.words)
+        encoded = pa.concat_arrays([self.words.strings(), masked]).dictionary_encode()
+        self.codes, self._masked_codes = np.split(encoded.indices.to_numpy(), [len(self.words)])
+        self.vocabulary, self.docs = encoded.dictionary, owners(self.words.bounds)
 
-    def matches(self, lexicon: Lexicon, harmless: frozenset[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the words that match, and their edits."""
+    def matches(self, lexicon: Lexicon, harmless: frozenset[str]) -> tuple[np.ndarray, ...]:
+        """The numbers of the words that match, the codes of their spellings, and their edits."""
         distinct = self.vocabulary.to_numpy(zero_copy_only=False)
         edits = np.fromiter(map(lexicon.edits, distinct), np.int8, len(distinct))
         edits[[code for code in np.flatnonzero(edits > 0) if distinct[code] in harmless]] = NO_MATCH
-        at = np.flatnonzero(edits[self.codes] != NO_MATCH)
-        return at, edits[self.codes[at]]
+        codes, apart = self.codes.copy(), self.codes[self._masked_at]
+        codes[self._masked_at] = np.where(edits[apart] == NO_MATCH, self._masked_codes, apart)
+        at = np.flatnonzero(edits[codes] != NO_MATCH)
+        return at, codes[at], edits[codes[at]]
 
     def has_cue(self, at: np.ndarray, cues: Sequence[str], after: int) -> np.ndarray:
         """Whether a cue is among the few words before each word, or the ``after`` behind it."""
@@ -144,17 +152,28 @@ class _Context:
         return quoted | self.has_cue(at, REPORTING_WORDS, after=0)
 
 
+def _masked_words(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """The runs of words that masking symbols join: each one's first word, and its spelling."""
+    ends, starts, symbols = words.ends[:-1], words.starts[1:], list(MASKING_SYMBOLS)
+    joined = np.isin(words.source[ends], symbols) & (starts - ends <= 2)
+    joined[joined] = np.isin(words.source[starts[joined] - 1], symbols)
+    first, last = np.flatnonzero(np.diff(joined, prepend=False, append=False)).reshape(-1, 2).T
+    lengths = words.ends[last] - words.starts[first]
+    letters = words.source[ranges(words.starts[first], lengths)]
+    return first, cut_strings(letters, bounds_of(lengths))
+
+
 def _count_matches(batches: Batches, model: ToxicityModel) -> Batches:
     lexicon = Lexicon(model.terms)
     for chunk in chunks(batches):
         context = _Context(chunk["text"])
-        at, edits = context.matches(lexicon, model.harmless)
+        at, codes, edits = context.matches(lexicon, model.harmless)
         used = ~context.is_mention(at)
         directed = context.has_cue(at, ADDRESSING_WORDS, after=_CUE_WORDS)
         exact = at[used & (edits == 0)]
         follows = (np.diff(exact) <= _CLUSTER_WORDS) & (np.diff(context.docs[exact]) == 0)
-        misspelt = at[used & (edits > 0)]
-        misspelt = misspelt[number_groups([context.docs[misspelt], context.codes[misspelt]])[1]]
+        misspelt, spellings = at[used & (edits > 0)], codes[used & (edits > 0)]
+        misspelt = misspelt[number_groups([context.docs[misspelt], spellings])[1]]
         kinds = (exact, misspelt, at[~used], at[used & directed], exact[1:][follows])
         counts = [np.bincount(context.docs[kind], minlength=len(chunk)) for kind in kinds]
         yield pa.record_batch([chunk["doc_id"], *counts], ["doc_id", *COUNTS])
@@ -165,9 +184,9 @@ def _near_misses(batches: Batches, model: ToxicityModel) -> Batches:
     lexicon = Lexicon(model.terms)
     for chunk in chunks(batches):
         context = _Context(chunk["text"])
-        at, edits = context.matches(lexicon, model.harmless)
-        at = at[(edits > 0) & ~context.is_mention(at)]
-        _, codes = np.unique([context.docs[at], context.codes[at]], axis=1)
+        at, codes, edits = context.matches(lexicon, model.harmless)
+        misspelt = (edits > 0) & ~context.is_mention(at)
+        _, codes = np.unique([context.docs[at[misspelt]], codes[misspelt]], axis=1)
         yield pa.record_batch({"word": context.vocabulary.take(codes)})
 
 

@@ -68,7 +68,7 @@ class Words:
         self.source, text_bounds = utf8_bytes(lines)
         self._data = np.frombuffer(self.source.tobytes().translate(spelling) + b" " * 8, np.uint8)
         self._edges = np.flatnonzero(np.diff(self._data != _SPACE, prepend=False))
-        self.starts = self._edges[::2]
+        self.starts, self.ends = self._edges[::2], self._edges[1::2]
         self.bounds = np.searchsorted(self.starts, text_bounds)
 
     def __len__(self) -> int:
@@ -82,7 +82,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken eight bytes at a time."""
         eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        lengths = self._edges[1::2] - self.starts
+        lengths = self.ends - self.starts
 
         def read(start: np.ndarray, length: np.ndarray) -> np.ndarray:
             return eights[start] & _LOW_BYTES[np.minimum(length, 8)]

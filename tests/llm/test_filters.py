@@ -58,6 +58,10 @@ def test_abuse_is_told_from_quotation_and_caught_when_misspelt(spark):
         "You nitwit.",
         "What a N1TWIT, and a blokhead too",
         "you niitwit",
+        "you n!twit",
+        "é, you bl**khead",
+        "you bl*ckhe@d!",
+        "you nitwit!go away",
         'A stray " mark\nand then: nitwit, blockhead. "',
         "fine " * 50_000 + "you nitwit",
     ]
@@ -66,6 +70,8 @@ def test_abuse_is_told_from_quotation_and_caught_when_misspelt(spark):
         "They were called a blockhead and left.",
         "> you nitwit\nPlease be polite.",
         "You sank the blockheap.",
+        'Do you mind the word "n*twit"?',
+        "Are you nit@example.org? Or n! twit?",
         *ODD_TEXTS,
     ]
     model = ToxicityModel(["nitwit", "blockhead"], harmless=frozenset({"blockheap"}))
