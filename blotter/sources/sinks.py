@@ -7,6 +7,7 @@ import math
 import time
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from blotter.sources.tables import is_catalog_name
 from blotter.storage import SharedPath, no_rows
 
 _BUCKETS = 2**20
+_FILES_PER_MOVER, _MOST_MOVERS = 32, 32
 
 
 class SchemaMismatch(ValueError):
@@ -105,19 +107,16 @@ class AppendTable(_DeclaredTable):
             with committed.staged() as draft:
                 writer = self._conformed(rows).write.partitionBy(self._partition_by)
                 writer.save(draft.path, self._format, maxRecordsPerFile=self._max_rows_per_file)
-        added, stamp = [], 0
-        for file, place in _places(committed, self.folder, len(self._partition_by)):
-            if self._ordered:
-                # Spark's file source goes by modification time.
-                stamp = max(stamp + 1, time.time_ns() // 10**6)
-                file.set_modified(stamp)
-            file.move_to(place)
-            added.append(place)
+        moves = list(_places(committed, self.folder, len(self._partition_by)))
+        if self._ordered:
+            _move_in_order(moves)
+        else:
+            _move_together(moves)
         if self._name:
             if self._partition_by:
                 self.spark.catalog.recoverPartitions(self._name)
             self.spark.catalog.refreshTable(self._name)
-        return added
+        return [place for _, place in moves]
 
     def write_batch(self, rows: DataFrame, writer: str, number: int) -> bool:
         """Append one micro-batch of a streaming job."""
@@ -149,6 +148,22 @@ def _places(source: SharedPath, destination: SharedPath, depth: int) -> Iterator
             yield source / name, destination / name
 
 
+def _move_in_order(moves: Sequence[tuple[SharedPath, SharedPath]]) -> None:
+    """Give files rising modification times as they go in, which Spark's file source goes by."""
+    stamp = 0
+    for file, place in moves:
+        stamp = max(stamp + 1, time.time_ns() // 10**6)
+        file.set_modified(stamp)
+        file.move_to(place)
+
+
+def _move_together(moves: Sequence[tuple[SharedPath, SharedPath]]) -> None:
+    """Rename many files at a time, since each one waits for a remote file system's answer."""
+    with ThreadPoolExecutor(min(_MOST_MOVERS, 1 + len(moves) // _FILES_PER_MOVER)) as pool:
+        for moved in [pool.submit(file.move_to, place) for file, place in moves]:
+            moved.result()
+
+
 class KeyedTable(_DeclaredTable):
     """A table with one current row per key, fed by a single writer with rising version numbers.
 

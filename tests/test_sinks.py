@@ -133,3 +133,11 @@ def test_a_scope_removes_only_what_was_stored_inside_it(spark, rows):
         assert SharedPath(spark, inside).exists()
     assert not SharedPath(spark, str(Path(inside).parent)).exists()
     assert outside.count() == 1
+
+
+def test_a_write_of_many_files_puts_each_in_its_folder_once(spark, tmp_path):
+    rows = spark.range(130).selectExpr("id", "id % 3 AS part")
+    table = AppendTable(spark, str(tmp_path / "table"), rows.schema, ["part"], max_rows_per_file=1)
+    assert len(table.add_files(rows, "load")) == 130
+    assert table.add_files(rows, "load") == []
+    assert sorted(table.read().collect()) == [(n, n % 3) for n in range(130)]
