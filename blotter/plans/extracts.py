@@ -64,7 +64,7 @@ def requested_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_and_stream(
-    make_job: JobMaker[Job], spark: SparkSession, data_dir: str
+    make_job: JobMaker[Job], spark: SparkSession, data_dir: str, disjoint: bool = False
 ) -> tuple[DataFrame, Pieces, Job]:
     """Export the whole table as an ordered feed, and run a job over it, a piece to a batch."""
     folder, table = scratch_path(spark, "round-trip"), incidents_path(data_dir)
@@ -74,7 +74,7 @@ def _export_and_stream(
         source_options=pieces.source_options,
         state_partitions=state_partitions(spark, table),
     )
-    messages = export_table(spark, table, config.source, files=pieces.files)
+    messages = export_table(spark, table, config.source, files=pieces.files, disjoint=disjoint)
     job = make_job(spark, config)
     job.finish()
     return messages, pieces, job
@@ -88,7 +88,9 @@ def export_then_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what became of the whole table's messages in the 10-second district counts."""
-    messages, pieces, job = _export_and_stream(jobs.district_counts_10s, spark, data_dir)
+    messages, pieces, job = _export_and_stream(
+        jobs.district_counts_10s, spark, data_dir, disjoint=True
+    )
     day = day_of("publish_time").alias("event_date")
     files = messages.select(day, F.input_file_name().alias("file_name"))
     accounts = [

@@ -14,6 +14,7 @@ from blotter.functions.hashing import percent_bucket
 from blotter.functions.times import DAY, day_of, to_millis
 from blotter.operators.records import extract
 from blotter.operators.sampling import sample_percent
+from blotter.operators.skew import in_even_ranges
 from blotter.sources.messages import encode_messages
 from blotter.sources.sinks import AppendTable
 from blotter.sources.tables import read_table
@@ -36,6 +37,7 @@ def export_table(
     percent: int = 100,
     id_column: str = "pdid",
     files: int | None = None,
+    disjoint: bool = False,
 ) -> DataFrame:
     """Append a slice of a table to the message folder ``target``, and return what it wrote.
 
@@ -43,15 +45,21 @@ def export_table(
     ``as_of`` it is the whole table. Of the rows that pass the SQL filter ``where``, a repeatable
     ``percent`` is sent, with ``columns`` as the payload.
 
-    The ``files``, by default as many as Spark finds fitting, hold disjoint ranges of publish time,
-    and a stream takes them in ascending order, however many at a time.
+    The ``files``, by default as many as Spark finds fitting, hold even ranges of publish time, and
+    a stream takes them in ascending order, however many at a time. A crowded instant, such as a
+    placeholder time, is shared by neighbouring files. With ``disjoint`` it stays in one, which a
+    single task then has to write.
     """
     rows = read_table(spark, table)
     end = as_of and as_of - timedelta(seconds=offset_seconds)
     start = end and end - timedelta(seconds=lookback_seconds)
     rows = sample_percent(extract(rows, where, start=start, end=end, time=time), percent, id_column)
-    sizing = [] if files is None else [files]
-    ranges = rows.dropna(subset=time).repartitionByRange(*sizing, to_millis(time))
+    rows = rows.dropna(subset=time)
+    if disjoint:
+        sizing = [] if files is None else [files]
+        ranges = rows.repartitionByRange(*sizing, to_millis(time))
+    else:
+        ranges = in_even_ranges(rows, [time], files)
     feed = AppendTable(spark, target, schemas.MESSAGES, ordered=True)
     return feed.read(feed.add_files(encode_messages(ranges, time, columns)))
 

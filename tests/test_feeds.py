@@ -12,6 +12,7 @@ from blotter import schemas
 from blotter.operators.recovery import recover_messages
 from blotter.operators.revisions import known_at, revision_history
 from blotter.plans import extracts, extracts_sql, streams, streams_sql
+from blotter.settings import overridden
 from blotter.sources.export import export_table
 from blotter.sources.messages import Decoder
 from blotter.sources.tables import incidents_path, messages_path
@@ -37,6 +38,26 @@ def test_a_second_export_returns_only_its_own_messages(spark, sample_tables, tmp
     assert total and [day.count() for day in days] == [total / 2, total / 2, 0]
 
 
+def test_a_crowded_instant_is_shared_by_files_and_still_counted_on_time(spark, tmp_path):
+    seconds = [100 if n % 3 else n for n in range(300)]
+    rows = [{"pdid": n, "event_time": at(second)} for n, second in enumerate(seconds)]
+    table = f"{tmp_path}/incidents"
+    frame(spark, rows, schemas.INCIDENTS).repartition(8).write.parquet(table)
+
+    def file_sizes(feed: str, **options) -> list[int]:
+        with overridden(spark, {"spark.sql.files.minPartitionNum": "8"}):
+            written = export_table(spark, table, f"{tmp_path}/{feed}", files=3, **options)
+        return [size for _, size in written.groupBy(F.input_file_name()).count().collect()]
+
+    assert max(file_sizes("disjoint", disjoint=True)) >= seconds.count(100)
+    assert max(file_sizes("even")) < len(rows) / 2
+    folders = (f"{tmp_path}/{name}" for name in ("even", "out", "state"))
+    config = JobConfig(*folders, source_options={"maxFilesPerTrigger": "1"}, state_partitions=1)
+    job = jobs.district_counts_10s(spark, config)
+    job.finish()
+    assert job.read().selectExpr("sum(bigint(value))", "count_if(late)").first() == (len(rows), 0)
+
+
 def test_a_replay_emits_revisions_as_they_come(spark, sample_tables, tmp_path):
     config = JobConfig(messages_path(sample_tables(0.01)), f"{tmp_path}/out", f"{tmp_path}/state")
     changes = replay(jobs.revised_counts, spark, config).read()
