@@ -24,10 +24,12 @@ _COMMON_TERMS = 256
 _CELLS = 2**20
 # Bounds are summed in single precision, so they are given this much benefit of the doubt.
 _SLACK = 1e-4
+# Scores are rounded to this many decimals.
+_DECIMALS = 9
 
 
 class Bm25Index:
-    """An index of non-empty entries; entry ``i`` is the hashed words ``bounds[i]:bounds[i + 1]``.
+    """An index of non-empty entries; entry ``i`` is the hashed terms ``bounds[i]:bounds[i + 1]``.
 
     An entry's scores are divided by the one that it gives itself, so they run from 0 to 1 and one
     threshold suits short and long entries alike.
@@ -44,6 +46,7 @@ class Bm25Index:
         weights = idf[terms] * repeats * (K1 + 1) / (repeats + damping[self._entries])
         self._weights = weights / np.bincount(self._entries, weights)[self._entries]
         self._vocabulary = pd.Index(vocabulary)
+        self._lengths, self._repeats = lengths, repeats
 
         # A run is the postings of one term in one block.
         self._blocks = -(-len(lengths) // _BLOCK)
@@ -64,29 +67,45 @@ class Bm25Index:
         self._common_max[rows[rows >= 0], self._run_blocks[rows >= 0]] = self._run_max[rows >= 0]
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The index's number for each hashed word, or -1."""
+        """The index's number for each hashed term, or -1."""
         return self._vocabulary.get_indexer(hashes)
 
+    def least_scores(self, counts: np.ndarray) -> np.ndarray:
+        """A score that entry ``i`` gives every query with the terms at ``counts[i]`` of its places.
+
+        A term's weight is shared among its places, and the lightest places are summed.
+        """
+        shares = np.repeat(self._weights / self._repeats, self._repeats)
+        entries = np.repeat(self._entries, self._repeats)
+        order = np.lexsort((shares, entries))
+        lightest = order[ranges(0, self._lengths) < counts[entries[order]]]
+        least = np.bincount(entries[lightest], shares[lightest], len(counts))
+        return least - 10.0**-_DECIMALS
+
     def search(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+        self, queries: np.ndarray, terms: np.ndarray, threshold: float | np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
-        """Every query, entry and score that reaches the threshold.
+        """Every query, entry and score that reaches the threshold, which may differ by entry.
 
         Query ``queries[i]`` has the known term ``terms[i]``; a repeated term counts once.
         """
+        needed = np.broadcast_to(threshold, len(self._lengths))
+        lowest = np.minimum.reduceat(needed, np.arange(0, len(needed), _BLOCK)) - _SLACK
         pairs = sorted_distinct(queries << 32 | terms)
         queries, terms = pairs >> 32, pairs & (2**32 - 1)
         batch = max(1, _CELLS // (self._blocks + _COMMON_TERMS))
         for start, end in pairwise(run_bounds(queries // batch)):
             own, own_terms = queries[start:end] - queries[start], terms[start:end]
-            asker, block = np.nonzero(self._block_bounds(own, own_terms) >= threshold - _SLACK)
+            reach = self._block_bounds(own, own_terms)
+            asker, block = np.nonzero((reach > 0) & (reach >= lowest))
             first = np.searchsorted(own, asker)
             counts = np.searchsorted(own, asker, "right") - first
             for low, high in pairwise(run_bounds(np.cumsum(counts) // _CELLS)):
                 searches = np.repeat(np.arange(low, high), counts[low:high])
                 asked = own_terms[ranges(first[low:high], counts[low:high])]
                 runs = self._runs.get_indexer(asked * self._blocks + block[searches])
-                for search, *hit in self._wand(searches[runs >= 0], runs[runs >= 0], threshold):
+                searches, runs = searches[runs >= 0], runs[runs >= 0]
+                for search, *hit in self._wand(searches, runs, needed, lowest):
                     yield queries[start] + asker[search], *hit
 
     def _block_bounds(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -101,8 +120,13 @@ class Bm25Index:
         cells = np.repeat(queries * self._blocks, counts) + self._run_blocks[runs]
         return bounds + np.bincount(cells, self._run_max[runs], bounds.size).reshape(bounds.shape)
 
-    def _wand(self, searches: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[tuple]:
-        """Step all searches at once. Each has a cursor on the run of every term in its block."""
+    def _wand(
+        self, searches: np.ndarray, runs: np.ndarray, needed: np.ndarray, lowest: np.ndarray
+    ) -> Iterator[tuple]:
+        """Step all searches at once. Each has a cursor on the run of every term in its block.
+
+        ``needed`` is each entry's threshold, and ``lowest`` is below all those of each block.
+        """
         at = self._run_bounds[runs]
         while len(at):
             order = np.argsort(searches * _BLOCK + self._entries[at] % _BLOCK, kind="stable")
@@ -112,12 +136,12 @@ class Bm25Index:
 
             # The pivot is the first entry at which the cursors so far could reach the threshold.
             reach = np.cumsum(maxima)
-            enough = reach - (reach - maxima)[firsts][owner] >= threshold - _SLACK
+            enough = reach - (reach - maxima)[firsts][owner] >= lowest[self._run_blocks[runs]]
             pivots = np.minimum.reduceat(np.where(enough, entries % _BLOCK, _BLOCK), firsts)
             aligned = entries[firsts] % _BLOCK == pivots
             on_pivot = entries % _BLOCK == pivots[owner]
-            scores = np.add.reduceat(self._weights[at] * on_pivot, firsts).round(9)
-            hits = aligned & (scores >= threshold)
+            scores = np.add.reduceat(self._weights[at] * on_pivot, firsts).round(_DECIMALS)
+            hits = aligned & (scores >= needed[entries[firsts]])
             yield from zip(searches[firsts[hits]], entries[firsts[hits]], scores[hits])
 
             passed = (1 << pivots + aligned)[owner] - 1

@@ -1,8 +1,8 @@
 """Finding test items in training documents: retrieve by BM25, then verify the wording.
 
-Items are indexed as entries that overlap by half, so an excerpt of one and a half entries contains
-a whole one. Every document is read as passages of four entries' length that overlap by one, so a
-copied entry lies wholly within a passage, and every passage is a query.
+The terms of the index are the runs of words that verification compares. Every item is an entry, so
+is its question, and every document is a query. An entry's threshold is the least score that a
+document could have while leaking it, so retrieval loses nothing that verification would accept.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from blotter.llm.documents import texts_of
 from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded, window_hashes
 from blotter.storage import materialize
 
-_LONGEST_ENTRY = 64
 _SCHEMA = """doc_id long, item_id long, bm25 double, n_copied long,
     overlap double, question_overlap double, answer_overlap double"""
 
@@ -40,7 +39,6 @@ def split_last_sentence(benchmark: DataFrame) -> DataFrame:
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
-    min_bm25: float = 0.5,
     min_overlap: float = 0.5,
     min_copied: int = 50,
     gram_words: int = 5,
@@ -48,13 +46,13 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` that it leaks.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. An item is retrieved wherever a passage
-    scores at least ``min_bm25`` of what the item scores itself, however many are. ``n_copied``
-    then counts its words that stand there in runs of ``gram_words``, and ``overlap`` is their
-    share. That must reach ``min_overlap`` for the whole item or for its question, unless they are
-    ``min_copied`` words or more, as in an excerpt from a long item. ``question_overlap`` and
-    ``answer_overlap`` give the two parts, and ``has_answer`` whether the answer leaked too. A whole
-    item, or ``min_copied`` of its words in a row, is found wherever it stands.
+    ``items`` has ``item_id``, ``question`` and ``answer``. ``n_copied`` counts an item's words that
+    stand anywhere in the document in runs of ``gram_words``, and ``overlap`` is their share. That
+    must reach ``min_overlap`` for the whole item or for its question, unless they are
+    ``min_copied`` words or more, as in an excerpt from a long item. Every such pair is found.
+    ``question_overlap`` and ``answer_overlap`` give the two parts, and ``has_answer`` whether the
+    answer leaked too. ``bm25`` is the best score by which the item or its question was retrieved,
+    as a share of what it scores itself.
 
     Case and punctuation are ignored. A null question or answer is empty and has no overlap. An item
     without an id or with fewer than ``gram_words`` words matches nothing, nor does an empty
@@ -64,9 +62,8 @@ def find_leaks(
     Documents are never shuffled. About ``index_bytes`` of items are indexed and broadcast at a
     time, and each such share takes one scan of the documents.
     """
-    if not 0 < min_bm25 <= 1 or not 0 < gram_words <= min_copied:
-        raise ValueError("expected 0 < min_bm25 <= 1 and 0 < gram_words <= min_copied")
-    entry_words = min(_LONGEST_ENTRY, math.ceil(2 * min_copied / 3))
+    if not 0 < min_overlap or not 0 < gram_words <= min_copied:
+        raise ValueError("expected 0 < min_overlap and 0 < gram_words <= min_copied")
     spark, texts = docs.sparkSession, texts_of(docs)
     items = items.where("item_id IS NOT NULL").selectExpr(
         "bigint(item_id) AS item_id",
@@ -78,8 +75,9 @@ def find_leaks(
     shares, found = max(1, math.ceil((size or 0) / index_bytes)), []
     for share in range(shares):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == share)
-        index = broadcast_with_code(spark, _Items(own.toArrow(), entry_words, gram_words))
-        matches = texts.mapInArrow(partial(_scan, items=index, min_bm25=min_bm25), _SCHEMA)
+        indexed = _Items(own.toArrow(), min_overlap, min_copied, gram_words)
+        index = broadcast_with_code(spark, indexed)
+        matches = texts.mapInArrow(partial(_scan, items=index), _SCHEMA)
         mostly_copied = F.greatest("overlap", "question_overlap") >= min_overlap
         found.append(materialize(matches.where(mostly_copied | (F.col("n_copied") >= min_copied))))
         index.unpersist()
@@ -93,35 +91,41 @@ def find_leaks(
 class _Items:
     """A bounded number of test items with their index."""
 
-    def __init__(self, items: pa.Table, entry_words: int, gram_words: int):
+    def __init__(self, items: pa.Table, min_overlap: float, min_copied: int, gram_words: int):
         items = items.sort_by([(name, "ascending") for name in items.column_names])
         question, answer = (items[name].combine_chunks() for name in ("question", "answer"))
         whole = pc.binary_join_element_wise(question, answer, pa.scalar(" ", question.type))
         words = Words(folded(whole), ALPHANUMERIC)
         self._ids, self._gram_words = items["item_id"].to_numpy(), gram_words
-        self._hashes, self._bounds = words.hashes(), words.bounds
+        self._grams, self._bounds = _grams(words, gram_words)
         self._question_words = np.diff(Words(folded(question), ALPHANUMERIC).bounds)
 
-        self._passage_words, self._passage_step = 4 * entry_words, 3 * entry_words
-        entry_step = max(1, entry_words // 2)
-        self._item_of_entry, starts, sizes = _stretches(words.bounds, entry_words, entry_step)
-        entries = self._hashes[ranges(starts, sizes)]
-        self._index = Bm25Index(entries, bounds_of(sizes)) if len(words) else None
-
-    def matches(self, chunk: pa.RecordBatch, min_bm25: float) -> Iterator[dict]:
-        """The items retrieved for each document, compared with the text around their passages."""
+        # A run that goes on into the answer covers words of the question too.
+        item_grams = np.diff(self._bounds)
+        sizes = np.append(item_grams, np.minimum(item_grams, self._question_words))
+        lengths = np.append(np.diff(words.bounds), self._question_words)
+        self._item_of_entry = np.tile(np.arange(len(items)), 2)[sizes > 0]
+        sizes, lengths, self._index = sizes[sizes > 0], lengths[sizes > 0], None
+        if len(sizes):
+            entries = self._grams[ranges(self._bounds[self._item_of_entry], sizes)]
+            self._index = Bm25Index(entries, bounds_of(sizes))
+            fewest_words = np.clip(np.floor(min_overlap * lengths), 1, min_copied)
+            self._thresholds = self._index.least_scores(np.ceil(fewest_words / gram_words))
+
+    def matches(self, chunk: pa.RecordBatch) -> Iterator[dict]:
+        """The items retrieved for each document, compared with all its text."""
         if self._index is None:
             return
-        words = Words(folded(chunk["text"]), ALPHANUMERIC)
-        hashes, doc_ids, retrieved = words.hashes(), chunk["doc_id"].to_numpy(), {}
-        for doc, start, entry, score in self._retrieve(hashes, words.bounds, min_bm25):
-            retrieved.setdefault((doc, self._item_of_entry[entry]), []).append((start, score))
-        for (doc, item), passages in retrieved.items():
-            starts, scores = zip(*passages)
-            wording = self._hashes[self._bounds[item] : self._bounds[item + 1]]
-            first = max(words.bounds[doc], min(starts) - len(wording))
-            end = min(words.bounds[doc + 1], max(starts) + self._passage_words + len(wording))
-            covered = _covered(wording, hashes[first:end], self._gram_words)
+        grams, bounds = _grams(Words(folded(chunk["text"]), ALPHANUMERIC), self._gram_words)
+        terms = self._index.term_numbers(grams)
+        known = np.flatnonzero(terms >= 0)
+        grams, bounds = grams[known], np.searchsorted(known, bounds)
+        doc_ids, retrieved = chunk["doc_id"].to_numpy(), {}
+        for doc, entry, score in self._index.search(owners(bounds), terms[known], self._thresholds):
+            retrieved.setdefault((doc, self._item_of_entry[entry]), []).append(score)
+        for (doc, item), scores in retrieved.items():
+            own = self._grams[self._bounds[item] : self._bounds[item + 1]]
+            covered = _covered(own, grams[bounds[doc] : bounds[doc + 1]], self._gram_words)
             question, answer = np.split(covered, [self._question_words[item]])
             yield {
                 "doc_id": doc_ids[doc],
@@ -133,43 +137,22 @@ class _Items:
                 "answer_overlap": answer.sum() / max(1, len(answer)),
             }
 
-    def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray, min_bm25: float) -> Iterator[tuple]:
-        """The document and first word of a passage, an entry, and the score, for all that pass."""
-        docs, starts, lengths = _stretches(bounds, self._passage_words, self._passage_step)
-        terms = self._index.term_numbers(hashes)
-        known = np.flatnonzero(terms >= 0)
-        firsts = np.searchsorted(known, starts)
-        sizes = np.searchsorted(known, starts + lengths) - firsts
-        passages, terms = owners(bounds_of(sizes)), terms[known][ranges(firsts, sizes)]
-        for passage, entry, score in self._index.search(passages, terms, min_bm25):
-            yield docs[passage], starts[passage], entry, score
 
+def _grams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every run of ``width`` words within a text, and the bounds of each text's runs."""
+    counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
+    starts = ranges(words.bounds[:-1], counts)
+    return window_hashes(words.hashes(), starts, width), bounds_of(counts)
 
-def _stretches(bounds: np.ndarray, length: int, step: int) -> tuple[np.ndarray, ...]:
-    """Cover texts with stretches of ``length`` words: each one's text, first word and length.
 
-    A text's last stretch ends with it, so only a text that is too short has a shorter one.
-    """
-    sizes = np.diff(bounds)
-    last_starts = np.maximum(sizes - length, 0)
-    counts = -(-last_starts // step) + (sizes > 0)
-    texts = owners(bounds_of(counts))
-    starts = bounds[texts] + np.minimum(step * ranges(0, counts), last_starts[texts])
-    return texts, starts, np.minimum(sizes, length)[texts]
-
-
-def _covered(wording: np.ndarray, passage: np.ndarray, width: int) -> np.ndarray:
-    """Which words of an item are part of a run of ``width`` that the passage has too."""
-    own, seen = (
-        window_hashes(words, np.arange(len(words) - width + 1), width)
-        for words in (wording, passage)
-    )
-    covered = np.zeros(len(wording), bool)
+def _covered(own: np.ndarray, seen: np.ndarray, width: int) -> np.ndarray:
+    """Which words of an item are part of one of its ``own`` runs that a document has too."""
+    covered = np.zeros(len(own) + width - 1, bool)
     covered[np.flatnonzero(np.isin(own, seen))[:, None] + np.arange(width)] = True
     return covered
 
 
-def _scan(batches: Batches, items: Broadcast, min_bm25: float) -> Batches:
+def _scan(batches: Batches, items: Broadcast) -> Batches:
     for chunk in chunks(batches):
-        if matches := list(items.value.matches(chunk, min_bm25)):
+        if matches := list(items.value.matches(chunk)):
             yield pa.RecordBatch.from_pylist(matches)

@@ -164,6 +164,47 @@ def test_the_shortest_excerpt_is_found_from_any_place_in_an_item(spark, length):
     assert_same_rows(leaks.select("doc_id", "n_copied"), [(at, length) for at in texts][:-1])
 
 
+def test_a_short_question_leaks_without_its_long_answer(spark):
+    question, answer = "Which moon has the tallest cliff?", " ".join(f"a{n}" for n in range(60))
+    docs = documents(spark, {1: f"Quiz night. {question} Write in!", 2: "Which moon has the most?"})
+    leaks = find_leaks(docs, frame(spark, [(7, question, answer)], ITEMS))
+    found = leaks.select("doc_id", "item_id", "question_overlap", "has_answer")
+    assert rows_of(found) == [(1, 7, 1.0, False)]
+
+
+@pytest.mark.parametrize("min_overlap, width", [(0.5, 5), (0.3, 3), (1.0, 5)])
+def test_leaks_equal_those_of_comparing_every_document_with_every_item(spark, min_overlap, width):
+    rng, common = random.Random(10), [f"c{n}" for n in range(12)]
+    items, texts = [(["again"] * 30, 8)], []
+    for n in range(40):
+        # One half of each item has only common words, and so little weight.
+        half = rng.choice([3, 5, 10, 17, 30, 70])
+        words = rng.choices(common, k=half) + [f"rare{n}x{at}" for at in range(half)]
+        items.append((words[:: rng.choice([1, -1])], rng.randint(0, min(18, len(words)))))
+    for words, asked in items:
+        half, gap = len(words) // 2, ["gap"] * 200
+        scattered = [word for at in range(0, len(words), 9) for word in words[at : at + 5] + gap]
+        parts = words[:asked], words[asked // 2 : asked + 4], words[:half], words[half:]
+        texts += [*parts, words[1:half], words[:50], words[:49], scattered]
+
+    def runs(words: list[str]) -> list[tuple]:
+        return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
+    expected = []
+    for doc_id, seen in enumerate(set(runs(text)) for text in texts):
+        for item_id, (words, asked) in enumerate(items):
+            starts = [at for at, run in enumerate(runs(words)) if run in seen]
+            copied = {at + step for at in starts for step in range(width)}
+            shares = len(copied) / len(words), sum(at < asked for at in copied) / max(1, asked)
+            if max(shares) >= min_overlap or len(copied) >= 50:
+                expected.append((doc_id, item_id, len(copied), *shares))
+    rows = [(n, " ".join(each[:at]), " ".join(each[at:])) for n, (each, at) in enumerate(items)]
+    docs = documents(spark, dict(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, frame(spark, rows, ITEMS), min_overlap=min_overlap, gram_words=width)
+    found = leaks.select("doc_id", "item_id", "n_copied", "overlap", "question_overlap")
+    assert_same_rows(found, expected)
+
+
 def test_nothing_leaks_from_an_empty_benchmark(spark):
     assert find_leaks(documents(spark, {1: "some text"}), frame(spark, [], ITEMS)).isEmpty()
 
