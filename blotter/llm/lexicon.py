@@ -1,18 +1,24 @@
 """Matching words against a lexicon despite misspellings.
 
-The terms form a trie. Its product with the Levenshtein automaton has a state for each pair of a
-node and a number of edits; sets of those are made into the states of a deterministic automaton as
+The terms form a trie. Its product with the Levenshtein automaton has a state for each node and
+numbers of masks and edits; sets of those are made into the states of a deterministic automaton as
 words first reach them. A word then costs one lookup per letter, whatever the size of the lexicon.
+
+A *mask* is a digit or symbol in place of any one letter of a term.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Iterator
 
 # A term that ends in this mark is a stem, and matches with any ending of one letter or more.
 STEM_MARK = "*"
 NO_MATCH = -1
+# Symbols that are written in place of letters to get a word past a filter.
+MASKING_SYMBOLS = "*@$!#"
 
+_MASKS = MASKING_SYMBOLS + string.digits
 _ROOT = 0
 _DEAD, _START = 0, 1
 
@@ -23,26 +29,53 @@ def allowed_edits(term: str) -> int:
     return (letters >= 5) + (letters >= 9)
 
 
+def allowed_masks(term: str) -> int:
+    """With much over half its letters masked, a word could be any. An edit counts as two masks."""
+    return (len(term) - 1 if term.endswith(STEM_MARK) else len(term) + 1) // 2
+
+
 class Lexicon:
-    """Terms in lower case. A word must share its first letter with the term that it misspells."""
+    """Terms in lower case. A term's first letter may be masked, but not changed or left out."""
 
     def __init__(self, terms: Iterable[str]):
         self._children: list[dict[str, int]] = [{}]
-        # For each node: the most edits that any term through it allows, and one that ends at it.
-        self._budget, self._accepts = [0], {}
+        # For each node: the most masks and edits that any term through it allows, and one that
+        # ends at it.
+        self._budget, self._accepts = [(0, 0)], {}
         # A stem's mark is a node too, reached by any letter and never left.
         self._endings: set[int] = set()
         for term in terms:
             self._add(term)
+        self._most_masks = max(self._budget)[0]
         self._numbers: dict[frozenset, int] = {}
         self._states: list[frozenset] = []
         self._moves: list[dict[str, int]] = []
-        self._results: list[int] = []
+        # For each state: its result without masks, and with them.
+        self._results: list[tuple[int, int]] = []
         self._state_of([])
-        self._state_of([(_ROOT, 0)])
+        self._state_of([(_ROOT, 0, 0)])
 
     def edits(self, word: str) -> int:
-        """The fewest edits that make a word one of the terms, or ``NO_MATCH``."""
+        """The fewest masks and edits by which a word differs from a term, or ``NO_MATCH``."""
+        if word.isalpha():
+            return self._read(word)[False]
+        found = {self._read(each)[_may_be_masked(each)] for each in self._readings(word)}
+        return min(found - {NO_MATCH}, default=NO_MATCH)
+
+    def _readings(self, word: str) -> Iterator[str]:
+        """Symbols around a word may be masks or punctuation.
+
+        Closing exclamation marks, and asterisks in pairs for emphasis, are always punctuation.
+        """
+        start = len(word) - len(word.lstrip(MASKING_SYMBOLS))
+        end, word = len(word.rstrip(MASKING_SYMBOLS)), word.rstrip("!")
+        emphasis = len(word) - max(len(word.lstrip("*")), len(word.rstrip("*")))
+        word = word[: len(word) - emphasis].rstrip("!")
+        for first in range(max(emphasis, start - self._most_masks), start + 1):
+            for last in range(end, min(len(word), end + self._most_masks) + 1):
+                yield word[first:last]
+
+    def _read(self, word: str) -> tuple[int, int]:
         state = _START
         for letter in word:
             moves = self._moves[state]
@@ -54,14 +87,14 @@ class Lexicon:
         return self._results[state]
 
     def _add(self, term: str) -> None:
-        node, allowed = _ROOT, allowed_edits(term)
+        node, allowed = _ROOT, (allowed_masks(term), allowed_edits(term))
         for letter in term:
             if letter not in self._children[node]:
                 self._children[node][letter] = len(self._children)
                 self._children.append({})
-                self._budget.append(0)
+                self._budget.append((0, 0))
             node = self._children[node][letter]
-            self._budget[node] = max(self._budget[node], allowed)
+            self._budget[node] = tuple(map(max, self._budget[node], allowed))
         self._accepts[node] = allowed
         if term.endswith(STEM_MARK):
             self._endings.add(node)
@@ -69,27 +102,45 @@ class Lexicon:
     def _step(self, state: int, letter: str) -> int:
         """Read a letter: as an ending, as one too many, or as or instead of a term's next one."""
         reached = []
-        for node, edits in self._states[state]:
-            reached.append((node, edits + (node not in self._endings)))
+        for (node, masks), edits in self._states[state]:
+            reached.append((node, masks, edits + (node not in self._endings)))
             for expected, child in self._children[node].items():
                 if expected == letter or node != _ROOT:
-                    reached.append((child, edits + (expected not in (letter, STEM_MARK))))
+                    reached.append((child, masks, edits + (expected not in (letter, STEM_MARK))))
+                if letter in _MASKS and expected.isalpha():
+                    reached.append((child, masks + 1, edits))
         return self._state_of(reached)
 
-    def _state_of(self, reached: list[tuple[int, int]]) -> int:
-        """The state for these pairs and all that follow from them by leaving letters out."""
-        fewest: dict[int, int] = {}
+    def _state_of(self, reached: list[tuple[int, int, int]]) -> int:
+        """The state for these places and all that follow from them by leaving letters out."""
+        fewest: dict[tuple[int, int], int] = {}
         while reached:
-            node, edits = reached.pop()
-            if edits < fewest.get(node, self._budget[node] + 1):
-                fewest[node] = edits
+            node, masks, edits = reached.pop()
+            is_better = edits < fewest.get((node, masks), edits + 1)
+            if is_better and _is_within(masks, edits, *self._budget[node]):
+                fewest[node, masks] = edits
                 if node != _ROOT:
-                    reached += [(child, edits + 1) for child in self._children[node].values()]
-        pairs = frozenset(fewest.items())
-        if pairs not in self._numbers:
-            self._numbers[pairs] = len(self._states)
-            self._states.append(pairs)
+                    reached += [(each, masks, edits + 1) for each in self._children[node].values()]
+        places = frozenset(fewest.items())
+        if places not in self._numbers:
+            self._numbers[places] = len(self._states)
+            self._states.append(places)
             self._moves.append({})
-            ends = (edits for node, edits in pairs if edits <= self._accepts.get(node, NO_MATCH))
-            self._results.append(min(ends, default=NO_MATCH))
-        return self._numbers[pairs]
+            ends = [
+                (masks, edits)
+                for (node, masks), edits in places
+                if node in self._accepts and _is_within(masks, edits, *self._accepts[node])
+            ]
+            unmasked = min((edits for masks, edits in ends if not masks), default=NO_MATCH)
+            self._results.append((unmasked, min(map(sum, ends), default=NO_MATCH)))
+        return self._numbers[places]
+
+
+def _is_within(masks: int, edits: int, most_masks: int, most_edits: int) -> bool:
+    return edits <= most_edits and masks + 2 * edits <= most_masks
+
+
+def _may_be_masked(word: str) -> bool:
+    """A number at either end that is half the word or more, as in 19th or h264, is just that."""
+    rest = min(word.lstrip("$#" + string.digits), word.rstrip(string.digits), key=len)
+    return 2 * len(rest) > len(word) or not any(map(str.isdigit, word))

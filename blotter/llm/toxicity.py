@@ -4,8 +4,8 @@ A match is a *mention* if it stands in a short quotation or just after a word th
 and otherwise a *use*. A document's score is a logistic function of how many matches of each kind
 it has. The lexicon and the weights are learnt from labelled documents.
 
-Words that are joined by a symbol or two are matched both apart and as one, in which each symbol
-costs an edit. So masking a letter does not hide a term, and neither does a missing space.
+Words that touch masking symbols are matched both apart and as one with the symbols. So masking any
+one letter, the first included, does not hide a term, and neither does a symbol in place of a space.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import Batches, bounds_of, number_groups, owners, ranges
+from blotter.llm.arrays import Batches, number_groups, owners, sorted_distinct
 from blotter.llm.documents import texts_of
-from blotter.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon
-from blotter.llm.words import ALPHANUMERIC, Words, chunks, cut_strings, folded, window_hashes
+from blotter.llm.lexicon import MASKING_SYMBOLS, NO_MATCH, STEM_MARK, Lexicon
+from blotter.llm.words import ALPHANUMERIC, Words, chunks, folded, window_hashes
 from blotter.storage import checkpointed, materialize
 
 # Uses spelt as in the lexicon, different misspellings used, mentions, uses near a word that
@@ -36,9 +36,9 @@ PRIOR_WEIGHTS = (-4.0, 5.0, 4.0, 1.0, 3.0, 2.0)
 # English words that report speech, and those that address the reader.
 REPORTING_WORDS = "said says wrote called calling quoted quote word words term insult slur".split()
 ADDRESSING_WORDS = "you your yours yourself yourselves".split()
-# Symbols that are written in place of letters to get a word past a filter.
-MASKING_SYMBOLS = b"*@$!#"
 
+_SYMBOLS = list(MASKING_SYMBOLS.encode())
+_WITH_SYMBOLS = bytes(code if code in _SYMBOLS else ALPHANUMERIC[code] for code in range(256))
 _CUE_WORDS = 4
 _CLUSTER_WORDS = 150
 _QUOTE_BYTES = 200
@@ -115,8 +115,9 @@ class _Context:
     """The words of some texts, and what stands around each."""
 
     def __init__(self, texts: pa.Array):
-        self.words = Words(folded(pc.replace_substring_regex(texts, "[“”„«»]", '"')), ALPHANUMERIC)
-        self._masked_at, masked = _masked_words(self.words)
+        texts = folded(pc.replace_substring_regex(texts, "[“”„«»]", '"'))
+        self.words = Words(texts, ALPHANUMERIC)
+        self._masked_at, masked = _masked_words(self.words, Words(texts, _WITH_SYMBOLS))
         encoded = pa.concat_arrays([self.words.strings(), masked]).dictionary_encode()
         self.codes, self._masked_codes = np.split(encoded.indices.to_numpy(), [len(self.words)])
         self.vocabulary, self.docs = encoded.dictionary, owners(self.words.bounds)
@@ -152,15 +153,13 @@ class _Context:
         return quoted | self.has_cue(at, REPORTING_WORDS, after=0)
 
 
-def _masked_words(words: Words) -> tuple[np.ndarray, pa.Array]:
-    """The runs of words that masking symbols join: each one's first word, and its spelling."""
-    ends, starts, symbols = words.ends[:-1], words.starts[1:], list(MASKING_SYMBOLS)
-    joined = np.isin(words.source[ends], symbols) & (starts - ends <= 2)
-    joined[joined] = np.isin(words.source[starts[joined] - 1], symbols)
-    first, last = np.flatnonzero(np.diff(joined, prepend=False, append=False)).reshape(-1, 2).T
-    lengths = words.ends[last] - words.starts[first]
-    letters = words.source[ranges(words.starts[first], lengths)]
-    return first, cut_strings(letters, bounds_of(lengths))
+def _masked_words(words: Words, joined: Words) -> tuple[np.ndarray, pa.Array]:
+    """The runs that have both words and masking symbols: each one's first word and its spelling."""
+    symbols = np.flatnonzero(np.isin(joined.source, _SYMBOLS, kind="sort"))
+    runs = sorted_distinct(np.searchsorted(joined.starts, symbols, "right") - 1)
+    first = np.searchsorted(words.starts, joined.starts[runs])
+    has_words = first < np.searchsorted(words.starts, joined.ends[runs])
+    return first[has_words], joined.strings(runs[has_words])
 
 
 def _count_matches(batches: Batches, model: ToxicityModel) -> Batches:

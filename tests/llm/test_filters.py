@@ -80,6 +80,25 @@ def test_abuse_is_told_from_quotation_and_caught_when_misspelt(spark):
     assert verdicts == [True] * len(toxic) + [False] * len(clean)
 
 
+@pytest.mark.parametrize("term, word", [("oaf", "oaf"), ("nitwit", "nitwit"), ("zorp*", "zorps")])
+def test_a_digit_or_symbol_stands_for_any_one_letter(term, word):
+    lexicon = Lexicon([term])
+    for at in range(len(term.removesuffix("*"))):
+        for mask in "0123456789*@$#" + "!" * (at + 1 < len(word)):
+            assert lexicon.edits(word[:at] + mask + word[at + 1 :]) == 1
+
+
+def test_masks_hide_neither_first_letters_nor_short_terms(spark):
+    # These disguised insults and their harmless look-alikes are made up for the test.
+    toxic = ["1diot", "$tupid", "sc*m", "scu*", "!diot", "**$tupid**", "5cum!!!", "1d10t", "s***id"]
+    toxic += ["1diots", "$" * 500 + "tupid" + "#" * 500]
+    clean = ["scam", "adiot", "2024", "****", "$100", "100m", "10um", "id123", "**id**!", "scu!"]
+    texts = dict(enumerate(f"you {word}" for word in toxic + clean))
+    scores = score_toxicity(documents(spark, texts), ToxicityModel(["idiot", "scum", "stupid"]))
+    verdicts = [(row.score >= 0.5, row.n_misspelt) for row in scores.sort("doc_id").collect()]
+    assert verdicts == [(True, 1)] * len(toxic) + [(False, 0)] * len(clean)
+
+
 def test_terms_and_stems_are_learnt_but_not_the_words_beside_them(spark):
     rng, filler = random.Random(7), [f"w{n}" for n in range(30)]
     texts = {n: " ".join(rng.choices(filler, k=20)) for n in range(200)}
