@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # 2^14 registers: at most 8 KB per sketch, and a standard error of 0.8%.
 DEFAULT_PRECISION = 14
 
@@ -23,20 +28,13 @@ def estimate_distinct(sketches: DataFrame, keys: Sequence[str], name: str) -> Da
     return sketches.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(name))
 
 
-def frequent_values(counts: DataFrame, column: str, counters: int) -> DataFrame:
-    """Reduce rows of a value and its ``count`` to a Misra-Gries summary of ``counters`` rows.
+def frequent_values(counts: Counter, counters: int) -> Counter:
+    """Reduce counts of values to a Misra-Gries summary of at most ``counters`` values.
 
     Summaries and exact counts can be fed in together, any number of times (Agarwal et al.,
     Mergeable Summaries, 2012). No count grows, and none loses more than a share of
     ``1 / (counters + 1)`` of everything counted so far.
     """
-    order = [F.desc("count"), column]
-    summed = counts.groupBy(column).agg(F.sum("count").alias("count"))
-    whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_loser = F.coalesce(F.nth_value("count", counters + 1).over(whole), F.lit(0))
-    return (
-        summed.orderBy(*order)
-        .limit(counters + 1)
-        .withColumn("count", F.col("count") - first_loser)
-        .where("count > 0")
-    )
+    leaders = counts.most_common(counters + 1)
+    first_loser = leaders[counters][1] if len(leaders) > counters else 0
+    return Counter({value: count - first_loser for value, count in leaders if count > first_loser})

@@ -22,7 +22,7 @@ from blotter.operators.windows import WINDOW, MergeableAggregate
 from blotter.sources.messages import Decoder
 from blotter.sources.sinks import AppendTable, KeyedTable
 from blotter.storage import SharedPath, no_rows
-from blotter.streaming import aggregates, running, targets, timers
+from blotter.streaming import aggregates, running, standing, targets, timers
 from blotter.streaming.counting import CountPanes, GatheredCountPanes, counting
 from blotter.streaming.history import History
 from blotter.streaming.job import JobConfig
@@ -226,18 +226,17 @@ def incident_upsert(spark: SparkSession, config: JobConfig, incidents: DataFrame
 def revised_counts(spark: SparkSession, config: JobConfig) -> MessageJob:
     """Append signed changes to daily district counts as revisions move incidents, however late."""
     decoder = Decoder([DISTRICT, "resolution", "pdid"], identified=True)
-    kept = StructType([targets.DECODED[name] for name in decoder.columns])
-    versions = KeyedTable(spark, f"{config.checkpoint}/versions", kept, ["pdid"])
     table = _appended(spark, config, targets.COUNT_CHANGES)
-    output = Output(running.RevisedCounts(DISTRICT, versions), table)
-    return MessageJob(spark, config, decoder, output)
+    output = Output(partial(standing.count_changes, key=DISTRICT), table)
+    return MessageJob(spark, config, decoder, output, standing.revisions(DISTRICT))
 
 
 def running_sample(spark: SparkSession, config: JobConfig, k: int = 5) -> MessageJob:
     """Keep ``k`` example messages per category over the whole stream; time plays no part."""
     table = KeyedTable(spark, config.target, targets.CATEGORY_SAMPLES, [CATEGORY, "slot"])
-    output = Output(running.RunningSample(CATEGORY, k, table), table)
-    return MessageJob(spark, config, Decoder([CATEGORY, "pdid"], time_attribute=None), output)
+    decoder = Decoder([CATEGORY, "pdid"], time_attribute=None)
+    output = Output(lambda batch: batch.rows, table)
+    return MessageJob(spark, config, decoder, output, standing.running_sample(CATEGORY, k))
 
 
 def frequent_addresses(spark: SparkSession, config: JobConfig, counters: int = 1000) -> MessageJob:
@@ -246,8 +245,9 @@ def frequent_addresses(spark: SparkSession, config: JobConfig, counters: int = 1
     It has every address whose share is above ``1 / counters``.
     """
     table = KeyedTable(spark, config.target, targets.FREQUENT_ADDRESSES, ["column"])
-    output = Output(running.FrequentValues(ADDRESS, counters, table), table)
-    return MessageJob(spark, config, Decoder([ADDRESS], time_attribute=None), output)
+    decoder = Decoder([ADDRESS], time_attribute=None)
+    output = Output(lambda batch: batch.rows, table)
+    return MessageJob(spark, config, decoder, output, standing.frequent_summary(ADDRESS, counters))
 
 
 def running_count_upsert(spark: SparkSession, config: JobConfig) -> StatefulJob:

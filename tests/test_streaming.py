@@ -321,6 +321,24 @@ def test_a_revision_is_emitted_as_signed_changes(deliver):
     )
 
 
+@pytest.mark.parametrize(
+    "make_job, entries, total, expected",
+    [
+        (jobs.revised_counts, 2, "sum(incidents)", 2),
+        (jobs.running_sample, 1, "array(max(n_seen), count(*), max(pdid))", [5, 4, 2**53 + 1]),
+        (jobs.frequent_addresses, 1, "array(total, frequent[0].estimate)", [5, 5]),
+    ],
+)
+def test_whole_stream_answers_resume_from_sparks_state_store(
+    spark, deliver, tmp_path, make_job, entries, total, expected
+):
+    sent = [message(n, 0, n, pdid=p, address="A") for n, p in enumerate([7, None, 2**53 + 1, 7])]
+    deliver(make_job, *sent[:3])
+    job = deliver(make_job, *sent[2:])
+    assert job.read().selectExpr(total).first()[0] == expected
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint/query").count() == entries
+
+
 def test_applying_an_old_message_again_does_not_undo_a_revision(spark, deliver):
     stored = frame(spark, [{"pdid": 7, "address": "A"}, {"pdid": 8}], schemas.INCIDENTS)
 
