@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter import settings
 from blotter.functions.text import words
 from blotter.schemas import UNRESOLVED
-from blotter.storage import materialize
+from blotter.storage import materialize, scratch_path
 
 # Every trait, however rare, is hashed to one of this many weights.
 HASHED_FEATURES = 2**16
@@ -53,6 +53,11 @@ def score_resolutions(history: DataFrame, incidents: DataFrame) -> DataFrame:
     # A fixed order of the examples makes their sums, and so the model, the same in every run.
     tasks = math.ceil(cases.count() / settings.rows_per_task(cases.sparkSession))
     ordered = cases.repartition(tasks, "traits").sortWithinPartitions("traits", "label")
-    scored = regression.fit(encoder.transform(ordered)).transform(encoder.transform(incidents))
+    # A fitted model's training summary holds the session, which cannot be sent to tasks once it has
+    # observed any metrics. A saved model has no summary.
+    saved = scratch_path(cases.sparkSession, "model")
+    regression.fit(encoder.transform(ordered)).write().session(cases.sparkSession).save(saved)
+    model = LogisticRegressionModel.read().session(cases.sparkSession).load(saved)
+    scored = model.transform(encoder.transform(incidents))
     chance = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(*incidents.columns, chance.alias("probability"))

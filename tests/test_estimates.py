@@ -18,6 +18,7 @@ from blotter.models.resolution import score_resolutions
 from blotter.plans import counts, geography, late_data, predictions, streams
 from blotter.plans.shared_sql import INCIDENTS_ONCE, TIMED, deliveries, located, messages
 from blotter.sources.tables import incidents_path, messages_path, read_incidents, read_messages
+from blotter.storage import materialize_with
 from tests.comparing import assert_same_rows, connect, rows_of
 from tests.feeds import at, frame, write_table
 
@@ -106,6 +107,16 @@ def test_resolution_scores_rank_and_are_calibrated(check):
     assert probability.mean() == pytest.approx(resolved.mean(), abs=0.02)
 
 
+def test_resolutions_are_scored_in_a_session_that_has_observed_metrics(spark):
+    rows = [(["theft"], "NONE"), (["warrant"], "ARREST")] * 20
+    history, _ = materialize_with(
+        frame(spark, rows, "traits array<string>, resolution string"), "count(*)"
+    )
+    scored = score_resolutions(history, history.distinct())
+    verdicts = scored.selectExpr("resolution", "probability > 0.5")
+    assert_same_rows(verdicts, [("NONE", False), ("ARREST", True)])
+
+
 def test_the_forecast_beats_a_flat_mean(check):
     hours = check(
         predictions.hourly_count_forecast,
