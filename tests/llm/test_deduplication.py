@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm import blocks, words
+from blotter.llm import blocks, census, words
 from blotter.llm.arrays import bounds_of
 from blotter.llm.exact_dedup import find_copies
 from blotter.llm.jaccard import similarity_join
@@ -26,6 +26,7 @@ def many_chunks_and_hops(monkeypatch):
     """Cut a small corpus as finely, and send it as far, as a huge one."""
     monkeypatch.setattr(words, "CHUNK_BYTES", 5000)
     monkeypatch.setattr(blocks, "FAN_OUT", 3)
+    monkeypatch.setattr(blocks, "BUCKETS_PER_PLACE", 2)
     monkeypatch.setattr(blocks, "PART_RECORDS", 50)
 
 
@@ -145,3 +146,32 @@ def test_removed_spans_are_reported_and_never_join_documents(spark):
 def test_doubling_goes_on_until_nothing_is_shared(spark):
     texts = {n: " ".join(f"w{i}" for i in range(n)) for n in (3, 7, 16, 20)}
     assert_same_rows(longest_repeats(documents(spark, texts)), [(7, 4), (16, 16), (20, 16)])
+
+
+def test_thousands_of_buckets_are_reached_in_one_shuffle_and_read_apart(spark):
+    def records_of(batches):
+        for batch in batches:
+            yield np.stack([batch["id"].to_numpy() % 5000, batch["id"].to_numpy()])
+
+    def described(batches):
+        found = [(each[0].min(), each[0].max(), each[1].sum()) for each in read_buckets(batches)]
+        if found:
+            yield pa.record_batch(list(np.array(found).T), ["low", "high", "total"])
+
+    read_buckets = blocks.read_buckets
+    regrouped = blocks.regroup(spark.range(10_000), records_of, 5000)
+    assert regrouped._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    buckets = regrouped.mapInArrow(described, "low long, high long, total long")
+    assert_same_rows(buckets, [(n, n, 2 * n + 5000) for n in range(5000)])
+
+
+def test_a_census_takes_its_texts_in_small_batches(spark):
+    def no_windows(batches):
+        for batch in batches:
+            if batch.nbytes > 3 * 2**20:
+                raise MemoryError(f"{batch.nbytes} bytes in one batch")
+        return []
+
+    texts = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 10000) AS text")
+    answers, any_shared = census.take_census(texts, no_windows, 8)
+    assert answers.isEmpty() and not any_shared
