@@ -43,6 +43,7 @@ DAYS_ON_TIME = LatePolicy(window_seconds=DAY, lateness_seconds=0)
 COUNT_PANE_SIZES = {DISTRICT: 1, CATEGORY: 5}
 PAIR_PANE_SIZE = 10
 
+_SHARDS_PER_PARTITION = 32
 _DISTRICT_WINDOW = [DISTRICT, "window_start"]
 _MEASURED_MESSAGES = partial(extents.measured, id_column="message_id")
 
@@ -224,11 +225,19 @@ def incident_upsert(spark: SparkSession, config: JobConfig, incidents: DataFrame
 
 
 def revised_counts(spark: SparkSession, config: JobConfig) -> MessageJob:
-    """Append signed changes to daily district counts as revisions move incidents, however late."""
+    """Append signed changes to daily district counts as revisions move incidents, however late.
+
+    The shards of its state follow from its partitions, and are fixed in the checkpoint.
+    """
+    shards = SharedPath(spark, f"{config.checkpoint}/shards")
+    if not shards.exists():
+        partitions = config.state_partitions or settings.shuffle_partitions(spark)
+        shards.write_text(str(_SHARDS_PER_PARTITION * partitions))
+    operator = standing.revisions(DISTRICT, int(shards.read_text()))
     decoder = Decoder([DISTRICT, "resolution", "pdid"], identified=True)
     table = _appended(spark, config, targets.COUNT_CHANGES)
     output = Output(partial(standing.count_changes, key=DISTRICT), table)
-    return MessageJob(spark, config, decoder, output, standing.revisions(DISTRICT))
+    return MessageJob(spark, config, decoder, output, operator)
 
 
 def running_sample(spark: SparkSession, config: JobConfig, k: int = 5) -> MessageJob:

@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -113,13 +114,14 @@ def frequent_summary(column: str, counters: int) -> Operator:
     return Operator(plan)
 
 
-def revisions(key: str) -> Operator:
+def revisions(key: str, shards: int) -> Operator:
     """A signed ``change`` for the ``key``, day and outcome of every version that comes or goes.
 
     The state is each incident's current version. Those that a task sees replaced at once reach it
-    only as a count of ``passing`` ones, which both come and go.
+    only as a count of ``passing`` ones, which both come and go. Spark calls Python once for each
+    entry of the state, so incidents are hashed into ``shards`` entries, each a table of versions.
     """
-    kept = "sent long, message_id long, cell string"
+    version = ["pdid", "sent", "message_id", "cell"]
 
     def reduce(frames: Frames) -> Frames:
         for frame in frames:
@@ -130,18 +132,21 @@ def revisions(key: str) -> Operator:
             yield passing.reset_index(name="passing").assign(sent=0, message_id=0)
 
     def update(group: tuple, frames: Frames, state: GroupState) -> Frames:
-        earlier = {tuple(state.get)} if state.exists else set()
-        versions, passed = set(earlier), Counter()
-        for frame in frames:
-            for *_, sent, message_id, cell, passing in frame.to_numpy():
-                if passing:
-                    passed[cell] += passing
-                else:
-                    versions.add((sent, message_id, cell))
-        current = max(versions)
-        state.update(current)
-        come = passed + Counter(cell for *_, cell in versions - earlier)
-        gone = passed + Counter(cell for *_, cell in versions - {current})
+        arrived = pd.concat(frames, ignore_index=True)
+        passed = arrived.loc[arrived.passing > 0, ["cell", "passing"]].to_numpy()
+        earlier = [pa.ipc.open_stream(state.get[0]).read_pandas()] if state.exists else []
+        sent = arrived.loc[arrived.passing == 0, version]
+        versions = pd.concat([*earlier, sent], ignore_index=True)
+        is_touched = versions.pdid.isin(sent.pdid)
+        rivals = versions[is_touched].drop_duplicates().sort_values(version)
+        replaced = rivals.duplicated("pdid", keep="last")
+        come = Counter(rivals.cell[rivals.index >= sum(map(len, earlier))].tolist())
+        gone = Counter(rivals.cell[replaced].tolist())
+        if come:
+            state.update((_packed(pd.concat([versions[~is_touched], rivals[~replaced]])),))
+        for cell, count in passed:
+            come[cell] += count
+            gone[cell] += count
         if come:
             changes = [*come.items(), *((cell, -count) for cell, count in gone.items())]
             yield pd.DataFrame(changes, columns=["cell", "change"])
@@ -156,11 +161,14 @@ def revisions(key: str) -> Operator:
             F.struct(key, day, unresolved).alias("cell"),
         )
         encoded = versions.withColumn("cell", F.to_json("cell"))
+        reduced = encoded.mapInPandas(
+            reduce, "pdid long, sent long, message_id long, cell string, passing long"
+        )
         return (
-            clock.govern(encoded.mapInPandas(reduce, f"pdid long, {kept}, passing long"))
+            clock.govern(reduced.withColumn("shard", F.pmod(F.xxhash64("pdid"), F.lit(shards))))
             .drop("time")
-            .groupBy("pdid")
-            .applyInPandasWithState(update, "cell string, change long", kept, *_FOR_EVER)
+            .groupBy("shard")
+            .applyInPandasWithState(update, "cell string, change long", "kept binary", *_FOR_EVER)
             .withColumn("cell", F.from_json("cell", versions.schema["cell"].dataType))
             .select("cell.*", "change")
         )
@@ -168,6 +176,14 @@ def revisions(key: str) -> Operator:
     return Operator(plan, settings=settings.ROCKSDB_STATE)
 
 
+def _packed(rows: pd.DataFrame) -> bytes:
+    table = pa.table({name: pa.array(rows[name]) for name in rows})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
 def count_changes(batch: Batch, key: str) -> DataFrame:
     """Sum :func:`revisions` into changes to the daily ``incidents`` and ``unresolved`` per key.
 

@@ -321,6 +321,16 @@ def test_a_revision_is_emitted_as_signed_changes(deliver):
     )
 
 
+def test_many_incidents_share_few_state_entries_and_are_still_revised(spark, deliver, tmp_path):
+    deliver(jobs.revised_counts, *(message(n, 0, 5, pdid=2**60 + n) for n in range(600)))
+    moved = [message(600 + n, 0, 6, pdid=2**60 + n, pddistrict=None) for n in range(200)]
+    stale = [message(900 + n, 0, 4, pdid=2**60 + n, pddistrict="EAST") for n in range(150, 300)]
+    job = deliver(jobs.revised_counts, *moved, *moved, *stale, state_partitions=3)
+    totals = job.read().groupBy("pddistrict").sum("incidents")
+    assert_same_rows(totals, [("NORTH", 400), (None, 200), ("EAST", 0)])
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint/query").count() <= 64
+
+
 @pytest.mark.parametrize(
     "make_job, entries, total, expected",
     [
