@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +20,14 @@ from blotter.streaming.watermarks import AHEAD_MICROS, Clock
 
 ship_with_tasks(__name__)
 
-_STATE = "on_time long, first_seen long, closes_at long, late long, opened long, corrections int"
+# What is kept of a window. It ``closes`` by the stream's clock; the other times are real ones.
+# All are in milliseconds, and an entry of the state holds them as big-endian 64-bit integers.
+_FIELDS = ("closes", "on_time", "first_seen", "closes_at", "late", "opened", "corrections")
+_STORED = ">i8"
 _PANE = {"key": "string", "closes": "long", "pane_index": "int", "count": "long", "opened": "long"}
 
-
-@dataclass
-class _Window:
-    """One key and window's pending counts. The times are real ones, in milliseconds."""
-
-    on_time: int
-    first_seen: int
-    closes_at: int
-    late: int = 0
-    opened: int = 0
-    corrections: int = 0
+# Spark calls Python once per entry, so this many consecutive windows of a key share one.
+_WINDOWS_PER_ENTRY = 256
 
 
 def timed_counts(
@@ -47,7 +41,7 @@ def timed_counts(
 
     Pane 0 comes when the watermark passes the window's end or, on an idle feed, when it would have.
     A correction comes ``wait_seconds`` after its first message. ``opened_at`` and ``emitted_at``
-    are the real times at which a pane began and ended. Every key and window has its own timer.
+    are the real times at which a pane began and ended. Every key and window has its own due times.
     """
     admitted = policy.admit(Decoder([key], time_attribute).decode(feed))
     sent = to_millis("publish_time")
@@ -56,11 +50,12 @@ def timed_counts(
         (to_millis("window_end") + 1000 * policy.delay_seconds).alias("closes"),
         (sent - F.pmod(sent, 1000)).alias("sent"),
     ).withColumn("sent", F.least("sent", "closes"))
-    windows = Clock(feed).govern(combine_copies(arrivals)).groupBy("key", "closes")
-    due = windows.applyInPandasWithState(
+    stretch = F.expr(f"closes div {1000 * policy.window_seconds * _WINDOWS_PER_ENTRY}")
+    windows = Clock(feed).govern(combine_copies(arrivals).withColumn("stretch", stretch))
+    due = windows.groupBy("key", "stretch").applyInPandasWithState(
         partial(_update, wait=round(1000 * wait_seconds), lateness=1000 * policy.lateness_seconds),
         ", ".join(f"{name} {kind}" for name, kind in _PANE.items()),
-        _STATE,
+        "windows binary",
         "append",
         GroupStateTimeout.ProcessingTimeTimeout,
     )
@@ -69,8 +64,15 @@ def timed_counts(
 
 def pending_counts(state: DataFrame, key: str, policy: LatePolicy) -> DataFrame:
     """The panes that wait in the state of :func:`timed_counts`, as if due now."""
-    panes = "stack(2, 0, on_time, first_seen, corrections + 1, late, opened)"
-    windows = state.select("key.*", "value.groupState.*")
+    panes = "stack(2, 0, on_time, first_seen, int(corrections + 1), late, opened)"
+    size = 8 * len(_FIELDS)
+    each = f"transform(sequence(1, length(windows), {size}), at -> substr(windows, at, {size}))"
+    fields = (
+        f"bigint(conv(hex(substr(window, {8 * number + 1}, 8)), 16, -10)) AS {name}"
+        for number, name in enumerate(_FIELDS)
+    )
+    entries = state.select("key.key", "value.groupState.windows")
+    windows = entries.selectExpr("key", f"explode({each}) AS window").selectExpr("key", *fields)
     listed = windows.selectExpr("key", "closes", f"{panes} AS (pane_index, count, opened)")
     return _described(listed.where("count > 0"), key, policy)
 
@@ -78,35 +80,54 @@ def pending_counts(state: DataFrame, key: str, policy: LatePolicy) -> DataFrame:
 def _update(
     group: tuple, frames: Iterator[pd.DataFrame], state: GroupState, wait: int, lateness: int
 ) -> Iterator[pd.DataFrame]:
-    now, closes = state.getCurrentProcessingTimeMs(), int(group[1])
+    """Advance the windows of one entry, and set its timer for the first that falls due."""
+    now = state.getCurrentProcessingTimeMs()
     clock = state.getCurrentWatermarkMs() - AHEAD_MICROS // 1000
-    window = _Window(*state.get) if state.exists else _Window(0, now, now + closes - clock)
-    window.closes_at = min(window.closes_at, now + closes - clock)
-    was_closed, panes = window.closes_at <= now, []
-    if window.late and window.opened + wait <= now:
-        panes.append((*group, window.corrections + 1, window.late, window.opened))
-        window.late, window.corrections = 0, window.corrections + 1
+    arrived = [np.zeros((3, 0), np.int64)]
     for frame in () if state.hasTimedOut else frames:
-        sent, copies = frame["sent"].to_numpy(), frame["copies"].to_numpy()
-        on_time = 0 if was_closed else int(copies[sent < closes].sum())
-        window.opened = window.opened if window.late else now
-        window.on_time += on_time
-        window.late += int(copies.sum()) - on_time if clock < closes + lateness else 0
-        window.closes_at = min(window.closes_at, now + closes - int(sent.max()))
-    if window.on_time and window.closes_at <= now:
-        panes.append((*group, 0, window.on_time, window.first_seen))
-        window.on_time = 0
-
-    # The watermark wakes no timer, so an open window looks at it again after each wait.
-    waits = [window.opened + wait - now] if window.late else []
-    waits += [min(window.closes_at - now, wait)] if window.on_time else []
-    if waits or clock < closes + lateness:
-        state.update(astuple(window))
-        state.setTimeoutDuration(max(1, min(waits, default=closes + lateness - clock)))
+        arrived.append(np.array([frame[name] for name in ("closes", "sent", "copies")], np.int64))
+    asked, sent, copies = np.hstack(arrived)
+    stored = np.frombuffer(state.get[0] if state.exists else b"", _STORED).reshape(-1, len(_FIELDS))
+    windows = _with_windows(stored, asked, now)
+    closes, on_time, first_seen, closes_at, late, opened, corrections = windows
+    np.minimum(closes_at, now + closes - clock, out=closes_at)
+
+    due = (late > 0) & (opened + wait <= now)
+    corrections += due
+    panes = np.array([closes, corrections, late, opened])[:, due]
+    late[due] = 0
+
+    at = np.searchsorted(closes, asked)
+    is_on_time = (sent < asked) & (closes_at[at] > now)
+    opened[late == 0] = now
+    np.add.at(on_time, at, copies * is_on_time)
+    np.add.at(late, at, copies * (~is_on_time & (clock < asked + lateness)))
+    np.minimum.at(closes_at, at, now + asked - sent)
+
+    due = (on_time > 0) & (closes_at <= now)
+    panes = np.hstack([panes, np.array([closes, 0 * closes, on_time, first_seen])[:, due]])
+    on_time[due] = 0
+
+    kept = (on_time > 0) | (late > 0) | (clock < closes + lateness)
+    if kept.any():
+        # The watermark wakes no timer, so an open window looks at it again after each wait.
+        times = np.append((opened + wait)[late > 0], np.minimum(closes_at, now + wait)[on_time > 0])
+        state.update((windows.T[kept].astype(_STORED).tobytes(),))
+        duration = times.min() - now if len(times) else closes[-1] + lateness - clock
+        state.setTimeoutDuration(max(1, int(duration)))
     else:
         state.remove()
-    if panes:
-        yield pd.DataFrame(panes, columns=list(_PANE))
+    if panes.size:
+        yield pd.DataFrame(dict(zip(_PANE, [group[0], *panes])))
+
+
+def _with_windows(stored: np.ndarray, asked: np.ndarray, now: int) -> np.ndarray:
+    """A row for each field of the stored windows and of new ones, in order of ``closes``."""
+    closes = np.union1d(stored[:, 0], asked)
+    new = {"closes": closes, "first_seen": now, "closes_at": np.iinfo(np.int64).max}
+    windows = np.array([np.full(len(closes), new.get(name, 0), np.int64) for name in _FIELDS])
+    windows[:, np.searchsorted(closes, stored[:, 0])] = stored.T
+    return windows
 
 
 def _described(panes: DataFrame, key: str, policy: LatePolicy) -> DataFrame:

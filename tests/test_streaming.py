@@ -427,6 +427,21 @@ def test_wall_clock_counts_and_corrections_come_while_the_feed_is_idle(spark, fe
     assert correction.emitted_at - correction.opened_at >= timedelta(seconds=4)
 
 
+def test_wall_clock_windows_share_state_entries_and_close_apart(spark, feed, tmp_path):
+    on_time = [message(n, 60 * n, 60 * n + 1) for n in range(300)]
+    feed.publish(*on_time, *(message(300 + n, 60 * (n // 2), 17_950) for n in range(200)))
+    job = jobs.wall_clock_corrections(spark, feed.config(), wait_seconds=DAY)
+    job.start(once=True).awaitTermination()
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint/query").count() <= 3
+    # The watermark moves only after the batch, so just the late messages have closed windows.
+    assert job.read().count() == 100
+    job.close()
+    firsts = [(at(60 * n), 0, 1) for n in range(300)]
+    corrections = [(at(60 * n), 1, 2) for n in range(100)]
+    panes = job.read().select("window_start", "pane_index", "count")
+    assert_same_rows(panes, firsts + corrections)
+
+
 def test_messages_can_come_as_json_lines(spark, feed, tmp_path):
     sent = {**message(1, 0, 20), "publish_time": at(20).isoformat()}
     (tmp_path / "feed" / "0.json").write_text(json.dumps(sent))
