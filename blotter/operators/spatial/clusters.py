@@ -2,21 +2,29 @@
 
 The grid is chosen so fine that all rows of a cell are linked with each other (Gan and Tao, DBSCAN
 Revisited, 2015). The graph then has cells for nodes, and one linked pair is enough to join two of
-them, so its size stops growing once the map is full.
+them, so its size stops growing once the map is full. Chains have cells of minutes, which seldom
+fill, so only their crowds go that way; all other rows are joined up within tiles first.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.distance import chord_km, chord_of, position, spot
+from blotter.functions.shipping import ship_with_tasks
 from blotter.functions.times import MICROS_PER_SECOND, period_number, to_micros
-from blotter.operators.components import connected_components
+from blotter.operators.components import connected_components, with_links
 from blotter.operators.skew import attach
-from blotter.operators.spatial import boxes, grid
+from blotter.operators.spatial import boxes, grid, tiles
 from blotter.storage import materialize
 
+ship_with_tasks(__name__)
+
 _PLACE = ["lat", "lon", "key"]
 
 
@@ -27,16 +35,51 @@ def link_chains(
 
     Rows at most ``km`` and ``gap_seconds`` apart are linked, and a chain is all that links connect.
     """
-    reach = chord_of(km)
-    timed = rows.withColumn("t", to_micros(time))
-    points = materialize(_in_cells(timed, id_column, reach, gap_seconds))
-    members = points.withColumn("weight", F.lit(1))
-    chains = _join_cells(members, reach, gap_seconds * MICROS_PER_SECOND)
-    return points.join(chains, "key").selectExpr(
+    reach, gap_micros = chord_of(km), gap_seconds * MICROS_PER_SECOND
+    points = rows.select(F.col(id_column).alias("id"), *spot("point"), to_micros(time).alias("t"))
+    points, any_crowd = tiles.with_crowds(materialize(points), reach, gap_seconds)
+    kind = points.schema["id"].dataType.simpleString()
+    found = materialize(
+        tiles.search(
+            points.drop("key"),
+            reach,
+            (gap_seconds, gap_seconds if any_crowd else 0),
+            partial(_pieces, gap_micros=gap_micros),
+            f"id {kind}, crowd {kind}, is_seeker boolean, piece {kind}",
+        )
+    )
+    at_home, abroad = found.where("is_seeker"), found.where("NOT is_seeker")
+    edges = at_home.select("id", "piece").join(abroad.selectExpr("id", "piece AS other"), "id")
+    edges = edges.drop("id").union(at_home.select("piece", "crowd")).toDF("a", "b")
+    if any_crowd:
+        members = points.where("crowd IS NOT NULL").select("key", position("id", "t").alias("p"))
+        members = materialize(members)
+        crowds = materialize(boxes.summarise(members, boxes.SPACE_TIME))
+        edges = edges.union(_cell_edges(crowds, members, reach, gap_micros).select("a", "b"))
+    edges = edges.where("a <> b").distinct().withColumn("locality", F.least("a", "b"))
+    pieces = at_home.groupBy("piece").count()
+    chains = _connected(pieces.selectExpr("piece AS node", "count AS weight"), edges)
+    return at_home.join(chains, F.expr("piece = node")).selectExpr(
         f"id AS {id_column}", "lowest_id AS chain_id", "weight AS chain_size"
     )
 
 
+def _pieces(some: tiles.Tiles, gap_micros: int) -> pa.RecordBatch:
+    """Each seeker, and each target that was found, with the lowest id connected to it in its tile.
+
+    A link is found from its later end. Nothing finds the rows of a crowd, so they look ahead too.
+    """
+    ids, times = some["id"], some["t"]
+    by_id = np.argsort(ids)
+    rank, root = np.argsort(by_id), np.arange(len(ids))
+    for a, b in some.pairs(times - gap_micros, times + gap_micros * ~some["is_target"]):
+        root = with_links(root, rank[a], rank[b])
+    root = root[rank]
+    rows = some.rows.select(["id", "crowd", "is_seeker"])
+    rows = rows.append_column("piece", some.rows["id"].take(by_id[root]))
+    return rows.filter(some["is_seeker"] | (np.bincount(root)[root] > 1))
+
+
 def density_clusters(
     rows: DataFrame,
     period_seconds: int,
@@ -112,15 +155,20 @@ def _join_cells(points: DataFrame, reach: float, gap_micros: int) -> DataFrame:
     members = points.select("key", position("id", "t", "weight").alias("p"))
     weight = F.sum("p.weight").alias("weight")
     cells = materialize(boxes.summarise(members, boxes.SPACE_TIME, weight))
-    components = connected_components(_cell_edges(cells, members, reach, gap_micros))
     nodes = cells.selectExpr("box.key", "box.id AS node", "box.weight")
-    nodes = materialize(nodes.join(components, "node", "left"))
+    return _connected(nodes, _cell_edges(cells, members, reach, gap_micros)).drop("node")
+
+
+def _connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each ``node`` the ``lowest_id`` and the summed ``weight`` of its component."""
+    own = nodes.drop("weight").columns
+    nodes = materialize(nodes.join(connected_components(edges), "node", "left"))
     linked = nodes.where("component IS NOT NULL")
     totals = linked.groupBy("component").agg(
         F.min("node").alias("lowest_id"), F.sum("weight").alias("weight")
     )
-    alone = nodes.where("component IS NULL").selectExpr("key", "node AS lowest_id", "weight")
-    joined = attach(linked.select("key", "component"), totals, "component").drop("component")
+    alone = nodes.where("component IS NULL").selectExpr(*own, "node AS lowest_id", "weight")
+    joined = attach(linked.select(*own, "component"), totals, "component").drop("component")
     return alone.unionByName(joined)
 
 

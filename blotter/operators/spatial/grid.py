@@ -49,7 +49,7 @@ def with_cell(rows: DataFrame, point: str) -> DataFrame:
     )
 
 
-def _with_cells_in_reach(rows: DataFrame, point: str, reach: Column | float) -> DataFrame:
+def with_cells_in_reach(rows: DataFrame, point: str, reach: Column | float) -> DataFrame:
     """Repeat each row for every cell that has a part within ``reach`` of its point."""
     south, north = f"greatest({point}.lat - _angle, -90)", f"least({point}.lat + _angle, 90)"
     poleward = f"abs({point}.lat) + _angle"
@@ -78,7 +78,7 @@ def join_nearby(
     ``cell_degrees`` column that depends only on the keys; :func:`search_cell` is a good one. A
     caller who has counted ``few_seekers`` gets them broadcast, and the targets are not shuffled.
     """
-    visits = _with_cells_in_reach(seekers, "a", reach)
+    visits = with_cells_in_reach(seekers, "a", reach)
     homes = with_cell(targets, "b").drop("cell_degrees")
     return (F.broadcast(visits) if few_seekers else visits).join(homes, [*keys, *CELL])
 
@@ -104,7 +104,7 @@ def join_nearby_crowds(
         shared = sized.selectExpr(*side.columns, f"{share} AS _share")
         return shared.repartition(tasks, *cell, "_share")
 
-    visits = dealt(_with_cells_in_reach(seekers, "a", reach), "pmod(xxhash64(a), _shares)")
+    visits = dealt(with_cells_in_reach(seekers, "a", reach), "pmod(xxhash64(a), _shares)")
     copies = dealt(homes, "explode(sequence(0L, _shares - 1))")
     return visits.join(copies, [*cell, "_share"]).drop("_share")
 

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from blotter import storage
 from blotter.functions import sweep
 from blotter.functions.ellipsoid import distances_km
 from blotter.operators.spatial import boxes, centres, clusters, maps, proximity
@@ -318,3 +319,33 @@ def test_k_means_ends_with_every_centre_at_its_members_mean(spark, distinct_poin
         assert row.members == own.sum() > 0
         assert row.mean_km == pytest.approx(km[own, index].mean(), abs=1e-6)
         assert places[own].mean(axis=0) == pytest.approx((row.lat, row.lon), abs=0.0003)
+
+
+@cache
+def busy_town() -> tuple[list[Point], np.ndarray, np.ndarray]:
+    """Points around the corners of tiles, which of them are within 200 m, and seconds apart."""
+    rng = np.random.default_rng(3)
+    lat, lon = rng.uniform(-0.008, 0.008, (2, 1500))
+    seconds = rng.integers(-10, 10, 1500) * 100 + rng.choice([0, 14_400], 1500)
+    rows = enumerate(zip(lat.tolist(), lon.tolist(), seconds.tolist()))
+    points = [Point(n, None, north, east, "AB"[n % 2], second) for n, (north, east, second) in rows]
+    a, b = np.nonzero(np.hypot(lat[:, None] - lat, lon[:, None] - lon) < 0.002)
+    near = np.zeros((1500, 1500), bool)
+    near[a, b] = distances_km(lat[a], lon[a], lat[b], lon[b]) <= 0.2
+    return points, near, seconds[:, None] - seconds
+
+
+def test_chains_cross_tiles_and_store_no_pairs(spark, monkeypatch):
+    store, sizes = storage.store, []
+
+    def counted(rows, path):
+        stored = store(rows, path)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(storage, "store", counted)
+    points, near, apart = busy_town()
+    lowest = lowest_connected(near & (abs(apart) <= 600))
+    expected = zip(range(len(points)), lowest.tolist(), np.bincount(lowest)[lowest].tolist())
+    assert_same_rows(clusters.link_chains(as_rows(spark, points), 0.2, 600), list(expected))
+    assert max(sizes) < 2 * len(points)
