@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.distance import chord_km, chord_of, position, short_distance_km, spot
+from blotter.functions.shipping import ship_with_tasks
 from blotter.functions.times import MICROS_PER_SECOND, period_number, to_micros
 from blotter.operators.ordering import with_running
-from blotter.operators.skew import attach, has_hot_group
-from blotter.operators.spatial import boxes, grid
+from blotter.operators.skew import attach, broadcast_if_few, has_hot_group
+from blotter.operators.spatial import boxes, grid, tiles
 from blotter.storage import materialize
 
+ship_with_tasks(__name__)
+
 # Rows that are equal in these are searched for once, as one *moment*.
 _MOMENT = ("t", "lat", "lon", "label")
 
@@ -92,26 +98,65 @@ def count_forerunners(
     ``forerunners`` is their number, ``same_label`` how many share its non-null ``label``, and
     ``latest_id`` the latest of them, the lowest id on ties.
 
-    Scattered rows are compared one by one. A crowd whose box lies inside a row's circle is counted
-    from running totals instead, and one that lies across the edge is split.
+    Scattered rows are compared one by one within tiles. A crowd whose box lies inside a row's
+    circle is counted from running totals instead, and one that lies across the edge is split.
     """
-    points = materialize(_with_moment(rows, id_column, label, time))
-    moments = points.groupBy("moment").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
-    moments = materialize(moments.selectExpr("moment.*", "id", "weight", f"{_RECENCY} AS last"))
-    search = _ForerunnerSearch(chord_of(km), horizon_seconds)
-    totals = (
-        reduce(DataFrame.union, search.partial_counts(moments))
-        .groupBy("moment")
-        .agg(F.sum("rows").alias("rows"), F.sum("same").alias("same"), F.max("last").alias("last"))
+    reach = chord_of(km)
+    points = materialize(_with_moment(rows, id_column, label, time).select("id", "moment.*"))
+    points, any_crowd = tiles.with_crowds(points, reach, horizon_seconds)
+    in_crowds = "0L AS rows", "0L AS same", "CAST(NULL AS DECIMAL(38)) AS last"
+    if any_crowd:
+        points = _CrowdSearch(reach, horizon_seconds).with_counts(points)
+        in_crowds = "coalesce(rows, 0) AS rows", "coalesce(same, 0) AS same", "last"
+    carried = points.drop("key", "crowd", *_MOMENT).columns
+    added = "t AS scattered", "t AS scattered_same", "t AS latest_t", "id AS latest_id"
+    counted = tiles.search(
+        points.drop("key"),
+        reach,
+        (horizon_seconds, 0),
+        partial(_count_scattered, horizon=horizon_seconds * MICROS_PER_SECOND, carried=carried),
+        points.selectExpr(*carried, *added).schema,
+    )
+    both = counted.selectExpr(
+        "id AS seeker",
+        "scattered",
+        "scattered_same",
+        "struct(latest_t AS t) AS moment",
+        "latest_id AS id",
+        *in_crowds,
     )
-    return attach(points, totals, "moment", "left").selectExpr(
-        f"id AS {id_column}",
-        "coalesce(rows, 0) AS forerunners",
-        "coalesce(same, 0) AS same_label",
+    return both.withColumn("last", F.expr(f"greatest(last, {_RECENCY})")).selectExpr(
+        f"seeker AS {id_column}",
+        "scattered + rows AS forerunners",
+        "scattered_same + same AS same_label",
         f"{_LAST_ID} AS latest_id",
     )
 
 
+def _count_scattered(some: tiles.Tiles, horizon: int, carried: list[str]) -> pa.RecordBatch:
+    """Each seeker's ``carried`` columns, and its forerunners that are in no crowd."""
+    rows, times = some.rows, some["t"]
+    labels = rows["label"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    by_recency = pc.sort_indices(rows, [("t", "ascending"), ("id", "descending")]).to_numpy()
+    recency = np.argsort(by_recency)
+    counts, same, latest = np.zeros((3, len(rows)), np.int64)
+    for a, b in some.pairs(times - horizon, times - 1):
+        starts = np.flatnonzero(np.diff(a, prepend=-1))
+        own = a[starts]
+        counts[own] += np.diff(starts, append=len(a))
+        same[own] += np.add.reduceat(labels[a] == labels[b], starts) * (labels[own] >= 0)
+        latest[own] = np.maximum(latest[own], np.maximum.reduceat(recency[b], starts))
+    last = pa.array(by_recency[latest], mask=counts == 0)
+    found = {
+        **{name: rows[name] for name in carried},
+        "scattered": counts,
+        "scattered_same": same,
+        "latest_t": rows["t"].take(last),
+        "latest_id": rows["id"].take(last),
+    }
+    return pa.record_batch(found).take(some.seekers)
+
+
 def _partial_count(
     visits: DataFrame, rows: str = "0", same: str = "0", last: str = "NULL"
 ) -> DataFrame:
@@ -120,8 +165,8 @@ def _partial_count(
 
 
 @dataclass(frozen=True)
-class _ForerunnerSearch:
-    """Each moment is a seeker ``a``, and visits the single moments or the boxes ``b`` near it."""
+class _CrowdSearch:
+    """Each moment near a crowd is a seeker ``a``, and visits the boxes ``b`` around it."""
 
     reach: float
     horizon_seconds: int
@@ -130,24 +175,38 @@ class _ForerunnerSearch:
     def _earliest(self) -> str:
         return f"(a.t - {self.horizon_seconds * MICROS_PER_SECOND})"
 
-    def partial_counts(self, moments: DataFrame) -> Iterator[DataFrame]:
-        """Tables that between them count each forerunner of each moment once."""
-        placed = moments.select(
-            position("id", "t", "label", "weight", "last").alias("p"),
-            position("t", "label").alias("a"),
-            period_number("t", self.horizon_seconds).alias("period"),
-            grid.degrees_across(self.reach).alias("cell_degrees"),
+    def with_counts(self, points: DataFrame) -> DataFrame:
+        """Add the ``rows``, ``same`` and ``last`` of each point's forerunners in crowds, if any."""
+        marked = self._with_nearness(points)
+        near = marked.where("is_near").select(*points.columns, F.struct(*_MOMENT).alias("moment"))
+        moments = near.groupBy("moment", "key", "crowd").agg(
+            F.min("id").alias("id"), F.count("*").alias("weight")
+        )
+        moments = moments.selectExpr("*", "moment.*", f"{_RECENCY} AS last")
+        moments = materialize(moments.drop("moment"))
+        seekers = moments.select(position("t", "label").alias("a"), "key.period")
+        member = position("id", "t", "label", "weight", "last").alias("p")
+        members = moments.where("crowd IS NOT NULL").select("key", member)
+        totals = (
+            reduce(DataFrame.union, self._in_crowds(seekers, materialize(members)))
+            .groupBy("moment")
+            .agg(*map(F.expr, ["sum(rows) AS rows", "sum(same) AS same", "max(last) AS last"]))
         )
-        seekers = placed.select("a", "period")
-        key = F.struct("period", *grid.CELL).alias("key")
-        members = grid.with_cell(placed, "p").select(key, "p")
-        crowded = materialize(members.groupBy("key").count().where(f"count > {boxes.CROWD}"))
-
-        scattered = members.join(crowded, "key", "anti").selectExpr("key.period", "p AS b")
-        yield self._one_by_one(self._visits(seekers, scattered, self.reach))
-        if not crowded.isEmpty():
-            members = materialize(members.join(crowded, "key", "semi"))
-            yield from self._in_crowds(seekers, members)
+        counted = attach(near, totals, "moment", "left").drop("moment")
+        far = marked.where("is_near IS NULL").select(points.columns)
+        return far.unionByName(materialize(counted), allowMissingColumns=True)
+
+    def _with_nearness(self, points: DataFrame) -> DataFrame:
+        """Add ``is_near``: true in every cell from which a crowd may be in reach, and else null."""
+        some_member = F.first(F.struct("lat", "lon")).alias("point")
+        crowds = points.where("crowd IS NOT NULL").groupBy("key").agg(some_member)
+        periods = F.expr("explode(array(key.period, key.period + 1)) AS period")
+        size = grid.degrees_across(self.reach).alias("cell_degrees")
+        crowds = crowds.select("point", periods, size)
+        cells = grid.with_cells_in_reach(crowds, "point", 2 * self.reach)
+        keys = cells.select(F.struct("period", *grid.CELL).alias("key")).distinct()
+        keys = materialize(keys.withColumn("is_near", F.lit(True)))
+        return points.join(broadcast_if_few(keys), "key", "left")
 
     @staticmethod
     def _visits(seekers: DataFrame, targets: DataFrame, reach: float) -> DataFrame:

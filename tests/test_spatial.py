@@ -349,3 +349,13 @@ def test_chains_cross_tiles_and_store_no_pairs(spark, monkeypatch):
     expected = zip(range(len(points)), lowest.tolist(), np.bincount(lowest)[lowest].tolist())
     assert_same_rows(clusters.link_chains(as_rows(spark, points), 0.2, 600), list(expected))
     assert max(sizes) < 2 * len(points)
+
+
+def test_scattered_forerunners_are_counted_across_tiles_in_one_shuffle(spark):
+    points, near, apart = busy_town()
+    before, ids = near & (apart > 0) & (apart <= 3600), np.arange(len(points))
+    alike = before & (ids[:, None] % 2 == ids % 2)
+    expected = zip(ids.tolist(), before.sum(axis=1).tolist(), alike.sum(axis=1).tolist())
+    counted = proximity.count_forerunners(as_rows(spark, points), 0.2, 3600, "label")
+    assert counted._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert_same_rows(counted.drop("latest_id"), list(expected))
