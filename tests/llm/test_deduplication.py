@@ -175,3 +175,18 @@ def test_a_census_takes_its_texts_in_small_batches(spark):
     texts = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 10000) AS text")
     answers, any_shared = census.take_census(texts, no_windows, 8)
     assert answers.isEmpty() and not any_shared
+
+
+def test_repeats_in_thousands_of_buckets_need_no_second_hop(spark, monkeypatch):
+    checkpointed, sendings = census.checkpointed, []
+
+    def counted(rows):
+        sendings.append(rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow"))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(census, "checkpointed", counted)
+    monkeypatch.setattr("blotter.llm.substrings.buckets_for", lambda texts: 2400)
+    texts = edited_corpus(4)
+    cleaned = remove_repeats(documents(spark, texts)).drop("removed")
+    assert_same_rows(cleaned, brute_force_removal(texts, 13))
+    assert sendings == [2, 2, 2]
