@@ -1,6 +1,6 @@
 """Panes whose result depends on which messages they hold: samples, pairs and a caller's aggregate.
 
-Panes close as in :mod:`blotter.streaming.counting`. Here each batch's messages are ranked into
+Panes close as in :mod:`blotter.streaming.counting`. Here a batch's late messages are ranked into
 their panes by distributed DataFrame steps, so a hot window is never one task's work. What later
 batches need of them is appended to a :class:`History`, from which a batch reads back only the
 windows that it adds to or that fall due.
@@ -58,7 +58,7 @@ class _Panes(ABC):
         """Those of a batch's parts that later batches may need."""
 
     @abstractmethod
-    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int, batch: Batch) -> DataFrame:
         """The panes that the tally closes, from all parts so far; both have a ``group``."""
 
     @property
@@ -77,14 +77,15 @@ class _Panes(ABC):
         tallying = batch.aside(self._tally, all_counts, batch)
         known = earlier.where("messages IS NULL").select(parts.columns)
         if batch.size:
-            ranked = self._in_panes(messages, earlier_counts, batch).select(unranked.columns)
-            parts = self._parts(materialize(ranked))
+            late = messages.where(f"timing = '{LATE}'")
+            ranked = self._in_panes(late, earlier_counts, batch).select(unranked.columns)
+            parts = self._parts(unranked.where("pane_index = 0").union(materialize(ranked)))
             batch.aside(self._remember, parts, counts, batch)
             known = known.union(parts)
         tally, (largest,) = tallying.result()
         if largest is None:
             return None
-        return self._results(known.select("*", group_of(self._group)), tally, largest)
+        return self._results(known.select("*", group_of(self._group)), tally, largest, batch)
 
     def _remember(self, parts: DataFrame, counts: DataFrame, batch: Batch) -> None:
         self.history.add(batch, _history_rows(self._lasting(parts, batch), counts))
@@ -162,14 +163,15 @@ class SamplePanes(_Panes):
         still_open = parts.where(self.policy.expiry() > self.policy.watermark(batch.end))
         return top_per_group(still_open, self._group, ["priority"], self.k).drop("rank")
 
-    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int, batch: Batch) -> DataFrame:
         """For each closing pane, the first ``k`` by priority of the messages up to that pane."""
         if largest > _UNTHINNED_MESSAGES:
             large = tally.where(f"on_time + late > {_UNTHINNED_MESSAGES}")
             parts = self._thinned(parts, large.select("group"))
         fields = parts.drop("group", *self._group, "priority", "pane_index").columns
         entries = F.collect_list(F.struct("priority", "pane_index", *fields))
-        needed = parts.join(tally, "group", "semi")
+        # A closed window that is not in the tally has just its few kept and new late messages.
+        needed = parts.where(F.col("window_end") <= self.policy.watermark(batch.end))
         ranked = needed.groupBy("group").agg(F.sort_array(entries).alias("ranked"))
         sample = f"slice(filter(ranked, each -> each.pane_index <= pane_index), 1, {self.k})"
         return (
@@ -218,8 +220,13 @@ class HeldPanes(_Panes):
         is_open = F.col("window_end") > self.policy.watermark(batch.end)
         return parts.where(is_open | (F.col("pane_index") > 0))
 
-    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
-        return self.aggregate(materialize(_closing(parts, tally)), [*self._group, "pane_index"])
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int, batch: Batch) -> DataFrame:
+        # The clock alone closes an on-time pane, so only late messages have to meet the tally.
+        start, end = (self.policy.watermark(clock) for clock in (batch.start, batch.end))
+        ends_now = (start < F.col("window_end")) & (F.col("window_end") <= end)
+        on_time = parts.where("pane_index = 0").where(ends_now).drop("group")
+        late = materialize(_closing(parts.where("pane_index > 0"), tally))
+        return self.aggregate(on_time.union(late), [*self._group, "pane_index"])
 
 
 def closest_messages(messages: DataFrame, pane: list[str]) -> DataFrame:
@@ -248,7 +255,7 @@ class SummaryPanes(_Panes):
     def _lasting(self, parts: DataFrame, batch: Batch) -> DataFrame:
         return parts
 
-    def _results(self, parts: DataFrame, tally: DataFrame, largest: int) -> DataFrame:
+    def _results(self, parts: DataFrame, tally: DataFrame, largest: int, batch: Batch) -> DataFrame:
         pane = [*self._group, "pane_index"]
         if self.accumulating:
             needed = parts.join(tally, "group", "semi").drop("group")

@@ -18,6 +18,7 @@ from blotter.functions.times import DAY
 from blotter.sources.logs import JsonLog
 from blotter.sources.messages import Decoder
 from blotter.sources.sinks import AppendTable, SchemaMismatch
+from blotter.storage import materialize
 from blotter.streaming import aggregates, jobs
 from blotter.streaming.history import History
 from blotter.streaming.job import StreamJob
@@ -448,3 +449,18 @@ def test_messages_can_come_as_json_lines(spark, feed, tmp_path):
     job = jobs.district_counts_10s(spark, feed.config(source_format="json"))
     job.catch_up()
     assert first_window(job, "pddistrict") == [(1, "NORTH")]
+
+
+def test_on_time_messages_are_not_stored_again_for_their_pairs(deliver, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("blotter.streaming.panes.materialize", counted)
+    late = (message(n, 1, 20) for n in range(50, 60))
+    job = deliver(jobs.closest_pair_10s, *(message(n, 1, 2) for n in range(50)), *late)
+    assert first_window(job, "first_id", "second_id") == [(0, 0, 1), (1, 50, 51)]
+    assert max(sizes) == 10
