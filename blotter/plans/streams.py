@@ -21,12 +21,14 @@ from blotter.streaming.job import JobConfig
 from blotter.streaming.replay import Job, JobMaker, replay
 
 
-def _replayed(make_job: JobMaker[Job], spark: SparkSession, data_dir: str, **options) -> Job:
+def _replayed(
+    make_job: JobMaker[Job], spark: SparkSession, data_dir: str, feed: str | None = None, **options
+) -> Job:
     folder, log = scratch_path(spark, "stream"), messages_path(data_dir)
     # Spark never coalesces state partitions, and on a small log each costs more than its rows.
     options = {"state_partitions": state_partitions(spark, log), **options}
     config = JobConfig(log, f"{folder}/target", f"{folder}/checkpoint", **options)
-    return replay(make_job, spark, config)
+    return replay(make_job, spark, config, feed)
 
 
 def stream_district_counts_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +100,11 @@ def stream_row_log(spark: SparkSession, data_dir: str) -> DataFrame:
         panes = slots.groupBy(F.lit("sample").alias("job"), *pane)
         return panes.agg(F.sort_array(F.collect_list(F.struct(*record))).alias("value"))
 
-    log = JsonLog(spark, path, pair_entries)
-    _replayed(jobs.closest_pair_10s, spark, data_dir, log_emitted=log)
-    log = JsonLog(spark, path, sample_entries)
-    _replayed(jobs.district_sample_60s, spark, data_dir, log_emitted=log)
+    feed = scratch_path(spark, "feed")
+    log = JsonLog(spark, path, pair_entries, compression="gzip")
+    _replayed(jobs.closest_pair_10s, spark, data_dir, feed, log_emitted=log)
+    log = JsonLog(spark, path, sample_entries, compression="gzip")
+    _replayed(jobs.district_sample_60s, spark, data_dir, feed, log_emitted=log)
     shape = """job string, pddistrict string, window_start timestamp_ntz, window_end timestamp_ntz,
         pane_index int, value array<struct<message_id: long>>"""
     entries = log.read().withColumn("entry", F.from_json("line", shape, JSON_OPTIONS))

@@ -19,6 +19,7 @@ class JsonLog:
 
     Pass it to a job as ``log_decoded`` or ``log_emitted``; the rows go on unchanged. ``entries``
     may reshape them for the log. The first ``echo`` lines of a batch also appear on the console.
+    With a ``compression`` such as ``gzip`` the files are much smaller, and ``zcat`` shows them.
     """
 
     def __init__(
@@ -27,8 +28,9 @@ class JsonLog:
         path: str,
         entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         echo: int = 0,
+        compression: str | None = None,
     ):
-        self._table = AppendTable(spark, path, _LINES, file_format="text")
+        self._table = AppendTable(spark, path, _LINES, file_format="text", compression=compression)
         self._entries, self._echo = entries, echo
 
     def __call__(self, rows: DataFrame, write_id: str) -> None:

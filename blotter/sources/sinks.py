@@ -67,6 +67,7 @@ class AppendTable(_DeclaredTable):
     Opening it creates it if it is missing, and raises :class:`SchemaMismatch` if it exists with
     other columns. ``max_rows_per_file`` caps the rows that go into one written file. If the table
     is ``ordered``, a stream takes the files of a write in the order of their partitions.
+    ``compression`` names a codec in place of the format's default.
     """
 
     def __init__(
@@ -78,11 +79,14 @@ class AppendTable(_DeclaredTable):
         max_rows_per_file: int | None = None,
         ordered: bool = False,
         file_format: str = "parquet",
+        compression: str | None = None,
     ):
         self._ordered, self._format = ordered, file_format
         self._name = table if is_catalog_name(table) else None
         self._partition_by = list(partition_by)
-        self._max_rows_per_file = max_rows_per_file or 0
+        self._options = {"maxRecordsPerFile": max_rows_per_file or 0}
+        if compression:
+            self._options["compression"] = compression
         if self._name:
             if not spark.catalog.tableExists(table):
                 empty = spark.createDataFrame([], schema).limit(0)
@@ -106,7 +110,7 @@ class AppendTable(_DeclaredTable):
         if not committed.exists():
             with committed.staged() as draft:
                 writer = self._conformed(rows).write.partitionBy(self._partition_by)
-                writer.save(draft.path, self._format, maxRecordsPerFile=self._max_rows_per_file)
+                writer.save(draft.path, self._format, **self._options)
         moves = list(_places(committed, self.folder, len(self._partition_by)))
         if self._ordered:
             _move_in_order(moves)

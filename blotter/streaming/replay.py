@@ -19,15 +19,19 @@ Job = TypeVar("Job", bound=StreamJob)
 JobMaker = Callable[[SparkSession, JobConfig], Job]
 
 
-def replay(make_job: JobMaker[Job], spark: SparkSession, config: JobConfig) -> Job:
+def replay(
+    make_job: JobMaker[Job], spark: SparkSession, config: JobConfig, feed_path: str | None = None
+) -> Job:
     """Stream the Parquet log at ``config.source`` through a job, close it, and return it.
 
     A log's files are in no order, so it is first written to the checkpoint as an ordered feed. One
     query then takes that a piece at a time. A replay that was stopped goes on where it was.
+    Replays of one log that are given the same ``feed_path`` order it only once, in that folder.
     """
     pieces = Pieces.for_table(spark, config.source)
     log = read_table(spark, config.source, schemas.MESSAGES)
-    feed = AppendTable(spark, f"{config.checkpoint}/feed", schemas.MESSAGES, ordered=True)
+    feed_path = feed_path or f"{config.checkpoint}/feed"
+    feed = AppendTable(spark, feed_path, schemas.MESSAGES, ordered=True, compression="zstd")
     feed.append(in_even_ranges(log, ["publish_time", "message_id"], pieces.files), "log")
     options = {**pieces.source_options, **config.source_options}
     job = make_job(spark, replace(config, source=feed.folder.path, source_options=options))

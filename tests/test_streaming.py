@@ -464,3 +464,16 @@ def test_on_time_messages_are_not_stored_again_for_their_pairs(deliver, monkeypa
     job = deliver(jobs.closest_pair_10s, *(message(n, 1, 2) for n in range(50)), *late)
     assert first_window(job, "first_id", "second_id") == [(0, 0, 1), (1, 50, 51)]
     assert max(sizes) == 10
+
+
+def test_replays_share_one_ordered_feed_and_a_compressed_log(spark, feed, tmp_path):
+    feed.publish(*(message(n, 10 * n, 10 * n) for n in range(6)))
+    log = JsonLog(spark, f"{tmp_path}/log", compression="gzip")
+    for name in "ab":
+        own = {folder: f"{tmp_path}/{name}/{folder}" for folder in ("target", "checkpoint")}
+        config = feed.config(log_emitted=log, **own)
+        replay(jobs.district_counts_10s, spark, config, f"{tmp_path}/ordered")
+        assert not (tmp_path / name / "checkpoint/feed").exists()
+    assert len(list(tmp_path.glob("ordered/part-*"))) == 3
+    assert {file.suffix for file in tmp_path.glob("log/part-*")} == {".gz"}
+    assert [json.loads(line)["value"] for (line,) in log.read().collect()] == [1] * 12
