@@ -6,7 +6,7 @@ import json
 import math
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,9 @@ from blotter.storage import SharedPath, no_rows
 _BUCKETS = 2**20
 _FILES_PER_MOVER, _MOST_MOVERS = 32, 32
 
+# Gets the rows of a write, read from its files, before they are committed.
+Preview = Callable[[DataFrame], None]
+
 
 class SchemaMismatch(ValueError):
     """A table, or the rows for it, do not have the declared columns."""
@@ -94,23 +97,30 @@ class AppendTable(_DeclaredTable):
             _require_columns(table, schema, spark.table(table).schema)
         super().__init__(spark, _parquet_location(spark, table) if self._name else table, schema)
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, write_id: str | None = None, preview: Preview | None = None
+    ) -> bool:
         """Add rows, unless that was done under this ``write_id``. Tells whether they were read."""
         is_new = write_id is None or not (self.folder / f"_writes/{write_id}").exists()
-        self.add_files(rows, write_id)
+        self.add_files(rows, write_id, preview)
         return is_new
 
-    def add_files(self, rows: DataFrame, write_id: str | None = None) -> list[SharedPath]:
+    def add_files(
+        self, rows: DataFrame, write_id: str | None = None, preview: Preview | None = None
+    ) -> list[SharedPath]:
         """As :meth:`append`, but returns the files that this call put into the table.
 
         The files are first committed under the id, out of readers' sight, and then moved in, so a
-        retry only has to finish the moves.
+        retry only has to finish the moves. If ``preview`` fails, nothing is committed.
         """
         committed = self.folder / f"_writes/{write_id or uuid.uuid4().hex}"
         if not committed.exists():
             with committed.staged() as draft:
                 writer = self._conformed(rows).write.partitionBy(self._partition_by)
                 writer.save(draft.path, self._format, **self._options)
+                if preview:
+                    places = _places(draft, self.folder, len(self._partition_by))
+                    preview(self._read(draft, [file for file, _ in places]))
         moves = list(_places(committed, self.folder, len(self._partition_by)))
         if self._ordered:
             _move_in_order(moves)
@@ -122,16 +132,21 @@ class AppendTable(_DeclaredTable):
             self.spark.catalog.refreshTable(self._name)
         return [place for _, place in moves]
 
-    def write_batch(self, rows: DataFrame, writer: str, number: int) -> bool:
+    def write_batch(
+        self, rows: DataFrame, writer: str, number: int, preview: Preview | None = None
+    ) -> bool:
         """Append one micro-batch of a streaming job."""
-        return self.append(rows, f"{writer}-{number}")
+        return self.append(rows, f"{writer}-{number}", preview)
 
     def read(self, files: Sequence[SharedPath] | None = None) -> DataFrame:
         """The table's rows, or those in some of its files."""
+        return self._read(self.folder, files)
+
+    def _read(self, folder: SharedPath, files: Sequence[SharedPath] | None) -> DataFrame:
         if files is not None and not files:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        rows = reader.load([each.path for each in files or [self.folder]], self._format)
+        reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
+        rows = reader.load([each.path for each in files or [folder]], self._format)
         return rows.select(self.schema.names)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -154,8 +154,9 @@ class MessageJob(StreamJob):
             columns.append(if_usable(decoder.columns, "decoded"))
         if self._operator is None:
             columns.append(if_usable(self._decoder.columns, "row"))
-            return clock.govern(decoder.inspect(feed).select(columns)).drop("time")
-        rows = self._operator.plan(self._decoder.decode(feed), clock).selectExpr("struct(*) AS row")
+            return clock.govern(decoder.inspect(clock.feed).select(columns)).drop("time")
+        messages = self._decoder.decode(clock.feed)
+        rows = self._operator.plan(messages, clock).selectExpr("struct(*) AS row")
         return decoder.inspect(feed).select(columns).unionByName(rows, allowMissingColumns=True)
 
     def _process(self, found: DataFrame, number: int) -> None:
@@ -173,7 +174,7 @@ class MessageJob(StreamJob):
             self._run(Batch(number, rows, size, start, end, aside))
 
     def _store(self, found: DataFrame, clock_micros: int) -> tuple[DataFrame, tuple]:
-        """Compute the batch once. Only faulty deliveries are stored in their raw form.
+        """Compute the batch once, and store what is read again: faults, and rows for steps or log.
 
         Spark turns adaptive execution off in the session of a stateful query, and the steps need it
         to split a hot key in a join. So the rows are read back in the session of the job.
@@ -181,13 +182,14 @@ class MessageJob(StreamJob):
         deadline, clock = F.col("deadline"), from_micros(F.lit(clock_micros))
         overtaken = (F.col("publish_time") < deadline) & (deadline <= clock)
         judged = found.withColumn("reason", F.coalesce("reason", F.when(overtaken, OUT_OF_ORDER)))
-        narrow = judged.select(
-            to_millis("publish_time").alias("millis"),
+        latest = Observation()
+        narrow = judged.observe(latest, F.max(to_millis("publish_time")).alias("millis")).select(
             F.when(F.isnotnull("reason"), F.struct(*schemas.MESSAGES.names)).alias("delivery"),
             *judged.drop("deadline", *schemas.MESSAGES.names).columns,
         )
-        totals = "max(millis)", "count(reason)", "count(if(reason IS NULL, row, NULL))"
-        return materialize_with(narrow, *totals, reader=self.spark)
+        totals = "count(reason)", "count(if(reason IS NULL, row, NULL))"
+        stored, counts = materialize_with(narrow.dropna(how="all"), *totals, reader=self.spark)
+        return stored, (latest.get["millis"], *counts)
 
     def _flush(self, last_batch: int) -> None:
         if self._emits_when_idle:

@@ -43,7 +43,8 @@ def timed_counts(
     A correction comes ``wait_seconds`` after its first message. ``opened_at`` and ``emitted_at``
     are the real times at which a pane began and ended. Every key and window has its own due times.
     """
-    admitted = policy.admit(Decoder([key], time_attribute).decode(feed))
+    clock = Clock(feed)
+    admitted = policy.admit(Decoder([key], time_attribute).decode(clock.feed))
     sent = to_millis("publish_time")
     arrivals = admitted.select(
         F.col(key).alias("key"),
@@ -51,7 +52,7 @@ def timed_counts(
         (sent - F.pmod(sent, 1000)).alias("sent"),
     ).withColumn("sent", F.least("sent", "closes"))
     stretch = F.expr(f"closes div {1000 * policy.window_seconds * _WINDOWS_PER_ENTRY}")
-    windows = Clock(feed).govern(combine_copies(arrivals).withColumn("stretch", stretch))
+    windows = clock.govern(combine_copies(arrivals).withColumn("stretch", stretch))
     due = windows.groupBy("key", "stretch").applyInPandasWithState(
         partial(_update, wait=round(1000 * wait_seconds), lateness=1000 * policy.lateness_seconds),
         ", ".join(f"{name} {kind}" for name, kind in _PANE.items()),

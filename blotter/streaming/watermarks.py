@@ -40,17 +40,23 @@ def with_publish_watermark(rows: DataFrame, feed: DataFrame, delay_seconds: int)
 
 
 class Clock:
-    """The stream's clock: a watermark without delay on the publish times of the whole feed."""
+    """The stream's clock: a watermark without delay on the publish times of the whole feed.
+
+    It ticks as deliveries pass through its ``feed``, so it needs no read of its own. The rows that
+    it governs must be made from that ``feed``, and be filtered only by what is decoded from it:
+    Spark would move a filter on nothing but the raw columns ahead of the watermark.
+    """
 
     def __init__(self, feed: DataFrame):
-        ticks = with_watermark(feed.select("publish_time"), "publish_time", 0)
-        self._no_rows = ticks.select("time").where("time IS NULL")
+        ticking = with_watermark(feed, "publish_time", 0)
+        self.feed = ticking.drop("time")
+        self._watermarked = ticking.schema["time"].metadata
 
     def govern(self, rows: DataFrame, until: Column | None = None) -> DataFrame:
         """Put rows under the clock. Spark keeps each in play ``until`` a time, or else for ever."""
         micros = F.lit(None).cast("long") if until is None else to_micros(until)
-        timed = rows.withColumn("time", F.timestamp_micros(micros + AHEAD_MICROS))
-        return self._no_rows.unionByName(timed, allowMissingColumns=True)
+        time = F.timestamp_micros(micros + AHEAD_MICROS)
+        return rows.select(time.alias("time", metadata=self._watermarked), "*")
 
 
 def clock_after(commits: SharedPath, batch_number: int) -> int:

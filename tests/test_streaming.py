@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter import schemas, settings
+from blotter import schemas, settings, storage
 from blotter.functions.times import DAY
 from blotter.sources.logs import JsonLog
 from blotter.sources.messages import Decoder
@@ -47,6 +47,20 @@ def deliver(spark, feed):
     return run
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The columns and the size of each intermediate table, in the order of writing."""
+    tables, store = [], storage.store
+
+    def store_and_count(rows, path):
+        written = store(rows, path)
+        tables.append((written.columns, written.count()))
+        return written
+
+    monkeypatch.setattr(storage, "store", store_and_count)
+    return tables
+
+
 def tick(published: float) -> dict:
     """An unreadable message, which only moves the clock."""
     return {**message(-round(published * 1000), 0, published), "payload": None}
@@ -477,3 +491,49 @@ def test_replays_share_one_ordered_feed_and_a_compressed_log(spark, feed, tmp_pa
     assert len(list(tmp_path.glob("ordered/part-*"))) == 3
     assert {file.suffix for file in tmp_path.glob("log/part-*")} == {".gz"}
     assert [json.loads(line)["value"] for (line,) in log.read().collect()] == [1] * 12
+
+
+@pytest.mark.parametrize("make_job, reads", [(jobs.closest_pair_10s, 2), (jobs.message_archive, 1)])
+def test_every_delivery_moves_the_clock_without_a_read_of_its_own(spark, feed, make_job, reads):
+    feed.publish(tick(1), {**message(2, 0, 50), "attributes": None})
+    query = make_job(spark, feed.config()).start(availableNow=True)
+    query.awaitTermination()
+    assert query.recentProgress[0].numInputRows == 2 * reads
+    assert query.recentProgress[0].eventTime["max"].endswith("00:00:50.000Z")
+
+
+def test_messages_are_forgotten_when_the_clock_passes_their_deadline(spark, feed):
+    feed.publish(message(1, 0, 1), message(2, 9 * DAY, 2), tick(2 * DAY))
+    query = jobs.proximity_alerts(spark, feed.config()).start(availableNow=True)
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress] == [2, 1]
+
+
+def test_a_logged_batch_stores_each_message_once_and_no_results(spark, deliver, stored, tmp_path):
+    log = JsonLog(spark, f"{tmp_path}/log")
+    sent = [message(1, 1, 2, pddistrict=None), message(2, 1, 3), tick(70)]
+    job = deliver(jobs.district_sample_60s, *sent, *sent, log_emitted=log)
+    entries = [json.loads(line) for (line,) in log.read().collect()]
+    logged = [(entry.get("pddistrict"), entry["message_id"]) for entry in entries]
+    assert_same_rows(logged, [(None, 1), ("NORTH", 2)])
+    assert_same_rows(job.read().select("pddistrict", "message_id"), logged)
+    assert job.quarantine.read().count() == 2
+    assert sum(size for columns, size in stored if "reason" in columns) == 4
+    assert not any("n_seen" in columns for columns, _ in stored)
+
+
+@pytest.mark.parametrize("was_logged", [False, True])
+def test_a_crash_in_the_log_loses_and_repeats_no_entry(spark, deliver, tmp_path, was_logged):
+    log = JsonLog(spark, f"{tmp_path}/log")
+
+    def crash(rows, name):
+        if was_logged:
+            log(rows, name)
+        raise OSError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver(jobs.message_archive, message(1, 0, 1), message(2, DAY, DAY), log_emitted=crash)
+    job = deliver(jobs.message_archive, message(1, 0, 1), log_emitted=log)
+    dates = sorted(json.loads(line)["event_date"] for (line,) in log.read().collect())
+    assert dates == ["2024-01-01", "2024-01-02"]
+    assert_same_rows(job.read().select("message_id"), [(1,), (2,)])
