@@ -32,17 +32,21 @@ _CELL_WIDTH_IN_REACHES = 16
 
 
 def closest_pair(
-    rows: DataFrame, keys: Sequence[str], id_column: str = "pdid", differing: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    id_column: str = "pdid",
+    differing: Column | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Per group: its ``members``, and ``first_id < second_id`` and ``km`` of the closest two.
 
     Two rows at one point are 0 km apart. With ``differing``, a plain value that is never null, only
     rows that differ in it can pair. A group without a pair has nulls. The rows are read more than
-    once, so store them first unless that is cheap.
+    once, so store them first unless that is cheap. ``largest`` is as for :func:`with_shard`.
     """
     label = [] if differing is None else [differing.alias("label")]
     points = rows.select(group_of(keys), F.col(id_column).alias("id"), *spot("point"), *label)
-    return _closest(points, k=1).selectExpr(
+    return _closest(points, k=1, largest=largest).selectExpr(
         "group.*", "members", "first.id AS first_id", "second.id AS second_id", "km"
     )
 
@@ -81,10 +85,10 @@ def with_pair_records(
     return pairs.where("km IS NULL").unionByName(found, allowMissingColumns=True)
 
 
-def _closest(points: DataFrame, k: int) -> DataFrame:
+def _closest(points: DataFrame, k: int, largest: int | None = None) -> DataFrame:
     """Each group's ``members`` beside each of its pairs, or beside nulls if it has none."""
     shards = (
-        with_shard(points, "group", ["id"])
+        with_shard(points, "group", ["id"], largest)
         .repartition("group", "shard")
         .sortWithinPartitions(F.xxhash64("group", "shard"), "group", "shard")
         .mapInArrow(

@@ -56,9 +56,13 @@ class History:
         unexpired = within(batch.start_micros - self._keep_micros, 2**63 - 1)
         return rows.where(wanted & unexpired & (F.col("batch") < batch.number)).select(like.columns)
 
+    def outlasts(self, batch: Batch, slot_micros: Column) -> Column:
+        """Whether a slot's rows still matter after the batch."""
+        return slot_micros > batch.end_micros - self._keep_micros
+
     def add(self, batch: Batch, rows: DataFrame) -> None:
         """Keep the rows that outlast their batch, and delete the expired files of this run."""
-        lasting = rows.where(F.col("slot_micros") > batch.end_micros - self._keep_micros)
+        lasting = rows.where(self.outlasts(batch, F.col("slot_micros")))
         placed = self._placed(lasting.withColumn("batch", F.lit(batch.number).cast("long")))
         table = AppendTable(self._folder.spark, self._folder.path, placed.schema, ["period"])
         in_order = placed.hint("rebalance", "period").sortWithinPartitions("period", "slot_micros")

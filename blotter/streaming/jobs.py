@@ -155,7 +155,9 @@ def closest_pair_10s(spark: SparkSession, config: JobConfig) -> MessageJob:
     The time is ``Text.timestamp``, and copies count once.
     """
     history = _history(spark, config, TEN_SECONDS)
-    step = HeldPanes(DISTRICT, TEN_SECONDS, PAIR_PANE_SIZE, history, closest_messages)
+    step = HeldPanes(
+        DISTRICT, TEN_SECONDS, PAIR_PANE_SIZE, history, closest_messages, takes_largest=True
+    )
     output = Output(step, _appended(spark, config, targets.PANE_PAIRS), holds_back=True)
     decoder = Decoder(time_attribute="Text.timestamp", located=True)
     return _job_without_copies(spark, config, decoder, output, TEN_SECONDS.deadline())

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter import settings
@@ -23,7 +23,7 @@ from blotter.operators.lateness import LATE, LatePolicy, with_pane_index
 from blotter.operators.ordering import top_per_group
 from blotter.operators.spatial.closest_pair import closest_pair, with_pair_records
 from blotter.operators.windows import WINDOW, MergeableAggregate
-from blotter.storage import materialize, materialize_with, no_rows
+from blotter.storage import materialize, no_rows
 from blotter.streaming.counting import closing_panes
 from blotter.streaming.history import History
 from blotter.streaming.message_job import Batch
@@ -31,6 +31,8 @@ from blotter.streaming.message_job import Batch
 # Up to this many messages of a group are ranked for a sample as they are; more are thinned first.
 _UNTHINNED_MESSAGES = 500
 
+_CLOSES_A_PANE = "first_pane <= last_pane"
+
 
 @dataclass(frozen=True)
 class _Panes(ABC):
@@ -61,6 +63,11 @@ class _Panes(ABC):
     def _results(self, parts: DataFrame, tally: DataFrame, largest: int, batch: Batch) -> DataFrame:
         """The panes that the tally closes, from all parts so far; both have a ``group``."""
 
+    @property
+    def _is_needed(self) -> Column:
+        """Which groups of the tally the results need."""
+        return F.expr(_CLOSES_A_PANE)
+
     @property
     def _group(self) -> list[str]:
         return [self.key, *WINDOW]
@@ -80,14 +87,19 @@ class _Panes(ABC):
             late = messages.where(f"timing = '{LATE}'")
             ranked = self._in_panes(late, earlier_counts, batch).select(unranked.columns)
             parts = self._parts(unranked.where("pane_index = 0").union(materialize(ranked)))
-            batch.aside(self._remember, parts, counts, batch)
             known = known.union(parts)
-        tally, (largest,) = tallying.result()
+        tally, largest = tallying.result()
+        if batch.size:
+            batch.aside(self._remember, parts, tally, batch)
         if largest is None:
             return None
-        return self._results(known.select("*", group_of(self._group)), tally, largest, batch)
+        closing = tally.where(self._is_needed)
+        return self._results(known.select("*", group_of(self._group)), closing, largest, batch)
 
-    def _remember(self, parts: DataFrame, counts: DataFrame, batch: Batch) -> None:
+    def _remember(self, parts: DataFrame, tally: DataFrame, batch: Batch) -> None:
+        added = "stack(2, 0, on_time - on_time_before, 1, late - late_before)"
+        panes = tally.selectExpr("group.*", f"{added} AS (pane_index, messages)")
+        counts = panes.where("messages > 0")
         self.history.add(batch, _history_rows(self._lasting(parts, batch), counts))
 
     def _earlier(self, batch: Batch, messages: DataFrame, like: DataFrame) -> DataFrame:
@@ -111,11 +123,15 @@ class _Panes(ABC):
         split = False if is_small else None
         return with_pane_index(joined, self.pane_size, "coalesce(before, 0)", split)
 
-    def _tally(self, counts: DataFrame, batch: Batch) -> tuple[DataFrame, tuple]:
-        """The groups that close ``first_pane`` to ``last_pane`` now, and the largest one's size."""
+    def _tally(self, counts: DataFrame, batch: Batch) -> tuple[DataFrame, int | None]:
+        """The counts that the results or the history need, and the largest closing group's size.
+
+        A group closes ``first_pane`` to ``last_pane`` now, which may be none.
+        """
         tally = counts.groupBy(group_of(self._group)).agg(
             F.expr("sum(if(pane_index = 0, messages, 0)) AS on_time"),
             F.expr("sum(if(pane_index > 0, messages, 0)) AS late"),
+            F.expr("sum(if(pane_index = 0 AND is_earlier, messages, 0)) AS on_time_before"),
             F.expr("sum(if(pane_index > 0 AND is_earlier, messages, 0)) AS late_before"),
         )
         after_earlier = self._last_closed(batch.start, "late_before") + 1
@@ -123,8 +139,13 @@ class _Panes(ABC):
             "first_pane": F.greatest(after_earlier, F.expr("if(on_time > 0, 0, 1)")),
             "last_pane": self._last_closed(batch.end, "late"),
         }
-        closing = tally.withColumns(panes).where("first_pane <= last_pane")
-        return materialize_with(closing, "max(on_time + late)")
+        sizes = Observation()
+        largest = F.expr(f"max(if({_CLOSES_A_PANE}, on_time + late, NULL)) AS largest")
+        observed = tally.withColumns(panes).observe(sizes, largest)
+        has_grown = F.expr("on_time + late > on_time_before + late_before")
+        lasts = self.history.outlasts(batch, to_micros("group.window_end"))
+        stored = materialize(observed.where(self._is_needed | (has_grown & lasts)))
+        return stored, sizes.get["largest"]
 
     def _last_closed(self, clock: Column, late: str) -> Column:
         watermark, size = self.policy.watermark(clock), self.pane_size
@@ -212,9 +233,15 @@ class HeldPanes(_Panes):
     """An aggregate that needs all of a pane's own messages at once, such as a spatial search.
 
     ``aggregate`` gets the messages of all closing panes and the columns that tell the panes apart.
+    If it ``takes_largest``, it also gets ``largest``: a number of messages that no pane exceeds.
     """
 
-    aggregate: Callable[[DataFrame, list[str]], DataFrame]
+    aggregate: Callable[..., DataFrame]
+    takes_largest: bool = field(default=False, kw_only=True)
+
+    @property
+    def _is_needed(self) -> Column:
+        return F.expr(f"{_CLOSES_A_PANE} AND last_pane > 0")
 
     def _lasting(self, parts: DataFrame, batch: Batch) -> DataFrame:
         is_open = F.col("window_end") > self.policy.watermark(batch.end)
@@ -226,12 +253,13 @@ class HeldPanes(_Panes):
         ends_now = (start < F.col("window_end")) & (F.col("window_end") <= end)
         on_time = parts.where("pane_index = 0").where(ends_now).drop("group")
         late = materialize(_closing(parts.where("pane_index > 0"), tally))
-        return self.aggregate(on_time.union(late), [*self._group, "pane_index"])
+        size = {"largest": largest} if self.takes_largest else {}
+        return self.aggregate(on_time.union(late), [*self._group, "pane_index"], **size)
 
 
-def closest_messages(messages: DataFrame, pane: list[str]) -> DataFrame:
+def closest_messages(messages: DataFrame, pane: list[str], largest: int | None = None) -> DataFrame:
     """Each pane's closest two messages by ``point``: ids, ``min_distance`` and whole records."""
-    pairs = closest_pair(messages, pane, "message_id")
+    pairs = closest_pair(messages, pane, "message_id", largest=largest)
     fields = messages.drop("point", *WINDOW, "pane_index").columns
     records = with_pair_records(pairs, messages, fields, "message_id")
     return records.withColumnRenamed("km", "min_distance")

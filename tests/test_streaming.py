@@ -537,3 +537,28 @@ def test_a_crash_in_the_log_loses_and_repeats_no_entry(spark, deliver, tmp_path,
     dates = sorted(json.loads(line)["event_date"] for (line,) in log.read().collect())
     assert dates == ["2024-01-01", "2024-01-02"]
     assert_same_rows(job.read().select("message_id"), [(1,), (2,)])
+
+
+def test_pair_panes_are_counted_once_and_only_needed_counts_are_stored(
+    spark, deliver, stored, monkeypatch
+):
+    probes, frames = [], type(spark.range(0))
+    is_empty = frames.isEmpty
+    monkeypatch.setattr(frames, "isEmpty", lambda rows: probes.append(rows) or is_empty(rows))
+    on_time = (message(n, 5 * n, 5 * n) for n in range(40))
+    late = (message(n, 0, 300) for n in (40, 41))
+    job = deliver(jobs.closest_pair_10s, *on_time, *late, tick(2 * DAY))
+    pairs = job.read().select("first_id", "second_id")
+    assert_same_rows(pairs, [(n, n + 1) for n in range(0, 42, 2)])
+    assert [size for columns, size in stored if "last_pane" in columns] == [1]
+    assert not probes
+
+
+def test_a_hot_window_without_a_district_keeps_its_panes_across_batches(deliver, tiny_tasks):
+    def sent_twice(ids, published):
+        return [message(n, 1, published, pddistrict=None, pdid=None) for n in ids] * 2
+
+    deliver(jobs.closest_pair_10s, *sent_twice(range(90), 2), *sent_twice(range(90, 97), 20))
+    job = deliver(jobs.closest_pair_10s, *sent_twice(range(95, 101), 20))
+    job.close()
+    assert first_window(job, "first_id", "second_id") == [(0, 0, 1), (1, 90, 91), (2, None, None)]
