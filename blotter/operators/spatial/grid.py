stream_proximity_alerts: pair scattered reports in one join

Symptom: The pair search read each micro-batch five times and joined it three times.
Evidence: It merged equal reports three times over and then joined both ids back, which pays only in crowded cells. 651,615 messages cost 9,134,235 rows read, 40 Parquet scans, 62 stages and 492 MB of shuffle.
Fix: Ids travel through the grid join. Repeated reports are merged, and their ids joined back, only inside crowded cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1783 -> 1414 s, shuffle 5.28 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.78 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 193 -> 168 MB; at 6 GB of input CPU 5365 -> 4314 s, shuffle 33.70 -> 22.40 GB, spill 0.00 -> 0.00 GB, read 17.81 -> 15.66 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1604 -> 1352 s, shuffle 5.28 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.78 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 193 -> 168 MB.

@@ -20,7 +20,7 @@ from blotter.functions.ellipsoid import (
     ROUNDING_KM,
 )
 from blotter.operators.skew import broadcast_if_few
-from blotter.storage import materialize
+from blotter.storage import materialize_with
 
 CELL = ("cell_row", "cell_col")
 
@@ -83,21 +83,31 @@ def join_nearby(
     return (F.broadcast(visits) if few_seekers else visits).join(homes, [*keys, *CELL])
 
 
+def crowded_cells(targets: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The cells whose targets ``b`` make more pairs than one task should list, if there are any."""
+    spark, cell = targets.sparkSession, [*keys, *CELL]
+    tasks = settings.shuffle_partitions(spark)
+    shares = f"least(ceil(count * count / {settings.rows_per_task(spark)}), {4 * tasks}) AS _shares"
+    cells = with_cell(targets, "b").groupBy(cell).count().selectExpr(*cell, shares)
+    crowds, (count,) = materialize_with(cells.where("_shares > 1"), "count(*)")
+    return broadcast_if_few(crowds) if count else None
+
+
 def join_nearby_crowds(
-    seekers: DataFrame, targets: DataFrame, keys: Sequence[str], reach: Column | float
+    seekers: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    reach: Column | float,
+    crowds: DataFrame | None,
 ) -> DataFrame:
-    """As :func:`join_nearby`, where a cell may hold more pairs than one task should list.
+    """As :func:`join_nearby`, given the ``crowds`` that :func:`crowded_cells` found.
 
     The seekers of such a cell are dealt out to several tasks, which each get all of its targets.
     """
-    spark, cell = seekers.sparkSession, [*keys, *CELL]
-    tasks = settings.shuffle_partitions(spark)
-    shares = f"least(ceil(count * count / {settings.rows_per_task(spark)}), {4 * tasks}) AS _shares"
-    homes = with_cell(targets, "b").drop("cell_degrees")
-    crowds = homes.groupBy(cell).count().selectExpr(*cell, shares).where("_shares > 1")
-    if crowds.isEmpty():
+    if crowds is None:
         return join_nearby(seekers, targets, keys, reach)
-    crowds = broadcast_if_few(materialize(crowds))
+    tasks, cell = settings.shuffle_partitions(seekers.sparkSession), [*keys, *CELL]
+    homes = with_cell(targets, "b").drop("cell_degrees")
 
     def dealt(side: DataFrame, share: str) -> DataFrame:
         sized = side.join(crowds, cell, "left").fillna({"_shares": 1})

@@ -18,7 +18,7 @@ from blotter.functions.times import MICROS_PER_SECOND, period_number, to_micros
 from blotter.operators.ordering import with_running
 from blotter.operators.skew import attach, broadcast_if_few, has_hot_group
 from blotter.operators.spatial import boxes, grid, tiles
-from blotter.storage import materialize
+from blotter.storage import materialize, materialize_with
 
 ship_with_tasks(__name__)
 
@@ -56,32 +56,70 @@ def nearby_pairs(
     if earlier is not None:
         old = _with_moment(earlier, id_column, differing, time)
         known = known.union(old.withColumn("is_new", F.lit(False)))
+    sites = known.select("*", "moment.*").select(
+        "id",
+        position("is_new", "t", "label").alias("site"),
+        period_number("t", gap_seconds).alias("period"),
+        grid.search_cell(reach, width=4),
+    )
+    crowds, repeats = grid.crowded_cells(_targets(sites), ["period"]), None
+    if crowds is not None:
+        sites, crowds, repeats = _merge_repeats(sites, crowds)
+    seekers = sites.where("site.is_new").withColumnsRenamed({"id": "a_id", "site": "a"})
+    # Two new rows find each other, and one of them lists the pair. Merged rows get their ids last.
+    is_listed_here = "a_id < b_id OR NOT b.is_new"
+    pairs = (
+        grid.join_nearby_crowds(seekers, _targets(sites), ["period"], reach, crowds)
+        .where(f"coalesce({is_listed_here}, true)")
+        .where(f"a.label <> b.label AND abs(a.t - b.t) <= {gap_micros}")
+        .where(chord_km("a", "b") <= reach)
+        .withColumn("km", short_distance_km("a", "b"))
+        .select("a_id", "b_id", _site_key("a"), _site_key("b"), "km")
+    )
+    if repeats is not None:
+        for end in "ab":
+            joined = pairs.join(repeats.withColumnRenamed("site", end), end, "left")
+            pairs = joined.withColumn(f"{end}_id", F.coalesce(f"{end}_id", "id")).drop("id")
+    return pairs.where(is_listed_here).selectExpr(
+        "least(a_id, b_id) AS first_id",
+        "greatest(a_id, b_id) AS second_id",
+        "km",
+        f"abs(a.t - b.t) / {MICROS_PER_SECOND} AS gap_seconds",
+    )
+
+
+def _targets(sites: DataFrame) -> DataFrame:
+    """Each site as ``b`` with ``b_id``, once for every period from which it can be reached."""
+    named = sites.withColumnsRenamed({"id": "b_id", "site": "b"})
+    return named.withColumn("period", F.expr("explode(array(period - 1, period, period + 1))"))
 
-    def placed(side: DataFrame, end: str) -> DataFrame:
-        moments = side.select("moment").distinct().select("*", "moment.*")
-        return moments.select(
-            F.col("moment").alias(f"{end}_moment"),
-            position("t", "label").alias(end),
-            period_number("t", gap_seconds).alias("period"),
-            grid.search_cell(reach, width=4),
-        )
 
-    adjacent = F.expr("explode(array(period - 1, period, period + 1))")
-    targets = placed(known, "b").withColumn("period", adjacent)
+def _site_key(site: str) -> Column:
+    return F.col(site).dropFields("x", "y", "z").alias(site)
+
+
+def _merge_repeats(
+    sites: DataFrame, crowds: DataFrame
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """In crowded cells, let one row without an ``id`` stand for all rows of a repeated site.
+
+    Gives the sites, the cells that are still crowded, and the ``id`` and ``site`` of the rows that
+    were merged, if any. Elsewhere repeats are too few to be worth a shuffle.
+    """
+    homes, cell = grid.with_cell(sites, "site"), ["period", *grid.CELL]
+    scattered = homes.join(crowds, cell, "anti").select(sites.columns)
+    crowded = materialize(homes.join(crowds, cell, "semi").select(sites.columns))
+    alike = crowded.groupBy(sites.drop("id").columns).agg(
+        F.expr("if(count(*) = 1, min(id), NULL) AS id"), F.expr("count(*) > 1 AS is_repeated")
+    )
+    merged, (any_repeated,) = materialize_with(alike, "bool_or(is_repeated)")
+    if not any_repeated:
+        return sites, crowds, None
+    repeats = crowded.join(merged.where("is_repeated"), "site", "semi")
     return (
-        grid.join_nearby_crowds(placed(new, "a"), targets, ["period"], reach)
-        .where(f"a.label <> b.label AND abs(a.t - b.t) <= {gap_micros}")
-        .where(chord_km("a", "b") <= reach)
-        .select("a_moment", "b_moment", short_distance_km("a", "b").alias("km"))
-        .join(new.toDF("a_id", "a_moment"), "a_moment")
-        .join(known.toDF("b_id", "b_moment", "is_new"), "b_moment")
-        .where("a_id < b_id OR NOT is_new")
-        .selectExpr(
-            "least(a_id, b_id) AS first_id",
-            "greatest(a_id, b_id) AS second_id",
-            "km",
-            f"abs(a_moment.t - b_moment.t) / {MICROS_PER_SECOND} AS gap_seconds",
-        )
+        scattered.union(merged.select(sites.columns)),
+        grid.crowded_cells(_targets(merged), ["period"]),
+        materialize(repeats.select("id", _site_key("site"))),
     )
 
 

@@ -100,3 +100,14 @@ def test_the_pairs_of_a_burst_are_listed_by_several_tasks(spark):
         pairs = nearby_pairs(burst, 0.05, 60, "pdid")
     shares = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 600 * 599 // 2 and max(shares) < sum(shares) / 3
+
+
+def test_scattered_rows_are_paired_by_one_join_that_reads_each_side_once(spark, capsys):
+    rows = spark.range(50).selectExpr(
+        "id AS pdid",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS event_time",
+        "struct(41.3D AS lat, -141.5D AS lon) AS point",
+    )
+    nearby_pairs(storage.materialize(rows), 0.05, 60, "pdid").explain("formatted")
+    plan = capsys.readouterr().out
+    assert (steps(plan, "Scan"), steps(plan, r"\w+Join"), steps(plan, "HashAggregate")) == (2, 1, 0)

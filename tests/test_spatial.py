@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import namedtuple
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -246,6 +247,35 @@ def test_nearby_pairs_leave_out_those_among_earlier_rows(rows):
     assert_same_rows(proximity.nearby_pairs(new, 0.15, 300, "label", earlier=earlier), expected)
 
 
+def test_nearby_pairs_keep_repeated_rows_and_skip_missing_labels(spark, any_task_size):
+    labels = ["A", "A", "B", None]
+    points = [Point(n, None, 48.1, 11.5, labels[n % 4], 50 * (n % 3)) for n in range(48)]
+    points += [Point(50 + n, None, 48.1, 11.5, "C", n) for n in range(4)]
+    points += [Point(60 + n, None, 20.0, 20.0, label, 0) for n, label in enumerate(labels)]
+    old, new = points[:24], [*points[24:], points[24], points[48], points[52]]
+    both_new = ((a, b) for a, b in product(new, new) if a.pdid < b.pdid)
+    expected = [
+        (a.pdid, b.pdid, 0.0, float(abs(a.second - b.second)))
+        for a, b in (*product(old, new), *both_new)
+        if a.label and b.label and a.label != b.label
+        if a.lat == b.lat and abs(a.second - b.second) <= 60
+    ]
+    rows, earlier = as_rows(spark, new), as_rows(spark, old)
+    assert_same_rows(proximity.nearby_pairs(rows, 0.05, 60, "label", earlier=earlier), expected)
+    assert proximity.nearby_pairs(rows.limit(0), 0.05, 60, "label").isEmpty()
+
+
+def test_a_flood_of_repeats_is_not_compared_with_itself(spark):
+    flood = spark.range(200_000).selectExpr(
+        "id AS pdid",
+        "id = 0 AS label",
+        "TIMESTAMP_NTZ '2024-01-01' + id % 400 * INTERVAL 1 MILLISECOND AS event_time",
+        "struct(41.3D AS lat, -141.5D AS lon) AS point",
+    )
+    pairs = proximity.nearby_pairs(flood, 0.05, 60, "label")
+    assert rows_of(pairs.groupBy("first_id").count()) == [(0, 199_999)]
+
+
 def test_far_from_middle(rows, any_task_size):
     points, _ = world()
     expected = []
